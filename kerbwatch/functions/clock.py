@@ -17,7 +17,7 @@ DAY = timedelta(days=1)
 # Buses that run before 04:00 UTC belong to the day before.
 DAY_CUTOFF = timedelta(hours=4)
 
-_LAST_SECOND_OF_9999 = 253_402_300_799
+LAST_SECOND_OF_9999 = 253_402_300_799
 
 
 def micros(span: timedelta) -> int:
@@ -37,6 +37,11 @@ def utc_midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def day_number(day: date) -> int:
+    """How many days lie between the epoch and ``day``."""
+    return (day - EPOCH.date()).days
+
+
 def period_number(instant: datetime, span: timedelta) -> int:
     """How many whole periods of length ``span`` lie between the epoch and ``instant``."""
     return (in_utc(instant) - EPOCH) // span
@@ -79,7 +84,7 @@ def operating_date(instant: Column | str, cutoff: timedelta = DAY_CUTOFF) -> Col
 
 def is_plausible_epoch(seconds: Column) -> Column:
     """Whether epoch ``seconds`` fall in the years 1970 to 9999."""
-    return seconds.between(0, _LAST_SECOND_OF_9999)
+    return seconds.between(0, LAST_SECOND_OF_9999)
 
 
 def is_weekday(day: Column | str) -> Column:

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import DAY_CUTOFF, is_plausible_epoch, operating_date, utc_date
+from kerbwatch.functions.clock import DAY_CUTOFF, LAST_SECOND_OF_9999, operating_date, utc_date
 
 
 def zero_as_null(value: Column) -> Column:
@@ -42,5 +42,6 @@ def service_date(
 
     A stop without a usable time gets the plain UTC date of its poll, with no cutoff.
     """
-    usable = F.when((seconds != 0) & is_plausible_epoch(seconds), seconds)
-    return F.coalesce(operating_date(F.timestamp_seconds(usable), cutoff), utc_date(collected_at))
+    by_stop_time = operating_date(F.timestamp_seconds(seconds), cutoff)
+    usable = seconds.between(1, LAST_SECOND_OF_9999)
+    return F.when(usable, by_stop_time).otherwise(utc_date(collected_at))

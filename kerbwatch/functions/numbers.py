@@ -7,8 +7,12 @@ PERCENT_TYPE = "decimal(16,1)"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division towards minus infinity, exact over the whole range of a bigint."""
-    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+    """Integer division towards minus infinity, exact for values within 2^62 of zero.
+
+    Spark's own division goes towards zero, so the value is lifted above zero and back.
+    """
+    lift = (1 << 62) // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 
 
 def clipped(value: Column, low: Column | float, high: Column | float) -> Column:

@@ -1,16 +1,20 @@
 """The tables that a job starts from, and the few things that nearly every job derives from them."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbwatch.functions.clock import day_number
 from kerbwatch.operators.kpi_lines import typed_kpis
 from kerbwatch.operators.routes import route_catalog
 from kerbwatch.operators.runs import trip_runs
-from kerbwatch.operators.sightings import ENTITY_KEY, sightings
+from kerbwatch.operators.sightings import sightings, spread_by_trip
 from kerbwatch.operators.timetable import stop_counts
-from kerbwatch.scale.sizing import lookup, spread
+from kerbwatch.scale.sizing import lookup
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 from kerbwatch.sources.folders import Folder
 from kerbwatch.sources.parquet import read_table
@@ -32,12 +36,12 @@ class Inputs:
         self.source = str(source)
         self._kept_in = [str(folder) for folder in (output, source) if folder]
 
-    def read(self, name: str) -> DataFrame:
-        """Input table ``name`` in its declared columns."""
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """Input table ``name`` in its declared columns. Of a kept one, only ``partitions``."""
         kept = self._kept(Layout(name))
         if kept is None:
             return read_table(self.spark, self.source, name)
-        return kept.select(*StructType.fromDDL(INPUT_TABLES[name]).names)
+        return kept.read(partitions).select(*StructType.fromDDL(INPUT_TABLES[name]).names)
 
     def has(self, name: str) -> bool:
         """Whether there is an input table ``name``."""
@@ -56,6 +60,11 @@ class Inputs:
         """The stored observation table."""
         return self.read("trip_observations")
 
+    def observations_on(self, first_day: date, last_day: date) -> DataFrame:
+        """The observations of a range of service days. A kept table's other days stay unopened."""
+        days = self.read("trip_observations", range(day_number(first_day), day_number(last_day) + 1))
+        return days.where(F.col("service_date").between(first_day, last_day))
+
     @cached_property
     def flags(self) -> DataFrame:
         """The stored ghost flags."""
@@ -70,22 +79,22 @@ class Inputs:
     def stop_counts(self) -> DataFrame:
         """The loaded stop counts, or those of the timetable if none were loaded."""
         kept = self._kept(STOP_COUNTS)
-        return stop_counts(self.read("stop_times")) if kept is None else kept
+        return stop_counts(self.read("stop_times")) if kept is None else kept.read()
 
     @cached_property
     def kpis(self) -> DataFrame:
         """The loaded indicators, or those of the published lines if none were loaded."""
         kept = self._kept(KPIS)
-        return typed_kpis(self.read("kpi_lines")) if kept is None else kept
+        return typed_kpis(self.read("kpi_lines")) if kept is None else kept.read()
 
     def sightings(self, keep_zero: bool = False) -> DataFrame:
         """Every sighting in the feed archive, repeated deliveries included."""
-        return sightings(spread(self.read("feed_entities"), *ENTITY_KEY), self.catalog, keep_zero)
+        return sightings(spread_by_trip(self.read("feed_entities")), self.catalog, keep_zero)
 
     def runs(self, study: Study = STUDY, rule: GhostRule = RULE) -> DataFrame:
         """Every run of the stored history with its status at the end of the study."""
         return trip_runs(self.observations, self.stop_counts, study.as_of, rule)
 
-    def _kept(self, layout: Layout) -> DataFrame | None:
+    def _kept(self, layout: Layout) -> Table | None:
         tables = (Table(self.spark, folder, layout) for folder in self._kept_in)
-        return next((table.read() for table in tables if table.exists), None)
+        return next((table for table in tables if table.exists), None)

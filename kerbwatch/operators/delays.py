@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import day_period, is_weekday, local_hour
 from kerbwatch.functions.numbers import percent
+from kerbwatch.scale.ordered import with_previous_within
 from kerbwatch.scale.quantiles import quantile, ranked
 from kerbwatch.settings import LEGACY_SPINE, STUDY, Study
 
@@ -207,26 +208,17 @@ def late_stop_leaders(
 
 
 def segment_delay_gain(observations: DataFrame) -> DataFrame:
-    """The delay that runs gain between each pair of successive stops.
-
-    A stop opens the segment with its own sequence number and closes the one before. Grouping by
-    segment finds both ends without sorting a run, however many rows share its trip id.
-    """
-    sequence = F.col("stop_sequence").cast("long")
-    opens = F.col("segment") == sequence
+    """The delay that runs gain between each pair of stops with successive sequence numbers."""
+    run, order = ["trip_id", "service_date"], ["stop_sequence", "stop_id"]
+    calls = observations.where(F.col("trip_id") != "").select(*run, *order, "route_id", DELAY)
     passes = (
-        observations.where(F.col("trip_id") != "")
-        .withColumn("segment", F.explode(F.array(sequence - 1, sequence)))
-        .groupBy("segment", "trip_id", "service_date")
-        .agg(
-            F.max(F.when(opens, F.struct("stop_id", DELAY, "route_id"))).alias("start"),
-            F.min(F.when(~opens, F.struct("stop_id", DELAY))).alias("end"),
-        )
+        with_previous_within(calls, run, order, F.col("stop_sequence"), reach=1)
+        .where(F.col("gap") == 1)
         .select(
-            F.col("start.stop_id").alias("from_stop_id"),
-            F.col("end.stop_id").alias("to_stop_id"),
-            "start.route_id",
-            (F.col(f"end.{DELAY}").cast("long") - F.col(f"start.{DELAY}")).alias("gain"),
+            F.col("previous.stop_id").alias("from_stop_id"),
+            F.col("stop_id").alias("to_stop_id"),
+            "previous.route_id",
+            (F.col(DELAY).cast("long") - F.col(f"previous.{DELAY}")).alias("gain"),
         )
         .where((F.col("from_stop_id") != "") & (F.col("to_stop_id") != ""))
         .where(F.col("gain").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import in_utc
 from kerbwatch.functions.numbers import completion
 from kerbwatch.operators.timetable import expected_stops
-from kerbwatch.scale.keys import first_per_key
+from kerbwatch.scale.keys import aggregate_by, first_per_key
 from kerbwatch.settings import RULE, GhostRule
 
 FLAG_COLUMNS = [
@@ -63,8 +63,10 @@ def stale_rows(observations: DataFrame, as_of: datetime, rule: GhostRule = RULE)
 
 
 def trip_progress(observations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """When and over which stops each trip was seen on each route, separately ``per`` more keys."""
-    return observations.groupBy("trip_id", "route_id", *per).agg(
+    """When and over which stops each trip was seen on each route, apart ``per`` more keys."""
+    return aggregate_by(
+        observations,
+        ["trip_id", "route_id", *per],
         F.max("operator").alias("operator"),
         F.max("spine").alias("spine"),
         F.min("first_seen_at").alias("first_seen"),

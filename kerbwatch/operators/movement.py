@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import HOUR, local_hour, micros, micros_between, operating_date
+from kerbwatch.functions.clock import HOUR, local_hour, micros, operating_date
 from kerbwatch.functions.geo import cells_in_reach, grid_cell, is_usable, metres_between, point
 from kerbwatch.operators.timetable import current_calls
 from kerbwatch.scale.ordered import with_previous_within
@@ -19,19 +19,21 @@ AT_STOP_METRES = 150
 
 def route_speeds(positions: DataFrame, study: Study = STUDY) -> DataFrame:
     """Distance, time and mean speed per route and local hour, over legs between two good fixes."""
-    fixes = positions.where(is_usable(point()) & (F.col("vehicle_id") != "")).drop("operator", "spine")
-    same_run = (F.col("previous.trip_id") == F.col("trip_id")) & (
-        F.col("previous.route_id") == F.col("route_id")
+    fixes = positions.where(is_usable(point()) & (F.col("vehicle_id") != "")).select(
+        "vehicle_id", "trip_id", "route_id", "collected_at", *point()
+    )
+    steps = with_previous_within(
+        fixes, ["vehicle_id"], ["collected_at"], F.unix_micros("collected_at"), micros(LONGEST_LEG)
     )
     metres = metres_between(point("previous.latitude", "previous.longitude"), point())
     legs = (
-        with_previous_within(fixes, ["vehicle_id"], "collected_at", LONGEST_LEG)
-        .where(same_run)
+        steps.where(F.col("previous.trip_id") == F.col("trip_id"))
+        .where(F.col("previous.route_id") == F.col("route_id"))
         .select(
             "route_id",
             local_hour("previous.collected_at", study.zone).alias("local_hour"),
             (metres / 1000).alias("km"),
-            (micros_between("previous.collected_at", "collected_at") / micros(HOUR)).alias("hours"),
+            (F.col("gap") / micros(HOUR)).alias("hours"),
         )
         .where(F.col("km") <= FASTEST_KMH * F.col("hours"))
     )

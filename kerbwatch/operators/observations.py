@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import operating_date
-from kerbwatch.operators.sightings import PLACE_IN_FEED
+from kerbwatch.operators.sightings import PLACE_IN_FEED, sightings
+from kerbwatch.scale.keys import aggregate_by
 
 OBSERVATION_KEY = ["trip_id", "stop_id", "stop_sequence", "service_date"]
 FROZEN = ["route_id", "operator", "spine", "direction_id", "scheduled_arrival_secs"]
@@ -36,22 +37,28 @@ OBSERVATION_COLUMNS = [
 _FOLDED_COLUMNS = [*OBSERVATION_COLUMNS, "first_source", "last_source"]
 
 
-def as_observations(sightings: DataFrame) -> DataFrame:
-    """Each sighting as an observation of its own, both first and last seen at its poll."""
-    source = F.struct(*PLACE_IN_FEED)
-    return sightings.withColumns(
-        {
-            "first_seen_at": F.col("collected_at"),
-            "last_seen_at": F.col("collected_at"),
-            "first_source": source,
-            "last_source": source,
-        }
+def trip_observations(
+    entities: DataFrame, catalog: DataFrame, keep_zero: bool = False
+) -> DataFrame:
+    """The observations that decoded ``entities`` amount to on the routes in scope."""
+    return collapse_polls(sightings(entities, catalog, keep_zero))
+
+
+def collapse_polls(sighted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One observation per key: what upserting the sightings in poll order would leave.
+
+    Sightings that differ in the columns ``per`` are folded separately.
+    """
+    poll, source = F.col("collected_at"), F.struct(*PLACE_IN_FEED)
+    singles = sighted.withColumns(
+        {"first_seen_at": poll, "last_seen_at": poll, "first_source": source, "last_source": source}
     )
+    return _fold(singles, per).select(*_FOLDED_COLUMNS, *per)
 
 
-def collapse_polls(sightings: DataFrame) -> DataFrame:
-    """One observation per key: what upserting the sightings in poll order would leave."""
-    return _fold(as_observations(sightings)).select(*_FOLDED_COLUMNS)
+def combine_observations(parts: DataFrame) -> DataFrame:
+    """Fold observations that were collapsed separately into one row per key."""
+    return _fold(parts).select(*_FOLDED_COLUMNS)
 
 
 def upsert_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def upsert_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     Rows of ``existing`` that lack the source columns count as the earliest of their poll: on a
     tie they keep their frozen columns and give up their changing ones.
     """
-    return _fold(existing.unionByName(incoming, allowMissingColumns=True)).select(*_FOLDED_COLUMNS)
+    return combine_observations(existing.unionByName(incoming, allowMissingColumns=True))
 
 
 def repair_service_dates(observations: DataFrame) -> DataFrame:
@@ -72,22 +79,32 @@ def repair_service_dates(observations: DataFrame) -> DataFrame:
     untimed = F.col("scheduled_arrival_secs").isNull()
     redated = observations.withColumns(
         {
-            "first_source": stored_date,
-            "last_source": stored_date,
+            "first_source": F.struct(stored_date),
+            "last_source": F.struct(stored_date),
             "service_date": F.when(untimed, operating_date("first_seen_at")).otherwise(stored_date),
         }
     )
-    repaired = _fold(redated, [F.count("*").alias("source_rows")])
+    repaired = _fold(redated, extras=[F.count("*").alias("source_rows")])
     return repaired.select(*OBSERVATION_COLUMNS, "source_rows")
 
 
-def _fold(rows: DataFrame, extras: Sequence[Column] = ()) -> DataFrame:
-    return (
-        rows.groupBy(*OBSERVATION_KEY)
-        .agg(
-            F.min(F.struct("first_seen_at", "first_source", *FROZEN)).alias("first"),
-            F.max(F.struct("last_seen_at", "last_source", *CHANGING)).alias("last"),
-            *extras,
-        )
-        .select("*", "first.*", "last.*")
+def _fold(rows: DataFrame, per: Sequence[str] = (), extras: Sequence[Column] = ()) -> DataFrame:
+    # The sources are unpacked for the aggregate, which compares flat structs much faster.
+    source = rows.schema["first_source"].dataType.names
+    folded = aggregate_by(
+        rows,
+        [*OBSERVATION_KEY, *per],
+        F.min(F.struct("first_seen_at", "first_source.*", *FROZEN)).alias("first"),
+        F.max(F.struct("last_seen_at", "last_source.*", *CHANGING)).alias("last"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        *extras,
+    )
+    return folded.select(
+        "*",
+        *(f"first.{name}" for name in ("first_seen_at", *FROZEN)),
+        *(f"last.{name}" for name in CHANGING),
+        *(
+            F.struct(*(f"{end}.{name}" for name in source)).alias(f"{end}_source")
+            for end in ("first", "last")
+        ),
     )

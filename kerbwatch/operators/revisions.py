@@ -7,6 +7,7 @@ from kerbwatch.functions.clock import DAY, period_of
 from kerbwatch.operators.delays import DELAY, reported
 from kerbwatch.operators.observations import OBSERVATION_KEY
 from kerbwatch.operators.sightings import PLACE_IN_FEED
+from kerbwatch.scale.keys import aggregate_by
 
 
 def zero_delay_bias(sightings: DataFrame) -> DataFrame:
@@ -14,8 +15,7 @@ def zero_delay_bias(sightings: DataFrame) -> DataFrame:
     stored, literal = F.col(f"last.{DELAY}"), F.col("last.literal_delay_seconds")
     in_order = F.struct("collected_at", *PLACE_IN_FEED, "operator", DELAY, "literal_delay_seconds")
     return (
-        sightings.groupBy(*OBSERVATION_KEY)
-        .agg(F.max(in_order).alias("last"))
+        aggregate_by(sightings, OBSERVATION_KEY, F.max(in_order).alias("last"))
         .groupBy("last.operator")
         .agg(
             F.count("*").alias("observations"),
@@ -34,21 +34,17 @@ def prediction_drift(sightings: DataFrame) -> DataFrame:
     A call's polls are summed up a day at a time and the days are then chained, so a stop that is
     stuck in the feed for months is never sorted in one piece.
     """
-    polls = (
-        reported(sightings)
-        .where(F.col("trip_id") != "")
-        .groupBy("collected_at", *OBSERVATION_KEY)
-        .agg(F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown"))
-        .select(
-            *OBSERVATION_KEY,
-            period_of("collected_at", DAY).alias("day"),
-            "collected_at",
-            "shown.route_id",
-            F.col(f"shown.{DELAY}").alias("first_delay"),
-            F.col(f"shown.{DELAY}").alias("last_delay"),
-            F.lit(1).alias("polls"),
-            F.lit(0).alias("revisions"),
-        )
+    named = reported(sightings).where(F.col("trip_id") != "")
+    shown = F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown")
+    polls = aggregate_by(named, [*OBSERVATION_KEY, "collected_at"], shown).select(
+        *OBSERVATION_KEY,
+        period_of("collected_at", DAY).alias("day"),
+        "collected_at",
+        "shown.route_id",
+        F.col(f"shown.{DELAY}").alias("first_delay"),
+        F.col(f"shown.{DELAY}").alias("last_delay"),
+        F.lit(1).alias("polls"),
+        F.lit(0).alias("revisions"),
     )
     calls = _chain(_chain(polls, [*OBSERVATION_KEY, "day"]), OBSERVATION_KEY)
     drift = F.col("last_delay").cast("long") - F.col("first_delay")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import MINUTE, in_utc, period_of
 from kerbwatch.functions.numbers import completion, percent
 from kerbwatch.operators.timetable import expected_stops
+from kerbwatch.scale.keys import aggregate_by
 from kerbwatch.scale.ordered import with_running_total
 from kerbwatch.settings import LEGACY_SPINE, RULE, GhostRule
 
@@ -30,19 +31,16 @@ def trip_runs(
     """
     stop = ["stop_sequence", "stop_id", "reported_delay_seconds"]
     labels = ["route_id", "operator", "spine", "direction_id"]
-    runs = (
-        observations.where(F.col("trip_id") != "")
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.min(F.struct(*stop, *labels)).alias("first"),
-            F.max(F.struct(*stop)).alias("last"),
-            F.min("stop_sequence").alias("first_sequence"),
-            F.max("stop_sequence").alias("last_sequence"),
-            F.min("first_seen_at").alias("first_seen"),
-            F.max("last_seen_at").alias("last_seen"),
-        )
-        .join(expected_stops(counts), "trip_id", "left")
-    )
+    runs = aggregate_by(
+        observations.where(F.col("trip_id") != ""),
+        RUN_KEY,
+        F.min(F.struct(*stop, *labels)).alias("first"),
+        F.max(F.struct(*stop)).alias("last"),
+        F.min("stop_sequence").alias("first_sequence"),
+        F.max("stop_sequence").alias("last_sequence"),
+        F.min("first_seen_at").alias("first_seen"),
+        F.max("last_seen_at").alias("last_seen"),
+    ).join(expected_stops(counts), "trip_id", "left")
     status = (
         F.when(F.col("expected_total_stops").isNull(), "unscheduled")
         .when(completion("last_sequence", "expected_total_stops") >= rule.threshold, "complete")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import HOUR, period_of
 from kerbwatch.functions.feed import (
     reported_delay,
     service_date,
@@ -11,6 +12,7 @@ from kerbwatch.functions.feed import (
     zero_as_null,
 )
 from kerbwatch.operators.routes import with_route_labels
+from kerbwatch.scale.sizing import spread
 
 ENTITY_KEY = ["snapshot_id", "entity_pos"]
 PLACE_IN_FEED = [*ENTITY_KEY, "stop_pos"]
@@ -28,6 +30,12 @@ def delivered_once(entities: DataFrame) -> DataFrame:
     return entities.dropDuplicates(ENTITY_KEY)
 
 
+def spread_by_trip(entities: DataFrame) -> DataFrame:
+    """The trip updates, spread over the cores if they are few, with a trip's hour kept together."""
+    hour = period_of("collected_at", HOUR)
+    return spread(entities_of_kind(entities, "trip_update"), "trip_update.trip.trip_id", hour)
+
+
 def trip_updates(entities: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per trip update in scope, with its route's labels and its list of ``stops``."""
     updates = entities_of_kind(entities, "trip_update").withColumns(

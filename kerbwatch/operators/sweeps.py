@@ -5,9 +5,9 @@ An observation matters to the few sweeps between its falling silent and its leav
 Sending it to just those makes the work independent of how many sweeps there are.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import (
@@ -21,8 +21,9 @@ from kerbwatch.functions.clock import (
     shifted,
 )
 from kerbwatch.operators.ghosts import candidate_rows, cut_short, trip_progress
-from kerbwatch.operators.observations import OBSERVATION_KEY
-from kerbwatch.scale.keys import first_per_key
+from kerbwatch.operators.observations import OBSERVATION_KEY, collapse_polls
+from kerbwatch.scale.keys import first_per_key, window_by
+from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import RULE, GhostRule
 
 
@@ -33,6 +34,12 @@ def sweeps_between(after: datetime, until: datetime, rule: GhostRule = RULE) ->
     )
 
 
+def sweeps_during(entities: DataFrame, rule: GhostRule = RULE) -> range:
+    """The sweeps from the first poll of ``entities`` to the last, both included."""
+    span = time_span(entities, "collected_at")
+    return sweeps_between(span[0] - MICROSECOND, span[1], rule) if span else range(0)
+
+
 def sweep_time(sweep: int, rule: GhostRule = RULE) -> datetime:
     """When sweep number ``sweep`` falls."""
     return EPOCH + sweep * rule.sweep_every
@@ -44,46 +51,48 @@ def sweep_times(spark: SparkSession, sweeps: range, rule: GhostRule = RULE) -> D
     return numbers.select(period_start(F.col("id"), rule.sweep_every).alias("sweep_at"))
 
 
+def sweep_days(sweeps: range, rule: GhostRule = RULE) -> tuple[date, date]:
+    """The first and last service day that ``sweeps`` look at."""
+    return sweep_time(sweeps.start, rule).date(), sweep_time(sweeps.stop - 1, rule).date()
+
+
 def sweep_stored(
     observations: DataFrame, counts: DataFrame, sweeps: range, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Each trip's first flag, when every one of ``sweeps`` reads ``observations`` as they stand."""
-    rows = _on_sweep_days(observations, sweeps, rule)
+    """Each trip's first flag, when all of ``sweeps`` read ``observations`` as they stand."""
+    rows = observations.where(F.col("service_date").between(*sweep_days(sweeps, rule)))
     return _first_flags(rows, F.lit(sweeps.start), F.lit(sweeps.stop - 1), counts, rule)
 
 
+def news_per_sweep(sightings: DataFrame, known_at: str, rule: GhostRule = RULE) -> DataFrame:
+    """Fold sightings into observations, apart for each sweep that is the first to see them.
+
+    A sweep sees the sightings whose time ``known_at`` is not after its own. Its number is in
+    ``visible_from``. This is the only pass that sweeping the feed makes over the sightings.
+    """
+    visible_from = F.greatest(_first_sweep_from(F.col(known_at), rule), _first_sweep_of_day(rule))
+    return collapse_polls(sightings.withColumn("visible_from", visible_from), ["visible_from"])
+
+
 def sweep_history(
-    history: DataFrame, counts: DataFrame, sweeps: range, rule: GhostRule = RULE
+    news: DataFrame, counts: DataFrame, sweeps: range, rule: GhostRule = RULE
 ) -> DataFrame:
     """Each trip's first flag, when every one of ``sweeps`` sees only what was known by its time.
 
-    ``history`` holds observations, any number per key, each with the time ``known_at`` from which
-    sweeps can see it; null means from the start. Whatever arrived between two sweeps is folded
-    first, which leaves a key with at most one row for each sweep of its day.
+    A running fold of :func:`news_per_sweep` gives each state that an observation went through.
     """
-    visible_from = F.greatest(
-        _first_sweep_from(F.col("known_at"), rule),
-        _first_sweep_from(day_start("service_date"), rule),
-        F.lit(sweeps.start),
-    )
+    in_order = window_by(*OBSERVATION_KEY).orderBy("visible_from")
     first = F.struct("first_seen_at", "first_source", "route_id", "operator", "spine")
-    arrivals = (
-        _on_sweep_days(history, sweeps, rule)
-        .withColumn("visible_from", visible_from)
-        .groupBy(*OBSERVATION_KEY, "visible_from")
-        .agg(F.min(first).alias("first"), F.max("last_seen_at").alias("last_seen_at"))
-        .where(F.col("visible_from") <= _last_sweep_of_day(rule))
-    )
-    in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("visible_from")
-    states = arrivals.withColumns(
-        {
-            "first": F.min("first").over(in_order),
-            "last_seen_at": F.max("last_seen_at").over(in_order),
-            "replaced_at": F.lead("visible_from").over(in_order),
-        }
+    states = news.select(
+        *OBSERVATION_KEY,
+        "visible_from",
+        F.min(first).over(in_order).alias("first"),
+        F.max("last_seen_at").over(in_order).alias("last_seen_at"),
+        F.lead("visible_from").over(in_order).alias("replaced_at"),
     ).select("*", "first.*")
+    visible_from = F.greatest("visible_from", F.lit(sweeps.start))
     visible_to = F.least("replaced_at", F.lit(sweeps.stop)) - 1
-    return _first_flags(states, F.col("visible_from"), visible_to, counts, rule)
+    return _first_flags(states, visible_from, visible_to, counts, rule)
 
 
 def _first_flags(
@@ -91,7 +100,7 @@ def _first_flags(
 ) -> DataFrame:
     earliest = F.greatest(
         visible_from,
-        _first_sweep_from(day_start("service_date"), rule),
+        _first_sweep_of_day(rule),
         period_of(shifted("last_seen_at", rule.silence), rule.sweep_every) + 1,
     )
     latest = F.least(
@@ -110,14 +119,13 @@ def _first_flags(
     )
 
 
-def _on_sweep_days(observations: DataFrame, sweeps: range, rule: GhostRule) -> DataFrame:
-    first, last = (sweep_time(sweep, rule).date() for sweep in (sweeps.start, sweeps.stop - 1))
-    return observations.where(F.col("service_date").between(first, last))
-
-
 def _first_sweep_from(instant: Column, rule: GhostRule) -> Column:
     return period_of(shifted(instant, -MICROSECOND), rule.sweep_every) + 1
 
 
+def _first_sweep_of_day(rule: GhostRule) -> Column:
+    return _first_sweep_from(day_start("service_date"), rule)
+
+
 def _last_sweep_of_day(rule: GhostRule) -> Column:
     return _first_sweep_from(shifted(day_start("service_date"), DAY), rule) - 1

@@ -12,6 +12,7 @@ from kerbwatch.operators.observations import (
     OBSERVATION_COLUMNS,
     collapse_polls,
     repair_service_dates,
+    trip_observations,
 )
 from kerbwatch.operators.positions import (
     POSITION_COLUMNS,
@@ -25,7 +26,7 @@ from kerbwatch.settings import STUDY
 from kerbwatch.sources import responses
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 from kerbwatch.store import layouts
-from kerbwatch.store.updates import append_positions, merge_sightings, quarantine
+from kerbwatch.store.updates import append_positions, merge_observations, quarantine
 from kerbwatch.store.warehouse import Warehouse
 
 
@@ -61,10 +62,11 @@ def collect_trip_observations(
     with cached(_decoded(inputs, TRIP_FEED)) as decoded:
         side_by_side(
             spark,
+            lambda: inputs.catalog,
             lambda: inputs.seed(table),
             lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
         )
-        merge_sightings(table, sightings.sightings(decoded, inputs.catalog, keep_zero))
+        merge_observations(table, trip_observations(decoded, inputs.catalog, keep_zero))
     return table.read().select(*OBSERVATION_COLUMNS)
 
 
@@ -81,6 +83,7 @@ def collect_vehicle_positions(
     with cached(_decoded(inputs, VEHICLE_FEED)) as decoded:
         side_by_side(
             spark,
+            lambda: inputs.catalog,
             lambda: inputs.seed(table),
             lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
         )

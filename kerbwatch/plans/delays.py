@@ -9,7 +9,8 @@ from kerbwatch.settings import STUDY, Study
 
 def delay_gap(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
     """By what percentage one operator's mean weekday delay exceeds the other's, in each period."""
-    return delays.delay_gap(delays.study_period(Inputs(spark, source).observations, study), study)
+    observations = Inputs(spark, source).observations_on(study.first_day, study.last_day)
+    return delays.delay_gap(delays.study_period(observations, study), study)
 
 
 def delay_cube(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:

@@ -5,18 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import EPOCH, MICROSECOND, in_utc
+from kerbwatch.functions.clock import in_utc
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import ghosts
-from kerbwatch.operators.observations import as_observations
 from kerbwatch.operators.sweeps import (
+    news_per_sweep,
+    sweep_days,
     sweep_history,
     sweep_stored,
     sweep_time,
     sweep_times,
     sweeps_between,
+    sweeps_during,
 )
-from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import RULE, STUDY, GhostRule
 from kerbwatch.store import layouts
 from kerbwatch.store.ghost_ledger import GhostLedger
@@ -30,7 +31,7 @@ def ghost_candidates(
 ) -> DataFrame:
     """A dry run of one sweep: every trip that the ghost rule catches, flagged before or not."""
     inputs = Inputs(spark, source)
-    return ghosts.ghost_candidates(inputs.observations, inputs.stop_counts, as_of, rule)
+    return ghosts.ghost_candidates(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
 
 
 def vanished_trips(
@@ -38,7 +39,7 @@ def vanished_trips(
 ) -> DataFrame:
     """The strict form of the ghost rule: unfinished trips of which the feed lists no stop any more."""
     inputs = Inputs(spark, source)
-    return ghosts.vanished_trips(inputs.observations, inputs.stop_counts, as_of, rule)
+    return ghosts.vanished_trips(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
 
 
 def detect_ghost_buses(
@@ -57,7 +58,7 @@ def detect_ghost_buses(
     inputs, ledger = Inputs(spark, source, output), GhostLedger(Warehouse(spark, output))
     inputs.seed(ledger.ghosts)
     sweep_at = F.lit(in_utc(as_of)).alias("sweep_at")
-    flags = ghosts.ghost_candidates(inputs.observations, inputs.stop_counts, as_of, rule)
+    flags = ghosts.ghost_candidates(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
     this_sweep = spark.range(1, numPartitions=1).select(sweep_at)
     return ledger.append_ghosts(flags.select("*", sweep_at), this_sweep, as_of).drop("sweep_at")
 
@@ -81,8 +82,10 @@ def ghost_sweep_catch_up(
     missed = sweeps_between(ledger.last_finished(since), as_of, rule)
     if not missed:
         return ledger.ghosts.read(partitions=[])
-    flags = sweep_stored(inputs.observations, inputs.stop_counts, missed, rule)
-    return ledger.append_ghosts(flags, sweep_times(spark, missed, rule), sweep_time(missed[-1], rule))
+    observations = inputs.observations_on(*sweep_days(missed, rule))
+    flags = sweep_stored(observations, inputs.stop_counts, missed, rule)
+    latest = sweep_time(missed[-1], rule)
+    return ledger.append_ghosts(flags, sweep_times(spark, missed, rule), latest)
 
 
 def ghost_sweep_backfill(
@@ -93,8 +96,12 @@ def ghost_sweep_backfill(
     The observation table cannot answer this, since later polls have overwritten what each sweep saw.
     """
     inputs, table = Inputs(spark, source, output), Warehouse(spark, output).table(layouts.GHOSTS)
-    first, last = time_span(inputs.read("feed_entities"), "collected_at") or (EPOCH, EPOCH)
-    sweeps = sweeps_between(first - MICROSECOND, last, rule)
-    history = as_observations(inputs.sightings()).withColumn("known_at", F.col("collected_at"))
-    table.overwrite(sweep_history(history, inputs.stop_counts, sweeps, rule))
+    sweeps = sweeps_during(inputs.read("feed_entities"), rule)
+    news = news_per_sweep(inputs.sightings(), "collected_at", rule)
+    table.overwrite(sweep_history(news, inputs.stop_counts, sweeps, rule))
     return table.read()
+
+
+def _day_of(inputs: Inputs, as_of: datetime) -> DataFrame:
+    day = in_utc(as_of).date()
+    return inputs.observations_on(day, day)

@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import DAY, period_number, utc_date, utc_midnight
+from kerbwatch.functions.clock import day_number, utc_date
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import delays, findings, kpis
-from kerbwatch.plans.collection import rebuild_observations, rebuild_positions
-from kerbwatch.plans.detection import ghost_sweep_backfill
-from kerbwatch.session import side_by_side
+from kerbwatch.operators.observations import combine_observations
+from kerbwatch.operators.sweeps import news_per_sweep, sweep_history, sweeps_during
+from kerbwatch.plans.collection import rebuild_positions
+from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import LABELS, RULE, STUDY, GhostRule, KpiLabels, Study
 from kerbwatch.sources.parquet import check_schemas
 from kerbwatch.store import layouts
@@ -24,8 +24,9 @@ def rush_delay_findings(
 
     ``study`` gives the dates, the time zone and the rush hours.
     """
-    weekdays = delays.study_period(Inputs(spark, source, output).observations, study)
-    return Warehouse(spark, output).publish("rush_delays", delays.delay_by_period(weekdays, study))
+    observations = Inputs(spark, source, output).observations_on(study.first_day, study.last_day)
+    rush_delays = delays.delay_by_period(delays.study_period(observations, study), study)
+    return Warehouse(spark, output).publish("rush_delays", rush_delays)
 
 
 def dashboard_route_days(
@@ -39,10 +40,10 @@ def dashboard_route_days(
     if day is None:
         table.overwrite(findings.route_days(inputs.observations, inputs.flags, inputs.catalog))
     else:
-        observations = inputs.observations.where(F.col("service_date") == day)
+        observations = inputs.observations_on(day, day)
         flags = inputs.flags.where(utc_date("last_seen") == day)
         extract = findings.route_days(observations, flags, inputs.catalog)
-        table.replace([period_number(utc_midnight(day), DAY)], extract)
+        table.replace([day_number(day)], extract)
     return table.read()
 
 
@@ -79,12 +80,18 @@ def feed_to_findings(
     each replaced whole, so after a stop the job is simply run again.
     """
     check_schemas(spark, source, "feed_entities", "stop_times", "route_lists", "agencies")
-    warehouse = Warehouse(spark, output)
-    observations, flags, _ = side_by_side(
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    observations, ghosts = warehouse.table(layouts.OBSERVATIONS), warehouse.table(layouts.GHOSTS)
+    news, sweeps, _ = side_by_side(
         spark,
-        lambda: rebuild_observations(spark, source, warehouse.folder),
-        lambda: ghost_sweep_backfill(spark, source, warehouse.folder, rule=rule),
+        lambda: checkpoint(news_per_sweep(inputs.sightings(), "collected_at", rule)),
+        lambda: sweeps_during(inputs.read("feed_entities"), rule),
         lambda: rebuild_positions(spark, source, warehouse.folder),
     )
-    summary = findings.operator_findings(observations, flags, study)
+    side_by_side(
+        spark,
+        lambda: observations.overwrite(combine_observations(news)),
+        lambda: ghosts.overwrite(sweep_history(news, inputs.stop_counts, sweeps, rule)),
+    )
+    summary = findings.operator_findings(observations.read(), ghosts.read(), study)
     return warehouse.publish("operator_findings", summary)

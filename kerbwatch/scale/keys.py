@@ -1,18 +1,32 @@
-"""Keeping one row per key."""
+"""Grouping by keys of text, and keeping one row per key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*aggregates)``, for aggregates over structs or text.
+
+    Spark runs those by sorting, which is fast only if the first bytes of the first key differ.
+    The ids of one feed all begin alike, so leading with a hash of the keys halves the time.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def window_by(*keys: str) -> WindowSpec:
+    """``Window.partitionBy(*keys)``, led by a hash like :func:`aggregate_by`."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """The whole row that comes first by ``order`` for each key.
 
     Unlike a ranking window, an aggregate thins out a hot key before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("winner"))
+    winners = aggregate_by(rows, keys, F.min_by(F.struct(*others), order).alias("winner"))
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 

@@ -8,12 +8,14 @@ block, or one row per block.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import period_of, shifted
+from kerbwatch.functions.numbers import floor_div
+from kerbwatch.scale.keys import aggregate_by, window_by
+
+_REACHES_PER_BLOCK = 16
 
 
 def with_previous(
@@ -26,12 +28,11 @@ def with_previous(
     others = [name for name in rows.columns if name not in (*keys, *order)]
     packed = rows.select(*keys, block.alias("_block"), F.struct(*order, *others).alias("_row"))
     seeds = (
-        packed.groupBy(*keys, "_block")
-        .agg(F.max("_row").alias("_row"))
+        aggregate_by(packed, [*keys, "_block"], F.max("_row").alias("_row"))
         .withColumn("_row", F.lag("_row").over(_across_blocks(keys)))
         .where(F.col("_row").isNotNull())
     )
-    within = Window.partitionBy(*keys, "_block").orderBy(*(f"_row.{name}" for name in order))
+    within = window_by(*keys, "_block").orderBy(*(f"_row.{name}" for name in order))
     return (
         _seeded(packed, seeds)
         .withColumn("previous", F.lag("_row").over(within))
@@ -41,23 +42,29 @@ def with_previous(
 
 
 def with_previous_within(
-    rows: DataFrame, keys: Sequence[str], time: str, longest_gap: timedelta
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], position: Column, reach: int
 ) -> DataFrame:
-    """The rows that follow another of their group within ``longest_gap``, with it as ``previous``.
+    """The rows that closely follow another of their group, with that one as ``previous``.
 
-    A bounded gap needs no seeds: the tail of each block of time is copied into the next.
+    ``position`` is a whole number that never decreases along the order, and the two rows must be
+    at most ``reach`` apart on it; the difference is returned as ``gap``. A bounded gap needs no
+    seeds, since the tail of each block can simply be copied into the next.
     """
-    span = 20 * longest_gap
-    home = period_of(time, span)
-    blocks = F.sequence(home, period_of(shifted(time, longest_gap), span))
+    span, place = _REACHES_PER_BLOCK * reach, F.col("_position")
+    home, next_block = floor_div(place, span), floor_div(place + reach, span)
     others = [name for name in rows.columns if name not in keys]
-    within = Window.partitionBy(*keys, "_block").orderBy(time)
+    within = window_by(*keys, "_block").orderBy(*order)
     return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumn("previous", F.lag(F.struct(*others)).over(within))
-        .where(F.col("_block") == home)
-        .where(F.col(time) <= shifted(f"previous.{time}", longest_gap))
-        .drop("_block")
+        rows.withColumn("_position", position.cast("long"))
+        .withColumn("_block", F.explode(F.sequence(home, next_block)))
+        .withColumns(
+            {
+                "previous": F.lag(F.struct(*others)).over(within),
+                "gap": place - F.lag(place).over(within),
+            }
+        )
+        .where((F.col("_block") == home) & (F.col("gap") <= reach))
+        .drop("_position", "_block")
     )
 
 
@@ -82,7 +89,7 @@ def with_running_total(
         )
     )
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        window_by(*keys, "_block")
         .orderBy(F.desc("_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import floor_div
 from kerbwatch.scale.ordered import with_running_total
+from kerbwatch.session import checkpoint
 
 _VALUES_PER_BLOCK = 1 << 16
 
@@ -17,7 +18,7 @@ def ranked(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``histogram`` has one row per group and non-null ``value``, with its frequency in ``count``.
     """
     block = floor_div(F.col(value).cast("long"), _VALUES_PER_BLOCK)
-    return with_running_total(histogram, keys, [value], block, F.col("count"))
+    return with_running_total(checkpoint(histogram), keys, [value], block, F.col("count"))
 
 
 def quantile(value: Column, percent: int) -> Column:

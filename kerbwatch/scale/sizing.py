@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import EPOCH, MICROSECOND
@@ -25,7 +25,7 @@ def lookup(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal an input that is too small to occupy the cores out over all of them.
 
     Worth a shuffle only ahead of heavy work per row. A large input is returned as it is.

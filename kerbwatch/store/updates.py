@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.observations import collapse_polls, upsert_observations
+from kerbwatch.operators.observations import upsert_observations
 from kerbwatch.operators.positions import POSITION_KEY
 from kerbwatch.scale.keys import first_per_key, new_keys_only
 from kerbwatch.session import cached
@@ -13,11 +13,11 @@ from kerbwatch.sources.responses import corrupt_responses
 from kerbwatch.store.table import Table
 
 
-def merge_sightings(table: Table, sightings: DataFrame, **marks) -> None:
-    """Upsert sightings into the observation table, rewriting only the service days they touch."""
-    with cached(collapse_polls(sightings)) as incoming:
+def merge_observations(table: Table, incoming: DataFrame) -> None:
+    """Upsert into the observation table, rewriting only the service days that are touched."""
+    with cached(incoming):
         days = table.partitions_of(incoming)
-        table.replace(days, upsert_observations(table.read(days), incoming), **marks)
+        table.replace(days, upsert_observations(table.read(days), incoming))
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[int]:

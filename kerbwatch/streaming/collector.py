@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators.feed_health import response_counts, run_counts
-from kerbwatch.operators.observations import OBSERVATION_COLUMNS
+from kerbwatch.operators.observations import OBSERVATION_COLUMNS, trip_observations
 from kerbwatch.operators.positions import POSITION_COLUMNS, vehicle_positions
-from kerbwatch.operators.sightings import ENTITY_KEY, entities_of_kind, sightings
+from kerbwatch.operators.sightings import entities_of_kind, spread_by_trip
 from kerbwatch.scale.sizing import spread
 from kerbwatch.session import cached, side_by_side
 from kerbwatch.settings import DRAIN, Pace
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED, decode_feed, read_snapshots
 from kerbwatch.store import layouts
-from kerbwatch.store.updates import append_new, merge_positions, merge_sightings, quarantine
+from kerbwatch.store.updates import append_new, merge_positions, merge_observations, quarantine
 from kerbwatch.store.warehouse import Warehouse
 from kerbwatch.streaming.runner import run_stream
 
@@ -42,11 +42,11 @@ def collect_poll_cycle(
 
     def collect(snapshots: DataFrame) -> None:
         with cached(decode_feed(spread(snapshots, "snapshot_id"))) as decoded:
-            stops = sightings(decoded.where(F.col("feed") == TRIP_FEED), catalog)
+            stops = trip_observations(decoded.where(F.col("feed") == TRIP_FEED), catalog)
             positions = vehicle_positions(decoded.where(F.col("feed") == VEHICLE_FEED), catalog)
             side_by_side(
                 spark,
-                lambda: merge_sightings(warehouse.table(layouts.OBSERVATIONS), stops),
+                lambda: merge_observations(warehouse.table(layouts.OBSERVATIONS), stops),
                 lambda: merge_positions(warehouse.table(layouts.POSITIONS), positions),
                 lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
                 lambda: _log_polls(warehouse, response_counts(decoded, catalog)),
@@ -68,8 +68,8 @@ def stream_observations(
     inputs.seed(warehouse.table(layouts.OBSERVATIONS))
 
     def upsert(updates: DataFrame) -> None:
-        stops = sightings(spread(updates, *ENTITY_KEY), inputs.catalog)
-        merge_sightings(warehouse.table(layouts.OBSERVATIONS), stops)
+        stops = trip_observations(spread_by_trip(updates), inputs.catalog)
+        merge_observations(warehouse.table(layouts.OBSERVATIONS), stops)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     progress = warehouse.progress_folder("observations")

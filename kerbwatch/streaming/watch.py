@@ -5,18 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import DAY, HOUR, MICROSECOND, in_utc, period_number
+from kerbwatch.functions.clock import HOUR, MICROSECOND, in_utc, period_number
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import live
-from kerbwatch.operators.observations import as_observations
-from kerbwatch.operators.sightings import ENTITY_KEY, sightings
-from kerbwatch.operators.sweeps import sweep_history, sweep_time, sweep_times, sweeps_between
-from kerbwatch.scale.sizing import spread, time_span
+from kerbwatch.operators.observations import upsert_observations
+from kerbwatch.operators.sightings import sightings, spread_by_trip
+from kerbwatch.operators.sweeps import (
+    news_per_sweep,
+    sweep_history,
+    sweep_time,
+    sweep_times,
+    sweeps_between,
+)
+from kerbwatch.scale.sizing import time_span
+from kerbwatch.session import cached
 from kerbwatch.settings import DRAIN, RULE, STUDY, GhostRule, Pace
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
 from kerbwatch.store.ghost_ledger import GhostLedger
-from kerbwatch.store.updates import merge_sightings
 from kerbwatch.store.warehouse import Warehouse
 from kerbwatch.streaming.runner import feed_clock, run_stream
 
@@ -33,42 +39,41 @@ def stream_ghost_sweeps(
     """Run the sweeps after ``since`` as they fall due, each on what had landed by its time.
 
     The stream must arrive in landing order. A sweep falls due when something lands after it, or at
-    its very time once the input is drained. Returns the flags of these sweeps.
+    its very time once the input is drained. The observations that later sweeps will need are kept
+    in ``swept_observations``. Returns the flags of these sweeps.
     """
     inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output)
-    inputs.seed(warehouse.table(layouts.GHOSTS))
-    known = warehouse.table(layouts.SWEPT_OBSERVATIONS)
+    ledger, known = GhostLedger(warehouse), warehouse.table(layouts.SWEPT_OBSERVATIONS)
+    inputs.seed(ledger.ghosts)
     if not known.exists and inputs.has("trip_observations"):
-        known.overwrite(inputs.observations.where(F.col("service_date") >= in_utc(since).date()))
+        known.overwrite(_still_sweepable(inputs.observations, since))
 
-    def sweep_until(now: datetime, landed: DataFrame | None = None) -> None:
-        ledger = GhostLedger(warehouse)
+    def sweep_until(now: datetime, news: DataFrame | None = None) -> None:
         due = sweeps_between(max(ledger.last_finished(since), since), now, rule)
         if not due:
             return
-        first, last = sweep_time(due[0], rule), sweep_time(due[-1], rule)
-        history = known.read(range(period_number(first, DAY), period_number(last, DAY) + 1))
-        history = history.withColumn("known_at", F.lit(first))
-        if landed is not None:
-            fresh = as_observations(landed).withColumnRenamed("landed_at", "known_at")
-            history = history.unionByName(fresh.select(*history.columns))
+        history = known.read().withColumn("visible_from", F.lit(due.start))
+        if news is not None:
+            history = history.unionByName(news)
         flags = sweep_history(history, inputs.stop_counts, due, rule)
-        ledger.append_ghosts(flags, sweep_times(spark, due, rule), last)
+        ledger.append_ghosts(flags, sweep_times(spark, due, rule), sweep_time(due[-1], rule))
 
     def advance(entities: DataFrame) -> None:
         span = time_span(entities, "landed_at")
         if span is None:
             return
         now = max(span[1], feed_clock(known) or span[1])
-        landed = sightings(spread(entities, *ENTITY_KEY), inputs.catalog)
-        # Sweeping comes first: once the batch is merged, a sweep could see past its own time.
-        sweep_until(now - MICROSECOND, landed)
-        merge_sightings(known, landed, clock=now.isoformat())
+        landed = sightings(spread_by_trip(entities), inputs.catalog)
+        with cached(news_per_sweep(landed, "landed_at", rule)) as news:
+            # Sweeping comes first: once the batch is merged, a sweep could see past its own time.
+            sweep_until(now - MICROSECOND, news)
+            merged = upsert_observations(known.read(), news)
+            known.overwrite(_still_sweepable(merged, now), clock=now.isoformat())
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("ghost_sweeps"), pace)
     sweep_until(feed_clock(known) or since)
-    return warehouse.table(layouts.GHOSTS).read().where(F.col("sweep_at") > since)
+    return ledger.ghosts.read().where(F.col("sweep_at") > since)
 
 
 def stream_silence_alerts(
@@ -109,3 +114,7 @@ def stream_silence_alerts(
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("silence_alerts"), pace)
     return alerts.read()
+
+
+def _still_sweepable(observations: DataFrame, now: datetime) -> DataFrame:
+    return observations.where(F.col("service_date") >= in_utc(now).date())
