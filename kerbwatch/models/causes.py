@@ -73,7 +73,7 @@ def attribute_causes(
 def dead_spots(losses: DataFrame, bus_stops: DataFrame, metres: float = DEAD_SPOT_METRES) -> DataFrame:
     """The stops around which runs vanish far more often than chance allows, with ``spot_score``.
 
-    One stop has too few losses to judge, so each is pooled with the grid cells near it.
+    One stop has too few losses to go by, so each is pooled with the grid cells near it.
     """
     here = point("stop_lat", "stop_lon")
     losses = checkpoint(losses)

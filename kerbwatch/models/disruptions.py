@@ -1,7 +1,8 @@
 """Episodes in which delay or loss was far above what is normal for a route and hour.
 
-There are two kinds of measure, handled alike: ``delay``, a run's mean delay in seconds during an
-hour, and ``loss``, 1 for a run that vanished in the hour and 0 for one that finished in it.
+Every run gives two kinds of measure, which are then handled alike. Its ``loss`` is 1 if it vanished
+and 0 if it finished. Its ``delay`` is its mean delay on a scale that flattens beyond a few minutes,
+so that an episode takes several late buses and one very late bus does not make one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,43 +18,53 @@ from kerbwatch.functions.clock import (
 )
 from kerbwatch.functions.numbers import clipped, surprise
 from kerbwatch.operators.delays import DELAY
-from kerbwatch.operators.runs import decided_runs, is_lost, trip_runs
+from kerbwatch.operators.runs import RUN_KEY, decided_runs, is_lost, trip_runs
 from kerbwatch.session import checkpoint
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
-UNUSUAL_SCORE = 3.5
-AFFECTED_SCORE = 1.0
-FEWEST_RUNS = 2
+# In standard errors above normal: what keeps a stretch of hours going, and what the stretch must
+# reach as a whole. The second is high because every route is tested in every hour.
+RAISED_SCORE = 1.5
+UNUSUAL_SCORE = 4.5
 
-# With enough runs any difference is significant; an episode must also be this much above normal.
-LEAST_EXCESS = {"delay": 30.0, "loss": 0.05}
+# With enough runs any difference is significant, so an episode must also be this far above normal.
+LEAST_EXCESS_SECONDS = 20.0
+LEAST_EXCESS_LOSS = 0.05
 
 # Delays beyond half an hour either way are nearly always a wrong clock rather than a late bus.
 _CREDIBLE_SECONDS = 1800
+_FLATTENS_AT_SECONDS = 180
+_LEAST_VARIANCE = 0.01
 
 # An estimate from few runs is drawn towards the coarser one, as if it had this many runs of that.
-_PRIOR_RUNS = 20
+_PRIOR_RUNS = 10
+
+_ROUTE = ["operator", "route_id"]
 
 
 def route_hours(
     observations: DataFrame, counts: DataFrame, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Per kind, route and clock hour, the number of ``runs`` and their measure's sums."""
-    route = ["operator", "route_id"]
-    delays = (
-        observations.where(F.col(DELAY).between(-_CREDIBLE_SECONDS, _CREDIBLE_SECONDS))
-        .groupBy(*route, "trip_id", period_of("first_seen_at", HOUR).alias("hour"))
-        .agg(F.avg(DELAY).alias("value"))
-        .select(F.lit("delay").alias("kind"), *route, "hour", "value")
-    )
+    """Per kind, route and clock hour, the number of ``runs`` and the sums of their measure.
+
+    A run's delay counts in the hour of its middle, and its loss in the hour it was last seen.
+    """
     # Stored dates cut runs in two at midnight, which would pass for a wave of losses every night.
     redated = observations.withColumn("service_date", operating_date("first_seen_at"))
+    middle = F.timestamp_seconds(F.avg(F.unix_seconds("first_seen_at")))
+    delays = (
+        redated.where(F.col(DELAY).between(-_CREDIBLE_SECONDS, _CREDIBLE_SECONDS))
+        .where(F.col("trip_id") != "")
+        .groupBy(*_ROUTE, *RUN_KEY)
+        .agg(middle.alias("at"), F.asinh(F.avg(DELAY) / _FLATTENS_AT_SECONDS).alias("value"))
+        .select(F.lit("delay").alias("kind"), *_ROUTE, "at", "value")
+    )
     losses = decided_runs(trip_runs(redated, counts, study.as_of, rule)).select(
-        F.lit("loss"), *route, period_of("last_seen", HOUR), is_lost().cast("double")
+        F.lit("loss"), *_ROUTE, "last_seen", is_lost().cast("double")
     )
     return (
         delays.union(losses)
-        .groupBy("kind", *route, period_start(F.col("hour"), HOUR).alias("hour"))
+        .groupBy("kind", *_ROUTE, period_start(period_of("at", HOUR), HOUR).alias("hour"))
         .agg(
             F.count("*").alias("runs"),
             F.sum("value").alias("total"),
@@ -78,84 +89,103 @@ def with_normal(hours: DataFrame, study: Study = STUDY) -> DataFrame:
         return (F.col(name) + _PRIOR_RUNS * overall) / (F.col("runs") + _PRIOR_RUNS)
 
     slot_key = ["kind", "operator", "slot"]
+    variance = F.greatest(slot_mean("squares") - slot_mean("total") ** 2, F.lit(_LEAST_VARIANCE))
     slots = (
         hours.groupBy(*slot_key)
         .agg(*(F.sum(name).alias(name) for name in ("runs", "total", "squares")))
-        .select(
-            *slot_key,
-            slot_mean("total").alias("normal"),
-            F.greatest(slot_mean("squares") - slot_mean("total") ** 2, F.lit(1.0)).alias("variance"),
-        )
+        .select(*slot_key, slot_mean("total").alias("normal"), variance.alias("variance"))
     )
-    judged = hours.join(slots, slot_key)
+    rated = hours.join(slots, slot_key)
+    runs, normal = F.col("runs"), F.col("normal")
     for peers in (["kind", "route_id"], ["kind", "route_id", "slot"]):
-        window = Window.partitionBy(*peers)
-        runs, excess = F.col("runs"), F.col("total") - F.col("runs") * F.col("normal")
-        offset = (F.sum(excess).over(window) - excess) / (F.sum(runs).over(window) - runs + _PRIOR_RUNS)
-        judged = judged.withColumn("normal", F.col("normal") + offset)
-    normal = F.when(_is_loss(), clipped(F.col("normal"), 0.01, 0.99)).otherwise(F.col("normal"))
-    return judged.withColumn("normal", normal)
+        excess, window = F.col("total") - runs * normal, Window.partitionBy(*peers)
+        other_excess, other_runs = (F.sum(own).over(window) - own for own in (excess, runs))
+        rated = rated.withColumn("normal", normal + other_excess / (other_runs + _PRIOR_RUNS))
+    return rated.withColumn("normal", _by_kind(loss=clipped(normal, 0.01, 0.99), delay=normal))
 
 
-def episodes(judged: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
-    """One row per unbroken stretch of unusual hours in the output of :func:`with_normal`.
+def episodes(rated: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
+    """One row per unusual stretch of hours in the output of :func:`with_normal`.
 
-    An hour that is unusual over all routes together belongs to a ``network`` episode, with every
-    route that was clearly above its normal. In other hours a route can have a ``route`` episode of
-    its own. ``observed`` and ``normal`` are means per run on the routes listed, and ``peak_score``
-    is the worst hour in standard errors.
+    A stretch that is unusual over all routes together has the ``scope`` ``network``, and lists the
+    routes that were raised during it. Outside those, a route can have an episode of its own.
+    ``observed`` and ``normal`` are the lost share, or the typical delay in seconds, of the ``runs``
+    in scope. ``score`` is the distance between the two in standard errors.
     """
-    judged = checkpoint(judged)
-    network = judged.groupBy("kind", "hour").agg(
-        F.sum("runs").alias("runs"),
-        F.sum("total").alias("total"),
-        _per_run("normal").alias("normal"),
-        _per_run("variance").alias("variance"),
-        F.count_if(_score() >= AFFECTED_SCORE).alias("routes_hit"),
+    rated = checkpoint(rated)
+    all_routes = rated.groupBy("kind", "hour").agg(*_pooled())
+    network = _unusual_stretches(all_routes, [], unusual_score)
+    hours = F.sequence(period_of("started_at", HOUR), period_of("ended_at", HOUR) - 1)
+    calendar = network.select("kind", F.explode(hours).alias("number"), F.struct("*").alias("wide"))
+    placed = rated.withColumn("number", period_of("hour", HOUR)).join(
+        checkpoint(calendar), ["kind", "number"], "left"
+    )
+    raised_routes = F.collect_list(F.when(_score() >= RAISED_SCORE, F.col("route_id")))
+    widespread = (
+        placed.where(F.col("wide").isNotNull())
+        .groupBy("wide", "kind", "route_id")
+        .agg(*_pooled())
+        .groupBy("wide")
+        .agg(F.sort_array(raised_routes).alias("routes"))
+        .select("wide.*", "routes", F.lit("network").alias("scope"))
     )
-    widespread = network.where(_is_unusual(unusual_score) & (F.col("routes_hit") > 1)).select(
-        "kind", "hour", _score().alias("network_score")
+    local = (
+        _unusual_stretches(placed.where(F.col("wide").isNull()), ["route_id"], unusual_score)
+        .withColumns({"routes": F.array("route_id"), "scope": F.lit("route")})
+        .drop("route_id")
     )
-    in_network = F.col("network_score").isNotNull()
+    return widespread.unionByName(local).select(
+        "kind",
+        "scope",
+        "started_at",
+        "ended_at",
+        "routes",
+        "runs",
+        *(F.round(name, 3).alias(name) for name in ("observed", "normal", "score")),
+    )
+
+
+def _unusual_stretches(hours: DataFrame, keys: list[str], unusual_score: float) -> DataFrame:
+    least_excess = _by_kind(loss=LEAST_EXCESS_LOSS, delay=LEAST_EXCESS_SECONDS)
     return (
-        judged.join(widespread, ["kind", "hour"], "left")
-        .where(F.when(in_network, _score() >= AFFECTED_SCORE).otherwise(_is_unusual(unusual_score)))
-        .withColumn("only_route", F.when(~in_network, F.col("route_id")))
-        .groupBy("kind", "only_route", F.session_window("hour", "1 hour"))
-        .agg(
-            F.sort_array(F.collect_set("route_id")).alias("routes"),
-            F.sum("runs").alias("runs"),
-            (F.sum("total") / F.sum("runs")).alias("observed"),
-            _per_run("normal").alias("normal"),
-            F.max(F.coalesce("network_score", _score())).alias("peak_score"),
-        )
+        hours.where(_score() >= RAISED_SCORE)
+        .groupBy("kind", *keys, F.session_window("hour", "1 hour"))
+        .agg(*_pooled())
         .select(
             "kind",
-            F.when(F.col("only_route").isNull(), "network").otherwise("route").alias("scope"),
+            *keys,
             F.col("session_window.start").alias("started_at"),
             F.col("session_window.end").alias("ended_at"),
-            "routes",
             "runs",
-            *(F.round(name, 3).alias(name) for name in ("observed", "normal", "peak_score")),
+            _in_own_units(F.col("total") / F.col("runs")).alias("observed"),
+            _in_own_units(F.col("normal")).alias("normal"),
+            _score().alias("score"),
         )
+        .where((F.col("runs") > 1) & (F.col("score") >= unusual_score))
+        .where(F.col("observed") - F.col("normal") >= least_excess)
     )
 
 
-def _is_loss() -> Column:
-    return F.col("kind") == "loss"
-
-
-def _per_run(name: str) -> Column:
-    return F.sum(F.col("runs") * F.col(name)) / F.sum("runs")
+def _pooled() -> list[Column]:
+    """Aggregates that turn several rated hours into one with the same columns."""
+    sums = [F.sum(name).alias(name) for name in ("runs", "total")]
+    return sums + [
+        (F.sum(F.col("runs") * F.col(name)) / F.sum("runs")).alias(name)
+        for name in ("normal", "variance")
+    ]
 
 
 def _score() -> Column:
     runs, total, normal = F.col("runs"), F.col("total"), F.col("normal")
-    delay_score = (total - runs * normal) / F.sqrt(runs * F.col("variance"))
-    return F.when(_is_loss(), surprise(total, runs, normal)).otherwise(delay_score)
+    return _by_kind(
+        loss=surprise(total, runs, normal),
+        delay=(total - runs * normal) / F.sqrt(runs * F.col("variance")),
+    )
+
+
+def _in_own_units(value: Column) -> Column:
+    return _by_kind(loss=value, delay=_FLATTENS_AT_SECONDS * F.sinh(value))
 
 
-def _is_unusual(unusual_score: float) -> Column:
-    excess = F.col("total") / F.col("runs") - F.col("normal")
-    least = F.when(_is_loss(), LEAST_EXCESS["loss"]).otherwise(LEAST_EXCESS["delay"])
-    return (F.col("runs") >= FEWEST_RUNS) & (excess >= least) & (_score() >= unusual_score)
+def _by_kind(loss: Column | float, delay: Column | float) -> Column:
+    return F.when(F.col("kind") == "loss", loss).otherwise(delay)

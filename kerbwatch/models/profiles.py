@@ -1,6 +1,7 @@
 """The daily shape of each route's delay, and k-means clusters of those shapes."""
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,7 @@ from kerbwatch.settings import STUDY, Study
 
 BANDS = ("morning", "midday", "evening", "off_peak")
 
-_TRIAL_PROFILES = 5_000
-_TRIALS = 24
+_FIT_PARTITIONS = 4
 
 
 def delay_profiles(observations: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -42,64 +42,41 @@ def delay_profiles(observations: DataFrame, study: Study = STUDY) -> DataFrame:
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, trial_profiles: int = _TRIAL_PROFILES
-) -> DataFrame:
-    """Add a ``cluster_id`` to each profile, by Lloyd's algorithm run until no centre moves.
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Add a ``cluster_id`` to each profile, by k-means.
 
-    Spark's own k-means starts from points that depend on the partitioning and may leave a cluster
-    empty. Here the starting centres are the best of several trials on a bounded number of profiles,
-    and the passes over all of them use whole-number sums, so a rerun gives the same clusters.
+    Spark's k-means stops when it is nearly settled and may leave a cluster empty. Its centres are
+    therefore moved on until none moves at all, and an empty cluster takes the furthest profile.
     """
     profiles = checkpoint(profiles)
-    trial = profiles.groupBy(*BANDS).count().orderBy(F.xxhash64(*BANDS), *BANDS).take(trial_profiles)
-    if not trial:
+    clusters = profiles.select(*BANDS).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    table = np.array(trial, dtype=float)
-    centres = _starting_centres(table[:, :-1], table[:, -1], min(clusters, len(trial)))
+    centres = _rough_centres(profiles, clusters)
     while True:
-        distances = F.array(*(_squared_distance(centre) for centre in centres))
+        distances = _squared_distances(centres)
         nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
         assigned = profiles.withColumn("cluster_id", nearest)
         means = assigned.groupBy("cluster_id").agg(*(F.sum(band) / F.count("*") for band in BANDS))
-        found = {cluster: tuple(mean) for cluster, *mean in means.collect()}
-        if len(found) < len(centres):
-            outliers = profiles.orderBy(F.array_min(distances).desc(), *BANDS)
-            moved = [*found.values(), *(tuple(outliers.select(*BANDS).first()),) * len(centres)]
-            centres = moved[: len(centres)]
-        elif (moved := [found[cluster] for cluster in sorted(found)]) != centres:
-            centres = moved
-        else:
+        moved = [tuple(mean) for _, *mean in sorted(means.collect())]
+        if len(moved) < clusters:
+            outliers = profiles.orderBy(F.array_min(_squared_distances(moved)).desc(), *BANDS)
+            moved.append(tuple(outliers.select(*BANDS).first()))
+        elif moved == centres:
             return assigned
+        centres = moved
 
 
-def _squared_distance(centre: tuple[float, ...]) -> Column:
-    return sum((F.col(band) - value) ** 2 for band, value in zip(BANDS, centre))
+def _squared_distances(centres: list[tuple[float, ...]]) -> Column:
+    def squared_distance(centre: tuple[float, ...]) -> Column:
+        return sum((F.col(band) - value) ** 2 for band, value in zip(BANDS, centre))
 
+    return F.array(*map(squared_distance, centres))
 
-def _starting_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> list[tuple]:
-    generator = np.random.default_rng(0)
-    trials = (_trial(points, weights, clusters, generator) for _ in range(_TRIALS))
-    _, centres = min(trials, key=lambda trial: trial[0])
-    return sorted(map(tuple, centres.tolist()))
 
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, clusters: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start settled on the trial profiles: its summed error and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    while len(centres) < clusters:
-        centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    error = np.inf
-    while (lower := weights @ distances(centres).min(axis=1)) < error:
-        error, nearest = lower, distances(centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            own = nearest == cluster
-            centres[cluster] = weights[own] @ points[own] / weights[own].sum()
-    return error, centres
+def _rough_centres(profiles: DataFrame, clusters: int) -> list[tuple[float, ...]]:
+    # The random start of k-means follows the layout of its input, so that is pinned down.
+    pinned = profiles.repartition(_FIT_PARTITIONS, "route_id").sortWithinPartitions("route_id")
+    features = VectorAssembler(inputCols=list(BANDS), outputCol="features").transform(pinned)
+    model = KMeans(k=clusters, seed=0).fit(features)
+    return sorted(tuple(centre.round(6).tolist()) for centre in model.clusterCenters())

@@ -70,10 +70,10 @@ def unseen_runs(due: DataFrame) -> DataFrame:
 def lost_kilometres(due: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per operator, spine and day, the planned distance of :func:`due_runs` that was never seen."""
     metres = F.col("shape_dist_traveled")
-    calls = current_calls(stop_times).where((metres >= 0) & (metres < float("inf")))
     covered = F.when(F.col("stop_sequence") <= F.col("reached_sequence"), metres).otherwise(0)
     return (
-        due.join(calls, "trip_id")
+        current_calls(stop_times, due)
+        .where((metres >= 0) & (metres < float("inf")))
         .groupBy(*RUN_KEY, "operator", "spine")
         .agg(F.max(metres).alias("planned"), F.max(covered).alias("covered"))
         .groupBy("operator", "spine", "service_date")
@@ -101,12 +101,12 @@ def excess_wait(
     planned = F.col("arrival_secs").cast("long")
     opens, closes = DAYTIME_SECONDS
     trips = in_scope(scheduled_trips, routes)
-    calls = current_calls(stop_times).where((planned >= opens) & (planned < closes))
+    calls = current_calls(stop_times, trips).where((planned >= opens) & (planned < closes))
     served = observations.select(*OBSERVATION_KEY, F.zeroifnull(DELAY).alias("delay"))
     queue = ["route_id", "direction_id", "stop_id", "service_date", "is_real"]
     times = F.stack(F.lit(2), F.lit(False), planned, F.lit(True), planned + F.col("delay"))
     seconds = (
-        per_service_date(calls.join(trips, "trip_id"))
+        per_service_date(calls)
         .where(F.col("service_date") <= study.last_day)
         .join(served, OBSERVATION_KEY, "left")
         .select("*", times.alias("is_real", "second"))

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.numbers import floor_div
 from kerbwatch.operators.timetable import current_calls
 from kerbwatch.scale.joins import with_group_totals
 from kerbwatch.scale.ordered import with_running_total
 from kerbwatch.session import checkpoint
 
-_CALLS_PER_BLOCK = 1024
-
 
 def stop_patterns(stop_times: DataFrame) -> DataFrame:
     """Each trip's ``start_secs``, and a ``pattern`` that stands for its list of stops.
@@ -18,9 +15,8 @@ def stop_patterns(stop_times: DataFrame) -> DataFrame:
     The pattern is the list's length and 128 bits of hash over its (place, stop) pairs. Unlike the
     list itself it has a fixed size and can be combined from partial results.
     """
-    calls = current_calls(stop_times).select("trip_id", "stop_sequence", "stop_id", "departure_secs")
-    block = floor_div(F.col("stop_sequence"), _CALLS_PER_BLOCK)
-    placed = with_running_total(calls, ["trip_id"], ["stop_sequence"], block, F.lit(1))
+    calls = current_calls(stop_times)
+    placed = with_running_total(calls, ["trip_id"], ["stop_sequence"], F.col("block"), F.lit(1))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "running_total", "stop_id")) for seed in (1, 2))
     return placed.groupBy("trip_id").agg(
         F.min("departure_secs").alias("start_secs"),

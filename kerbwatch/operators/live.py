@@ -68,16 +68,26 @@ def delay_readings(entities: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Each route's readings summed up over sliding windows."""
+    """Each route's readings summed up over sliding windows.
+
+    They are summed per step first, so that it is those sums that are copied into four windows.
+    """
     length, step = (f"{micros(span)} microseconds" for span in (DELAY_WINDOW, DELAY_WINDOW_STEP))
+    route = ["route_id", "operator"]
+    steps = readings.groupBy(*route, F.window("collected_at", step).start.alias("step")).agg(
+        F.count("*").alias("readings"),
+        F.count_if(is_late(study)).alias("late_readings"),
+        F.sum(DELAY).alias("seconds"),
+        F.max(DELAY).alias("max_seconds"),
+    )
     return (
-        readings.withColumn("window_start", F.window("collected_at", length, step).start)
+        steps.withColumn("window_start", F.window("step", length, step).start)
         .groupBy("route_id", "window_start", "operator")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(is_late(study)).alias("late_readings"),
-            F.avg(DELAY).alias("mean_seconds"),
-            F.max(DELAY).alias("max_seconds"),
+            F.sum("readings").alias("readings"),
+            F.sum("late_readings").alias("late_readings"),
+            (F.sum("seconds") / F.sum("readings")).alias("mean_seconds"),
+            F.max("max_seconds").alias("max_seconds"),
         )
     )
 

@@ -11,6 +11,7 @@ from kerbwatch.functions.numbers import floor_div
 from kerbwatch.scale.joins import join_within
 from kerbwatch.scale.ordered import with_previous
 from kerbwatch.scale.sizing import lookup
+from kerbwatch.session import checkpoint
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 
 POLL_INTERVAL = MINUTE
@@ -28,7 +29,7 @@ def gaps_between(polls: DataFrame, keys: Sequence[str], longer_than: timedelta)
         F.min("collected_at").alias("first_poll"), F.max("collected_at").alias("last_poll")
     )
     return (
-        with_previous(slots.drop("slot"), keys, ["first_poll"], period_of("first_poll", DAY))
+        with_previous(checkpoint(slots), keys, ["first_poll"], period_of("first_poll", DAY))
         .select(
             *keys,
             F.col("previous.last_poll").alias("gap_start"),

@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.numbers import floor_div
 from kerbwatch.operators.timetable import current_calls, per_service_date
 from kerbwatch.scale.ordered import with_previous
 from kerbwatch.scale.sizing import lookup
@@ -21,7 +20,6 @@ from kerbwatch.session import checkpoint
 
 HOPS_PER_SHARD = 1_000_000
 
-_CALLS_PER_BLOCK = 1024
 _ARRIVALS = "service_date date, stop_id string, arrives int"
 
 
@@ -32,13 +30,12 @@ def timetable_hops(scheduled_trips: DataFrame, stop_times: DataFrame) -> DataFra
     """
     calls = (
         current_calls(stop_times)
-        .select("trip_id", "stop_sequence", "stop_id", "arrival_secs", "departure_secs")
+        .select("trip_id", "block", "stop_sequence", "stop_id", "arrival_secs", "departure_secs")
         .dropna()
     )
-    block = floor_div(F.col("stop_sequence"), _CALLS_PER_BLOCK)
-    hops = with_previous(calls, ["trip_id"], ["stop_sequence"], block).select(
+    hops = with_previous(checkpoint(calls), ["trip_id"], ["stop_sequence"], F.col("block")).select(
         "trip_id",
-        F.xxhash64("trip_id", block).alias("ride"),
+        F.xxhash64("trip_id", "block").alias("ride"),
         F.col("previous.stop_id").alias("from_stop"),
         F.col("previous.departure_secs").alias("departs"),
         F.col("stop_id").alias("to_stop"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import DAY, period_of
+from kerbwatch.functions.clock import HOUR, period_of
 from kerbwatch.operators.delays import DELAY, reported
 from kerbwatch.operators.observations import OBSERVATION_KEY
 from kerbwatch.operators.sightings import PLACE_IN_FEED
@@ -31,14 +31,14 @@ def zero_delay_bias(sightings: DataFrame) -> DataFrame:
 def prediction_drift(sightings: DataFrame) -> DataFrame:
     """Per route, how often and how far the delay shown for a stop changed from poll to poll.
 
-    A call's polls are summed up a day at a time and the days are then chained, so a stop that is
+    A call's polls are summed up by the hour and the hours are then chained, so a stop that is
     stuck in the feed for months is never sorted in one piece.
     """
     named = reported(sightings).where(F.col("trip_id") != "")
     shown = F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown")
     polls = aggregate_by(named, [*OBSERVATION_KEY, "collected_at"], shown).select(
         *OBSERVATION_KEY,
-        period_of("collected_at", DAY).alias("day"),
+        period_of("collected_at", HOUR).alias("hour"),
         "collected_at",
         "shown.route_id",
         F.col(f"shown.{DELAY}").alias("first_delay"),
@@ -46,7 +46,7 @@ def prediction_drift(sightings: DataFrame) -> DataFrame:
         F.lit(1).alias("polls"),
         F.lit(0).alias("revisions"),
     )
-    calls = _chain(_chain(polls, [*OBSERVATION_KEY, "day"]), OBSERVATION_KEY)
+    calls = _chain(_chain(polls, [*OBSERVATION_KEY, "hour"]), OBSERVATION_KEY)
     drift = F.col("last_delay").cast("long") - F.col("first_delay")
     return (
         calls.where(F.col("polls") > 1)

@@ -1,14 +1,18 @@
 """The static timetable: how many stops each trip should make, and which edition is in force."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.numbers import floor_div
 from kerbwatch.functions.timetable import clock_seconds, is_malformed_time
 
+CALLS_PER_BLOCK = 1024
+
 
 def stop_counts(stop_times: DataFrame) -> DataFrame:
     """One row per trip and edition: its calls, first departure, last arrival and malformed rows."""
-    return _with_seconds(stop_times).groupBy("trip_id", "edition").agg(
+    calls = _with_seconds(stop_times)
+    return calls.groupBy("trip_id", "edition").agg(
         F.count("*").cast("int").alias("total_stops"),
         F.min("departure_secs").alias("start_secs"),
         F.max("arrival_secs").alias("end_secs"),
@@ -38,10 +42,23 @@ def trip_summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def current_calls(stop_times: DataFrame) -> DataFrame:
-    """The rows of each trip's highest edition, with ``arrival_secs`` and ``departure_secs``."""
-    in_force = stop_times.groupBy("trip_id").agg(F.max("edition").alias("edition"))
-    return _with_seconds(stop_times.join(in_force, ["trip_id", "edition"], "left_semi"))
+def current_calls(stop_times: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    """The rows of each trip's highest edition, with ``arrival_secs`` and ``departure_secs``.
+
+    With ``trips``, the calls are inner-joined to those on ``trip_id``. The timetable is shuffled at
+    most once, by trip and ``block`` of sequence numbers, so a trip of any length stays spread out.
+    """
+    block = floor_div(F.col("stop_sequence"), CALLS_PER_BLOCK)
+    calls = stop_times.withColumn("block", block)
+    blocks = (
+        calls.groupBy("trip_id", "block")
+        .agg(F.max("edition").alias("in_force"))
+        .withColumn("in_force", F.max("in_force").over(Window.partitionBy("trip_id")))
+    )
+    if trips is not None:
+        blocks = blocks.join(trips, "trip_id")
+    current = calls.join(blocks, ["trip_id", "block"]).where(F.col("edition") >= F.col("in_force"))
+    return _with_seconds(current.drop("in_force"))
 
 
 def per_service_date(trips: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def route_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def decode_feed(spark: SparkSession, source: str) -> DataFrame:
     """The entities of every landed response, and one row with an error for each unreadable one."""
-    snapshots = spread(Inputs(spark, source).read("feed_snapshots"), "snapshot_id")
-    decoded = responses.decode_feed(snapshots.dropDuplicates(["snapshot_id"]))
+    snapshots = Inputs(spark, source).read("feed_snapshots").distinct()
+    decoded = responses.decode_feed(snapshots)
     return decoded.drop("payload").dropna(how="all", subset=["error", "entity_pos"])
 
 
@@ -139,4 +139,4 @@ def expire_vehicle_positions(
 
 def _decoded(inputs: Inputs, feed: str) -> DataFrame:
     snapshots = inputs.read("feed_snapshots").where(F.col("feed") == feed)
-    return responses.decode_feed(spread(snapshots, "snapshot_id"))
+    return responses.decode_feed(spread(snapshots))

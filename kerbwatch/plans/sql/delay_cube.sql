@@ -5,3 +5,4 @@ SELECT operator, spine, if(is_weekday, 'weekday', 'weekend') AS day_type, local_
     list_sort(list(delay))[(9 * delays + 9) // 10] AS p90_seconds
 FROM local_observations WHERE delay IS NOT NULL
 GROUP BY CUBE (operator, spine, day_type, local_hour)
+HAVING count(*) > 0

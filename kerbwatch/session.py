@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line behind every column slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on its time zone; printing them does."""
     builder = SparkSession.builder.appName("kerbwatch")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (options or {})).getOrCreate()
+    return builder.config(map=_DEFAULT_OPTIONS | (options or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ Nothing in the library reads a clock, so the same settings and tables give the s
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 LEGACY_SPINE = "legacy"
 UNKNOWN_OPERATOR = "Unknown"
@@ -63,6 +64,12 @@ class Study:
             raise ValueError("as_of needs a time zone")
         if self.first_day > self.last_day:
             raise ValueError("first_day is after last_day")
+        if not 0 <= self.morning[0] < self.morning[1] <= self.evening[0] < self.evening[1] <= 24:
+            raise ValueError("the rush hours must lie within one day, the morning first")
+        try:
+            ZoneInfo(self.zone)
+        except ZoneInfoNotFoundError as error:
+            raise ValueError(f"{self.zone} is not a time zone") from error
 
 
 @dataclass(frozen=True)

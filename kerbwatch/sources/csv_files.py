@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kerbwatch.scale.ordered import with_running_total
 from kerbwatch.sources.parquet import SchemaMismatch
 from kerbwatch.sources.schemas import STOP_TIMES
 
@@ -46,13 +47,15 @@ def _read_edition(spark: SparkSession, edition: int, path: str) -> DataFrame:
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an indicator file, numbered from 1, in the shape of the ``kpi_lines`` table.
 
-    The file is typed by hand and a later line corrects an earlier one, so it is read whole to
-    keep its order. ``path`` must name one file.
+    A later line corrects an earlier one, so the order matters and ``path`` must name one file.
     """
-    text = spark.read.text(path, wholetext=True)
+    text = spark.read.text(path, lineSep="\n")
     if len(text.inputFiles()) != 1:
         raise ValueError(f"{path} must name exactly one file")
-    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\n\z", ""), "\n")
-    return text.select(F.posexplode(lines).alias("index", "line")).select(
-        (F.col("index") + 1).cast("long").alias("line_no"), "line"
+    lines = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
     )
+    numbered = with_running_total(lines, [], ["place"], F.col("split"), F.lit(1))
+    return numbered.select(F.col("running_total").alias("line_no"), "line")

@@ -1,6 +1,7 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbwatch.sources.folders import Folder
@@ -12,8 +13,9 @@ class SchemaMismatch(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Input table ``name`` with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """Input table ``name`` with its declared schema. It may be partitioned by any column."""
+    schema = StructType.fromDDL(INPUT_TABLES[name])
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").to(schema)
 
 
 def stream_table(
@@ -30,6 +32,20 @@ def stream_table(
     return reader.parquet(f"{folder}/{entry}")
 
 
+def table_sink(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    """A sink that appends each batch of ``stream`` to input table ``name`` exactly once.
+
+    Spark reads only the files that such a sink has logged. Files put there in another way would
+    drop out of sight, so a table that has any is refused.
+    """
+    entry, parent = f"{name}.parquet", Folder(stream.sparkSession, folder)
+    if parent.has_file(entry) or (
+        parent.names(f"{entry}/*") and not parent.names(f"{entry}/_spark_metadata")
+    ):
+        raise FileExistsError(f"{folder}/{entry} was not written by a stream")
+    return stream.writeStream.format("parquet").option("path", f"{folder}/{entry}")
+
+
 def check_schemas(spark: SparkSession, folder: str, *names: str) -> None:
     """Raise :class:`SchemaMismatch` unless the named tables are stored as declared.
 

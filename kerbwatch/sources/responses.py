@@ -79,6 +79,21 @@ def decode_feed(snapshots: DataFrame, fail_fast: bool = False) -> DataFrame:
     return decoded.where(F.assert_true(readable, complaint).isNull())
 
 
+def archived_entities(decoded: DataFrame) -> DataFrame:
+    """The decoded entities in the shape of ``feed_entities``.
+
+    That table does not say which feed a row came from, so what came in the wrong one is blanked.
+    """
+    return decoded.where(F.col("entity_pos").isNotNull()).select(
+        "snapshot_id",
+        "collected_at",
+        "landed_at",
+        "entity_pos",
+        F.when(F.col("feed") == TRIP_FEED, F.col("trip_update")).alias("trip_update"),
+        F.when(F.col("feed") == VEHICLE_FEED, F.col("vehicle")).alias("vehicle"),
+    )
+
+
 def corrupt_responses(decoded: DataFrame) -> DataFrame:
     """Each response that did not parse, once, with its bytes."""
     return (

@@ -8,7 +8,7 @@ lists the folders making up the table::
     <table>/versions/0000000007.json
 
 Only the partitions that change are written. Nothing is ever deleted, so a reader keeps the version
-it opened; :meth:`Table.obsolete_folders` says what a retention policy may remove. One job at a time
+it opened; :meth:`Table.obsolete_paths` says what a retention policy may remove. One job at a time
 should write a table. A second one fails when it finds its version number taken.
 """
 
@@ -107,15 +107,15 @@ class Table:
         self._commit(folders, marks)
         return self._scan(list(written.values()))
 
-    def obsolete_folders(self) -> list[str]:
-        """The data folders that this version does not use, a write in progress included."""
+    def obsolete_paths(self) -> list[str]:
+        """Older version files, and data that this version does not use or that is being written."""
         live = {path for paths in self._folders.values() for path in paths}
-        stored = (
-            f"data/{write}/{part}"
-            for write in self._folder.names("data/*")
-            for part in self._folder.names(f"data/{write}/part=*")
-        )
-        return [f"{self._folder.path}/{path}" for path in stored if path not in live]
+        older = (f"versions/{name}" for name in self._folder.names("versions/*.json"))
+        unused = [path for path in older if path < _version_file(self.version)]
+        for write in self._folder.names("data/*"):
+            parts = {f"data/{write}/{part}" for part in self._folder.names(f"data/{write}/part=*")}
+            unused += sorted(parts - live) if parts & live else [f"data/{write}"]
+        return [f"{self._folder.path}/{path}" for path in unused]
 
     def _partition(self) -> Column:
         return self.layout.partition() if self.layout.partition else F.lit(0)
@@ -142,5 +142,9 @@ class Table:
             return
         version = self.version + 1
         state = {"version": version, "schema": self._schema, "marks": marks, "folders": folders}
-        self._folder.create_text(f"versions/{version:010d}.json", json.dumps(state))
+        self._folder.create_text(_version_file(version), json.dumps(state))
         self.version, self.marks, self._folders = version, marks, folders
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.session import new_folder
+from kerbwatch.sources.folders import Folder
 from kerbwatch.store.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,11 @@ class Warehouse:
         """Open a table at its newest version."""
         return Table(self.spark, self.folder, layout)
 
+    def names(self) -> list[str]:
+        """The tables that have been written here."""
+        folder = Folder(self.spark, self.folder)
+        return [name for name in folder.names("*") if folder.names(f"{name}/versions")]
+
     def read(self, name: str) -> DataFrame:
         """The rows of the table called ``name``."""
         table = self.table(Layout(name))

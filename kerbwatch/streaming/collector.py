@@ -11,12 +11,18 @@ from kerbwatch.operators.sightings import entities_of_kind, spread_by_trip
 from kerbwatch.scale.sizing import spread
 from kerbwatch.session import cached, side_by_side
 from kerbwatch.settings import DRAIN, Pace
-from kerbwatch.sources.parquet import stream_table
-from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED, decode_feed, read_snapshots
+from kerbwatch.sources.parquet import read_table, stream_table, table_sink
+from kerbwatch.sources.responses import (
+    TRIP_FEED,
+    VEHICLE_FEED,
+    archived_entities,
+    decode_feed,
+    read_snapshots,
+)
 from kerbwatch.store import layouts
 from kerbwatch.store.updates import append_new, merge_positions, merge_observations, quarantine
 from kerbwatch.store.warehouse import Warehouse
-from kerbwatch.streaming.runner import run_stream
+from kerbwatch.streaming.runner import run_sink, run_stream
 
 
 def collect_poll_cycle(
@@ -41,7 +47,7 @@ def collect_poll_cycle(
     )
 
     def collect(snapshots: DataFrame) -> None:
-        with cached(decode_feed(spread(snapshots, "snapshot_id"))) as decoded:
+        with cached(decode_feed(spread(snapshots))) as decoded:
             stops = trip_observations(decoded.where(F.col("feed") == TRIP_FEED), catalog)
             positions = vehicle_positions(decoded.where(F.col("feed") == VEHICLE_FEED), catalog)
             side_by_side(
@@ -52,14 +58,31 @@ def collect_poll_cycle(
                 lambda: _log_polls(warehouse, response_counts(decoded, catalog)),
             )
 
-    if landing:
-        stream = read_snapshots(spark, landing, streaming=True, files_per_batch=pace.files_per_batch)
-    else:
-        stream = stream_table(spark, source, "feed_snapshots", pace.files_per_batch)
+    stream = _responses(spark, source, landing, pace)
     run_stream(stream, collect, warehouse.progress_folder("poll_cycle"), pace)
     return warehouse.table(layouts.RUN_LOG).read()
 
 
+def archive_feed(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    landing: str | None = None,
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Decode responses as they land into ``feed_entities``, which live jobs and rebuilds read.
+
+    Responses come from the same places as for :func:`collect_poll_cycle`. The archive is a record
+    of what was delivered: it keeps every route, and a response that came twice is in it twice.
+    """
+    warehouse = Warehouse(spark, output)
+    entities = archived_entities(decode_feed(_responses(spark, source, landing, pace)))
+    sink = table_sink(entities, warehouse.folder, "feed_entities")
+    run_sink(sink, warehouse.progress_folder("archive"), pace)
+    return read_table(spark, warehouse.folder, "feed_entities")
+
+
 def stream_observations(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
@@ -85,7 +108,8 @@ def stream_positions(
     inputs.seed(warehouse.table(layouts.POSITIONS))
 
     def add(reports: DataFrame) -> None:
-        merge_positions(warehouse.table(layouts.POSITIONS), vehicle_positions(reports, inputs.catalog))
+        positions = vehicle_positions(reports, inputs.catalog)
+        merge_positions(warehouse.table(layouts.POSITIONS), positions)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     progress = warehouse.progress_folder("positions")
@@ -93,6 +117,12 @@ def stream_positions(
     return warehouse.table(layouts.POSITIONS).read().select(*POSITION_COLUMNS)
 
 
+def _responses(spark: SparkSession, source: str, landing: str | None, pace: Pace) -> DataFrame:
+    if landing:
+        return read_snapshots(spark, landing, streaming=True, files_per_batch=pace.files_per_batch)
+    return stream_table(spark, source, "feed_snapshots", pace.files_per_batch)
+
+
 def _log_polls(warehouse: Warehouse, counts: DataFrame) -> None:
     """Note each response once, then count the touched days again from those notes."""
     responses = warehouse.table(layouts.RESPONSES)

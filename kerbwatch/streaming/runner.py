@@ -4,9 +4,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbwatch.functions.clock import micros
-from kerbwatch.session import cached
 from kerbwatch.settings import Pace
 from kerbwatch.store.table import Table
 
@@ -14,21 +14,21 @@ from kerbwatch.store.table import Table
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], None], progress_folder: str, pace: Pace
 ) -> None:
-    """Pass each micro-batch to ``handle``, resuming from ``progress_folder``.
+    """Pass each micro-batch of ``stream`` to ``handle``; see :func:`run_sink`."""
+    sink = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
+    run_sink(sink, progress_folder, pace)
 
-    Returns once the input is drained, or never if ``pace`` says to keep running.
-    """
 
-    def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            handle(batch)
+def run_sink(sink: DataStreamWriter, progress_folder: str, pace: Pace) -> None:
+    """Feed ``sink``, resuming from ``progress_folder``.
 
-    writer = stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", progress_folder)
+    Returns once the input is drained, or never if ``pace`` says to keep running.
+    """
     if pace.every:
-        writer = writer.trigger(processingTime=f"{micros(pace.every)} microseconds")
+        sink = sink.trigger(processingTime=f"{micros(pace.every)} microseconds")
     else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
+        sink = sink.trigger(availableNow=True)
+    query = sink.option("checkpointLocation", progress_folder).start()
     try:
         query.awaitTermination()
     finally:
@@ -36,6 +36,6 @@ def run_stream(
 
 
 def feed_clock(table: Table) -> datetime | None:
-    """The latest poll that the job keeping ``table`` had seen when it last wrote it."""
+    """The latest time that the job keeping ``table`` had seen in the feed when it last wrote."""
     mark = table.marks.get("clock")
     return datetime.fromisoformat(mark) if mark else None

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbwatch.session import build_session
+from kerbwatch.store.warehouse import Warehouse
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
-pytest.register_assert_rewrite("tests.support")
 
-
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session on a clock far from both UTC and the study's zone, so that leaning on it shows."""
     options = {
@@ -44,3 +45,22 @@ def town() -> str:
 def city() -> str:
     """Half a million observations, enough for the estimates to be judged."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_town(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Nulls, repeats, ties and extreme values. Set ``ODD_TABLES_SEED`` to draw other ones."""
+    tables = odd_tables(int(os.environ.get("ODD_TABLES_SEED", "0")))
+    return write_tables(tmp_path_factory.mktemp("odd"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_town(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Every table without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def kept(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """An unused output folder."""
+    return Warehouse(spark, str(tmp_path / "kept"))

@@ -1,23 +1,34 @@
 """Helpers for comparing results and for building small inputs."""
 
 import math
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbwatch.definitions import sql_definition
+from kerbwatch.sources.folders import Folder
 from kerbwatch.sources.schemas import INPUT_TABLES
 
+_FIRST_LANDING = 1_775_000_000
 
-def at(text: str) -> datetime:
+
+def at(time: str | datetime) -> datetime:
     """A UTC instant; a bare time such as ``17:45`` is on the last day of the stored history."""
-    full = text if "-" in text else f"2026-04-01 {text}"
+    if isinstance(time, datetime):
+        return time
+    full = time if "-" in time else f"2026-04-01 {time}"
     return datetime.fromisoformat(full).replace(tzinfo=UTC)
 
 
@@ -27,14 +38,49 @@ def arrow_schema(name: str) -> pa.Schema:
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables to ``folder``; those that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    assert tables.keys() <= INPUT_TABLES.keys()
     for name in INPUT_TABLES:
-        table = pa.Table.from_pylist(tables.pop(name, []), arrow_schema(name))
-        pq.write_table(table, folder / f"{name}.parquet")
-    assert not tables, f"unknown tables {list(tables)}"
+        land(str(folder), name, tables.get(name, []))
     return str(folder)
 
 
+def land(folder: str, name: str, rows: list[dict]) -> None:
+    """Add ``rows`` to an input table as one more file, newer than the others."""
+    table = Path(folder, f"{name}.parquet")
+    table.mkdir(parents=True, exist_ok=True)
+    number = len(list(table.iterdir()))
+    file = table / f"{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(name)), file)
+    os.utime(file, (_FIRST_LANDING + number,) * 2)
+
+
+def frame(name: str, rows: list[dict]) -> DataFrame:
+    """``rows`` in the schema of input table ``name``."""
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(rows, arrow_schema(name)))
+
+
+def table_of(schema: str, rows: list[tuple]) -> DataFrame:
+    """``rows`` in the given schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(named, fields))
+
+
+@contextmanager
+def stopped_before_commit(table_name: str) -> Iterator[None]:
+    """Expect the job in this block to be stopped just before a change to the table takes effect."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise RuntimeError("the job was stopped")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="the job was stopped"):
+            yield
+
+
 def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -61,8 +107,12 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return result if isinstance(result, list) else result.to_pylist()
 
 
-def column_of(frame: DataFrame, key: str, value: str) -> dict:
-    rows = rows_of(frame)
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in rows_of(result.select(*columns)))
+
+
+def column_of(result: DataFrame | pa.Table | list[dict], key: str, value: str) -> dict:
+    rows = rows_of(result)
     found = {row[key]: row[value] for row in rows}
     assert len(found) == len(rows), f"{key} is not unique"
     return found
@@ -72,14 +122,13 @@ def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with doubles equal to nine digits."""
     found, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for row, other in zip(found, wanted):
-        assert row.keys() == other.keys()
-        assert all(_close(row[name], other[name]) for name in row), f"\n{row}\n{other}"
+        assert _close(row, other), f"\n{row}\n{other}"
     assert len(found) == len(wanted)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal in column names, order and types, and in rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _types(table.schema) == _types(expected.schema)
     assert_same_rows(table, expected)
 
@@ -101,6 +150,8 @@ def _sort_key(row: dict) -> list[str]:
 
 
 def _close(value, other) -> bool:
+    if isinstance(value, dict) and isinstance(other, dict):
+        return value.keys() == other.keys() and all(_close(value[n], other[n]) for n in value)
     if isinstance(value, float) and isinstance(other, float):
         both_nan = math.isnan(value) and math.isnan(other)
         return both_nan or math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-7)

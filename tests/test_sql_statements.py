@@ -1,5 +1,9 @@
 """Every job that has a SQL statement returns exactly what that statement gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from kerbwatch.definitions import defined_names
@@ -8,10 +12,37 @@ from tests.support import assert_same_table, stated
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in defined_names()]
+UNSTATED = [name for name in JOBS if name not in STATED]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time since each leaves most of the cores idle."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return JOBS[name](spark, folder).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["town", "odd_town", "empty_town"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_tables(spark, town, name):
-    expected = stated(town, name)
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, town), expected)
+def test_job_returns_what_its_statement_gives(results, request, name, tables):
+    expected = stated(request.getfixturevalue(tables), name)
+    assert expected.num_rows > 0 or tables == "empty_town"
+    assert_same_table(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_town"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_jobs_find_nothing_in_empty_tables(results, name, tables):
+    one_row_per_rush = name == "bootstrap_delay_gap"
+    assert results[name, tables].result().num_rows == (2 if one_row_per_rush else 0)
