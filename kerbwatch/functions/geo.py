@@ -57,7 +57,8 @@ def cells_in_reach(place: Point, side_metres: float, reach_metres: float) -> Col
     )
 
     def slab(x: Column) -> Column:
-        return F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: _cell_number(x, y, z))))
+        rows = F.transform(ys, lambda y: F.transform(zs, lambda z: _cell_number(x, y, z)))
+        return F.flatten(rows)
 
     return F.flatten(F.transform(xs, slab))
 

@@ -49,7 +49,7 @@ class Inputs:
         return bool(plain) or self._kept(Layout(name)) is not None
 
     def seed(self, table: Table) -> Table:
-        """On first use, fill ``table`` with the stored history of the same name, if there is any."""
+        """On first use, fill ``table`` with any stored history of the same name."""
         if not table.exists:
             name = table.layout.name
             table.overwrite(self.read(name) if self.has(name) else table.read())
@@ -62,7 +62,8 @@ class Inputs:
 
     def observations_on(self, first_day: date, last_day: date) -> DataFrame:
         """The observations of a range of service days. A kept table's other days stay unopened."""
-        days = self.read("trip_observations", range(day_number(first_day), day_number(last_day) + 1))
+        numbers = range(day_number(first_day), day_number(last_day) + 1)
+        days = self.read("trip_observations", numbers)
         return days.where(F.col("service_date").between(first_day, last_day))
 
     @cached_property

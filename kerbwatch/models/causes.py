@@ -70,7 +70,9 @@ def attribute_causes(
     )
 
 
-def dead_spots(losses: DataFrame, bus_stops: DataFrame, metres: float = DEAD_SPOT_METRES) -> DataFrame:
+def dead_spots(
+    losses: DataFrame, bus_stops: DataFrame, metres: float = DEAD_SPOT_METRES
+) -> DataFrame:
     """The stops around which runs vanish far more often than chance allows, with ``spot_score``.
 
     One stop has too few losses to go by, so each is pooled with the grid cells near it.
@@ -102,14 +104,14 @@ def _with_vehicle_traces(outcomes: DataFrame, positions: DataFrame) -> DataFrame
     duties = positions.where((F.col("vehicle_id") != "") & (F.col("trip_id") != "")).select(
         "vehicle_id", "collected_at", F.col("trip_id").alias("next_trip")
     )
-    turnaround = F.col("anchor_at"), shifted("anchor_at", TURNAROUND)
+    layover = F.col("anchor_at"), shifted("anchor_at", TURNAROUND)
     reassigned = (
-        join_within(duties, F.col("collected_at"), vehicles, *turnaround, ["vehicle_id"], TURNAROUND)
+        join_within(duties, F.col("collected_at"), vehicles, *layover, ["vehicle_id"], TURNAROUND)
         .groupBy("trip_id")
         .agg((F.max_by("next_trip", "collected_at") != F.col("trip_id")).alias("reassigned"))
     )
-    traces = vehicles.select("trip_id", "verdict", "moved_metres").join(reassigned, "trip_id", "left")
-    return ends.join(traces, "trip_id", "left")
+    traces = vehicles.select("trip_id", "verdict", "moved_metres")
+    return ends.join(traces, "trip_id", "left").join(reassigned, "trip_id", "left")
 
 
 def _first_match(done: Column, as_of: datetime, rule: GhostRule) -> Column:

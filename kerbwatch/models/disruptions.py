@@ -98,8 +98,8 @@ def with_normal(hours: DataFrame, study: Study = STUDY) -> DataFrame:
     rated = hours.join(slots, slot_key)
     runs, normal = F.col("runs"), F.col("normal")
     for peers in (["kind", "route_id"], ["kind", "route_id", "slot"]):
-        excess, window = F.col("total") - runs * normal, Window.partitionBy(*peers)
-        other_excess, other_runs = (F.sum(own).over(window) - own for own in (excess, runs))
+        window = Window.partitionBy(*peers)
+        other_excess, other_runs = (F.sum(own).over(window) - own for own in (_excess(), runs))
         rated = rated.withColumn("normal", normal + other_excess / (other_runs + _PRIOR_RUNS))
     return rated.withColumn("normal", _by_kind(loss=clipped(normal, 0.01, 0.99), delay=normal))
 
@@ -107,14 +107,17 @@ def with_normal(hours: DataFrame, study: Study = STUDY) -> DataFrame:
 def episodes(rated: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """One row per unusual stretch of hours in the output of :func:`with_normal`.
 
-    A stretch that is unusual over all routes together has the ``scope`` ``network``, and lists the
-    routes that were raised during it. Outside those, a route can have an episode of its own.
+    A stretch that is unusual over all routes together, and not mostly through one of them, has the
+    ``scope`` ``network`` and lists the routes that were raised during it. Outside those, a route
+    can have an episode of its own.
+
     ``observed`` and ``normal`` are the lost share, or the typical delay in seconds, of the ``runs``
     in scope. ``score`` is the distance between the two in standard errors.
     """
     rated = checkpoint(rated)
-    all_routes = rated.groupBy("kind", "hour").agg(*_pooled())
-    network = _unusual_stretches(all_routes, [], unusual_score)
+    all_routes = rated.groupBy("kind", "hour").agg(*_pooled(), F.max(_excess()).alias("worst"))
+    shared = all_routes.where(F.col("worst") < _excess() / 2)
+    network = _unusual_stretches(shared, [], unusual_score)
     hours = F.sequence(period_of("started_at", HOUR), period_of("ended_at", HOUR) - 1)
     calendar = network.select("kind", F.explode(hours).alias("number"), F.struct("*").alias("wide"))
     placed = rated.withColumn("number", period_of("hour", HOUR)).join(
@@ -175,11 +178,14 @@ def _pooled() -> list[Column]:
     ]
 
 
+def _excess() -> Column:
+    return F.col("total") - F.col("runs") * F.col("normal")
+
+
 def _score() -> Column:
-    runs, total, normal = F.col("runs"), F.col("total"), F.col("normal")
     return _by_kind(
-        loss=surprise(total, runs, normal),
-        delay=(total - runs * normal) / F.sqrt(runs * F.col("variance")),
+        loss=surprise(F.col("total"), F.col("runs"), F.col("normal")),
+        delay=_excess() / F.sqrt(F.col("runs") * F.col("variance")),
     )
 
 

@@ -19,7 +19,8 @@ SLOTS = 48
 
 def route_hour_effects(observations: DataFrame, study: Study = STUDY) -> DataFrame:
     """Per route, its plain mean delay and its mean with the slot effects taken out, in seconds."""
-    slot = local_hour("first_seen_at", study.zone) + F.when(is_weekday("service_date"), 0).otherwise(24)
+    day_type = F.when(is_weekday("service_date"), 0).otherwise(1)
+    slot = 24 * day_type + local_hour("first_seen_at", study.zone)
     routes = checkpoint(
         reported(observations)
         .groupBy("route_id", slot.alias("slot"))
@@ -32,7 +33,9 @@ def route_hour_effects(observations: DataFrame, study: Study = STUDY) -> DataFra
         )
     )
     effects = F.lit(_slot_effects(*_normal_equations(routes)))
-    exposure = F.aggregate("cells", F.lit(0.0), lambda sum_, cell: sum_ + cell.rows * effects[cell.slot])
+    exposure = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell.rows * effects[cell.slot]
+    )
     adjusted = F.col("raw_mean") - exposure / F.col("delays")
     return routes.select("route_id", "delays", "raw_mean", adjusted.alias("adjusted_mean"))
 

@@ -38,7 +38,7 @@ _WILDEST_GAIN = 60
 
 
 def fit_loss_risk(runs: DataFrame, study: Study = STUDY) -> Forecast:
-    """Learn from decided runs. The result adds ``risk``, the probability of being lost, to others."""
+    """Learn from decided runs. The result adds ``risk``, the chance of being lost, to others."""
     tally = checkpoint(
         _with_features(runs, study)
         .groupBy(*_LOSS_FEATURES, is_lost().cast("double").alias("label"))
@@ -75,7 +75,8 @@ def fit_final_delay(runs: DataFrame, study: Study = STUDY) -> Forecast:
         .groupBy(*_DELAY_FEATURES)
         .agg((F.sum(credible) / F.sum(stops)).alias("label"), F.sum(stops).alias("weight"))
     )
-    total, least, most = tally.agg(F.sum("weight"), F.min("label"), F.max("label")).fillna(0).first()
+    extent = tally.agg(F.sum("weight"), F.min("label"), F.max("label"))
+    total, least, most = extent.fillna(0).first()
 
     def predicted(gain_per_stop: Column) -> Column:
         return F.round(F.col("first_delay") + stops * gain_per_stop, 2).alias("predicted_delay")
@@ -101,7 +102,9 @@ def backtest_loss_risk(runs: DataFrame, study: Study = STUDY) -> DataFrame:
     return fit_loss_risk(earlier, study)(held_out).select(*RUN_KEY, is_lost().alias("lost"), "risk")
 
 
-def backtest_final_delay(runs: DataFrame, study: Study = STUDY, rule: GhostRule = RULE) -> DataFrame:
+def backtest_final_delay(
+    runs: DataFrame, study: Study = STUDY, rule: GhostRule = RULE
+) -> DataFrame:
     """The held-out runs seen from start to end, with their real and predicted final delay."""
     whole = runs.where(
         (F.col("status") == "complete") & (F.col("first_sequence") <= rule.max_first_stop)

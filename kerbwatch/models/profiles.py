@@ -17,7 +17,7 @@ _FIT_PARTITIONS = 4
 
 
 def delay_profiles(observations: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Per route, its median weekday delay in each band minus its median over the day, in seconds."""
+    """Per route, its median weekday delay in each band minus its all-day median, in seconds."""
     hours = ["off_peak"] * 24
     for band, (start, end) in zip(
         BANDS, (study.morning, (study.morning[1], study.evening[0]), study.evening)

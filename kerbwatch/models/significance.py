@@ -77,9 +77,10 @@ def bootstrap_ratio(samples: DataFrame, resamples: int = RESAMPLES, seed: int =
         )
     )
     exact = F.col("delay").cast("decimal(26,15)")
+    means = (F.avg(_on(side, exact)).cast("double") for side in _SIDES)
     estimate = rush.groupBy("period").agg(
         *(F.count(_on(side, exact)).alias(f"{side}_runs") for side in _SIDES),
-        F.try_divide(*(F.avg(_on(side, exact)).cast("double") for side in _SIDES)).alias("delay_ratio"),
+        F.try_divide(*means).alias("delay_ratio"),
     )
     weight = F.col("weight")
     limits = F.percentile("ratio", [0.025, 0.975])

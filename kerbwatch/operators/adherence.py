@@ -12,7 +12,12 @@ from kerbwatch.operators.delays import DELAY
 from kerbwatch.operators.observations import OBSERVATION_KEY
 from kerbwatch.operators.routes import in_scope, with_route_labels
 from kerbwatch.operators.runs import RUN_KEY
-from kerbwatch.operators.timetable import current_calls, per_service_date, stop_counts, trip_summaries
+from kerbwatch.operators.timetable import (
+    current_calls,
+    per_service_date,
+    stop_counts,
+    trip_summaries,
+)
 from kerbwatch.scale.joins import join_within
 from kerbwatch.scale.quantiles import quantile, ranked
 from kerbwatch.settings import STUDY, Study
@@ -43,7 +48,8 @@ def due_runs(
     due = (
         per_service_date(trips)
         .withColumn("starts_at", F.timestamp_seconds(start))
-        .where(F.col("starts_at").between(utc_midnight(study.first_day), study.as_of - LATEST_SIGHTING))
+        .where(F.col("starts_at") >= utc_midnight(study.first_day))
+        .where(F.col("starts_at") <= study.as_of - LATEST_SIGHTING)
         .select(*RUN_KEY, "route_id", "operator", "spine", "starts_at")
     )
     reached = (

@@ -10,7 +10,7 @@ from kerbwatch.functions.clock import HOUR, MINUTE, period_of, period_start, shi
 from kerbwatch.functions.feed import wire_default
 from kerbwatch.functions.numbers import sum_if
 from kerbwatch.operators.routes import with_route_labels
-from kerbwatch.operators.sightings import ENTITY_KEY
+from kerbwatch.operators.sightings import ENTITY_KEY, entities_of_kind
 from kerbwatch.sources.gtfs_realtime import CORRUPT_ERROR, FETCH_ERROR
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 
@@ -22,7 +22,7 @@ def response_counts(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     route = F.when(from_trips, _route_of("trip_update")).when(from_vehicles, _route_of("vehicle"))
     offered = F.when(from_trips, F.array_size("trip_update.stop_time_update")).otherwise(1)
     response = ["snapshot_id", "feed", "collected_at", "error"]
-    entities = decoded.select(*response, "entity_pos", route.alias("route_id"), offered.alias("rows"))
+    entities = decoded.withColumns({"route_id": route, "rows": offered})
     return (
         with_route_labels(entities, catalog, keep_unlisted=True)
         .select(*response, "entity_pos", "rows", F.col("operator").isNotNull().alias("listed"))
@@ -43,66 +43,66 @@ def run_counts(responses: DataFrame) -> DataFrame:
     )
 
 
+def route_mentions(entities: DataFrame) -> DataFrame:
+    """One row per trip update and per vehicle report, with its ``feed`` and ``route_id``.
+
+    Each kind has its own filter. Tested anywhere else, a struct would be read with all its fields.
+    """
+    trips, vehicles = (
+        entities_of_kind(entities, kind).select(
+            *ENTITY_KEY,
+            "collected_at",
+            F.lit(feed).alias("feed"),
+            _route_of(kind).alias("route_id"),
+        )
+        for kind, feed in (("trip_update", TRIP_FEED), ("vehicle", VEHICLE_FEED))
+    )
+    return trips.union(vehicles)
+
+
 def feed_quality(entities: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
     """Per UTC hour, the entities that were repeated, late, incomplete or in conflict."""
-    has_trip, has_vehicle = F.col("trip_update").isNotNull(), F.col("vehicle").isNotNull()
-    trip_id = wire_default("trip_update.trip.trip_id", "")
-    vehicle_id = wire_default("vehicle.vehicle.id", "")
-    position = F.col("vehicle.position")
-    faults = {
-        "late": F.col("landed_at") > shifted("collected_at", late_after),
-        "no_trip_id": has_trip & (trip_id == ""),
-        "no_stops": has_trip & (F.zeroifnull(F.array_size("trip_update.stop_time_update")) == 0),
-        "no_vehicle_id": has_vehicle & (vehicle_id == ""),
-        "no_position": has_vehicle & (position.latitude.isNull() | position.longitude.isNull()),
-    }
-    distinct = entities.groupBy(
-        *ENTITY_KEY,
-        "collected_at",
-        trip_id.alias("trip_id"),
-        vehicle_id.alias("vehicle_id"),
-        *(fault.alias(name) for name, fault in faults.items()),
-    ).count()
-
-    # Every entity is tallied twice, under its trip id and under its vehicle id.
-    per_id = distinct.groupingSets(
-        [["collected_at", "trip_id"], ["collected_at", "vehicle_id"]],
-        "collected_at",
-        "trip_id",
-        "vehicle_id",
-    ).agg(
-        F.count("*").alias("entities"),
-        F.sum(F.col("count") - 1).alias("repeats"),
-        *(F.count_if(name).alias(name) for name in faults),
+    checks = _checks(entities, late_after)
+    per_id = (
+        checks.groupBy(*checks.columns)
+        .count()
+        .groupBy("collected_at", "part", "id")
+        .agg(
+            F.count("*").alias("entities"),
+            F.sum(F.col("count") - 1).alias("repeats"),
+            F.count_if("fault").alias("faults"),
+        )
     )
-    by_trip, sharers = F.col("trip_id").isNotNull(), F.col("entities")
-    hour = period_start(period_of("collected_at", HOUR), HOUR)
+    count = F.col("entities")
+    unnamed = F.when(F.col("id") == "", count)
+    clashing = F.when((F.col("id") != "") & (count > 1), count)
+    measures = {
+        "entities": ("delivery", count),
+        "repeats": ("delivery", F.col("repeats")),
+        "late": ("delivery", F.col("faults")),
+        "no_trip_id": ("trip_update", unnamed),
+        "no_stops": ("trip_update", F.col("faults")),
+        "no_vehicle_id": ("vehicle", unnamed),
+        "no_position": ("vehicle", F.col("faults")),
+        "clashing_trips": ("trip_update", clashing),
+        "clashing_vehicles": ("vehicle", clashing),
+    }
+    hour, part = period_start(period_of("collected_at", HOUR), HOUR), F.col("part")
     return per_id.groupBy(hour.alias("hour_start")).agg(
-        *(sum_if(by_trip, F.col(name)).alias(name) for name in ("entities", "repeats", *faults)),
-        sum_if((F.col("trip_id") != "") & (sharers > 1), sharers).alias("clashing_trips"),
-        sum_if((F.col("vehicle_id") != "") & (sharers > 1), sharers).alias("clashing_vehicles"),
+        *(sum_if(part == own, value).alias(name) for name, (own, value) in measures.items())
     )
 
 
 def unlisted_routes(entities: DataFrame, route_lists: DataFrame) -> DataFrame:
     """The route ids that the feeds name and the lists lack, each with a likely intended id."""
-    mentions = F.stack(
-        F.lit(2),
-        *(
-            column
-            for kind in ("trip_update", "vehicle")
-            for column in (F.lit(kind), F.when(F.col(kind).isNotNull(), _route_of(kind)))
-        ),
-    )
     unlisted = (
-        entities.select(*ENTITY_KEY, "collected_at", mentions.alias("kind", "route_id"))
-        .where(F.col("route_id").isNotNull())
+        route_mentions(entities)
         .join(route_lists, "route_id", "left_anti")
         .distinct()
         .groupBy("route_id")
         .agg(
-            F.count_if(F.col("kind") == "trip_update").alias("trip_updates"),
-            F.count_if(F.col("kind") == "vehicle").alias("vehicle_reports"),
+            F.count_if(F.col("feed") == TRIP_FEED).alias("trip_updates"),
+            F.count_if(F.col("feed") == VEHICLE_FEED).alias("vehicle_reports"),
             F.min("collected_at").alias("first_seen"),
             F.max("collected_at").alias("last_seen"),
         )
@@ -112,5 +112,23 @@ def unlisted_routes(entities: DataFrame, route_lists: DataFrame) -> DataFrame:
     return unlisted.select("*", loose_id).join(spellings, "loose_id", "left").drop("loose_id")
 
 
+def _checks(entities: DataFrame, late_after: timedelta) -> DataFrame:
+    """One row for each part of each entity, with the id it names and whether it is at fault."""
+
+    def check(part: str, rows: DataFrame, named: Column, fault: Column) -> DataFrame:
+        found = {"part": F.lit(part), "id": wire_default(named, ""), "fault": fault}
+        return rows.withColumns(found).select(*ENTITY_KEY, "collected_at", *found)
+
+    trips, vehicles = (entities_of_kind(entities, kind) for kind in ("trip_update", "vehicle"))
+    late = F.col("landed_at") > shifted("collected_at", late_after)
+    no_stops = F.zeroifnull(F.array_size("trip_update.stop_time_update.stop_sequence")) == 0
+    no_position = F.isnull("vehicle.position.latitude") | F.isnull("vehicle.position.longitude")
+    return (
+        check("delivery", entities, F.lit(""), late)
+        .union(check("trip_update", trips, F.col("trip_update.trip.trip_id"), no_stops))
+        .union(check("vehicle", vehicles, F.col("vehicle.vehicle.id"), no_position))
+    )
+
+
 def _route_of(kind: str) -> Column:
     return wire_default(f"{kind}.trip.route_id", "")

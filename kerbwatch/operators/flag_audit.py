@@ -24,7 +24,7 @@ def flag_outcomes(flags: DataFrame, observations: DataFrame, rule: GhostRule = R
     """
     evidence = (
         join_within(
-            observations.select("trip_id", "stop_sequence", "stop_id", "first_seen_at", "last_seen_at"),
+            observations,
             F.col("first_seen_at"),
             flags.select("trip_id", "first_seen"),
             F.col("first_seen"),

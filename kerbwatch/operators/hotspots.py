@@ -40,7 +40,8 @@ def hotspot_stops(
     return (
         _runs_calling(observations.join(top, "stop_id", "left_semi"))
         .join(top, "stop_id")
-        .select("stop_id", "place", "lost_runs", "runs", percent("lost_runs", "runs").alias("lost_pct"))
+        .select("stop_id", "place", "lost_runs", "runs")
+        .withColumn("lost_pct", percent("lost_runs", "runs"))
         .join(bus_stops.select("stop_id", "stop_name", "stop_lat", "stop_lon"), "stop_id", "left")
     )
 
@@ -76,7 +77,10 @@ def loss_zones(hot: DataFrame, bus_stops: DataFrame, link_metres: float = LINK_M
         .join(partners, (F.col("neighbour") == F.col("partner_cell")) & in_range, "left_semi")
     )
     zoned = stops.join(connected_components(links), "node", "left").select(
-        "stop_id", "lost_runs", F.lit(1).alias("stops"), F.coalesce("component", "node").alias("zone")
+        "stop_id",
+        "lost_runs",
+        F.lit(1).alias("stops"),
+        F.coalesce("component", "node").alias("zone"),
     )
     return with_group_totals(
         zoned,

@@ -21,30 +21,32 @@ _SUM_TYPE = "decimal(20,2)"
 
 def percent_check(kpis: DataFrame, labels: KpiLabels = LABELS) -> DataFrame:
     """Each published percentage beside the one that its two values give."""
-    is_target = F.col("nrd_phase") == labels.target
+    is_target = F.col("nrd_phase") == labels.target_phase
     values = F.col(BASELINE), F.col(CURRENT)
+    computed = F.when(is_target, pct_of_target(*values)).otherwise(pct_change(*values))
     return kpis.select(
         *KPI_KEY,
         F.when(is_target, "target").otherwise("change").alias("formula"),
         F.col("pct_change").alias("published_pct"),
-        F.when(is_target, pct_of_target(*values)).otherwise(pct_change(*values)).alias("computed_pct"),
+        computed.alias("computed_pct"),
     ).withColumn("agrees", F.equal_null("published_pct", "computed_pct"))
 
 
 def kpi_combined(kpis: DataFrame, labels: KpiLabels = LABELS) -> DataFrame:
     """Per report, each additive metric summed over the phases, beside the published total."""
     values = {"baseline": F.col(BASELINE), "current": F.col(CURRENT)}
-    is_phase, is_total = _is_phase(labels), F.col("nrd_phase") == labels.combined
+    is_phase, is_total = _is_phase(labels), F.col("nrd_phase") == labels.combined_phase
     sums = {name: F.sum(F.when(is_phase, value)) for name, value in values.items()}
     published = {name: F.max(F.when(is_total, value)) for name, value in values.items()}
+    differences = {name: (sums[name] - published[name]).cast(_SUM_TYPE) for name in values}
     return (
-        kpis.where(F.col("metric").isin(*labels.additive))
+        kpis.where(F.col("metric").isin(*labels.additive_metrics))
         .groupBy("report_date", "metric")
         .agg(
             F.count_if(is_phase).alias("phases"),
             *(sums[name].alias(f"{name}_sum") for name in values),
             *(published[name].alias(f"published_{name}") for name in values),
-            *((sums[name] - published[name]).cast(_SUM_TYPE).alias(f"{name}_diff") for name in values),
+            *(differences[name].alias(f"{name}_diff") for name in values),
         )
         .where(F.col("phases") > 0)
     )
@@ -54,22 +56,25 @@ def kpi_cohort_growth(kpis: DataFrame, labels: KpiLabels = LABELS) -> DataFrame:
     """Per report, passenger growth on the redesigned routes and on the unchanged ones."""
 
     def growth(phase: str) -> Column:
-        return F.max(F.when(F.col("nrd_phase") == phase, pct_change(F.col(BASELINE), F.col(CURRENT))))
+        change = pct_change(F.col(BASELINE), F.col(CURRENT))
+        return F.max(F.when(F.col("nrd_phase") == phase, change))
 
     lead = F.col("redesigned_pct") - F.col("unchanged_pct")
     return (
-        kpis.where(F.col("metric") == labels.boardings)
-        .where(F.col("nrd_phase").isin(labels.combined, labels.control))
+        kpis.where(F.col("metric") == labels.boardings_metric)
+        .where(F.col("nrd_phase").isin(labels.combined_phase, labels.control_phase))
         .groupBy("report_date", "report_month")
         .agg(
-            growth(labels.combined).alias("redesigned_pct"),
-            growth(labels.control).alias("unchanged_pct"),
+            growth(labels.combined_phase).alias("redesigned_pct"),
+            growth(labels.control_phase).alias("unchanged_pct"),
         )
         .withColumn("lead_points", lead.cast(PERCENT_TYPE))
     )
 
 
-def kpis_by_operator(kpis: DataFrame, phase_map: DataFrame, labels: KpiLabels = LABELS) -> DataFrame:
+def kpis_by_operator(
+    kpis: DataFrame, phase_map: DataFrame, labels: KpiLabels = LABELS
+) -> DataFrame:
     """The indicators of the rollout phases, each with the operator that runs the phase."""
     return (
         kpis.where(_is_phase(labels))
@@ -125,11 +130,12 @@ def published_vs_measured(
         kpis_by_operator(latest, phase_map, labels)
         .groupBy("nrd_phase", "operator", "report_month")
         .agg(
-            published(labels.on_time).alias("published_on_time_pct"),
-            published(labels.km_lost).alias("published_km_lost_pct"),
+            published(labels.on_time_metric).alias("published_on_time_pct"),
+            published(labels.km_lost_metric).alias("published_km_lost_pct"),
         )
     )
-    spines = lookup(phase_map.select("nrd_phase", F.explode(F.array_distinct("spines")).alias("spine")))
+    spine = F.explode(F.array_distinct("spines"))
+    spines = lookup(phase_map.select("nrd_phase", spine.alias("spine")))
     measured = (
         observations.join(spines, "spine")
         .groupBy("nrd_phase")

@@ -59,7 +59,9 @@ def silence_alerts(
 
 def delay_readings(entities: DataFrame, catalog: DataFrame) -> DataFrame:
     """One reading per trip update in scope: the delay at the furthest stop that has one."""
-    delays = F.transform("stops", lambda stop: reported_delay(stop.arrival.delay, stop.departure.delay))
+    delays = F.transform(
+        "stops", lambda stop: reported_delay(stop.arrival.delay, stop.departure.delay)
+    )
     furthest = F.try_element_at(F.array_compact(delays), F.lit(-1))
     readings = trip_updates(entities, catalog).select(
         *ENTITY_KEY, "collected_at", "route_id", "operator", furthest.alias(DELAY)
@@ -97,7 +99,10 @@ def trip_mentions(entities: DataFrame, routes: DataFrame) -> DataFrame:
 
     A listing has its ``route_id``; a vehicle's mention has ``has_vehicle`` set instead.
     """
-    listed = entities.select("trip_update.trip.trip_id", "collected_at", "trip_update.trip.route_id")
+    trip = F.col("trip_update.trip")
+    listed = entities.select(
+        trip.trip_id.alias("trip_id"), "collected_at", trip.route_id.alias("route_id")
+    )
     driven = entities.select("vehicle.trip.trip_id", "collected_at", F.lit("").alias("route_id"))
     return (
         in_scope(listed, routes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import DAY, MINUTE, micros, micros_between, period_of, shifted
 from kerbwatch.functions.numbers import floor_div
+from kerbwatch.operators.feed_health import route_mentions
 from kerbwatch.scale.joins import join_within
 from kerbwatch.scale.ordered import with_previous
 from kerbwatch.scale.sizing import lookup
@@ -41,14 +42,12 @@ def gaps_between(polls: DataFrame, keys: Sequence[str], longer_than: timedelta)
 
 def feed_outages(entities: DataFrame, interval: timedelta = POLL_INTERVAL) -> DataFrame:
     """The gaps in which a feed missed at least one poll, with the number missed."""
-    feeds = F.array(
-        F.when(F.col("trip_update").isNotNull(), TRIP_FEED),
-        F.when(F.col("vehicle").isNotNull(), VEHICLE_FEED),
-    )
-    polls = entities.select(F.explode(feeds).alias("feed"), "collected_at").dropna()
+    # Every route passes. Spark reads a whole struct unless one of its fields is asked for.
+    polls = route_mentions(entities).where(F.col("route_id") >= "")
     step = micros(interval)
     intervals = floor_div(micros_between("gap_start", "gap_end") + step // 2, step)
-    return gaps_between(polls, ["feed"], 1.5 * interval).withColumn("missed_polls", intervals - 1)
+    gaps = gaps_between(polls, ["feed"], 1.5 * interval)
+    return gaps.withColumn("missed_polls", intervals - 1)
 
 
 def collector_outages(
@@ -69,7 +68,7 @@ def just_before_outage(
 
 
 def ghosts_in_outages(observations: DataFrame, flags: DataFrame) -> DataFrame:
-    """Each collector outage with the trips that came through it and the flags it may have caused."""
+    """Each collector outage with the trips that outlasted it and the flags it may have caused."""
     outages = lookup(collector_outages(observations))
     long_listed = observations.where(
         micros_between("first_seen_at", "last_seen_at") > micros(COLLECTOR_OUTAGE)

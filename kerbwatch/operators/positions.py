@@ -58,6 +58,8 @@ def latest_positions(reports: DataFrame) -> DataFrame:
     return first_per_key(reports, ["vehicle_id"], newest_first)
 
 
-def retain_positions(positions: DataFrame, as_of: datetime, keep: timedelta = RETENTION) -> DataFrame:
+def retain_positions(
+    positions: DataFrame, as_of: datetime, keep: timedelta = RETENTION
+) -> DataFrame:
     """The positions that are less than ``keep`` old at ``as_of``."""
     return positions.where(F.col("collected_at") > in_utc(as_of) - keep)

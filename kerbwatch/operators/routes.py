@@ -45,7 +45,9 @@ def in_scope(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return rows.join(routes.select("route_id"), "route_id", "left_semi")
 
 
-def with_route_labels(rows: DataFrame, catalog: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+def with_route_labels(
+    rows: DataFrame, catalog: DataFrame, keep_unlisted: bool = False
+) -> DataFrame:
     """Add each row's ``operator`` and ``spine``, dropping routes out of scope in the same join.
 
     With ``keep_unlisted`` those rows stay and get nulls.

@@ -93,7 +93,7 @@ def sightings(entities: DataFrame, catalog: DataFrame, keep_zero: bool = False)
 
 
 def poll_log(entities: DataFrame, catalog: DataFrame, keep_zero: bool = False) -> DataFrame:
-    """Every sighting on a route in scope, once. Repeats go while the stop lists are still packed."""
+    """Every sighting on a route in scope, once. Repeats go while the stop lists are packed."""
     updates = delivered_once(trip_updates(entities, catalog))
     rows = observation_rows(flatten_stop_updates(updates), keep_zero)
     return rows.drop("literal_delay_seconds", "landed_at")

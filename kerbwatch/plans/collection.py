@@ -103,7 +103,8 @@ def rebuild_observations(
 def rebuild_positions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the position table afresh from the feed archive, replacing an earlier one."""
     inputs, table = Inputs(spark, source), Warehouse(spark, output).table(layouts.POSITIONS)
-    table.overwrite(vehicle_positions(inputs.read("feed_entities"), inputs.catalog).drop("delivery"))
+    positions = vehicle_positions(inputs.read("feed_entities"), inputs.catalog)
+    table.overwrite(positions.drop("delivery"))
     return table.read().select(*POSITION_COLUMNS)
 
 

@@ -14,7 +14,7 @@ def delay_gap(spark: SparkSession, source: str, *, study: Study = STUDY) -> Data
 
 
 def delay_cube(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Mean, median and 90th-percentile delay by operator, spine, day type and hour, with subtotals."""
+    """Mean, median and 90th-percentile delay by operator, spine, day type and hour, with totals."""
     return delays.delay_cube(Inputs(spark, source).observations, study)
 
 
@@ -38,7 +38,9 @@ def approx_delay_quantiles(spark: SparkSession, source: str, *, study: Study = S
     return delays.delay_quantile_estimates(Inputs(spark, source).observations, study)
 
 
-def approx_late_stop_leaders(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
+def approx_late_stop_leaders(
+    spark: SparkSession, source: str, *, study: Study = STUDY
+) -> DataFrame:
     """The few stops that each account for at least half a percent of all late calls."""
     return delays.late_stop_leaders(Inputs(spark, source).observations, study)
 
@@ -49,5 +51,5 @@ def zero_delay_bias(spark: SparkSession, source: str) -> DataFrame:
 
 
 def prediction_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Per route, how much the delay shown for a stop changes between its first poll and its last."""
+    """Per route, how much the delay shown for a stop changes from its first poll to its last."""
     return revisions.prediction_drift(Inputs(spark, source).sightings())

@@ -37,7 +37,7 @@ def ghost_candidates(
 def vanished_trips(
     spark: SparkSession, source: str, *, as_of: datetime = STUDY.as_of, rule: GhostRule = RULE
 ) -> DataFrame:
-    """The strict form of the ghost rule: unfinished trips of which the feed lists no stop any more."""
+    """The strict form of the ghost rule: unfinished trips that have left the feed altogether."""
     inputs = Inputs(spark, source)
     return ghosts.vanished_trips(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
 
@@ -93,7 +93,7 @@ def ghost_sweep_backfill(
 ) -> DataFrame:
     """Replace the ghost table with what sweeps all through the feed archive would have flagged.
 
-    The observation table cannot answer this, since later polls have overwritten what each sweep saw.
+    The observation table cannot answer this, since later polls overwrote what each sweep saw.
     """
     inputs, table = Inputs(spark, source, output), Warehouse(spark, output).table(layouts.GHOSTS)
     sweeps = sweeps_during(inputs.read("feed_entities"), rule)

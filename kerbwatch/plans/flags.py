@@ -9,7 +9,7 @@ from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
 
 def completion_at_loss(spark: SparkSession, source: str) -> DataFrame:
-    """How far through their journeys flagged trips were when they vanished, by operator and spine."""
+    """How far through their journeys flagged trips were, by operator and spine."""
     return ghost_rates.completion_at_loss(Inputs(spark, source).flags)
 
 
@@ -28,7 +28,8 @@ def ghost_rate(spark: SparkSession, source: str) -> DataFrame:
 def legacy_ghost_rate_ratio(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
     """The two operators' ghost rates compared on legacy routes, with a 95% interval."""
     inputs = Inputs(spark, source)
-    return ghost_rates.ghost_rate_ratio(inputs.flags, inputs.observations, study.subject, study.base)
+    flags, observations = inputs.flags, inputs.observations
+    return ghost_rates.ghost_rate_ratio(flags, observations, study.subject, study.base)
 
 
 def ghost_flag_outcomes(spark: SparkSession, source: str, *, rule: GhostRule = RULE) -> DataFrame:
@@ -46,7 +47,7 @@ def ghost_vehicle_evidence(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ghosts_in_outages(spark: SparkSession, source: str) -> DataFrame:
-    """The collector's own outages in the stored history, and the flags that each may have caused."""
+    """The collector's own outages in the stored history, and the flags each may have caused."""
     inputs = Inputs(spark, source)
     return outages.ghosts_in_outages(inputs.observations, inputs.flags)
 

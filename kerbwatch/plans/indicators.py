@@ -32,7 +32,7 @@ def load_kpis(
 
 
 def kpi_percent_check(spark: SparkSession, source: str, *, labels: KpiLabels = LABELS) -> DataFrame:
-    """Every published percentage recomputed from its two values, with those that disagree marked."""
+    """Every published percentage recomputed from its two values, marking those that disagree."""
     return kpis.percent_check(Inputs(spark, source).kpis, labels)
 
 

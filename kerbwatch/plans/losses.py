@@ -24,7 +24,7 @@ def daily_loss_rate(
 def ghost_threshold_sensitivity(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """How each operator's loss rate moves with the completion threshold and the highest first stop."""
+    """How each operator's loss rate moves with the two limits of the ghost rule."""
     all_runs = Inputs(spark, source).runs(study, rule)
     return runs.threshold_sensitivity(all_runs, silent_since=study.as_of - rule.silence)
 

@@ -26,13 +26,14 @@ def route_hour_effects(spark: SparkSession, source: str, *, study: Study = STUDY
 
 def route_delay_profiles(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
     """Routes in four clusters by the shape of their delay over a weekday."""
-    return profiles.cluster_profiles(profiles.delay_profiles(Inputs(spark, source).observations, study))
+    observations = Inputs(spark, source).observations
+    return profiles.cluster_profiles(profiles.delay_profiles(observations, study))
 
 
 def loss_risk_model(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """For the runs of the study's last two days, the risk of vanishing as learnt from earlier days."""
+    """For the runs of the study's last two days, the risk of vanishing learnt from earlier days."""
     return forecasts.backtest_loss_risk(Inputs(spark, source).runs(study, rule), study)
 
 

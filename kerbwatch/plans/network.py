@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import adherence, journeys, movement, reach, timetable
-from kerbwatch.session import side_by_side
+from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import STUDY, Study
 from kerbwatch.sources.csv_files import read_stop_times_csv
 from kerbwatch.store import layouts
@@ -28,9 +28,11 @@ def load_timetable_stop_counts(
     stops, and are listed in ``malformed_calls``.
     """
     warehouse = Warehouse(spark, output)
-    counts, malformed = warehouse.table(layouts.STOP_COUNTS), warehouse.table(layouts.MALFORMED_CALLS)
+    counts = warehouse.table(layouts.STOP_COUNTS)
+    malformed = warehouse.table(layouts.MALFORMED_CALLS)
     if editions:
-        stop_times, loaded = read_stop_times_csv(spark, editions), set(editions)
+        # Parsing every field first makes an unreadable file fail before either table changes.
+        stop_times, loaded = checkpoint(read_stop_times_csv(spark, editions)), set(editions)
     else:
         stop_times = Inputs(spark, source).read("stop_times")
         loaded = counts.partitions_of(stop_times)
@@ -48,7 +50,7 @@ def unseen_scheduled_trips(spark: SparkSession, source: str, *, study: Study = S
 
 
 def measured_lost_km(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """The share of timetabled kilometres that the feed never showed, per operator, spine and day."""
+    """The share of timetabled kilometres that the feed never showed, by operator, spine and day."""
     inputs = Inputs(spark, source)
     return adherence.lost_kilometres(_due_runs(inputs, study), inputs.read("stop_times"))
 
@@ -94,7 +96,7 @@ def reach_from_centre(
     zone_id: str = "centre",
     leave_at: timedelta = timedelta(hours=8),
 ) -> DataFrame:
-    """How soon each stop can be reached from the centre on each day, and whether in half an hour."""
+    """How soon each stop can be reached from the centre each day, and whether in half an hour."""
     inputs = Inputs(spark, source)
     times = reach.reach_from_zone(
         inputs.read("scheduled_trips"),

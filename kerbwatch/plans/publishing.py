@@ -20,7 +20,7 @@ from kerbwatch.store.warehouse import Warehouse
 def rush_delay_findings(
     spark: SparkSession, source: str, output: str | None = None, *, study: Study = STUDY
 ) -> DataFrame:
-    """Publish ``rush_delays``: each operator's mean delay in the two rushes of the study's weekdays.
+    """Publish ``rush_delays``: each operator's mean delay in the rushes of the study's weekdays.
 
     ``study`` gives the dates, the time zone and the rush hours.
     """
@@ -36,7 +36,8 @@ def dashboard_route_days(
 
     With ``day``, only that day is worked out and replaced.
     """
-    inputs, table = Inputs(spark, source, output), Warehouse(spark, output).table(layouts.ROUTE_DAYS)
+    inputs = Inputs(spark, source, output)
+    table = Warehouse(spark, output).table(layouts.ROUTE_DAYS)
     if day is None:
         table.overwrite(findings.route_days(inputs.observations, inputs.flags, inputs.catalog))
     else:
@@ -55,7 +56,7 @@ def published_vs_measured(
     labels: KpiLabels = LABELS,
     study: Study = STUDY,
 ) -> DataFrame:
-    """Publish the authority's latest punctuality and lost kilometres beside our own, phase by phase.
+    """Publish the authority's latest punctuality and lost kilometres beside our own, by phase.
 
     The two are measured differently, so this describes and does not test.
     """

@@ -77,13 +77,13 @@ class KpiLabels:
     """The words that the transport authority uses in its published indicators."""
 
     phase_prefix: str = "Wave "
-    combined: str = "Combined"
-    control: str = "Unchanged"
-    target: str = "Target"
-    boardings: str = "boardings_m"
-    on_time: str = "on_time_pct"
-    km_lost: str = "km_lost_pct"
-    additive: tuple[str, ...] = ("boardings_m", "planned_km_m")
+    combined_phase: str = "Combined"
+    control_phase: str = "Unchanged"
+    target_phase: str = "Target"
+    boardings_metric: str = "boardings_m"
+    on_time_metric: str = "on_time_pct"
+    km_lost_metric: str = "km_lost_pct"
+    additive_metrics: tuple[str, ...] = ("boardings_m", "planned_km_m")
     lower_is_better: tuple[str, ...] = ("km_lost_pct", "excess_wait_min", "cost_per_km")
 
 

@@ -33,7 +33,8 @@ def _read_edition(spark: SparkSession, edition: int, path: str) -> DataFrame:
         raise SchemaMismatch(f"{path} has no column {', '.join(missing)}")
 
     layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    rows = spark.read.csv(path, layout, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    rows = reader.csv(path, layout)
     columns = {
         name: F.col(name) if name in header else F.lit(None).cast(field.dataType)
         for name, field in declared.items()

@@ -39,7 +39,11 @@ MESSAGES = {
         ("stop_id", 4, "string"),
     ],
     "StopTimeEvent": [("delay", 1, "int32"), ("time", 2, "int64")],
-    "VehiclePosition": [("trip", 1, "Trip"), ("position", 2, "Position"), ("vehicle", 8, "Vehicle")],
+    "VehiclePosition": [
+        ("trip", 1, "Trip"),
+        ("position", 2, "Position"),
+        ("vehicle", 8, "Vehicle"),
+    ],
     "Position": [("latitude", 1, "float"), ("longitude", 2, "float")],
     "Vehicle": [("id", 1, "string")],
     "Unread": [],
@@ -72,7 +76,9 @@ def feed_message_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("feed.FeedMessage"))
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of responses into batches of entities with the given ``schema``.
 
     ``schema`` starts with the response columns to carry over and ends with ``error``,

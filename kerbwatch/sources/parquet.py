@@ -15,7 +15,7 @@ class SchemaMismatch(ValueError):
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Input table ``name`` with its declared schema. It may be partitioned by any column."""
     schema = StructType.fromDDL(INPUT_TABLES[name])
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").to(schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
 
 
 def stream_table(

@@ -43,6 +43,8 @@ SCHEDULED_TRIPS = """
     trip_id string, route_id string, direction_id int, trip_headsign string,
     service_dates array<date>"""
 
+BUS_STOPS = "stop_id string, stop_name string, stop_lat double, stop_lon double, zone_id string"
+
 INPUT_TABLES = {
     "feed_snapshots": FEED_SNAPSHOTS,
     "feed_entities": FEED_ENTITIES,
@@ -51,7 +53,7 @@ INPUT_TABLES = {
     "ghost_bus_candidates": GHOST_BUS_CANDIDATES,
     "stop_times": STOP_TIMES,
     "scheduled_trips": SCHEDULED_TRIPS,
-    "bus_stops": "stop_id string, stop_name string, stop_lat double, stop_lon double, zone_id string",
+    "bus_stops": BUS_STOPS,
     "route_lists": "route_id string, list_no int, spine string, agency_id string",
     "agencies": "agency_id string, operator string, route_prefix string",
     "kpi_lines": "line_no bigint, line string",

@@ -33,7 +33,7 @@ class GhostLedger:
     def append_ghosts(self, flags: DataFrame, sweeps: DataFrame, latest: datetime) -> DataFrame:
         """Insert the ``flags`` of trips never flagged before, all or none, and return those.
 
-        ``sweeps`` has the ``sweep_at`` of every sweep that was run, of which ``latest`` is the last.
+        ``sweeps`` has the ``sweep_at`` of every sweep that was run; ``latest`` is the last of them.
         """
         inserted = self.ghosts.append(new_keys_only(flags, self.ghosts.read(), ["trip_id"]))
         counts = self.ghosts.read().groupBy("sweep_at").agg(F.count("*").alias("inserted"))

@@ -83,7 +83,8 @@ class Table:
     def replace(self, partitions: Collection[int], rows: DataFrame, **marks) -> None:
         """Give ``partitions`` the ``rows`` that fall into them, and leave the others alone."""
         inside = rows.where(self._partition().isin(sorted(partitions)))
-        written = self._write(inside, cluster=len(partitions) > _FEW_PARTITIONS) if partitions else {}
+        cluster = len(partitions) > _FEW_PARTITIONS
+        written = self._write(inside, cluster) if partitions else {}
         kept = {part: paths for part, paths in self._folders.items() if part not in partitions}
         self._commit(kept | {part: [path] for part, path in written.items()}, marks)
 

@@ -38,7 +38,7 @@ def quarantine(table: Table, decoded: DataFrame) -> None:
 
 
 def append_positions(table: Table, positions: DataFrame) -> None:
-    """Add the positions of new vehicles and polls. They stand for good, like those already stored."""
+    """Add the positions of new vehicles and polls. Like the stored ones, they stand for good."""
     append_new(table, positions.drop("delivery"), POSITION_KEY)
 
 

@@ -86,7 +86,7 @@ def archive_feed(
 def stream_observations(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Upsert the stream of decoded trip updates into the observation table, and return the table."""
+    """Upsert the stream of decoded trip updates into the observation table, and return that."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     inputs.seed(warehouse.table(layouts.OBSERVATIONS))
 

@@ -37,7 +37,8 @@ def stream_route_delay_windows(
     them. A late reading so corrects its windows and a repeated one changes nothing.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    readings, windows = warehouse.table(layouts.DELAY_READINGS), warehouse.table(layouts.DELAY_WINDOWS)
+    readings = warehouse.table(layouts.DELAY_READINGS)
+    windows = warehouse.table(layouts.DELAY_WINDOWS)
 
     def advance(batch: DataFrame) -> None:
         hours = _widened(append_new(readings, batch.distinct(), ENTITY_KEY), -1)
@@ -67,7 +68,8 @@ def stream_live_fleet(
             return
         now = max(span[1], feed_clock(fleet) or span[1])
         reports = fleet.read().unionByName(good_fixes(entities, inputs.catalog))
-        fleet.overwrite(latest_positions(retain_positions(reports, now, keep)), clock=now.isoformat())
+        current = latest_positions(retain_positions(reports, now, keep))
+        fleet.overwrite(current, clock=now.isoformat())
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("trip_update"), advance, warehouse.progress_folder("live_fleet"), pace)
@@ -83,7 +85,8 @@ def stream_untracked_trips(
     mentions waiting for such a match are kept in ``trip_mentions``.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    mentions, untracked = warehouse.table(layouts.TRIP_MENTIONS), warehouse.table(layouts.UNTRACKED_TRIPS)
+    mentions = warehouse.table(layouts.TRIP_MENTIONS)
+    untracked = warehouse.table(layouts.UNTRACKED_TRIPS)
 
     def advance(batch: DataFrame) -> None:
         hours = _widened(append_new(mentions, batch.distinct(), batch.columns), -1, 1)

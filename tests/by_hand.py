@@ -63,7 +63,8 @@ class Collector:
             route = self.routes.get(_field(entity, kind, "trip", "route_id") or "")
             if entity[kind] and route:
                 labels = {name: route[name] for name in ("route_id", "operator", "spine")}
-                yield entity[kind], labels | {"trip_id": _field(entity, kind, "trip", "trip_id") or ""}
+                labels["trip_id"] = _field(entity, kind, "trip", "trip_id") or ""
+                yield entity[kind], labels
 
     def _fixes(self, response: dict):
         for vehicle, labels in self._listed(response, "vehicles", "vehicle"):

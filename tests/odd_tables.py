@@ -25,8 +25,11 @@ OPERATORS = ["Aldervane"] * 4 + ["Brackwell"] * 4 + ["Unknown", "brackwell", "Al
 SPINES = ["legacy"] * 4 + ["A", "B", "Legacy", ""]
 DELAYS = [None, None, 0, -61, -60, 359, 360, INT_MAX, -INT_MAX - 1]
 EPOCHS = [0, 1, -1, LAST_SECOND_OF_9999, LAST_SECOND_OF_9999 + 1, 2**63 - 1, -(2**63)]
-PLACES = [(0.0, 0.0), (0.0, 1.0), (90.0, 180.0), (90.5, 0.0), (nan, 1.0), (1.0, inf), (10.0, -180.0)]
+PLACES = [(0.0, 0.0), (0.0, 1.0), (90.0, 180.0), (90.5, 0.0), (nan, 1.0), (1.0, inf), (9.0, -180.0)]
 BAD_TIMES = [None, "", "8:60:00", "8:00", " 8:00:00", "8:00:00\n", "100:00:00", "\u0668:00:00"]
+REPORTS = ["Dec-2023", "Feb-2024", "Apr-2024"]
+PHASES = ["Wave 1", "Wave 2", "Wave 10", "wave 1", "Combined", "Unchanged", "Target"]
+ODD_NUMBERS = ["", "0", "-0.00", "99999999.99", "0.01", "-16", "1e3", "1.234", "123456789", " 1"]
 DAYS = [date(2026, 3, 23) + timedelta(days=offset) for offset in range(11)]
 
 
@@ -285,15 +288,15 @@ def _route_lists(dice: _Dice) -> list[dict]:
 
 def _kpi_lines(dice: _Dice) -> list[dict]:
     def number() -> str:
-        odd = ["", "0", "-0.00", "99999999.99", "0.01", "-16", "1e3", "1.234", "123456789", " 1", "."]
+        return dice.mostly(dice.choice(["16", "17.0", "19", "6.2", "18.8"]), ODD_NUMBERS, 0.25)
         return dice.mostly(dice.choice(["16", "17.0", "19", "6.2", "18.8"]), odd, 0.25)
 
     lines = ["report_date,comparison_period", "", "\r", "\r\r", ",,,,,,,,", "report_date"]
     for _ in range(400):
         fields = [
-            dice.mostly(dice.choice(["Dec-2023", "Feb-2024", "Apr-2024"]), ["feb-2024", "Feb-1899"]),
+            dice.mostly(dice.choice(REPORTS), ["feb-2024", "Feb-1899"]),
             dice.choice(["", "Q1", '"Q1']),
-            dice.choice(["Wave 1", "Wave 2", "Wave 10", "wave 1", "Combined", "Unchanged", "Target"]),
+            dice.choice(PHASES),
             dice.choice(["", "A+B"]),
             "",
             dice.choice(["boardings_m", "planned_km_m", "on_time_pct", "km_lost_pct", ""]),

@@ -3,8 +3,9 @@
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -101,6 +102,13 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, sql_definition(name))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

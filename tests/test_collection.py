@@ -132,7 +132,8 @@ def test_expiry_in_steps_and_after_a_stop_keeps_exactly_the_window(spark, tmp_pa
 
     def expire(as_of: str, **options) -> list[tuple]:
         job = collection.expire_vehicle_positions
-        return tuples_of(job(spark, source, kept.folder, as_of=at(as_of), **options), "collected_at")
+        left = job(spark, source, kept.folder, as_of=at(as_of), **options)
+        return tuples_of(left, "collected_at")
 
     assert len(expire("16:00")) == 6
     with stopped_before_commit("vehicle_positions"):

@@ -78,9 +78,11 @@ def test_published_percentages_take_halves_to_the_even_digit(formula, cases):
 def test_timetable_times_are_read_strictly():
     malformed = [" 7:05:00", "7:05", "7:60:00", "107:00:00", "7:05:00\n", "\u0667:05:00"]
     valid = [("7:05:00", 25_500), ("07:05:00", 25_500), ("25:00:59", 90_059)]
-    check(timetable.clock_seconds(F.col("a")), "a string", valid + [(text, None) for text in malformed])
+    unreadable = [(text, None) for text in malformed]
+    check(timetable.clock_seconds(F.col("a")), "a string", valid + unreadable)
     blank = [(None, False), ("", False), ("7:05:00", False)]
-    check(timetable.is_malformed_time(F.col("a")), "a string", blank + [(text, True) for text in malformed])
+    flagged = [(text, True) for text in malformed]
+    check(timetable.is_malformed_time(F.col("a")), "a string", blank + flagged)
 
 
 def test_timetable_counts_from_twelve_hours_before_noon():
@@ -100,7 +102,7 @@ def test_only_real_coordinates_are_usable():
 def test_distance_runs_along_the_globe():
     half_way = pi * geo.EARTH_RADIUS_METRES
     cases = [(0.0, 179.5, 0), (0.0, -179.5, half_way / 180), (0.0, -0.5, half_way)]
-    distance = geo.metres_between(geo.Point(F.lit(0.0), F.lit(179.5)), geo.Point(F.col("a"), F.col("b")))
+    distance = geo.metres_between(geo.Point(F.lit(0.0), F.lit(179.5)), geo.point("a", "b"))
     check(distance, "a double, b double", [(*place, pytest.approx(far)) for *place, far in cases])
 
 

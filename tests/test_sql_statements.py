@@ -22,7 +22,8 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, folder: str) -> pa.Table:
         return JOBS[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -57,7 +57,7 @@ def test_a_write_that_fails_half_way_leaves_the_table_as_it_was(kept):
     table.overwrite(notes((1, "old")))
     failing = F.when(F.col("id") < 90, "new").otherwise(F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
-        table.replace([1], kept.spark.range(99).select(F.lit(1).alias("day"), failing.alias("note")))
+        table.replace([1], kept.spark.range(99).withColumns({"day": F.lit(1), "note": failing}))
     assert content(kept.table(NOTES)) == [(1, "old")]
 
 
