@@ -25,6 +25,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def as_interval(span: timedelta) -> str:
+    """``span`` in the words that windows, watermarks and triggers take."""
+    return f"{micros(span)} microseconds"
+
+
 def in_utc(instant: datetime) -> datetime:
     """``instant`` on the UTC clock. A time without a zone is refused rather than guessed at."""
     if instant.tzinfo is None:

@@ -71,10 +71,15 @@ class Inputs:
         """The stored ghost flags."""
         return self.read("ghost_bus_candidates")
 
+    @cached_property
+    def routes(self) -> DataFrame:
+        """The routes in scope, with their spines and operators."""
+        return route_catalog(self.read("route_lists"), self.read("agencies"))
+
     @cached_property
     def catalog(self) -> DataFrame:
-        """The routes in scope, ready to be joined to a large table."""
-        return lookup(route_catalog(self.read("route_lists"), self.read("agencies")))
+        """The :attr:`routes`, ready to be joined to a large table."""
+        return lookup(self.routes)
 
     @cached_property
     def stop_counts(self) -> DataFrame:

@@ -18,6 +18,7 @@ from kerbwatch.operators.hotspots import HOT_FACTOR, stop_losses
 from kerbwatch.operators.outages import collector_outages, just_before_outage
 from kerbwatch.operators.runs import trip_runs
 from kerbwatch.scale.joins import join_within
+from kerbwatch.scale.sizing import by_size
 from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import RULE, GhostRule
 
@@ -105,8 +106,9 @@ def _with_vehicle_traces(outcomes: DataFrame, positions: DataFrame) -> DataFrame
         "vehicle_id", "collected_at", F.col("trip_id").alias("next_trip")
     )
     layover = F.col("anchor_at"), shifted("anchor_at", TURNAROUND)
+    anchors = by_size(vehicles.select("trip_id", "vehicle_id", "anchor_at"))
     reassigned = (
-        join_within(duties, F.col("collected_at"), vehicles, *layover, ["vehicle_id"], TURNAROUND)
+        join_within(duties, F.col("collected_at"), anchors, *layover, ["vehicle_id"], TURNAROUND)
         .groupBy("trip_id")
         .agg((F.max_by("next_trip", "collected_at") != F.col("trip_id")).alias("reassigned"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import is_plausible_epoch, shifted, utc_midnight
@@ -17,9 +17,13 @@ from kerbwatch.operators.timetable import (
     per_service_date,
     stop_counts,
     trip_summaries,
+    with_seconds,
 )
-from kerbwatch.scale.joins import join_within
+from kerbwatch.scale.joins import join_within, merge_join
+from kerbwatch.scale.keys import window_by
 from kerbwatch.scale.quantiles import quantile, ranked
+from kerbwatch.scale.sizing import by_size
+from kerbwatch.session import checkpoint
 from kerbwatch.settings import STUDY, Study
 
 # A sighting belongs to a planned run from this long before its start until this long after.
@@ -45,7 +49,7 @@ def due_runs(
     starts = trip_summaries(stop_counts(stop_times)).select("trip_id", "start_secs")
     trips = with_route_labels(scheduled_trips, catalog).join(starts, "trip_id")
     start = timetable_epoch("service_date", F.col("start_secs"), study.zone)
-    due = (
+    due = checkpoint(
         per_service_date(trips)
         .withColumn("starts_at", F.timestamp_seconds(start))
         .where(F.col("starts_at") >= utc_midnight(study.first_day))
@@ -56,7 +60,7 @@ def due_runs(
         join_within(
             observations.select("trip_id", "stop_sequence", "first_seen_at"),
             F.col("first_seen_at"),
-            due,
+            by_size(due.select(*RUN_KEY, "starts_at")),
             shifted("starts_at", -EARLIEST_SIGHTING),
             shifted("starts_at", LATEST_SIGHTING),
             on=["trip_id"],
@@ -106,21 +110,24 @@ def excess_wait(
     """
     planned = F.col("arrival_secs").cast("long")
     opens, closes = DAYTIME_SECONDS
-    trips = in_scope(scheduled_trips, routes)
-    calls = current_calls(stop_times, trips).where((planned >= opens) & (planned < closes))
+    trips = in_scope(scheduled_trips, routes).drop("trip_headsign")
+    calls = (
+        with_seconds(current_calls(stop_times, trips))
+        .where(planned.between(opens, closes - 1))
+        .transform(per_service_date)
+        .where(F.col("service_date") <= study.last_day)
+    )
     served = observations.select(*OBSERVATION_KEY, F.zeroifnull(DELAY).alias("delay"))
     queue = ["route_id", "direction_id", "stop_id", "service_date", "is_real"]
     times = F.stack(F.lit(2), F.lit(False), planned, F.lit(True), planned + F.col("delay"))
     seconds = (
-        per_service_date(calls)
-        .where(F.col("service_date") <= study.last_day)
-        .join(served, OBSERVATION_KEY, "left")
+        merge_join(calls, served, OBSERVATION_KEY, "left")
         .select("*", times.alias("is_real", "second"))
         .where(F.col("second").isNotNull())
         .groupBy(*queue, "second")
         .count()
     )
-    before = F.lag("second").over(Window.partitionBy(*queue).orderBy("second"))
+    before = F.lag("second").over(window_by(*queue).orderBy("second"))
     gap, is_real = F.col("gap"), F.col("is_real")
 
     def wait_minutes(rows: Column) -> Column:
@@ -144,9 +151,10 @@ def timetable_delay_check(
 ) -> DataFrame:
     """Per operator and day, the feed's delays beside those implied by its arrival times."""
     due = timetable_epoch("service_date", F.col("arrival_secs"), study.zone)
+    timed = observations.where(is_plausible_epoch(F.col("actual_arrival_secs")))
     matches = (
-        observations.where(is_plausible_epoch(F.col("actual_arrival_secs")))
-        .join(current_calls(stop_times), ["trip_id", "stop_id", "stop_sequence"])
+        merge_join(timed, current_calls(stop_times), ["trip_id", "stop_id", "stop_sequence"])
+        .transform(with_seconds)
         .select(
             "operator",
             "service_date",

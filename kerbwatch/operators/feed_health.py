@@ -14,6 +14,8 @@ from kerbwatch.operators.sightings import ENTITY_KEY, entities_of_kind
 from kerbwatch.sources.gtfs_realtime import CORRUPT_ERROR, FETCH_ERROR
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 
+LATE_LANDING = MINUTE
+
 
 def response_counts(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per decoded response: its error, and how many rows in scope it offered."""
@@ -60,7 +62,7 @@ def route_mentions(entities: DataFrame) -> DataFrame:
     return trips.union(vehicles)
 
 
-def feed_quality(entities: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
+def feed_quality(entities: DataFrame, late_after: timedelta = LATE_LANDING) -> DataFrame:
     """Per UTC hour, the entities that were repeated, late, incomplete or in conflict."""
     checks = _checks(entities, late_after)
     per_id = (

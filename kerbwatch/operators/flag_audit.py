@@ -10,6 +10,8 @@ from kerbwatch.functions.geo import is_usable, metres_between, point
 from kerbwatch.functions.numbers import completion
 from kerbwatch.scale.joins import join_within
 from kerbwatch.scale.keys import first_per_key
+from kerbwatch.scale.sizing import by_size
+from kerbwatch.session import checkpoint
 from kerbwatch.settings import RULE, GhostRule
 
 EVIDENCE_WINDOW = timedelta(minutes=15)
@@ -69,15 +71,14 @@ def vehicle_evidence(
         span = shifted("last_seen", start), shifted("last_seen", end)
         return join_within(events, F.col("collected_at"), losses, *span, ["trip_id"], window)
 
-    anchors = first_per_key(
-        around(fixes, flags.select("trip_id", "last_seen"), -window, timedelta(0)),
-        ["trip_id"],
-        F.struct(-F.unix_micros("collected_at"), "vehicle_id"),
-    ).withColumnRenamed("collected_at", "anchor_at")
+    earlier = around(fixes, by_size(flags.select("trip_id", "last_seen")), -window, timedelta(0))
+    latest_first = F.struct(-F.unix_micros("collected_at"), "vehicle_id")
+    latest = first_per_key(earlier, ["trip_id"], latest_first)
+    anchors = checkpoint(latest.withColumnRenamed("collected_at", "anchor_at"))
     later = fixes.select("trip_id", "collected_at", F.struct("latitude", "longitude").alias("to"))
     moved = metres_between(point(), point("to.latitude", "to.longitude"))
     movement = (
-        around(later, anchors, MICROSECOND, window)
+        around(later, by_size(anchors), MICROSECOND, window)
         .groupBy("trip_id")
         .agg(F.count("*").alias("later_positions"), F.max(moved).alias("moved_metres"))
     )

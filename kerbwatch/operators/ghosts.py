@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import in_utc
 from kerbwatch.functions.numbers import completion
 from kerbwatch.operators.timetable import expected_stops
-from kerbwatch.scale.keys import aggregate_by, first_per_key
+from kerbwatch.scale.keys import aggregate_by, first_per_key, new_keys_only
+from kerbwatch.session import checkpoint
 from kerbwatch.settings import RULE, GhostRule
 
 FLAG_COLUMNS = [
@@ -47,6 +49,41 @@ def vanished_trips(
     return candidate_rows(cut_short(silent, counts, rule))
 
 
+def sweep_funnel(
+    observations: DataFrame,
+    counts: DataFrame,
+    flags: DataFrame,
+    as_of: datetime,
+    rule: GhostRule = RULE,
+) -> DataFrame:
+    """Per route seen on the day, the trips that are left after each test of a sweep."""
+    today = current_service_day(observations, as_of)
+    recent = recent_rows(today, as_of, rule)
+    silent = checkpoint(trip_progress(stale_rows(recent, as_of, rule)))
+    from_origin = started_near_origin(silent, rule)
+    timetabled = checkpoint(with_expected_stops(from_origin, counts))
+    unfinished = incomplete_trips(timetabled, rule)
+    steps = {
+        "seen_today": today,
+        "in_lookback": recent,
+        "with_silent_stops": silent,
+        "from_origin": from_origin,
+        "timetabled": timetabled,
+        "unfinished": unfinished,
+        "never_flagged": new_keys_only(unfinished, flags, ["trip_id"]),
+    }
+    passed = (
+        rows.select("route_id", "trip_id", F.lit(step).alias("step"))
+        for step, rows in steps.items()
+    )
+    return (
+        reduce(DataFrame.union, passed)
+        .distinct()
+        .groupBy("route_id")
+        .agg(*(F.count_if(F.col("step") == step).alias(step) for step in steps))
+    )
+
+
 def current_service_day(observations: DataFrame, as_of: datetime) -> DataFrame:
     """The observations dated on the UTC day of ``as_of``."""
     return observations.where(F.col("service_date") == in_utc(as_of).date())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.timetable import current_calls
+from kerbwatch.operators.timetable import current_calls, with_seconds
 from kerbwatch.scale.joins import with_group_totals
 from kerbwatch.scale.ordered import with_running_total
 from kerbwatch.session import checkpoint
@@ -15,7 +15,7 @@ def stop_patterns(stop_times: DataFrame) -> DataFrame:
     The pattern is the list's length and 128 bits of hash over its (place, stop) pairs. Unlike the
     list itself it has a fixed size and can be combined from partial results.
     """
-    calls = current_calls(stop_times)
+    calls = with_seconds(current_calls(stop_times))
     placed = with_running_total(calls, ["trip_id"], ["stop_sequence"], F.col("block"), F.lit(1))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "running_total", "stop_id")) for seed in (1, 2))
     return placed.groupBy("trip_id").agg(

@@ -5,9 +5,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import HOUR, in_utc, micros, micros_between, period_of, shifted
+from kerbwatch.functions.clock import (
+    HOUR,
+    as_interval,
+    in_utc,
+    micros,
+    micros_between,
+    period_of,
+    shifted,
+)
 from kerbwatch.functions.feed import reported_delay
 from kerbwatch.operators.delays import DELAY, is_late, reported
+from kerbwatch.operators.feed_health import LATE_LANDING
 from kerbwatch.operators.ghosts import cut_short
 from kerbwatch.operators.routes import in_scope
 from kerbwatch.operators.sightings import ENTITY_KEY, trip_updates
@@ -16,6 +25,10 @@ from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 DELAY_WINDOW = HOUR
 DELAY_WINDOW_STEP = timedelta(minutes=15)
 TRACKING_TOLERANCE = timedelta(minutes=2)
+LAG_WINDOW = timedelta(minutes=15)
+
+# How far out of landing order the files of a stream may be.
+LANDING_DISORDER = timedelta(days=1)
 
 _TRIP_ON_ROUTE = ["trip_id", "route_id", "operator", "spine"]
 
@@ -74,7 +87,7 @@ def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
 
     They are summed per step first, so that it is those sums that are copied into four windows.
     """
-    length, step = (f"{micros(span)} microseconds" for span in (DELAY_WINDOW, DELAY_WINDOW_STEP))
+    length, step = as_interval(DELAY_WINDOW), as_interval(DELAY_WINDOW_STEP)
     route = ["route_id", "operator"]
     steps = readings.groupBy(*route, F.window("collected_at", step).start.alias("step")).agg(
         F.count("*").alias("readings"),
@@ -94,6 +107,29 @@ def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
     )
 
 
+def landing_lag(entities: DataFrame) -> DataFrame:
+    """Per quarter of an hour of landing, the responses that came in and how long they had taken.
+
+    On a stream this keeps its state in Spark. Landing time only moves forward, so a watermark on it
+    loses nothing but repeats, which carry the time of their first landing.
+    """
+    lag = micros_between("collected_at", "landed_at") / 1_000_000
+    return (
+        entities.select("snapshot_id", "collected_at", "landed_at")
+        .withWatermark("landed_at", as_interval(LANDING_DISORDER))
+        .distinct()
+        .groupBy(F.window("landed_at", as_interval(LAG_WINDOW)))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(lag > LATE_LANDING.total_seconds()).alias("late_responses"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+        .select(F.col("window.start").alias("window_start"), "*")
+        .drop("window")
+    )
+
+
 def trip_mentions(entities: DataFrame, routes: DataFrame) -> DataFrame:
     """Each poll at which a trip was listed on one of ``routes``, or named by a vehicle.
 

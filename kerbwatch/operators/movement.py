@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import HOUR, local_hour, micros, operating_date
 from kerbwatch.functions.geo import cells_in_reach, grid_cell, is_usable, metres_between, point
 from kerbwatch.operators.timetable import current_calls
+from kerbwatch.scale.joins import merge_join
+from kerbwatch.scale.keys import aggregate_by
 from kerbwatch.scale.ordered import with_previous_within
 from kerbwatch.scale.sizing import lookup
 from kerbwatch.settings import STUDY, Study
@@ -59,17 +61,18 @@ def stop_passages(
     cells = F.explode(cells_in_reach(point(*site), side, reach))
     sites = lookup(stops.select(*site).distinct().withColumn("cell", cells))
     metres = F.floor(metres_between(point(), point(*site)) + 0.5).cast("int")
-    nearest = (
+    close = (
         positions.where(is_usable(point()))
         .withColumn("cell", grid_cell(point(), side))
         .join(sites, "cell")
         .withColumn("metres", metres)
         .where(F.col("metres") <= within)
-        .groupBy(*site, "trip_id", operating_date("collected_at").alias("service_date"))
-        .agg(F.min(F.struct("metres", "collected_at", "vehicle_id")).alias("fix"))
+        .withColumn("service_date", operating_date("collected_at"))
     )
+    fix = F.min(F.struct("metres", "collected_at", "vehicle_id")).alias("fix")
+    nearest = aggregate_by(close, [*site, "trip_id", "service_date"], fix)
     calls = current_calls(stop_times).join(stops, "stop_id")
-    return nearest.join(calls, [*site, "trip_id"]).select(
+    return merge_join(nearest, calls, [*site, "trip_id"]).select(
         "trip_id",
         "service_date",
         "stop_sequence",

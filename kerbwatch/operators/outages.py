@@ -11,9 +11,8 @@ from kerbwatch.functions.numbers import floor_div
 from kerbwatch.operators.feed_health import route_mentions
 from kerbwatch.scale.joins import join_within
 from kerbwatch.scale.ordered import with_previous
-from kerbwatch.scale.sizing import lookup
+from kerbwatch.scale.sizing import by_size
 from kerbwatch.session import checkpoint
-from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 
 POLL_INTERVAL = MINUTE
 COLLECTOR_OUTAGE = timedelta(minutes=5)
@@ -69,13 +68,13 @@ def just_before_outage(
 
 def ghosts_in_outages(observations: DataFrame, flags: DataFrame) -> DataFrame:
     """Each collector outage with the trips that outlasted it and the flags it may have caused."""
-    outages = lookup(collector_outages(observations))
+    outages = checkpoint(collector_outages(observations))
     long_listed = observations.where(
         micros_between("first_seen_at", "last_seen_at") > micros(COLLECTOR_OUTAGE)
     )
     listed = F.col("first_seen_at"), F.col("last_seen_at")
     spanning = (
-        join_within(outages, F.col("gap_start"), long_listed, *listed)
+        join_within(by_size(outages), F.col("gap_start"), long_listed, *listed)
         .where(F.col("last_seen_at") >= F.col("gap_end"))
         .select("gap_start", "gap_end", "trip_id")
         .distinct()

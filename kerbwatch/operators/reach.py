@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.timetable import current_calls, per_service_date
+from kerbwatch.operators.timetable import current_calls, per_service_date, with_seconds
 from kerbwatch.scale.ordered import with_previous
 from kerbwatch.scale.sizing import lookup
 from kerbwatch.session import checkpoint
@@ -28,22 +28,20 @@ def timetable_hops(scheduled_trips: DataFrame, stop_times: DataFrame) -> DataFra
 
     ``ride`` is shared by neighbouring hops of a trip, which are best kept together.
     """
-    calls = (
-        current_calls(stop_times)
-        .select("trip_id", "block", "stop_sequence", "stop_id", "arrival_secs", "departure_secs")
-        .dropna()
+    dates = scheduled_trips.select("trip_id", "service_dates")
+    calls = with_seconds(current_calls(stop_times, dates)).select(
+        *dates.columns, "block", "stop_sequence", "stop_id", "arrival_secs", "departure_secs"
     )
-    hops = with_previous(checkpoint(calls), ["trip_id"], ["stop_sequence"], F.col("block")).select(
-        "trip_id",
+    timed = checkpoint(calls).dropna()
+    hops = with_previous(timed, ["trip_id"], ["stop_sequence"], F.col("block")).select(
+        "service_dates",
         F.xxhash64("trip_id", "block").alias("ride"),
         F.col("previous.stop_id").alias("from_stop"),
         F.col("previous.departure_secs").alias("departs"),
         F.col("stop_id").alias("to_stop"),
         F.col("arrival_secs").alias("arrives"),
     )
-    forward = hops.where(F.col("arrives") >= F.col("departs"))
-    dates = scheduled_trips.select("trip_id", "service_dates")
-    return per_service_date(forward.join(dates, "trip_id")).drop("trip_id")
+    return per_service_date(hops.where(F.col("arrives") >= F.col("departs")))
 
 
 def earliest_arrivals(
@@ -69,22 +67,21 @@ def earliest_arrivals(
         found = pd.DataFrame({"stop_id": stops[better], "arrives": best[better].astype("int32")})
         return found.assign(service_date=shard["service_date"].iloc[0])
 
-    best = origins
+    best = lookup(origins)
     while True:
-        known = lookup(best)
         hops = checkpoint(
-            hops.join(_times_at(known, "to_stop", "to_beat"), ["service_date", "to_stop"], "left")
+            hops.join(_times_at(best, "to_stop", "to_beat"), ["service_date", "to_stop"], "left")
             .where(F.col("to_beat").isNull() | (F.col("arrives") < F.col("to_beat")))
             .drop("to_beat")
         )
         (busiest_day,) = hops.groupBy("service_date").count().agg(F.max("count")).first()
         shards = ceil((busiest_day or 1) / hops_per_shard)
         improved = checkpoint(
-            hops.join(_times_at(known, "from_stop", "ready"), ["service_date", "from_stop"], "left")
+            hops.join(_times_at(best, "from_stop", "ready"), ["service_date", "from_stop"], "left")
             .groupBy("service_date", F.pmod("ride", shards))
             .applyInPandas(ride_shard, _ARRIVALS)
         )
-        best = checkpoint(
+        best = lookup(
             best.unionByName(improved)
             .groupBy("service_date", "stop_id")
             .agg(F.min("arrives").alias("arrives"))

@@ -37,6 +37,7 @@ def prediction_drift(sightings: DataFrame) -> DataFrame:
     named = reported(sightings).where(F.col("trip_id") != "")
     shown = F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown")
     polls = aggregate_by(named, [*OBSERVATION_KEY, "collected_at"], shown).select(
+        F.xxhash64(*OBSERVATION_KEY).alias("call_hash"),
         *OBSERVATION_KEY,
         period_of("collected_at", HOUR).alias("hour"),
         "collected_at",
@@ -46,7 +47,8 @@ def prediction_drift(sightings: DataFrame) -> DataFrame:
         F.lit(1).alias("polls"),
         F.lit(0).alias("revisions"),
     )
-    calls = _chain(_chain(polls, [*OBSERVATION_KEY, "hour"]), OBSERVATION_KEY)
+    call = ["call_hash", *OBSERVATION_KEY]
+    calls = _chain(_chain(polls, [*call, "hour"]), call)
     drift = F.col("last_delay").cast("long") - F.col("first_delay")
     return (
         calls.where(F.col("polls") > 1)

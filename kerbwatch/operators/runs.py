@@ -6,15 +6,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import MINUTE, in_utc, period_of
+from kerbwatch.functions.clock import MINUTE, in_utc, micros, micros_between, period_of
 from kerbwatch.functions.numbers import completion, percent
 from kerbwatch.operators.timetable import expected_stops
 from kerbwatch.scale.keys import aggregate_by
 from kerbwatch.scale.ordered import with_running_total
+from kerbwatch.session import checkpoint
 from kerbwatch.settings import LEGACY_SPINE, RULE, GhostRule
 
 RUN_KEY = ["trip_id", "service_date"]
 
+_LINE = ["service_date", "route_id", "direction_id"]
+_SETTING_OFF = ["first_seen", "trip_id"]
+
 
 def is_lost() -> Column:
     """Whether a run vanished from the feed."""
@@ -126,30 +130,51 @@ def lost_streaks(runs: DataFrame, shortest: int = 3) -> DataFrame:
 
     Lost runs are in the same streak when equally many other runs set off before them.
     """
-    line = ["service_date", "route_id", "direction_id"]
-    order = ["first_seen", "trip_id"]
-    numbered = with_running_total(
-        runs.select(*line, *order, "last_seen", "status"),
-        line,
-        order,
-        block=period_of("first_seen", MINUTE),
-        amount=~is_lost(),
-    )
     streaks = (
-        numbered.where(is_lost())
-        .groupBy(*line, "running_total")
+        _counting_along_line(runs, ~is_lost())
+        .where(is_lost())
+        .groupBy(*_LINE, "running_total")
         .agg(
             F.count("*").alias("lost_runs"),
-            F.sort_array(F.collect_list(F.struct(*order))).trip_id.alias("trip_ids"),
+            F.sort_array(F.collect_list(F.struct(*_SETTING_OFF))).trip_id.alias("trip_ids"),
             F.min("first_seen").alias("started_at"),
             F.max("last_seen").alias("ended_at"),
         )
     )
     return streaks.where(F.col("lost_runs") >= shortest).select(
         F.col("trip_ids")[0].alias("first_trip_id"),
-        *line,
+        *_LINE,
         "lost_runs",
         "trip_ids",
         "started_at",
         "ended_at",
     )
+
+
+def stranded_waits(runs: DataFrame) -> DataFrame:
+    """Each lost run with the next run of its route, direction and day that got through.
+
+    ``wait_minutes`` lie between the two setting off. It is null if no later bus got through.
+    """
+    counted = checkpoint(_counting_along_line(decided_runs(runs), ~is_lost()))
+    turn = F.col("running_total") + is_lost().cast("int")
+    queued = counted.withColumn("turn", F.struct(*_LINE, turn.alias("number")))
+    rescues = queued.where(~is_lost()).select("turn", F.struct(*_SETTING_OFF).alias("next"))
+    wait = micros_between("first_seen", "next.first_seen") / micros(MINUTE)
+    return (
+        queued.where(is_lost())
+        .join(rescues, "turn", "left")
+        .select(
+            "trip_id",
+            *_LINE,
+            "first_seen",
+            F.col("next.trip_id").alias("next_trip_id"),
+            wait.alias("wait_minutes"),
+        )
+    )
+
+
+def _counting_along_line(runs: DataFrame, counted: Column) -> DataFrame:
+    """Add how many ``counted`` runs of the route, direction and day had set off with each run."""
+    rows = runs.select(*_LINE, *_SETTING_OFF, "last_seen", "status")
+    return with_running_total(rows, _LINE, _SETTING_OFF, period_of("first_seen", MINUTE), counted)

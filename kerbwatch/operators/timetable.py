@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import floor_div
 from kerbwatch.functions.timetable import clock_seconds, is_malformed_time
+from kerbwatch.scale.sizing import lookup
 
 CALLS_PER_BLOCK = 1024
 
 
 def stop_counts(stop_times: DataFrame) -> DataFrame:
     """One row per trip and edition: its calls, first departure, last arrival and malformed rows."""
-    calls = _with_seconds(stop_times)
+    calls = with_seconds(stop_times)
     return calls.groupBy("trip_id", "edition").agg(
         F.count("*").cast("int").alias("total_stops"),
         F.min("departure_secs").alias("start_secs"),
@@ -43,7 +44,7 @@ def trip_summaries(counts: DataFrame) -> DataFrame:
 
 
 def current_calls(stop_times: DataFrame, trips: DataFrame | None = None) -> DataFrame:
-    """The rows of each trip's highest edition, with ``arrival_secs`` and ``departure_secs``.
+    """The rows of each trip's highest edition.
 
     With ``trips``, the calls are inner-joined to those on ``trip_id``. The timetable is shuffled at
     most once, by trip and ``block`` of sequence numbers, so a trip of any length stays spread out.
@@ -52,24 +53,17 @@ def current_calls(stop_times: DataFrame, trips: DataFrame | None = None) -> Data
     calls = stop_times.withColumn("block", block)
     blocks = (
         calls.groupBy("trip_id", "block")
-        .agg(F.max("edition").alias("in_force"))
-        .withColumn("in_force", F.max("in_force").over(Window.partitionBy("trip_id")))
+        .agg(F.max("edition").alias("edition"))
+        .withColumn("edition", F.max("edition").over(Window.partitionBy("trip_id")))
     )
     if trips is not None:
         blocks = blocks.join(trips, "trip_id")
-    current = calls.join(blocks, ["trip_id", "block"]).where(F.col("edition") >= F.col("in_force"))
-    return _with_seconds(current.drop("in_force"))
+    return calls.join(lookup(blocks), ["trip_id", "block", "edition"])
 
 
-def per_service_date(trips: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct ``service_date`` in its ``service_dates``."""
-    dates = F.explode(F.array_distinct("service_dates"))
-    dated = trips.withColumn("service_date", dates).drop("service_dates")
-    return dated.where(F.col("service_date").isNotNull())
-
-
-def _with_seconds(stop_times: DataFrame) -> DataFrame:
-    return stop_times.withColumns(
+def with_seconds(calls: DataFrame) -> DataFrame:
+    """Add ``arrival_secs`` and ``departure_secs``, which are null unless the time is valid."""
+    return calls.withColumns(
         {
             "arrival_secs": clock_seconds(F.col("arrival_time")),
             "departure_secs": clock_seconds(F.col("departure_time")),
@@ -77,5 +71,12 @@ def _with_seconds(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def per_service_date(trips: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``service_date`` in its ``service_dates``."""
+    dates = F.explode(F.array_distinct("service_dates"))
+    dated = trips.withColumn("service_date", dates).drop("service_dates")
+    return dated.where(F.col("service_date").isNotNull())
+
+
 def _has_malformed_time() -> Column:
     return is_malformed_time(F.col("arrival_time")) | is_malformed_time(F.col("departure_time"))

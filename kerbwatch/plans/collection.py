@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import HOUR, period_number
 from kerbwatch.inputs import Inputs
-from kerbwatch.operators import routes, sightings
+from kerbwatch.operators import sightings
 from kerbwatch.operators.observations import (
     OBSERVATION_COLUMNS,
     collapse_polls,
@@ -32,8 +32,7 @@ from kerbwatch.store.warehouse import Warehouse
 
 def route_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The routes in scope, merged from the hand-kept lists, with spine, agency and operator."""
-    inputs = Inputs(spark, source)
-    return routes.route_catalog(inputs.read("route_lists"), inputs.read("agencies"))
+    return Inputs(spark, source).routes
 
 
 def decode_feed(spark: SparkSession, source: str) -> DataFrame:

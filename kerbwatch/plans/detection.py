@@ -34,6 +34,15 @@ def ghost_candidates(
     return ghosts.ghost_candidates(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
 
 
+def ghost_sweep_funnel(
+    spark: SparkSession, source: str, *, as_of: datetime = STUDY.as_of, rule: GhostRule = RULE
+) -> DataFrame:
+    """Per route, how many trips each test of a sweep lets through, to show where it is blind."""
+    inputs = Inputs(spark, source)
+    today = _day_of(inputs, as_of)
+    return ghosts.sweep_funnel(today, inputs.stop_counts, inputs.flags, as_of, rule)
+
+
 def vanished_trips(
     spark: SparkSession, source: str, *, as_of: datetime = STUDY.as_of, rule: GhostRule = RULE
 ) -> DataFrame:

@@ -16,7 +16,7 @@ def completion_at_loss(spark: SparkSession, source: str) -> DataFrame:
 def ghosts_per_route(spark: SparkSession, source: str) -> DataFrame:
     """The number of flags on each route, zero included. It needs no count of trip ids."""
     inputs = Inputs(spark, source)
-    return ghost_rates.ghosts_per_route(inputs.flags, inputs.catalog)
+    return ghost_rates.ghosts_per_route(inputs.flags, inputs.routes)
 
 
 def ghost_rate(spark: SparkSession, source: str) -> DataFrame:

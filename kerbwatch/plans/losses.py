@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.operators import hotspots, runs
+from kerbwatch.operators import fleet, hotspots, runs
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
 
@@ -36,6 +36,21 @@ def consecutive_lost_runs(
     return runs.lost_streaks(Inputs(spark, source).runs(study, rule))
 
 
+def stranded_waits(
+    spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
+) -> DataFrame:
+    """What each lost run cost its passengers: the wait for the next bus that got through."""
+    return runs.stranded_waits(Inputs(spark, source).runs(study, rule))
+
+
+def vehicle_loss_rates(
+    spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
+) -> DataFrame:
+    """How often each vehicle's runs vanish compared with its fleet's, to find faulty trackers."""
+    inputs = Inputs(spark, source)
+    return fleet.vehicle_loss_rates(inputs.runs(study, rule), inputs.read("vehicle_positions"))
+
+
 def loss_hotspot_stops(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:

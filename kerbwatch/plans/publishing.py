@@ -39,11 +39,11 @@ def dashboard_route_days(
     inputs = Inputs(spark, source, output)
     table = Warehouse(spark, output).table(layouts.ROUTE_DAYS)
     if day is None:
-        table.overwrite(findings.route_days(inputs.observations, inputs.flags, inputs.catalog))
+        table.overwrite(findings.route_days(inputs.observations, inputs.flags, inputs.routes))
     else:
         observations = inputs.observations_on(day, day)
         flags = inputs.flags.where(utc_date("last_seen") == day)
-        extract = findings.route_days(observations, flags, inputs.catalog)
+        extract = findings.route_days(observations, flags, inputs.routes)
         table.replace([day_number(day)], extract)
     return table.read()
 

@@ -11,6 +11,17 @@ from kerbwatch.functions.clock import HOUR, period_of
 _SALTS = 1024
 
 
+def merge_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two frames that both grow with the data, on ``keys`` of the same types.
+
+    Neither is broadcast, however well its files compress, and a hash of the keys leads the sort.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right.hint("merge"), ["_hash", *keys], how).drop("_hash")
+
+
 def join_within(
     events: DataFrame,
     at: Column,

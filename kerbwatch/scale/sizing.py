@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import EPOCH, MICROSECOND
 from kerbwatch.session import checkpoint
 
-MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+_BYTES_PER_FIELD = 16
 
-def lookup(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute the narrow side of a join once, and mark it for broadcast if it proves small.
 
-    Spark's estimate for a derived frame is far too high, so left alone it would shuffle the large
-    side before it learnt that there was no need. A frame beyond the limits is checkpointed
-    instead and joined by shuffle, where adaptive execution splits hot keys.
+def lookup(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the smaller side of a join once, and mark it :func:`by_size`."""
+    return by_size(checkpoint(frame), max_bytes)
+
+
+def by_size(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a frame that is cheap to read, and mark it for broadcast only if it proves small.
+
+    Spark's estimate for a derived frame is far too high. Left alone, it would shuffle the large
+    side of a join before it learnt that there was no need, or even broadcast that one. A frame
+    beyond the limit is joined by shuffle, where adaptive execution splits hot keys.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return checkpoint(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(frame.columns)
+    (size,) = frame.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return frame.hint("broadcast" if size <= max_bytes else "merge")
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -93,6 +93,13 @@ DELAY_WINDOWS = Layout(
     partial(period_of, "window_start", HOUR),
 )
 
+LANDING_LAG = Layout(
+    "landing_lag",
+    """window_start timestamp, responses bigint, late_responses bigint, mean_lag_seconds double,
+    max_lag_seconds double""",
+    partial(period_of, "window_start", DAY),
+)
+
 LIVE_FLEET = Layout("live_fleet", POSITIONS.schema)
 
 _LISTING = "trip_id string, collected_at timestamp, route_id string"

@@ -122,9 +122,10 @@ class Table:
         return self.layout.partition() if self.layout.partition else F.lit(0)
 
     def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.schema(self._schema)
-        scan = reader.parquet(*(f"{self._folder.path}/{path}" for path in paths))
-        return scan if paths else scan.limit(0)
+        return reader.parquet(*(f"{self._folder.path}/{path}" for path in paths))
 
     def _write(self, rows: DataFrame, cluster: bool = True) -> dict[int, str]:
         fields = StructType.fromDDL(self.layout.schema)

@@ -32,6 +32,13 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[int]:
     return touched
 
 
+def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``rows`` in the place of the stored rows with their keys, or add them."""
+    with cached(rows):
+        touched = table.partitions_of(rows)
+        table.replace(touched, rows.unionByName(new_keys_only(table.read(touched), rows, keys)))
+
+
 def quarantine(table: Table, decoded: DataFrame) -> None:
     """Keep the bytes of each corrupt response, once, for someone to look at."""
     append_new(table, corrupt_responses(decoded), ["snapshot_id"])

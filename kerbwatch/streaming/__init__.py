@@ -1,8 +1,8 @@
 """The live jobs, on Structured Streaming.
 
-Responses land hours late and more than once, and an audit may drop none of them. A watermark
-would, and without one Spark's own state would grow for ever. So these jobs keep their state in
-tables partitioned by time, where a micro-batch opens only the hours or days that it touches.
+Responses land hours late and more than once, and an audit may drop none of them. A watermark on the
+poll time would, and without one Spark's own state would grow for ever. So the jobs that go by poll
+time keep their state in tables, of which a micro-batch opens only the hours or days it touches.
 
 Every change that a batch makes can be repeated without effect. After a stop Spark replays the
 unfinished batch from the saved progress, and the tables end up as if nothing had happened.

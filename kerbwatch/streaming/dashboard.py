@@ -18,9 +18,9 @@ from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import DRAIN, STUDY, Pace, Study
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
-from kerbwatch.store.updates import append_new
+from kerbwatch.store.updates import append_new, replace_rows
 from kerbwatch.store.warehouse import Warehouse
-from kerbwatch.streaming.runner import feed_clock, run_stream
+from kerbwatch.streaming.runner import feed_clock, run_sink, run_stream
 
 
 def stream_route_delay_windows(
@@ -98,5 +98,23 @@ def stream_untracked_trips(
     return untracked.read()
 
 
+def stream_landing_lag(
+    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN
+) -> DataFrame:
+    """Keep ``landing_lag``: how far behind its polls the feed is arriving, every 15 minutes.
+
+    Live sweeps go by what has landed, so a rising lag warns of false flags to come. The stream must
+    arrive in landing order, give or take a day.
+    """
+    warehouse = Warehouse(spark, output)
+    lags = warehouse.table(layouts.LANDING_LAG)
+    windows = live.landing_lag(stream_table(spark, source, "feed_entities", pace.files_per_batch))
+    sink = windows.writeStream.outputMode("update").foreachBatch(
+        lambda changed, _batch_id: replace_rows(lags, changed, ["window_start"])
+    )
+    run_sink(sink, warehouse.progress_folder("landing_lag"), pace)
+    return lags.read()
+
+
 def _widened(hours: set[int], *steps: int) -> set[int]:
     return hours | {hour + step for hour in hours for step in steps}

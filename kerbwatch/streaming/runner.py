@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbwatch.functions.clock import micros
+from kerbwatch.functions.clock import as_interval
 from kerbwatch.settings import Pace
 from kerbwatch.store.table import Table
 
@@ -25,7 +25,7 @@ def run_sink(sink: DataStreamWriter, progress_folder: str, pace: Pace) -> None:
     Returns once the input is drained, or never if ``pace`` says to keep running.
     """
     if pace.every:
-        sink = sink.trigger(processingTime=f"{micros(pace.every)} microseconds")
+        sink = sink.trigger(processingTime=as_interval(pace.every))
     else:
         sink = sink.trigger(availableNow=True)
     query = sink.option("checkpointLocation", progress_folder).start()

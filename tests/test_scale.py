@@ -95,7 +95,7 @@ def test_a_lookup_is_marked_for_broadcast_only_within_its_limit(spark):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(setting, -1)
     try:
-        within, beyond = lookup(side, max_rows=50), lookup(side, max_rows=49)
+        within, beyond = lookup(side), lookup(side, max_bytes=50 * 8)
         assert "Broadcast" in plan_of(large.join(within, "id"))
         assert "Broadcast" not in plan_of(large.join(beyond, "id"))
     finally:

@@ -60,6 +60,7 @@ def run_with_a_stop(job, spark, source, output, feed, rows, last_written):
         ("stream_route_delay_windows", "route_delay_windows"),
         ("stream_live_fleet", "live_fleet"),
         ("stream_untracked_trips", "untracked_trips"),
+        ("stream_landing_lag", "landing_lag"),
     ],
 )
 def test_batches_and_a_stop_end_in_the_stated_result(
