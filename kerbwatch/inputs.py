@@ -81,9 +81,9 @@ class Inputs:
         """The :attr:`routes`, ready to be joined to a large table."""
         return lookup(self.routes)
 
-    @cached_property
+    @property
     def stop_counts(self) -> DataFrame:
-        """The loaded stop counts, or those of the timetable if none were loaded."""
+        """The latest loaded stop counts, or those of the timetable if none were loaded."""
         kept = self._kept(STOP_COUNTS)
         return stop_counts(self.read("stop_times")) if kept is None else kept.read()
 

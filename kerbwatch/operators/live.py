@@ -117,6 +117,10 @@ def landing_lag(entities: DataFrame) -> DataFrame:
     return (
         entities.select("snapshot_id", "collected_at", "landed_at")
         .withWatermark("landed_at", as_interval(LANDING_DISORDER))
+        # A stream shuffles before it drops repeats, so a huge response is thinned out in parts.
+        .withColumn("salt", F.spark_partition_id())
+        .distinct()
+        .drop("salt")
         .distinct()
         .groupBy(F.window("landed_at", as_interval(LAG_WINDOW)))
         .agg(

@@ -53,12 +53,12 @@ def collapse_polls(sighted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     singles = sighted.withColumns(
         {"first_seen_at": poll, "last_seen_at": poll, "first_source": source, "last_source": source}
     )
-    return _fold(singles, per).select(*_FOLDED_COLUMNS, *per)
+    return combine_observations(singles, per)
 
 
-def combine_observations(parts: DataFrame) -> DataFrame:
-    """Fold observations that were collapsed separately into one row per key."""
-    return _fold(parts).select(*_FOLDED_COLUMNS)
+def combine_observations(parts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Fold observations into one row per key and value of the columns ``per``."""
+    return _fold(parts, per).select(*_FOLDED_COLUMNS, *per)
 
 
 def upsert_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from kerbwatch.functions.clock import (
     EPOCH,
     MICROSECOND,
     day_start,
+    in_utc,
     period_number,
     period_of,
     period_start,
     shifted,
 )
 from kerbwatch.operators.ghosts import candidate_rows, cut_short, trip_progress
-from kerbwatch.operators.observations import OBSERVATION_KEY, collapse_polls
+from kerbwatch.operators.observations import OBSERVATION_KEY, collapse_polls, combine_observations
 from kerbwatch.scale.keys import first_per_key, window_by
 from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import RULE, GhostRule
@@ -74,6 +75,18 @@ def news_per_sweep(sightings: DataFrame, known_at: str, rule: GhostRule = RULE)
     return collapse_polls(sightings.withColumn("visible_from", visible_from), ["visible_from"])
 
 
+def news_from(news: DataFrame, sweep: int, rule: GhostRule = RULE) -> DataFrame:
+    """Cut :func:`news_per_sweep` down to what ``sweep`` and the later ones need."""
+    needed = still_sweepable(news, sweep_time(sweep, rule))
+    alike = needed.withColumn("visible_from", F.greatest("visible_from", F.lit(sweep)))
+    return combine_observations(alike, ["visible_from"])
+
+
+def still_sweepable(observations: DataFrame, now: datetime) -> DataFrame:
+    """The observations of the service days that sweeps from ``now`` on will look at."""
+    return observations.where(F.col("service_date") >= in_utc(now).date())
+
+
 def sweep_history(
     news: DataFrame, counts: DataFrame, sweeps: range, rule: GhostRule = RULE
 ) -> DataFrame:

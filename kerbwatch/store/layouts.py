@@ -50,7 +50,7 @@ GHOSTS = Layout(
     f"{schemas.GHOST_BUS_CANDIDATES}, sweep_at timestamp",
     partial(period_of, "last_seen", 7 * DAY),
 )
-SWEPT_OBSERVATIONS = Layout("swept_observations", OBSERVATIONS.schema, _BY_SERVICE_DATE)
+SWEEP_NEWS = Layout("sweep_news", f"{OBSERVATIONS.schema}, visible_from bigint", _BY_SERVICE_DATE)
 SWEEP_LOG = Layout("sweep_log", "sweep_at timestamp, inserted bigint")
 
 STOP_COUNTS = Layout(

@@ -5,20 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import HOUR, MICROSECOND, in_utc, period_number
+from kerbwatch.functions.clock import HOUR, MICROSECOND, period_number
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import live
-from kerbwatch.operators.observations import upsert_observations
 from kerbwatch.operators.sightings import sightings, spread_by_trip
 from kerbwatch.operators.sweeps import (
+    news_from,
     news_per_sweep,
+    still_sweepable,
     sweep_history,
     sweep_time,
     sweep_times,
     sweeps_between,
 )
 from kerbwatch.scale.sizing import time_span
-from kerbwatch.session import cached
+from kerbwatch.session import side_by_side
 from kerbwatch.settings import DRAIN, RULE, STUDY, GhostRule, Pace
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
@@ -39,40 +40,42 @@ def stream_ghost_sweeps(
     """Run the sweeps after ``since`` as they fall due, each on what had landed by its time.
 
     The stream must arrive in landing order. A sweep falls due when something lands after it, or at
-    its very time once the input is drained. The observations that later sweeps will need are kept
-    in ``swept_observations``. Returns the flags of these sweeps.
+    its very time once the input is drained. Until then a batch only adds its observations to
+    ``sweep_news``, which each sweep folds and trims. Returns the flags of these sweeps.
     """
     inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output)
-    ledger, known = GhostLedger(warehouse), warehouse.table(layouts.SWEPT_OBSERVATIONS)
-    inputs.seed(ledger.ghosts)
-    if not known.exists and inputs.has("trip_observations"):
-        known.overwrite(_still_sweepable(inputs.observations, since))
+    ledger, news = GhostLedger(warehouse), warehouse.table(layouts.SWEEP_NEWS)
 
-    def sweep_until(now: datetime, news: DataFrame | None = None) -> None:
+    def start_from_stored_observations() -> None:
+        if not news.exists and inputs.has("trip_observations"):
+            stored = still_sweepable(inputs.observations, since)
+            news.overwrite(stored.withColumn("visible_from", F.lit(0)))
+
+    def sweep_until(now: datetime) -> None:
         due = sweeps_between(max(ledger.last_finished(since), since), now, rule)
-        if not due:
-            return
-        history = known.read().withColumn("visible_from", F.lit(due.start))
-        if news is not None:
-            history = history.unionByName(news)
-        flags = sweep_history(history, inputs.stop_counts, due, rule)
-        ledger.append_ghosts(flags, sweep_times(spark, due, rule), sweep_time(due[-1], rule))
+        if due:
+            flags = sweep_history(news.read(), inputs.stop_counts, due, rule)
+            ledger.append_ghosts(flags, sweep_times(spark, due, rule), sweep_time(due[-1], rule))
+            news.overwrite(news_from(news.read(), due.stop, rule))
 
     def advance(entities: DataFrame) -> None:
         span = time_span(entities, "landed_at")
         if span is None:
             return
-        now = max(span[1], feed_clock(known) or span[1])
+        now = max(span[1], feed_clock(news) or span[1])
         landed = sightings(spread_by_trip(entities), inputs.catalog)
-        with cached(news_per_sweep(landed, "landed_at", rule)) as news:
-            # Sweeping comes first: once the batch is merged, a sweep could see past its own time.
-            sweep_until(now - MICROSECOND, news)
-            merged = upsert_observations(known.read(), news)
-            known.overwrite(_still_sweepable(merged, now), clock=now.isoformat())
-
+        news.append(news_per_sweep(landed, "landed_at", rule), clock=now.isoformat())
+        sweep_until(now - MICROSECOND)
+
+    side_by_side(
+        spark,
+        lambda: inputs.catalog,
+        lambda: inputs.seed(ledger.ghosts),
+        start_from_stored_observations,
+    )
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("ghost_sweeps"), pace)
-    sweep_until(feed_clock(known) or since)
+    sweep_until(feed_clock(news) or since)
     return ledger.ghosts.read().where(F.col("sweep_at") > since)
 
 
@@ -114,7 +117,3 @@ def stream_silence_alerts(
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("silence_alerts"), pace)
     return alerts.read()
-
-
-def _still_sweepable(observations: DataFrame, now: datetime) -> DataFrame:
-    return observations.where(F.col("service_date") >= in_utc(now).date())

@@ -38,24 +38,25 @@ def without_feed(odd_town: str, folder, feed: str) -> tuple[str, list[dict]]:
     return write_tables(folder, **tables), rows
 
 
-def run_with_a_stop(job, spark, source, output, feed, rows, last_written):
+def run_with_a_stop(job, spark, source, output, feed, rows, stopped_at):
     """Land ``rows`` in overlapping thirds and an empty file, and stop the job in the second."""
     third = len(rows) // 3
     land(source, feed, rows[:third])
     job(spark, source, output)
     for batch in (rows[third - 20 : 2 * third], [], rows[2 * third - 20 :]):
         land(source, feed, batch)
-    with stopped_before_commit(last_written):
+    with stopped_before_commit(stopped_at):
         job(spark, source, output, pace=FILE_BY_FILE)
     return job(spark, source, output, pace=FILE_BY_FILE)
 
 
 @pytest.mark.parametrize(
-    "name, last_written",
+    "name, stopped_at",
     [
         ("stream_observations", "trip_observations"),
         ("stream_positions", "vehicle_positions"),
-        ("stream_ghost_sweeps", "swept_observations"),
+        ("stream_ghost_sweeps", "sweep_news"),
+        ("stream_ghost_sweeps", "sweep_log"),
         ("stream_silence_alerts", "silence_alerts"),
         ("stream_route_delay_windows", "route_delay_windows"),
         ("stream_live_fleet", "live_fleet"),
@@ -64,13 +65,13 @@ def run_with_a_stop(job, spark, source, output, feed, rows, last_written):
     ],
 )
 def test_batches_and_a_stop_end_in_the_stated_result(
-    spark, odd_town, tmp_path, kept, name, last_written
+    spark, odd_town, tmp_path, kept, name, stopped_at
 ):
     source, rows = without_feed(odd_town, tmp_path, "feed_entities")
     if name == "stream_ghost_sweeps":
         rows.sort(key=itemgetter("landed_at"))
     job = all_jobs()[name]
-    result = run_with_a_stop(job, spark, source, kept.folder, "feed_entities", rows, last_written)
+    result = run_with_a_stop(job, spark, source, kept.folder, "feed_entities", rows, stopped_at)
     assert_same_table(result, stated(odd_town, name))
 
 
