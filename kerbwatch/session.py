@@ -20,7 +20,10 @@ _DEFAULT_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Noting the Python line behind every column slows down the planning of each micro-batch.
+    # Each micro-batch plans and runs the same few dozen stages. These let it reuse their compiled
+    # code, and skip noting the Python line behind every column.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
