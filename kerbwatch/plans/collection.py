@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import HOUR, period_number
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import sightings
 from kerbwatch.operators.observations import (
@@ -26,7 +25,12 @@ from kerbwatch.settings import STUDY
 from kerbwatch.sources import responses
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 from kerbwatch.store import layouts
-from kerbwatch.store.updates import append_positions, merge_observations, quarantine
+from kerbwatch.store.updates import (
+    append_positions,
+    expire_positions,
+    merge_observations,
+    quarantine,
+)
 from kerbwatch.store.warehouse import Warehouse
 
 
@@ -122,19 +126,15 @@ def expire_vehicle_positions(
     as_of: datetime = STUDY.as_of,
     keep: timedelta = RETENTION,
 ) -> DataFrame:
-    """Cut the position table down to its last six hours.
-
-    Older hours are let go unread and only the hour on the boundary is rewritten, in one commit.
-    """
-    table = Warehouse(spark, output).table(layouts.POSITIONS)
+    """Cut the position table down to its last six hours, in one step. The collector may run on."""
+    warehouse = Warehouse(spark, output)
+    table = warehouse.table(layouts.POSITIONS)
     if table.exists:
-        boundary = period_number(as_of - keep, HOUR)
-        expiring = {hour for hour in table.partitions if hour <= boundary}
-        table.replace(expiring, retain_positions(table.read([boundary]), as_of, keep))
+        warehouse.change(layouts.POSITIONS, expire_positions, as_of, keep)
     else:
         stored = Inputs(spark, source).read("vehicle_positions")
         table.overwrite(retain_positions(stored, as_of, keep))
-    return table.read().select(*POSITION_COLUMNS)
+    return warehouse.table(layouts.POSITIONS).read().select(*POSITION_COLUMNS)
 
 
 def _decoded(inputs: Inputs, feed: str) -> DataFrame:

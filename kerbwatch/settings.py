@@ -1,6 +1,6 @@
 """What an audit is told rather than works out: its dates, thresholds and vocabulary.
 
-Nothing in the library reads a clock, so the same settings and tables give the same results.
+No job asks a clock what time it is, so the same settings and tables give the same results.
 """
 
 from dataclasses import dataclass

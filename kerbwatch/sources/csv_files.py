@@ -55,8 +55,9 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} must name exactly one file")
     lines = text.select(
         F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    numbered = with_running_total(lines, [], ["place"], F.col("split"), F.lit(1))
+    numbered = with_running_total(lines, ["file"], ["place"], F.col("split"), F.lit(1))
     return numbered.select(F.col("running_total").alias("line_no"), "line")

@@ -8,8 +8,8 @@ lists the folders making up the table::
     <table>/versions/0000000007.json
 
 Only the partitions that change are written. Nothing is ever deleted, so a reader keeps the version
-it opened; :meth:`Table.obsolete_paths` says what a retention policy may remove. One job at a time
-should write a table. A second one fails when it finds its version number taken.
+it opened; :meth:`Table.obsolete_paths` says what a retention policy may remove. Of two jobs that
+change the same version, the second finds its number taken and gets a ``FileExistsError``.
 """
 
 import json

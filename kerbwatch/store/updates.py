@@ -1,12 +1,14 @@
 """Changing the kept tables. Each change can be repeated, so a stopped job is simply run again."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import HOUR, period_number
 from kerbwatch.operators.observations import upsert_observations
-from kerbwatch.operators.positions import POSITION_KEY
+from kerbwatch.operators.positions import POSITION_KEY, retain_positions
 from kerbwatch.scale.keys import first_per_key, new_keys_only
 from kerbwatch.session import cached
 from kerbwatch.sources.responses import corrupt_responses
@@ -64,3 +66,10 @@ def merge_positions(table: Table, positions: DataFrame) -> None:
         else:
             both = stored.unionByName(positions)
             table.replace(hours, first_per_key(both, POSITION_KEY, F.struct("delivery")))
+
+
+def expire_positions(table: Table, as_of: datetime, keep: timedelta) -> None:
+    """Let the expired hours go unread, and rewrite only the one on the boundary."""
+    boundary = period_number(as_of - keep, HOUR)
+    expiring = {hour for hour in table.partitions if hour <= boundary}
+    table.replace(expiring, retain_positions(table.read([boundary]), as_of, keep))

@@ -1,6 +1,7 @@
 """The output folder of the jobs."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from kerbwatch.store.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
+_RETRIES = 3
+
 
 class Warehouse:
     """A folder of tables. Without a path it is a new one in the session's shared folder."""
@@ -22,6 +25,15 @@ class Warehouse:
         """Open a table at its newest version."""
         return Table(self.spark, self.folder, layout)
 
+    def change(self, layout: Layout, apply: Callable[..., None], *arguments: object) -> None:
+        """Call ``apply(table, *arguments)``, and start again if another job commits first."""
+        for _ in range(_RETRIES):
+            try:
+                return apply(self.table(layout), *arguments)
+            except FileExistsError:
+                log.info("%s was changed by another job; trying again", layout.name)
+        return apply(self.table(layout), *arguments)
+
     def names(self) -> list[str]:
         """The tables that have been written here."""
         folder = Folder(self.spark, self.folder)

@@ -52,8 +52,8 @@ def collect_poll_cycle(
             positions = vehicle_positions(decoded.where(F.col("feed") == VEHICLE_FEED), catalog)
             side_by_side(
                 spark,
-                lambda: merge_observations(warehouse.table(layouts.OBSERVATIONS), stops),
-                lambda: merge_positions(warehouse.table(layouts.POSITIONS), positions),
+                lambda: warehouse.change(layouts.OBSERVATIONS, merge_observations, stops),
+                lambda: warehouse.change(layouts.POSITIONS, merge_positions, positions),
                 lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
                 lambda: _log_polls(warehouse, response_counts(decoded, catalog)),
             )
@@ -92,7 +92,7 @@ def stream_observations(
 
     def upsert(updates: DataFrame) -> None:
         stops = trip_observations(spread_by_trip(updates), inputs.catalog)
-        merge_observations(warehouse.table(layouts.OBSERVATIONS), stops)
+        warehouse.change(layouts.OBSERVATIONS, merge_observations, stops)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     progress = warehouse.progress_folder("observations")
@@ -109,7 +109,7 @@ def stream_positions(
 
     def add(reports: DataFrame) -> None:
         positions = vehicle_positions(reports, inputs.catalog)
-        merge_positions(warehouse.table(layouts.POSITIONS), positions)
+        warehouse.change(layouts.POSITIONS, merge_positions, positions)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     progress = warehouse.progress_folder("positions")

@@ -1,6 +1,7 @@
 """The tables behind the live dashboard."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
 from kerbwatch.store.updates import append_new, replace_rows
 from kerbwatch.store.warehouse import Warehouse
-from kerbwatch.streaming.runner import feed_clock, run_sink, run_stream
+from kerbwatch.streaming.runner import feed_clock, run_stream
 
 
 def stream_route_delay_windows(
@@ -109,10 +110,8 @@ def stream_landing_lag(
     warehouse = Warehouse(spark, output)
     lags = warehouse.table(layouts.LANDING_LAG)
     windows = live.landing_lag(stream_table(spark, source, "feed_entities", pace.files_per_batch))
-    sink = windows.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _batch_id: replace_rows(lags, changed, ["window_start"])
-    )
-    run_sink(sink, warehouse.progress_folder("landing_lag"), pace)
+    update = partial(replace_rows, lags, keys=["window_start"])
+    run_stream(windows, update, warehouse.progress_folder("landing_lag"), pace)
     return lags.read()
 
 

@@ -1,5 +1,7 @@
 """Running a stream batch by batch."""
 
+import logging
+import time
 from collections.abc import Callable
 from datetime import datetime
 
@@ -10,12 +12,20 @@ from kerbwatch.functions.clock import as_interval
 from kerbwatch.settings import Pace
 from kerbwatch.store.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], None], progress_folder: str, pace: Pace
 ) -> None:
-    """Pass each micro-batch of ``stream`` to ``handle``; see :func:`run_sink`."""
-    sink = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
+    """Pass the new or changed rows of each micro-batch to ``handle``; see :func:`run_sink`."""
+
+    def handle_and_log(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        handle(batch)
+        log.info("batch %d of %s took %.1f s", number, progress_folder, time.monotonic() - started)
+
+    sink = stream.writeStream.outputMode("update").foreachBatch(handle_and_log)
     run_sink(sink, progress_folder, pace)
 
 

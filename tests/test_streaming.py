@@ -8,11 +8,13 @@ import pytest
 from kerbwatch.jobs import all_jobs
 from kerbwatch.operators.observations import OBSERVATION_COLUMNS
 from kerbwatch.operators.positions import POSITION_COLUMNS
+from kerbwatch.plans.collection import expire_vehicle_positions
 from kerbwatch.settings import Pace
 from kerbwatch.sources.schemas import INPUT_TABLES
+from kerbwatch.store.updates import merge_positions
 from kerbwatch.streaming import collector, dashboard, watch
 from tests.by_hand import Collector
-from tests.rows import NETWORK, calls, listing, report
+from tests.rows import NETWORK, calls, listing, position, report
 from tests.support import (
     assert_same_rows,
     assert_same_table,
@@ -121,6 +123,20 @@ def test_a_corrupt_file_of_one_feed_does_not_hold_up_the_other(spark, tmp_path,
     assert tuples_of(kept.read("vehicle_positions"), "latitude") == [(51.5,)]
 
 
+def test_positions_can_be_expired_in_the_middle_of_a_batch(spark, tmp_path, kept, monkeypatch):
+    stored = [position("expired", "t1", "09:00"), position("recent", "t1", "17:00")]
+    landed = [report("new", "t1", "18:01")]
+    source = write_tables(tmp_path, vehicle_positions=stored, feed_entities=landed, **NETWORK)
+
+    def merge_after_expiry(table, positions) -> None:
+        expire_vehicle_positions(spark, source, kept.folder)
+        merge_positions(table, positions)
+
+    monkeypatch.setattr(collector, "merge_positions", merge_after_expiry)
+    table = collector.stream_positions(spark, source, kept.folder)
+    assert tuples_of(table, "vehicle_id") == [("new",), ("recent",)]
+
+
 def test_a_live_sweep_sees_only_what_had_landed(spark, tmp_path, kept):
     source = write_tables(tmp_path, stop_times=calls("late", 10) + calls("prompt", 10), **NETWORK)
     land(source, "feed_entities", [listing(trip, "18:01", 1) for trip in ("late", "prompt")])
