@@ -20,7 +20,7 @@ from kerbwatch.operators.positions import (
     vehicle_positions,
 )
 from kerbwatch.scale.sizing import spread
-from kerbwatch.session import cached, side_by_side
+from kerbwatch.session import cached, checkpoint, side_by_side
 from kerbwatch.settings import STUDY
 from kerbwatch.sources import responses
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
@@ -63,13 +63,13 @@ def collect_trip_observations(
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     table = warehouse.table(layouts.OBSERVATIONS)
     with cached(_decoded(inputs, TRIP_FEED)) as decoded:
-        side_by_side(
+        incoming, *_ = side_by_side(
             spark,
-            lambda: inputs.catalog,
+            lambda: checkpoint(trip_observations(decoded, inputs.catalog, keep_zero)),
             lambda: inputs.seed(table),
             lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
         )
-        merge_observations(table, trip_observations(decoded, inputs.catalog, keep_zero))
+    merge_observations(table, incoming)
     return table.read().select(*OBSERVATION_COLUMNS)
 
 
@@ -84,13 +84,13 @@ def collect_vehicle_positions(
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     table = warehouse.table(layouts.POSITIONS)
     with cached(_decoded(inputs, VEHICLE_FEED)) as decoded:
-        side_by_side(
+        incoming, *_ = side_by_side(
             spark,
-            lambda: inputs.catalog,
+            lambda: checkpoint(vehicle_positions(decoded, inputs.catalog)),
             lambda: inputs.seed(table),
             lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
         )
-        append_positions(table, vehicle_positions(decoded, inputs.catalog))
+    append_positions(table, incoming)
     return table.read().select(*POSITION_COLUMNS)
 
 

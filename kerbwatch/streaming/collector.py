@@ -1,5 +1,7 @@
 """Keeping the observation and position tables current as the feeds land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from kerbwatch.sources.responses import (
     read_snapshots,
 )
 from kerbwatch.store import layouts
+from kerbwatch.store.table import Layout
 from kerbwatch.store.updates import append_new, merge_positions, merge_observations, quarantine
 from kerbwatch.store.warehouse import Warehouse
 from kerbwatch.streaming.runner import run_sink, run_stream
@@ -39,12 +42,8 @@ def collect_poll_cycle(
     ``landing``. A response that failed or is corrupt is counted, and holds nothing else up.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    catalog, *_ = side_by_side(
-        spark,
-        lambda: inputs.catalog,
-        lambda: inputs.seed(warehouse.table(layouts.OBSERVATIONS)),
-        lambda: inputs.seed(warehouse.table(layouts.POSITIONS)),
-    )
+    _prepare(inputs, warehouse, layouts.OBSERVATIONS, layouts.POSITIONS)
+    catalog = inputs.catalog
 
     def collect(snapshots: DataFrame) -> None:
         with cached(decode_feed(spread(snapshots))) as decoded:
@@ -88,7 +87,7 @@ def stream_observations(
 ) -> DataFrame:
     """Upsert the stream of decoded trip updates into the observation table, and return that."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    inputs.seed(warehouse.table(layouts.OBSERVATIONS))
+    _prepare(inputs, warehouse, layouts.OBSERVATIONS)
 
     def upsert(updates: DataFrame) -> None:
         stops = trip_observations(spread_by_trip(updates), inputs.catalog)
@@ -105,7 +104,7 @@ def stream_positions(
 ) -> DataFrame:
     """Add the stream of decoded vehicle reports to the position table, and return the table."""
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    inputs.seed(warehouse.table(layouts.POSITIONS))
+    _prepare(inputs, warehouse, layouts.POSITIONS)
 
     def add(reports: DataFrame) -> None:
         positions = vehicle_positions(reports, inputs.catalog)
@@ -117,6 +116,12 @@ def stream_positions(
     return warehouse.table(layouts.POSITIONS).read().select(*POSITION_COLUMNS)
 
 
+def _prepare(inputs: Inputs, warehouse: Warehouse, *kept: Layout) -> None:
+    """Work out the route catalog while any stored history is taken over into the tables."""
+    seeds = (partial(inputs.seed, warehouse.table(layout)) for layout in kept)
+    side_by_side(inputs.spark, lambda: inputs.catalog, *seeds)
+
+
 def _responses(spark: SparkSession, source: str, landing: str | None, pace: Pace) -> DataFrame:
     if landing:
         return read_snapshots(spark, landing, streaming=True, files_per_batch=pace.files_per_batch)
