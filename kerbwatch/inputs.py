@@ -48,12 +48,10 @@ class Inputs:
         plain = Folder(self.spark, self.source).names(f"{name}.parquet")
         return bool(plain) or self._kept(Layout(name)) is not None
 
-    def seed(self, table: Table) -> Table:
+    def seed(self, table: Table) -> None:
         """On first use, fill ``table`` with any stored history of the same name."""
-        if not table.exists:
-            name = table.layout.name
-            table.overwrite(self.read(name) if self.has(name) else table.read())
-        return table
+        if not table.exists and self.has(table.layout.name):
+            table.overwrite(self.read(table.layout.name))
 
     @cached_property
     def observations(self) -> DataFrame:

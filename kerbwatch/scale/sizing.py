@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import EPOCH, MICROSECOND
 from kerbwatch.session import checkpoint
 
-MAX_BROADCAST_BYTES = 32 << 20
+BROADCAST_LIMIT_SETTING = "spark.kerbwatch.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 _BYTES_PER_FIELD = 16
 
 
-def lookup(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def lookup(frame: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and mark it :func:`by_size`."""
-    return by_size(checkpoint(frame), max_bytes)
+    return by_size(checkpoint(frame))
 
 
-def by_size(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def by_size(frame: DataFrame) -> DataFrame:
     """Measure a frame that is cheap to read, and mark it for broadcast only if it proves small.
 
     Spark's estimate for a derived frame is far too high. Left alone, it would shuffle the large
@@ -27,7 +28,8 @@ def by_size(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(frame.columns)
     (size,) = frame.agg(F.zeroifnull(F.sum(row_bytes))).first()
-    return frame.hint("broadcast" if size <= max_bytes else "merge")
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return frame.hint("broadcast" if size <= int(limit) else "merge")
 
 
 def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_ghost_sweeps(
     ``sweep_news``, which each sweep folds and trims. Returns the flags of these sweeps.
     """
     inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output)
-    ledger, news = GhostLedger(warehouse), warehouse.table(layouts.SWEEP_NEWS)
+    news = warehouse.table(layouts.SWEEP_NEWS)
 
     def start_from_stored_observations() -> None:
         if not news.exists and inputs.has("trip_observations"):
@@ -52,6 +52,7 @@ def stream_ghost_sweeps(
             news.overwrite(stored.withColumn("visible_from", F.lit(0)))
 
     def sweep_until(now: datetime) -> None:
+        ledger = GhostLedger(warehouse)
         due = sweeps_between(max(ledger.last_finished(since), since), now, rule)
         if due:
             flags = sweep_history(news.read(), inputs.stop_counts, due, rule)
@@ -70,13 +71,13 @@ def stream_ghost_sweeps(
     side_by_side(
         spark,
         lambda: inputs.catalog,
-        lambda: inputs.seed(ledger.ghosts),
+        lambda: inputs.seed(warehouse.table(layouts.GHOSTS)),
         start_from_stored_observations,
     )
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("ghost_sweeps"), pace)
     sweep_until(feed_clock(news) or since)
-    return ledger.ghosts.read().where(F.col("sweep_at") > since)
+    return warehouse.table(layouts.GHOSTS).read().where(F.col("sweep_at") > since)
 
 
 def stream_silence_alerts(

@@ -67,6 +67,19 @@ def table_of(schema: str, rows: list[tuple]) -> DataFrame:
     return SparkSession.active().createDataFrame(pa.Table.from_pylist(named, fields))
 
 
+@contextmanager
+def configured(settings: dict[str, object]) -> Iterator[None]:
+    """Run a block with other session settings."""
+    conf = SparkSession.active().conf
+    for name, value in settings.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            conf.unset(name)
+
+
 @contextmanager
 def stopped_before_commit(table_name: str) -> Iterator[None]:
     """Expect the job in this block to be stopped just before a change to the table takes effect."""

@@ -11,7 +11,7 @@ from kerbwatch.plans.network import load_timetable_stop_counts
 from kerbwatch.sources.csv_files import read_kpi_csv
 from kerbwatch.sources.parquet import SchemaMismatch
 from tests.rows import observation
-from tests.support import column_of, rows_of, tuples_of, write_tables
+from tests.support import column_of, configured, rows_of, tuples_of, write_tables
 
 INDICATOR_FILE = [
     "\ufeffreport_date,period,phase,spine,launch,metric,baseline,current,change",
@@ -42,13 +42,10 @@ def test_indicator_file_is_typed_corrected_and_quarantined(spark, tmp_path, kept
 
 
 def test_lines_keep_their_numbers_when_the_file_is_split(spark, tmp_path):
-    file, setting = tmp_path / "long.csv", "spark.sql.files.maxPartitionBytes"
+    file = tmp_path / "long.csv"
     file.write_text("".join(f"{number}\n" for number in range(1, 1001)))
-    spark.conf.set(setting, 500)
-    try:
+    with configured({"spark.sql.files.maxPartitionBytes": 500}):
         lines = tuples_of(read_kpi_csv(spark, str(file)), "line_no", "line")
-    finally:
-        spark.conf.unset(setting)
     assert lines == [(number, str(number)) for number in range(1, 1001)]
 
 

@@ -9,12 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import floor_div
+from kerbwatch.jobs import all_jobs
 from kerbwatch.scale.components import connected_components
 from kerbwatch.scale.joins import join_within, with_group_totals
 from kerbwatch.scale.ordered import with_previous, with_previous_within, with_running_total
 from kerbwatch.scale.quantiles import quantile, ranked
-from kerbwatch.scale.sizing import lookup, spread
-from tests.support import at, column_of, plan_of, rows_of, table_of, tuples_of
+from kerbwatch.scale.sizing import BROADCAST_LIMIT_SETTING, lookup, spread
+from tests.support import (
+    assert_same_table,
+    at,
+    column_of,
+    configured,
+    plan_of,
+    rows_of,
+    stated,
+    table_of,
+    tuples_of,
+)
 
 PLACES = Random(0).sample(range(-900, 900), 400)
 GROUPS = {"hot": sorted(PLACES[:350]), None: sorted(PLACES[350:399]), "": PLACES[399:]}
@@ -90,17 +101,20 @@ def test_components_of_a_long_chain_a_star_and_a_loop():
     assert sorted(members.values(), key=min) == [set(range(100)), set(range(200, 260)), {300}]
 
 
-def test_a_lookup_is_marked_for_broadcast_only_within_its_limit(spark):
-    large, side = spark.range(10**9), spark.range(50)
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(setting, -1)
-    try:
-        within, beyond = lookup(side), lookup(side, max_bytes=50 * 8)
-        assert "Broadcast" in plan_of(large.join(within, "id"))
-        assert "Broadcast" not in plan_of(large.join(beyond, "id"))
-    finally:
-        spark.conf.unset(setting)
-    assert within.count() == beyond.count() == 50
+@pytest.mark.parametrize("limit, broadcast", [(5_000, True), (400, False)])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, broadcast):
+    with configured({BROADCAST_LIMIT_SETTING: limit}):
+        side = lookup(spark.range(50))
+    assert ("Broadcast" in plan_of(spark.range(10**9).join(side, "id"))) == broadcast
+    assert side.count() == 50
+
+
+@pytest.mark.parametrize(
+    "name", ["measured_lost_km", "ghosts_in_outages", "stream_route_delay_windows"]
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_town, name):
+    with configured({BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_table(all_jobs()[name](spark, odd_town), stated(odd_town, name))
 
 
 def test_only_an_input_that_would_leave_cores_idle_is_spread(spark):

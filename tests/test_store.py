@@ -100,6 +100,14 @@ def test_jobs_prefer_a_kept_table_and_open_only_the_days_they_need(spark, tmp_pa
     assert tuples_of(Inputs(spark, source).observations, "trip_id") == [("plain",)]
 
 
+def test_history_is_taken_over_once_even_after_a_run_on_the_wrong_folder(spark, tmp_path, kept):
+    source = write_tables(tmp_path, trip_observations=[observation("t1", 1, "08:00")])
+    for folder in (f"{source}/mistyped", source, source):
+        Inputs(spark, folder).seed(kept.table(layouts.OBSERVATIONS))
+    table = kept.table(layouts.OBSERVATIONS)
+    assert (table.version, table.read().count()) == (1, 1)
+
+
 def test_an_input_table_may_be_partitioned(spark, tmp_path):
     rows = frame("trip_observations", [observation("t1", 1, "08:00")])
     rows.write.partitionBy("service_date").parquet(f"{tmp_path}/trip_observations.parquet")
