@@ -14,6 +14,7 @@ from kerbwatch.operators.routes import in_scope, with_route_labels
 from kerbwatch.operators.runs import RUN_KEY
 from kerbwatch.operators.timetable import (
     current_calls,
+    in_force_only,
     per_service_date,
     stop_counts,
     trip_summaries,
@@ -153,7 +154,8 @@ def timetable_delay_check(
     due = timetable_epoch("service_date", F.col("arrival_secs"), study.zone)
     timed = observations.where(is_plausible_epoch(F.col("actual_arrival_secs")))
     matches = (
-        merge_join(timed, current_calls(stop_times), ["trip_id", "stop_id", "stop_sequence"])
+        merge_join(timed, stop_times, ["trip_id", "stop_id", "stop_sequence"])
+        .transform(in_force_only, stop_times)
         .transform(with_seconds)
         .select(
             "operator",

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.operators.timetable import current_calls, with_seconds
+from kerbwatch.operators.timetable import call_block, with_seconds
 from kerbwatch.scale.joins import with_group_totals
+from kerbwatch.scale.keys import first_per_key
 from kerbwatch.scale.ordered import with_running_total
 from kerbwatch.session import checkpoint
 
 
 def stop_patterns(stop_times: DataFrame) -> DataFrame:
-    """Each trip's ``start_secs``, and a ``pattern`` that stands for its list of stops.
+    """Each trip's ``start_secs`` and a ``pattern`` for its list of stops, in its highest edition.
 
     The pattern is the list's length and 128 bits of hash over its (place, stop) pairs. Unlike the
     list itself it has a fixed size and can be combined from partial results.
     """
-    calls = with_seconds(current_calls(stop_times))
-    placed = with_running_total(calls, ["trip_id"], ["stop_sequence"], F.col("block"), F.lit(1))
+    version = ["trip_id", "edition"]
+    calls = with_seconds(stop_times)
+    placed = with_running_total(calls, version, ["stop_sequence"], call_block(), F.lit(1))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "running_total", "stop_id")) for seed in (1, 2))
-    return placed.groupBy("trip_id").agg(
+    editions = placed.groupBy(*version).agg(
         F.min("departure_secs").alias("start_secs"),
         F.struct(F.count("*"), *digests).alias("pattern"),
     )
+    return first_per_key(editions, ["trip_id"], F.bitwise_not("edition")).drop("edition")
 
 
 def link_journeys(scheduled_trips: DataFrame, stop_times: DataFrame, flags: DataFrame) -> DataFrame:

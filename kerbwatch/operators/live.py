@@ -71,15 +71,13 @@ def silence_alerts(
 
 
 def delay_readings(entities: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One reading per trip update in scope: the delay at the furthest stop that has one."""
-    delays = F.transform(
-        "stops", lambda stop: reported_delay(stop.arrival.delay, stop.departure.delay)
-    )
+    """Each trip update in scope with the delay at the furthest stop that has one, or null."""
+    ends = (F.col(f"stops.{end}.delay") for end in ("arrival", "departure"))
+    delays = F.zip_with(*ends, lambda arrival, departure: reported_delay(arrival, departure))
     furthest = F.try_element_at(F.array_compact(delays), F.lit(-1))
-    readings = trip_updates(entities, catalog).select(
+    return trip_updates(entities, catalog).select(
         *ENTITY_KEY, "collected_at", "route_id", "operator", furthest.alias(DELAY)
     )
-    return reported(readings)
 
 
 def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -88,8 +86,8 @@ def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
     They are summed per step first, so that it is those sums that are copied into four windows.
     """
     length, step = as_interval(DELAY_WINDOW), as_interval(DELAY_WINDOW_STEP)
-    route = ["route_id", "operator"]
-    steps = readings.groupBy(*route, F.window("collected_at", step).start.alias("step")).agg(
+    stepped = reported(readings).withColumn("step", F.window("collected_at", step).start)
+    steps = stepped.groupBy("route_id", "operator", "step").agg(
         F.count("*").alias("readings"),
         F.count_if(is_late(study)).alias("late_readings"),
         F.sum(DELAY).alias("seconds"),

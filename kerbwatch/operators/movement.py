@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import HOUR, local_hour, micros, operating_date
 from kerbwatch.functions.geo import cells_in_reach, grid_cell, is_usable, metres_between, point
-from kerbwatch.operators.timetable import current_calls
+from kerbwatch.operators.timetable import in_force_only
 from kerbwatch.scale.joins import merge_join
 from kerbwatch.scale.keys import aggregate_by
 from kerbwatch.scale.ordered import with_previous_within
@@ -71,8 +71,8 @@ def stop_passages(
     )
     fix = F.min(F.struct("metres", "collected_at", "vehicle_id")).alias("fix")
     nearest = aggregate_by(close, [*site, "trip_id", "service_date"], fix)
-    calls = current_calls(stop_times).join(stops, "stop_id")
-    return merge_join(nearest, calls, [*site, "trip_id"]).select(
+    passages = merge_join(nearest, stop_times.join(stops, "stop_id"), [*site, "trip_id"])
+    return in_force_only(passages, stop_times).select(
         "trip_id",
         "service_date",
         "stop_sequence",

@@ -43,22 +43,19 @@ def trip_summaries(counts: DataFrame) -> DataFrame:
     )
 
 
-def current_calls(stop_times: DataFrame, trips: DataFrame | None = None) -> DataFrame:
-    """The rows of each trip's highest edition.
-
-    With ``trips``, the calls are inner-joined to those on ``trip_id``. The timetable is shuffled at
-    most once, by trip and ``block`` of sequence numbers, so a trip of any length stays spread out.
-    """
-    block = floor_div(F.col("stop_sequence"), CALLS_PER_BLOCK)
-    calls = stop_times.withColumn("block", block)
-    blocks = (
-        calls.groupBy("trip_id", "block")
-        .agg(F.max("edition").alias("edition"))
-        .withColumn("edition", F.max("edition").over(Window.partitionBy("trip_id")))
-    )
-    if trips is not None:
-        blocks = blocks.join(trips, "trip_id")
-    return calls.join(lookup(blocks), ["trip_id", "block", "edition"])
+def call_block() -> Column:
+    """The block of sequence numbers that a call is in. An ordinary trip has just one."""
+    return floor_div(F.col("stop_sequence"), CALLS_PER_BLOCK)
+
+
+def in_force_only(calls: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Those of some timetable ``calls`` that belong to their trip's highest edition."""
+    return _in_blocks(calls, _blocks_in_force(stop_times))
+
+
+def current_calls(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Inner join of ``trips`` to the calls of each one's highest edition."""
+    return _in_blocks(stop_times, _blocks_in_force(stop_times).join(trips, "trip_id"))
 
 
 def with_seconds(calls: DataFrame) -> DataFrame:
@@ -78,5 +75,19 @@ def per_service_date(trips: DataFrame) -> DataFrame:
     return dated.where(F.col("service_date").isNotNull())
 
 
+def _blocks_in_force(stop_times: DataFrame) -> DataFrame:
+    return (
+        stop_times.groupBy("trip_id", call_block().alias("block"))
+        .agg(F.max("edition").alias("edition"))
+        .withColumn("edition", F.max("edition").over(Window.partitionBy("trip_id")))
+    )
+
+
+def _in_blocks(calls: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Joining by block as well as by trip keeps a trip of any length spread out."""
+    blocked = calls.withColumn("block", call_block())
+    return blocked.join(lookup(blocks), ["trip_id", "block", "edition"])
+
+
 def _has_malformed_time() -> Column:
     return is_malformed_time(F.col("arrival_time")) | is_malformed_time(F.col("departure_time"))
