@@ -183,11 +183,11 @@ def punctuality(
         F.count_if(F.col(DELAY).isNull()).alias("unreported"),
     )
     on_time, unreported = F.col("on_time"), F.col("unreported")
-    judged = F.col("early") + on_time + F.col("late")
+    timed = F.col("early") + on_time + F.col("late")
     return calls.withColumns(
         {
-            "on_time_pct": percent(on_time, judged),
-            "on_time_pct_upper": percent(on_time + unreported, judged + unreported),
+            "on_time_pct": percent(on_time, timed),
+            "on_time_pct_upper": percent(on_time + unreported, timed + unreported),
         }
     )
 

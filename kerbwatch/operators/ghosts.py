@@ -32,7 +32,7 @@ def ghost_candidates(
 ) -> DataFrame:
     """What one sweep at ``as_of`` flags, one row per trip; of two routes the smaller id wins.
 
-    Silence is tested stop by stop. A bus whose passed stops have left the feed is judged on those
+    Silence is tested stop by stop. A bus whose passed stops have left the feed is rated on those
     stops alone, and can be flagged while it is still running; :func:`vanished_trips` is stricter.
     """
     rows = recent_rows(current_service_day(observations, as_of), as_of, rule)
@@ -134,5 +134,5 @@ def incomplete_trips(trips: DataFrame, rule: GhostRule = RULE) -> DataFrame:
 
 
 def candidate_rows(trips: DataFrame, *extra: str) -> DataFrame:
-    """Judged trips in the columns of the ghost table."""
+    """Flagged trips in the columns of the ghost table."""
     return trips.withColumn("confirmed_ghost", F.lit(True)).select(*FLAG_COLUMNS, *extra)

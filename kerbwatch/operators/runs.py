@@ -114,13 +114,13 @@ def threshold_sensitivity(
         )
         .count()
     )
-    judged = F.when(F.col("first_stop") <= F.col("max_first_stop"), F.col("count")).otherwise(0)
-    lost = F.when(F.col("done_pct") < F.col("threshold_pct"), judged).otherwise(0)
+    counted = F.when(F.col("first_stop") <= F.col("max_first_stop"), F.col("count")).otherwise(0)
+    lost = F.when(F.col("done_pct") < F.col("threshold_pct"), counted).otherwise(0)
     return (
         tally.withColumn("threshold_pct", F.explode(F.lit(list(thresholds_pct))))
         .withColumn("max_first_stop", F.explode(F.lit(list(first_stops))))
         .groupBy("operator", "threshold_pct", "max_first_stop")
-        .agg(F.sum(judged).alias("runs"), F.sum(lost).alias("lost_runs"))
+        .agg(F.sum(counted).alias("runs"), F.sum(lost).alias("lost_runs"))
         .withColumn("lost_pct", percent("lost_runs", "runs"))
     )
 

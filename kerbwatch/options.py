@@ -53,8 +53,9 @@ def add_flags(parser: ArgumentParser, job: Job) -> None:
     """Give ``parser`` a flag for everything that can be set on ``job``."""
     for option in _options(job):
         if is_dataclass(option.default):
+            group = parser.add_argument_group(option.name, inspect.getdoc(option.default))
             for field in fields(option.default):
-                _add_flag(parser, field.name, field.type, getattr(option.default, field.name))
+                _add_flag(group, field.name, field.type, getattr(option.default, field.name))
         else:
             _add_flag(parser, option.name, option.annotation, option.default)
 
@@ -80,8 +81,8 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_flag(parser: ArgumentParser, name: str, kind: Any, default: Any) -> None:
+def _add_flag(parser_or_group: Any, name: str, kind: Any, default: Any) -> None:
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     hint = None if default in (None, False) else f"default: {default}"
     flag = "--" + name.replace("_", "-")
-    parser.add_argument(flag, default=SUPPRESS, help=hint, **_FLAG_KINDS[kind])
+    parser_or_group.add_argument(flag, default=SUPPRESS, help=hint, **_FLAG_KINDS[kind])

@@ -35,7 +35,11 @@ from kerbwatch.store.warehouse import Warehouse
 
 
 def route_catalog(spark: SparkSession, source: str) -> DataFrame:
-    """The routes in scope, merged from the hand-kept lists, with spine, agency and operator."""
+    """The routes in scope, merged from the hand-kept lists, with spine, agency and operator.
+
+    A route on several lists takes its entry from the last. Without an agency of its own it gets the
+    one whose prefix starts its id.
+    """
     return Inputs(spark, source).routes
 
 
@@ -47,7 +51,11 @@ def decode_feed(spark: SparkSession, source: str) -> DataFrame:
 
 
 def poll_log(spark: SparkSession, source: str, *, keep_zero: bool = False) -> DataFrame:
-    """Every stop sighting in the feed archive on a route in scope, once."""
+    """Every stop sighting in the feed archive on a route in scope, once.
+
+    A sighting is one stop of one trip as one poll listed it. The observation table keeps only the
+    first and last, so this is where to look for what passengers were shown in between.
+    """
     inputs = Inputs(spark, source)
     return sightings.poll_log(inputs.read("feed_entities"), inputs.catalog, keep_zero)
 
@@ -112,7 +120,11 @@ def rebuild_positions(spark: SparkSession, source: str, output: str | None = Non
 
 
 def service_date_repair(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write ``repaired_observations``, in which midnight no longer splits a stop into two rows."""
+    """Write ``repaired_observations``, in which midnight no longer splits a stop into two rows.
+
+    Stops without a time are dated by their poll, with no 04:00 cutoff. This applies the cutoff to
+    them and merges the rows that then share a key. The stored table is left as it is.
+    """
     table = Warehouse(spark, output).table(layouts.REPAIRED_OBSERVATIONS)
     table.overwrite(repair_service_dates(Inputs(spark, source, output).observations))
     return table.read()

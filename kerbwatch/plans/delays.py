@@ -8,18 +8,28 @@ from kerbwatch.settings import STUDY, Study
 
 
 def delay_gap(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """By what percentage one operator's mean weekday delay exceeds the other's, in each period."""
+    """By what percentage one operator's mean weekday delay exceeds the other's, in each period.
+
+    The study's ``subject`` is compared with its ``base``, on all routes and on legacy routes alone.
+    """
     observations = Inputs(spark, source).observations_on(study.first_day, study.last_day)
     return delays.delay_gap(delays.study_period(observations, study), study)
 
 
 def delay_cube(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Mean, median and 90th-percentile delay by operator, spine, day type and hour, with totals."""
+    """Mean, median and 90th-percentile delay by operator, spine, day type and hour, with totals.
+
+    A null in one of those four columns stands for all its values. Medians cannot be added up later,
+    so every subtotal is worked out here, exactly.
+    """
     return delays.delay_cube(Inputs(spark, source).observations, study)
 
 
 def worst_routes(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Each operator's ten most delayed routes in the morning rush and in the evening rush."""
+    """Each operator's ten most delayed routes in the morning rush and in the evening rush.
+
+    Routes are ranked by their mean weekday delay, and need 30 reported delays to take part.
+    """
     return delays.worst_routes(Inputs(spark, source).observations, study)
 
 
@@ -29,7 +39,11 @@ def segment_delay_gain(spark: SparkSession, source: str) -> DataFrame:
 
 
 def measured_punctuality(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """The share of stop calls that were on time, per operator, spine and day."""
+    """The share of stop calls that were on time, per operator, spine and day.
+
+    By default a call is on time from a minute early to just under six minutes late. This is the
+    independent counterpart of the punctuality that the authority publishes.
+    """
     return delays.punctuality(Inputs(spark, source).observations, study)
 
 
@@ -46,10 +60,18 @@ def approx_late_stop_leaders(
 
 
 def zero_delay_bias(spark: SparkSession, source: str) -> DataFrame:
-    """How far treating a delay of zero as missing moves each operator's mean delay."""
+    """How far treating a delay of zero as missing moves each operator's mean delay.
+
+    The ``stored`` figures are those of the observation table. The ``literal`` ones take the same
+    sightings from the archive with their zeros kept.
+    """
     return revisions.zero_delay_bias(Inputs(spark, source).sightings())
 
 
 def prediction_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Per route, how much the delay shown for a stop changes from its first poll to its last."""
+    """Per route, how much the delay shown for a stop changes from its first poll to its last.
+
+    The observation table keeps only the last figure. Drift is that minus the first, in seconds, and
+    a revision is any poll that changed it.
+    """
     return revisions.prediction_drift(Inputs(spark, source).sightings())

@@ -37,7 +37,11 @@ def ghost_candidates(
 def ghost_sweep_funnel(
     spark: SparkSession, source: str, *, as_of: datetime = STUDY.as_of, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Per route, how many trips each test of a sweep lets through, to show where it is blind."""
+    """Per route, how many trips each test of a sweep lets through, to show where it is blind.
+
+    Each column counts the trips that passed its test and all those to its left. A route that loses
+    most of its trips at ``timetabled`` or ``from_origin`` can hardly be flagged, whatever it does.
+    """
     inputs = Inputs(spark, source)
     today = _day_of(inputs, as_of)
     return ghosts.sweep_funnel(today, inputs.stop_counts, inputs.flags, as_of, rule)
@@ -46,7 +50,11 @@ def ghost_sweep_funnel(
 def vanished_trips(
     spark: SparkSession, source: str, *, as_of: datetime = STUDY.as_of, rule: GhostRule = RULE
 ) -> DataFrame:
-    """The strict form of the ghost rule: unfinished trips that have left the feed altogether."""
+    """The strict form of the ghost rule: unfinished trips that have left the feed altogether.
+
+    A sweep tests silence stop by stop and so also catches running buses. Here the trip's latest
+    sighting must be old enough. Stored flags play no part.
+    """
     inputs = Inputs(spark, source)
     return ghosts.vanished_trips(_day_of(inputs, as_of), inputs.stop_counts, as_of, rule)
 

@@ -9,7 +9,11 @@ from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
 
 def completion_at_loss(spark: SparkSession, source: str) -> DataFrame:
-    """How far through their journeys flagged trips were, by operator and spine."""
+    """How far through their journeys flagged trips were, by operator and spine.
+
+    Completion is the last stop seen over the timetabled stops. Unlike a rate it does not depend on
+    how an operator hands out trip ids.
+    """
     return ghost_rates.completion_at_loss(Inputs(spark, source).flags)
 
 
@@ -26,14 +30,22 @@ def ghost_rate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def legacy_ghost_rate_ratio(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """The two operators' ghost rates compared on legacy routes, with a 95% interval."""
+    """The two operators' ghost rates compared on legacy routes, with a 95% interval.
+
+    The redesigned routes are split unevenly between operators, so only the others compare like with
+    like. The one row has the counts behind the ratio.
+    """
     inputs = Inputs(spark, source)
     flags, observations = inputs.flags, inputs.observations
     return ghost_rates.ghost_rate_ratio(flags, observations, study.subject, study.base)
 
 
 def ghost_flag_outcomes(spark: SparkSession, source: str, *, rule: GhostRule = RULE) -> DataFrame:
-    """Whether each flagged bus went on to finish, came back for a while, or was really gone."""
+    """Whether each flagged bus went on to finish, came back for a while, or was really gone.
+
+    A flag is never withdrawn, so this is the check on it. ``outcome`` is ``completed``, ``resumed``
+    or ``gone``, or ``no_data`` if the stored observations do not cover the flag.
+    """
     inputs = Inputs(spark, source)
     return flag_audit.flag_outcomes(inputs.flags, inputs.observations, rule).select(
         "trip_id", "route_id", "operator", "final_sequence", "final_seen", "outcome"
@@ -41,13 +53,21 @@ def ghost_flag_outcomes(spark: SparkSession, source: str, *, rule: GhostRule = R
 
 
 def ghost_vehicle_evidence(spark: SparkSession, source: str) -> DataFrame:
-    """Where each flagged bus was when its trip vanished, and whether it kept moving."""
+    """Where each flagged bus was when its trip vanished, and whether it kept moving.
+
+    Positions within 15 minutes of the loss count. ``verdict`` is ``moving`` if the bus then got
+    more than 200 metres away, ``standing`` if not, and ``dark`` if it sent nothing more.
+    """
     inputs = Inputs(spark, source)
     return flag_audit.vehicle_evidence(inputs.flags, inputs.read("vehicle_positions"))
 
 
 def ghosts_in_outages(spark: SparkSession, source: str) -> DataFrame:
-    """The collector's own outages in the stored history, and the flags each may have caused."""
+    """The collector's own outages in the stored history, and the flags each may have caused.
+
+    An outage is over five minutes in which no stop was first or last seen. A flag is suspect if its
+    trip was last seen in the two minutes before one.
+    """
     inputs = Inputs(spark, source)
     return outages.ghosts_in_outages(inputs.observations, inputs.flags)
 
@@ -55,7 +75,12 @@ def ghosts_in_outages(spark: SparkSession, source: str) -> DataFrame:
 def ghost_cause_attribution(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """The likely cause of each flag, with the evidence for it and how firm that is."""
+    """The likely cause of each flag, with the evidence for it and how firm that is.
+
+    ``cause`` is ``false_alarm``, ``feed_outage``, ``short_working``, ``failed_tracker``,
+    ``radio_dead_spot`` or ``cancelled_service``. Each calls for a different remedy. Flags older
+    than the stored positions have less evidence and a lower ``confidence``.
+    """
     inputs = Inputs(spark, source)
     return attribute_causes(
         inputs.flags,

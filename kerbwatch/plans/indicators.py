@@ -32,12 +32,19 @@ def load_kpis(
 
 
 def kpi_percent_check(spark: SparkSession, source: str, *, labels: KpiLabels = LABELS) -> DataFrame:
-    """Every published percentage recomputed from its two values, marking those that disagree."""
+    """Every published percentage recomputed from its two values, marking those that disagree.
+
+    A percentage is the change from the baseline, except in target rows, where it is the share of
+    the goal that was reached.
+    """
     return kpis.percent_check(Inputs(spark, source).kpis, labels)
 
 
 def kpi_combined(spark: SparkSession, source: str, *, labels: KpiLabels = LABELS) -> DataFrame:
-    """The additive indicators summed over the rollout phases, beside the published totals."""
+    """The additive indicators summed over the rollout phases, beside the published totals.
+
+    A difference beyond rounding points to a slip in the report or in typing it up.
+    """
     return kpis.kpi_combined(Inputs(spark, source).kpis, labels)
 
 
@@ -53,7 +60,11 @@ def kpis_by_operator(spark: SparkSession, source: str, *, labels: KpiLabels = LA
 
 
 def kpi_direction(spark: SparkSession, source: str, *, labels: KpiLabels = LABELS) -> DataFrame:
-    """For each report, operator and indicator, which phases improved and which worsened."""
+    """For each report, operator and indicator, which phases improved and which worsened.
+
+    Values are compared with their baselines. For lost kilometres, excess wait and cost, lower is
+    better.
+    """
     return kpis.kpi_direction(kpis_by_operator(spark, source, labels=labels), labels)
 
 

@@ -10,21 +10,33 @@ from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 def trip_runs(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Every run, one per trip and day, and whether it finished or was lost from the feed."""
+    """Every run, one per trip and day, and whether it finished or was lost from the feed.
+
+    ``status`` is ``complete`` or ``lost`` where that can be told. Otherwise it says why not:
+    ``unscheduled``, still ``open``, or ``joined_late`` if the run first appeared mid-route.
+    """
     return Inputs(spark, source).runs(study, rule).drop("final_delay")
 
 
 def daily_loss_rate(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """The share of runs lost per operator, cohort and day, with a seven-day rate beside it."""
+    """The share of runs lost per operator, cohort and day, with a seven-day rate beside it.
+
+    Only complete and lost runs count. A trip id counts on every day that it runs, which makes this
+    the fair way to compare operators that reuse ids with those that do not.
+    """
     return runs.daily_loss_rate(Inputs(spark, source).runs(study, rule))
 
 
 def ghost_threshold_sensitivity(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """How each operator's loss rate moves with the two limits of the ghost rule."""
+    """How each operator's loss rate moves with the two limits of the ghost rule.
+
+    There is a row for each pairing of five completion thresholds and four highest first stops. A
+    gap between operators that shows in all of them is not an artefact of the limits.
+    """
     all_runs = Inputs(spark, source).runs(study, rule)
     return runs.threshold_sensitivity(all_runs, silent_since=study.as_of - rule.silence)
 
@@ -32,7 +44,11 @@ def ghost_threshold_sensitivity(
 def consecutive_lost_runs(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Three or more buses in a row vanishing on one route and direction, which strands people."""
+    """Three or more buses in a row vanishing on one route and direction, which strands people.
+
+    Runs are in the order in which they were first seen on their day, and any run that was not lost
+    ends a streak.
+    """
     return runs.lost_streaks(Inputs(spark, source).runs(study, rule))
 
 
@@ -63,7 +79,11 @@ def loss_hotspot_stops(
 def loss_zones(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Neighbouring stops where runs vanish unusually often, joined into likely dead spots."""
+    """Neighbouring stops where runs vanish unusually often, joined into likely dead spots.
+
+    A stop is hot if it loses at least twice the network's share of runs. Hot stops within 600
+    metres of each other, directly or by a chain, form a zone. There is a row for each hot stop.
+    """
     inputs = Inputs(spark, source)
     losses = hotspots.stop_losses(inputs.observations, inputs.runs(study, rule))
     return hotspots.loss_zones(hotspots.hot_stops(losses), inputs.read("bus_stops"))

@@ -20,12 +20,20 @@ def bootstrap_delay_gap(spark: SparkSession, source: str, *, study: Study = STUD
 
 
 def route_hour_effects(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Each route's mean delay with the effect of the hours in which it runs taken out."""
+    """Each route's mean delay with the effect of the hours in which it runs taken out.
+
+    A route that runs mostly in the rush looks worse than it is. ``adjusted_mean`` is its delay in
+    seconds at an average hour of the network.
+    """
     return effects.route_hour_effects(Inputs(spark, source).observations, study)
 
 
 def route_delay_profiles(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Routes in four clusters by the shape of their delay over a weekday."""
+    """Routes in four clusters by the shape of their delay over a weekday.
+
+    The shape is a route's median delay in four parts of the day, less its all-day median. Routes
+    that suffer only in the evening fall together, however late they are in general.
+    """
     observations = Inputs(spark, source).observations
     return profiles.cluster_profiles(profiles.delay_profiles(observations, study))
 
@@ -33,7 +41,10 @@ def route_delay_profiles(spark: SparkSession, source: str, *, study: Study = STU
 def loss_risk_model(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """For the runs of the study's last two days, the risk of vanishing learnt from earlier days."""
+    """For the runs of the study's last two days, the risk of vanishing learnt from earlier days.
+
+    ``risk`` uses only what is known as a run sets off. ``lost`` is what then happened.
+    """
     return forecasts.backtest_loss_risk(Inputs(spark, source).runs(study, rule), study)
 
 
@@ -47,7 +58,12 @@ def final_delay_model(
 def disruption_episodes(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """Spells of unusual delay or loss, on one route or across the network, with the routes hit."""
+    """Spells of unusual delay or loss, on one route or across the network, with the routes hit.
+
+    Normal is learnt for each route and hour from the whole history. ``kind`` is ``delay`` or
+    ``loss``. ``observed`` and ``normal`` are typical seconds or the lost share, and ``score`` is
+    how many standard errors lie between them.
+    """
     inputs = Inputs(spark, source)
     hours = disruptions.route_hours(inputs.observations, inputs.stop_counts, study, rule)
     return disruptions.episodes(disruptions.with_normal(hours, study))

@@ -45,18 +45,30 @@ def load_timetable_stop_counts(
 
 
 def unseen_scheduled_trips(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Timetabled runs that never appeared in the feed at all, which no ghost sweep can see."""
+    """Timetabled runs that never appeared in the feed at all, which no ghost sweep can see.
+
+    A run counts as seen if any stop of its trip first appeared from an hour before its start to
+    four hours after. Runs for which that time has not passed by the end of the study are left out.
+    """
     return adherence.unseen_runs(_due_runs(Inputs(spark, source), study))
 
 
 def measured_lost_km(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """The share of timetabled kilometres that the feed never showed, by operator, spine and day."""
+    """The share of timetabled kilometres that the feed never showed, by operator, spine and day.
+
+    A run covers the distance to the furthest stop at which it was seen. A bus that ran with a dead
+    tracker counts as lost, so this can exceed the published figure.
+    """
     inputs = Inputs(spark, source)
     return adherence.lost_kilometres(_due_runs(inputs, study), inputs.read("stop_times"))
 
 
 def measured_excess_wait(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Per route, how many minutes longer passengers wait than the timetable promises."""
+    """Per route, how many minutes longer passengers wait than the timetable promises.
+
+    The passenger turns up at random between 06:00 and 23:00. Missing and bunched buses lengthen the
+    wait; buses that are all equally late do not.
+    """
     inputs = Inputs(spark, source)
     trips, stop_times = inputs.read("scheduled_trips"), inputs.read("stop_times")
     routes = inputs.read("route_lists")
@@ -64,25 +76,41 @@ def measured_excess_wait(spark: SparkSession, source: str, *, study: Study = STU
 
 
 def timetable_delay_check(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """The feed's own delays verified against its arrival times and the timetable."""
+    """The feed's own delays verified against its arrival times and the timetable.
+
+    All delay findings rest on the feed's word. Where it also gave an arrival time, the delay is
+    worked out again, and the two agree if they are within a minute.
+    """
     inputs = Inputs(spark, source)
     return adherence.timetable_delay_check(inputs.observations, inputs.read("stop_times"), study)
 
 
 def rotated_trip_ids(spark: SparkSession, source: str) -> DataFrame:
-    """Trip ids linked into journeys, so that one that ghosts again and again shows up."""
+    """Trip ids linked into journeys, so that one that ghosts again and again shows up.
+
+    Trips are one journey if they have the same route, direction, start time and stops. The least of
+    their ids is the ``journey_id``.
+    """
     inputs = Inputs(spark, source)
     trips, stop_times = inputs.read("scheduled_trips"), inputs.read("stop_times")
     return journeys.link_journeys(trips, stop_times, inputs.flags)
 
 
 def route_speeds(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
-    """Distance and mean bus speed per route and local hour, from successive vehicle positions."""
+    """Distance and mean bus speed per route and local hour, from successive vehicle positions.
+
+    Steps of over three minutes or faster than 120 km/h are bad fixes and are left out. Standing
+    still counts.
+    """
     return movement.route_speeds(Inputs(spark, source).read("vehicle_positions"), study)
 
 
 def arrivals_from_positions(spark: SparkSession, source: str) -> DataFrame:
-    """When each bus really passed its timetabled stops, going by its positions alone."""
+    """When each bus really passed its timetabled stops, going by its positions alone.
+
+    A call is passed at the nearest position within 150 metres of its stop. This gives arrival times
+    that owe nothing to the operator's predictions.
+    """
     inputs = Inputs(spark, source)
     return movement.stop_passages(
         inputs.read("vehicle_positions"), inputs.read("stop_times"), inputs.read("bus_stops")
@@ -96,7 +124,12 @@ def reach_from_centre(
     zone_id: str = "centre",
     leave_at: timedelta = timedelta(hours=8),
 ) -> DataFrame:
-    """How soon each stop can be reached from the centre each day, and whether in half an hour."""
+    """How soon each stop can be reached from the centre each day, and whether in half an hour.
+
+    The passenger sets off at ``leave_at`` from any stop in zone ``zone_id``, may change buses
+    freely and never walks. This checks the authority's claims about access against its own
+    timetable.
+    """
     inputs = Inputs(spark, source)
     times = reach.reach_from_zone(
         inputs.read("scheduled_trips"),

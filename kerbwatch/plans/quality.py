@@ -7,17 +7,28 @@ from kerbwatch.operators import coverage, feed_health, outages
 
 
 def feed_outages(spark: SparkSession, source: str) -> DataFrame:
-    """The stretches in which a feed delivered nothing, and the polls missed in each."""
+    """The stretches in which a feed delivered nothing, and the polls missed in each.
+
+    Trips that end during such a gap look like ghosts, so check here before trusting a wave of
+    flags.
+    """
     return outages.feed_outages(Inputs(spark, source).read("feed_entities"))
 
 
 def feed_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Hour by hour, the feed's repeated, late, incomplete and conflicting entities."""
+    """Hour by hour, the feed's repeated, late, incomplete and conflicting entities.
+
+    Entities clash when two in one poll name the same trip, or the same vehicle. Only one of them
+    can be stored.
+    """
     return feed_health.feed_quality(Inputs(spark, source).read("feed_entities"))
 
 
 def unlisted_routes(spark: SparkSession, source: str) -> DataFrame:
-    """What the route filter drops, so that new or misspelt ids can be added to the lists."""
+    """What the route filter drops, so that new or misspelt ids can be added to the lists.
+
+    ``near_match`` is a listed id that differs only in case or in spaces at its ends.
+    """
     inputs = Inputs(spark, source)
     return feed_health.unlisted_routes(inputs.read("feed_entities"), inputs.read("route_lists"))
 
@@ -33,7 +44,10 @@ def collection_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def trip_id_reuse(spark: SparkSession, source: str) -> DataFrame:
-    """How often each operator uses a trip id on more than one day."""
+    """How often each operator uses a trip id on more than one day.
+
+    An id is flagged only once, so the more an operator reuses ids, the less its flags per id mean.
+    """
     return coverage.trip_id_reuse(Inputs(spark, source).observations)
 
 

@@ -38,7 +38,7 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     Worth a shuffle only ahead of heavy work per row. A large input is returned as it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 2 * frame.rdd.getNumPartitions() > cores:
+    if frame.rdd.getNumPartitions() >= cores:
         return frame
     return frame.repartition(cores, *keys)
 

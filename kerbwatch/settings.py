@@ -17,7 +17,7 @@ class GhostRule:
 
     Attributes:
         threshold: a trip that got through less than this share of its stops is unfinished.
-        max_first_stop: a trip first seen beyond this stop joined mid-route and is not judged.
+        max_first_stop: a trip first seen beyond this stop joined mid-route and is left alone.
         silence: how long the feed must have said nothing.
         lookback: how far back a sweep looks for first sightings.
         sweep_every: sweeps fall on the multiples of this interval on the UTC clock.
@@ -46,7 +46,7 @@ class Study:
         zone: the time zone of the timetable and of the rush hours.
         morning, evening: local rush hours, from the first hour up to but without the second.
         on_time: the earliest and latest delay, in seconds, of a call that is on time.
-        subject, base: the operator being judged and the one it is compared with.
+        subject, base: the operator under audit and the one it is compared with.
     """
 
     first_day: date = date(2026, 3, 24)

@@ -43,7 +43,7 @@ def town() -> str:
 
 @pytest.fixture(scope="session")
 def city() -> str:
-    """Half a million observations, enough for the estimates to be judged."""
+    """Half a million observations, enough for the estimates to settle."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
