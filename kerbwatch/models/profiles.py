@@ -15,6 +15,10 @@ BANDS = ("morning", "midday", "evening", "off_peak")
 
 _FIT_PARTITIONS = 4
 
+# A fit that leaves more than this share of the scatter may have had an unlucky start.
+_GOOD_FIT = 0.5
+_MOST_STARTS = 5
+
 
 def delay_profiles(observations: DataFrame, study: Study = STUDY) -> DataFrame:
     """Per route, its median weekday delay in each band minus its all-day median, in seconds."""
@@ -78,5 +82,11 @@ def _rough_centres(profiles: DataFrame, clusters: int) -> list[tuple[float, ...]
     # The random start of k-means follows the layout of its input, so that is pinned down.
     pinned = profiles.repartition(_FIT_PARTITIONS, "route_id").sortWithinPartitions("route_id")
     features = VectorAssembler(inputCols=list(BANDS), outputCol="features").transform(pinned)
-    model = KMeans(k=clusters, seed=0).fit(features)
-    return sorted(tuple(centre.round(6).tolist()) for centre in model.clusterCenters())
+    (scatter,) = profiles.agg(F.count("*") * sum(map(F.var_pop, BANDS))).first()
+    fits = []
+    for seed in range(_MOST_STARTS):
+        fits.append(KMeans(k=clusters, seed=seed).fit(features))
+        if fits[-1].summary.trainingCost <= _GOOD_FIT * scatter:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return sorted(tuple(centre.round(6).tolist()) for centre in best.clusterCenters())

@@ -82,6 +82,16 @@ def test_few_distinct_profiles_get_a_cluster_each(distinct):
     assert_settled(profiles.cluster_profiles(table_of(PROFILE, rows)).toPandas(), distinct)
 
 
+def test_shapeless_profiles_cluster_alike_however_they_are_partitioned():
+    dice = Random(0)
+    rows = [(f"r{number}", *(int(dice.gauss(0, 60)) for _ in BANDS)) for number in range(60)]
+    first, second = (
+        profiles.cluster_profiles(table_of(PROFILE, rows).repartition(parts)) for parts in (1, 3)
+    )
+    assert_settled(first.toPandas(), 4)
+    assert tuples_of(first, "route_id", "cluster_id") == tuples_of(second, "route_id", "cluster_id")
+
+
 def test_empty_clusters_are_refilled(monkeypatch):
     monkeypatch.setattr(profiles, "_rough_centres", lambda *_: [(0.0,) * 4, (1e6,) * 4])
     rows = [(f"r{number}", number**2, 0, -number, 0) for number in range(9)]
