@@ -9,6 +9,7 @@ import kerbwatch
 from kerbwatch.jobs import all_jobs
 from kerbwatch.options import add_flags, chosen_options
 from kerbwatch.session import build_session
+from kerbwatch.sources.csv_files import write_csv
 from kerbwatch.store.table import Layout
 from kerbwatch.store.warehouse import Warehouse
 
@@ -77,7 +78,10 @@ def _run(flags: Namespace) -> None:
 
 def _export(flags: Namespace) -> None:
     rows = Warehouse(build_session(), flags.output).read(flags.table)
-    rows.write.format(flags.format).option("header", True).save(flags.to)
+    if flags.format == "csv":
+        write_csv(rows, flags.to)
+    else:
+        rows.write.save(flags.to, flags.format)
 
 
 def _list_obsolete(flags: Namespace) -> None:

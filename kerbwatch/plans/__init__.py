@@ -1,5 +1,6 @@
 """The batch jobs and reports, as functions from a folder of tables to a DataFrame.
 
-Each takes a session and the ``source`` folder. Those that write also take an ``output`` folder,
-and return what they wrote. The ``sql`` folder states the same results independently in SQL.
+Each takes a session and the ``source`` folder. Those that write also take an ``output`` folder, and
+return what they wrote. Without one they write to a new folder under ``spark.checkpoint.dir``, which
+suits a trial run. The ``sql`` folder states the same results independently in SQL.
 """

@@ -1,4 +1,4 @@
-"""The two inputs that are published as CSV: the timetable and the authority's indicators."""
+"""CSV files: the published timetable and indicators, and extracts for other tools."""
 
 from functools import reduce
 
@@ -61,3 +61,12 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = with_running_total(lines, ["file"], ["place"], F.col("split"), F.lit(1))
     return numbered.select(F.col("running_total").alias("line_no"), "line")
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` with a header into a new ``folder``. Lists and structs become JSON text."""
+    nested = (name for name, kind in rows.dtypes if kind.startswith(("array", "struct")))
+    flat = rows.withColumns({name: F.to_json(name) for name in nested})
+    # Spaces at the ends of an id are part of it.
+    exact = flat.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    exact.csv(folder, header=True, escape='"')

@@ -1,5 +1,6 @@
 """The jobs that write for the dashboard, and running jobs from the command line."""
 
+import csv
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -95,6 +96,15 @@ def test_a_report_can_be_kept_exported_and_cleaned_up_after(tmp_path, kept, caps
     assert listed == ["versions", "data"]
 
 
+def test_a_csv_export_keeps_lists_and_padded_ids(tmp_path, kept):
+    streaks = table_of("route_id string, trip_ids array<string>", [("r1 ", ["t1", "t2"])])
+    kept.publish("streaks", streaks)
+    target = ["--to", f"{tmp_path}/out", "--format", "csv"]
+    cli.main(["export", "streaks", "--output", kept.folder, *target])
+    (file,) = tmp_path.glob("out/*.csv")
+    assert list(csv.reader(file.read_text().splitlines()))[1] == ["r1 ", '["t1","t2"]']
+
+
 def test_flags_are_gathered_into_the_settings_of_a_job():
     line = "run stream_ghost_sweeps --source in --output out --every 60s --silence 20m"
     flags = cli.build_parser().parse_args(line.split())
