@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import MINUTE, in_utc, micros, micros_between, period_of
+from kerbwatch.functions.clock import MINUTE, in_utc, micros, micros_between
 from kerbwatch.functions.numbers import completion, percent
 from kerbwatch.operators.timetable import expected_stops
 from kerbwatch.scale.keys import aggregate_by
-from kerbwatch.scale.ordered import with_running_total
+from kerbwatch.scale.ordered import in_even_blocks, with_running_total
 from kerbwatch.session import checkpoint
 from kerbwatch.settings import LEGACY_SPINE, RULE, GhostRule
 
@@ -177,4 +177,5 @@ def stranded_waits(runs: DataFrame) -> DataFrame:
 def _counting_along_line(runs: DataFrame, counted: Column) -> DataFrame:
     """Add how many ``counted`` runs of the route, direction and day had set off with each run."""
     rows = runs.select(*_LINE, *_SETTING_OFF, "last_seen", "status")
-    return with_running_total(rows, _LINE, _SETTING_OFF, period_of("first_seen", MINUTE), counted)
+    blocked = in_even_blocks(rows, _LINE, _SETTING_OFF)
+    return with_running_total(blocked, _LINE, _SETTING_OFF, F.col("block"), counted)

@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import floor_div
 from kerbwatch.scale.keys import aggregate_by, window_by
+from kerbwatch.session import checkpoint
 
 _REACHES_PER_BLOCK = 16
 
 
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` for rows whose order offers no natural one of bounded size.
+
+    Its bounds come from a sample, so the result is checkpointed to keep them fixed.
+    """
+    ranges = rows.repartitionByRange(*keys, *order)
+    return checkpoint(ranges.withColumn("block", F.spark_partition_id()))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:

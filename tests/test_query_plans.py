@@ -13,6 +13,12 @@ from tests.support import plan_of
 JOBS = all_jobs()
 
 
+@pytest.fixture
+def whole_plans(spark, monkeypatch) -> None:
+    """Leave lineage uncut, so that a plan also shows the work before its checkpoints."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame)
+
+
 def nodes(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -46,8 +52,7 @@ def test_a_sweep_pushes_its_three_row_tests_into_the_scan(spark, small_town):
 
 
 @pytest.mark.parametrize("name", ["feed_outages", "feed_quality_report", "unlisted_routes"])
-def test_feed_reports_leave_the_bulk_of_the_stop_lists_unread(spark, small_town, name, monkeypatch):
-    monkeypatch.setattr("kerbwatch.operators.outages.checkpoint", lambda frame: frame)
+def test_feed_reports_leave_the_bulk_of_the_stop_lists_unread(spark, small_town, name, whole_plans):
     schemas = re.findall(r"ReadSchema: (.*trip_update.*)", plan_of(JOBS[name](spark, small_town)))
     assert schemas and not any("arrival" in schema for schema in schemas)
 
@@ -57,16 +62,22 @@ def test_feed_reports_leave_the_bulk_of_the_stop_lists_unread(spark, small_town,
     [
         "arrivals_from_positions",
         "consecutive_lost_runs",
+        "disruption_episodes",
+        "ghost_cause_attribution",
         "ghost_flag_outcomes",
         "ghost_vehicle_evidence",
         "ghosts_in_outages",
         "measured_excess_wait",
         "measured_lost_km",
         "prediction_drift",
+        "rotated_trip_ids",
         "route_catalog",
+        "stranded_waits",
+        "timetable_delay_check",
+        "vehicle_loss_rates",
     ],
 )
-def test_range_and_distance_matches_are_equi_joins_without_python(spark, small_town, name):
+def test_matches_are_equi_joins_without_python(spark, small_town, name, whole_plans):
     steps = " ".join(nodes(plan_of(JOBS[name](spark, small_town))))
     assert "Join" in steps
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", steps)

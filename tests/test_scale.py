@@ -12,7 +12,12 @@ from kerbwatch.functions.numbers import floor_div
 from kerbwatch.jobs import all_jobs
 from kerbwatch.scale.components import connected_components
 from kerbwatch.scale.joins import join_within, with_group_totals
-from kerbwatch.scale.ordered import with_previous, with_previous_within, with_running_total
+from kerbwatch.scale.ordered import (
+    in_even_blocks,
+    with_previous,
+    with_previous_within,
+    with_running_total,
+)
 from kerbwatch.scale.quantiles import quantile, ranked
 from kerbwatch.scale.sizing import BROADCAST_LIMIT_SETTING, lookup, spread
 from tests.support import (
@@ -63,6 +68,14 @@ def test_running_totals_carry_over_blocks(rows):
     assert tuples_of(summed, "place", "running_total", "group_total") == sorted(expected)
 
 
+def test_even_blocks_split_a_hot_group_and_rise_along_its_order(rows):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocked = in_even_blocks(rows, ["key"], ["place"])
+    blocks = [block for _, block in tuples_of(blocked.where("key = 'hot'"), "place", "block")]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) < len(blocks) / 2
+
+
 def test_group_totals_reach_every_row(rows):
     totals = with_group_totals(rows, ["key"], "place", least=(F.min, "place"))
     expected = {place: places[0] for places in GROUPS.values() for place in places}
