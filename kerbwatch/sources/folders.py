@@ -1,4 +1,4 @@
-"""Listings and small text files on whatever file system the session is set up for."""
+"""Listings and small files on whatever file system the session is set up for."""
 
 import uuid
 
@@ -35,12 +35,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """:meth:`create_file` for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         target = self._child(name)
         draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
