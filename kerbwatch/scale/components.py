@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from kerbwatch.session import checkpoint
 
+_STEPS_PER_DRAW = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph with columns ``node`` and ``neighbour``.
 
     Returns ``node`` and ``component``, which is the same member for all nodes of a component.
     In each step every node merges into the neighbour that hashes lowest. That shrinks any
-    graph, chains included, by a constant factor, so the number of steps is logarithmic.
+    graph, chains included, by a constant factor, so the number of steps is logarithmic. A
+    draw of hashes lasts a few steps, so that a star of any size is done in two.
     """
     edges = edges.select("node", "neighbour")
     links = checkpoint(edges.union(edges.select("neighbour", "node")).distinct())
@@ -21,10 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         if links.where(F.col("node") != F.col("neighbour")).isEmpty():
             return labels
+        rank = F.xxhash64("candidate", F.lit(step // _STEPS_PER_DRAW))
         leaders = checkpoint(
             links.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
             .groupBy(F.col("node").alias("follower"))
-            .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(step))).alias("leader"))
+            .agg(F.min_by("candidate", rank).alias("leader"))
         )
         labels = _follow(labels, "component", leaders)
         merged = _follow(_follow(links, "node", leaders), "neighbour", leaders)
