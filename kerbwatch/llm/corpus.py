@@ -20,8 +20,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def text_bytes() -> Column:
-    """``text`` in UTF-8, with null as the empty text."""
-    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    """``text`` in UTF-8, with null as the empty text and U+FFFD for any bytes that are not valid."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).cast("binary")
 
 
 def ids_and_bytes(docs: DataFrame) -> DataFrame:
@@ -35,6 +35,12 @@ def corpus_size(docs: DataFrame) -> tuple[int, int]:
     return rows, size
 
 
+def commonest_languages(docs: DataFrame, most: int) -> dict[str, int]:
+    """The number of rows of at most ``most`` values of ``lang``. Ties go by spelling."""
+    sizes = docs.select("lang").dropna().groupBy("lang").count()
+    return dict(sizes.orderBy(F.desc("count"), "lang").take(most))
+
+
 def parts_of(total: int, size: int) -> int:
     """How many parts of at most ``size`` it takes to hold ``total``; at least one."""
     return max(1, -(-total // size))

@@ -123,7 +123,7 @@ class Encoder:
     def _encode_spans(self, spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, ends = [], []
         for span in spans:
-            for part in self._special.split(span.decode(errors="replace")):
+            for part in self._special.split(span.decode()):
                 if part in self._specials:
                     ids.append(self._specials[part])
                 else:

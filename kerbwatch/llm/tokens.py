@@ -65,14 +65,14 @@ class _Encoder:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._words:
             return self._words.lookup(split_words(texts))
-        ids = [self._encoding(text.decode(errors="replace")).ids for text in texts]
+        ids = [self._encoding(text.decode()).ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ask about a line of words at a time, and share the ids out by their offsets."""
         ids, counts = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode(errors="replace")
+            line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode()
             encoding = self._encoding(line)
             word_ends = np.cumsum([len(word) + 1 for word in line.split(" ")]) - 1
             word_of_id = np.searchsorted(word_ends, [at for at, _ in encoding.offsets], "right")
