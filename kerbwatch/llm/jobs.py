@@ -4,13 +4,21 @@ A job takes a session and the folder of the table. It reports digests in place o
 ids, so that two runs are cheap to compare; call the operators for the content itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import bpe
 from kerbwatch.llm.corpus import read_documents, vocabulary_file
 from kerbwatch.llm.exact_duplicates import compared_text, fold_ascii_case, mark_exact_duplicates
+from kerbwatch.llm.language import fit_language_model, identify_languages, read_pieces
+from kerbwatch.llm.near_duplicates import near_duplicate_classes
 from kerbwatch.llm.packing import cut_into_pieces, pack
+from kerbwatch.llm.passages import remove_repeated_passages
+from kerbwatch.llm.pii.examples import invented_examples
+from kerbwatch.llm.pii.model import fit_span_model
+from kerbwatch.llm.pii.redaction import find_personal_data
+from kerbwatch.llm.pii.rules import CERTAIN_KINDS
+from kerbwatch.llm.quality import fit_references, judge_quality
 from kerbwatch.llm.token_store import read_token_store, write_token_store
 from kerbwatch.llm.tokens import DocumentTokenizer
 from kerbwatch.scale.sizing import spread
@@ -18,6 +26,7 @@ from kerbwatch.session import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 PACKING_END_ID = 2
 STORAGE_END_ID = 1
 
@@ -28,6 +37,11 @@ def word_tokenizer(end_id: int, vocabularies: str | None = None) -> DocumentToke
     return DocumentTokenizer.from_file(path, end_id, by_word=True)
 
 
+def language_pieces(vocabularies: str | None = None) -> tuple[bytes, ...]:
+    """The pieces over which languages are modelled."""
+    return read_pieces(vocabulary_file(LANGUAGE_VOCABULARY, vocabularies))
+
+
 def packed_pieces(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 ids, and its checksum."""
     tokenizer = word_tokenizer(PACKING_END_ID, vocabularies)
@@ -37,6 +51,27 @@ def packed_pieces(spark: SparkSession, source: str, vocabularies: str | None = N
     return pack(pieces, expected_pieces=read_documents(spark, source).count())
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's counts, and whether it is close enough to its corpus's ordinary text."""
+    references = fit_references(spread(read_documents(spark, source), "doc_id"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    distances = ("reference_lang", "class_distance", "word_distance")
+    judged = judge_quality(_texts(spark, source), references)
+    return judged.select("doc_id", *counts, "base_failed", "kept", *distances)
+
+
+def predicted_languages(
+    spark: SparkSession, source: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Each document's language, by a model that never saw the ``held_out`` third of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labelled = read_documents(spark, source).where(~held_out)
+    model = fit_language_model(labelled, language_pieces(vocabularies))
+    return identify_languages(_texts(spark, source), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
     path = vocabulary_file(BYTE_TOKENIZER, vocabularies)
@@ -49,6 +84,18 @@ def bpe_round_trip(spark: SparkSession, source: str, vocabularies: str | None =
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_documents(spark, source))
+
+
+def passage_removals(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document repeat 50 or more of an earlier one, and what is left."""
+    return remove_repeated_passages(_texts(spark, source)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def stored_token_ids(
     spark: SparkSession, source: str, output: str | None = None, vocabularies: str | None = None
 ) -> DataFrame:
@@ -61,6 +108,19 @@ def stored_token_ids(
     )
 
 
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, then all spans."""
+    model = fit_span_model(invented_examples(spark))
+    found = find_personal_data(_texts(spark, source), model)
+    certain = F.filter("spans", lambda span: span["certain"])
+    return found.select(
+        "doc_id",
+        *(_count_of(certain, kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of texts that differ only in the case of A to Z; the last id stays."""
     digest = F.sha2(compared_text(fold_ascii_case), 256).alias("text_sha256")
@@ -72,3 +132,12 @@ def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return spread(read_documents(spark, source).select("doc_id", "text"), "doc_id")
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    spelt = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(spelt, ",")
