@@ -4,6 +4,7 @@ import io
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -50,7 +51,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     held, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        system, path = FileSystem.from_uri(uri)
+        system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
         with io.BufferedReader(system.open_input_stream(path)) as stream:
             for record in _records(stream, uri):
                 held.append(record)
