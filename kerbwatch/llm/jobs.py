@@ -68,7 +68,7 @@ def predicted_languages(
     labelled = read_documents(spark, source).where(~held_out)
     model = fit_language_model(labelled, language_pieces(vocabularies))
     return identify_languages(_texts(spark, source), model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "gain"
     )
 
 

@@ -38,7 +38,7 @@ _ASCII_LETTERS_ONLY = bytes(
 )
 _SMOOTHING = 0.1
 _TERMS_PER_LATTICE = 4096
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PREDICTION = "lang_pred string, score double, gain double"
 
 
 @dataclass(frozen=True)
@@ -92,20 +92,18 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred``, its posterior probability ``score``, and ``bits_per_byte``.
+    """Add or replace ``lang_pred``, its posterior probability ``score``, and its ``gain``.
 
-    The last says how well that language explains the text: at 8 or more it does no better than
-    random bytes. Each row is judged on its whole text alone, and a tie goes to the language that
-    sorts first. A text that is null or has no letter, and any text if the model knows no language,
-    gets ``und``, 0 and null.
+    The gain is the share of bits that the language saves over a model in which all pieces are
+    equally likely; it is negative for a language that was never learnt. Each row is judged on its
+    whole text alone, and a tie goes to the language that sorts first. A text that is null or has no
+    letter, and any text if the model knows no language, gets ``und``, 0 and null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, lambda texts: per_worker(_Scorer, shared.value)(texts), _PREDICTION)
 
 
-def keep_identified(
-    docs: DataFrame, model: LanguageModel, least_score: float = 0.65, most_bits: float = 8.0
-) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, that are clearly in one of the model's languages.
 
     A model that knows no language has no grounds to reject any text that has a letter.
@@ -113,7 +111,7 @@ def keep_identified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
-    clear = (F.col("score") >= least_score) & (F.col("bits_per_byte") < most_bits)
+    clear = (F.col("score") >= least_score) & (F.col("gain") > 0)
     return judged.where(clear).select("row.*")
 
 
@@ -183,12 +181,14 @@ class _Scorer:
     def __init__(self, model: LanguageModel) -> None:
         self._model = model
         self._finder = PieceFinder(model.pieces)
+        even = np.full(len(model.pieces), -np.log(len(model.pieces)))
+        self._log_probabilities = np.column_stack([model.log_probabilities, even])
         self._width = len(model.languages) + 1
         self._memo = SpanMemo(self._score_words, np.float32, bits=20)
 
     def __call__(self, texts: list[bytes]) -> Columns:
         best = np.full(len(texts), -1)
-        scores, bits = np.zeros(len(texts)), np.zeros(len(texts))
+        scores, gains = np.zeros(len(texts)), np.zeros(len(texts))
         if self._model.languages:
             words = split_words([text.translate(_ASCII_LETTERS_ONLY) for text in texts])
             values, _ = self._memo.lookup(words)
@@ -197,22 +197,20 @@ class _Scorer:
             joint = sums[lettered, :-1] + self._model.log_priors
             best[lettered] = joint.argmax(axis=1)
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            bits[lettered] = -sums[lettered, best[lettered]] / sums[lettered, -1] / np.log(2)
+            gains[lettered] = 1 - sums[lettered, best[lettered]] / sums[lettered, -1]
         return {
             "lang_pred": np.array([*self._model.languages, UNDETERMINED], object)[best],
             "score": scores,
-            "bits_per_byte": pa.array(bits, mask=best < 0),
+            "gain": pa.array(gains, mask=best < 0),
         }
 
     def _score_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, its log likelihood in every language and then the bytes scored."""
+        """For each word, its log likelihood in every language and then under even odds."""
         of_words = list(map(_terms, words))
         terms = [term for own in of_words for term in own]
         scores = np.zeros((len(terms), self._width))
-        scores[:, -1] = list(map(len, terms))
         for first in range(0, len(terms), _TERMS_PER_LATTICE):
             part = slice(first, first + _TERMS_PER_LATTICE)
-            lattice = self._finder.lattice(terms[part])
-            scores[part, :-1] = lattice.log_likelihoods(self._model.log_probabilities)
+            scores[part] = self._finder.lattice(terms[part]).log_likelihoods(self._log_probabilities)
         sums = slice_sums(scores, bounds_of(list(map(len, of_words))))
         return sums.ravel(), np.full(len(words), self._width)
