@@ -22,7 +22,7 @@ _PERSONAL = {
     ),
     "ip": (
         *(":".join(["HHHH"] * 8), "2001:HHH:HHHH::HHHH:HHH:HHHH", "fe80::HHHH:HHH:HHHH:HHHH"),
-        *("2a0H:HHHH:HH::H", "1##[.]##[.]#[.]1##", "N#[.]1##[.]##[.]##"),
+        *("2a0H:HHHH:HH::H", "1##[.]##[.]#[.]1##", "N#[.]1##[.]##[.]##", "1##.#.#.##", "N#.1##.##.1##"),
     ),
     "card": (
         *("4###############", "5###############", "################", "37#############"),
@@ -92,7 +92,8 @@ def invented_example(seed: int) -> tuple[str, list[Span]]:
     for _ in range(draw.randint(1, 3)):
         kind, cue, value = _personal(draw) if draw.random() < 0.5 else _harmless(draw)
         opening, closing = draw.choice(_JOINTS) if cue else ("", "")
-        text += _fill(draw, "W " * draw.randint(0, 7)) + draw.choice((cue, cue.upper())) + opening
+        text += _fill(draw, "W " * max(0, draw.randint(-3, 7)))
+        text += draw.choice((cue, cue.upper())) + opening
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         ending = "" if kind == "secret" and not closing else draw.choice(_ENDINGS)
