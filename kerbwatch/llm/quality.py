@@ -42,6 +42,9 @@ _BY_CATEGORY = {
 }
 CHARACTER_CLASSES = (*_LISTED, *_BY_CATEGORY)
 
+# All words without a letter count as this one, which every reference lists first.
+LETTERLESS = ""
+
 # Stripped from the ends of a word before it is looked up among the common ones.
 _WORD_EDGES = ".,;:!?\"'()"
 _REPEAT_WINDOW = 3
@@ -99,7 +102,7 @@ def fit_references(
         .groupBy("lang", "kind", "item")
         .agg(F.sum("n").alias("n"))
         .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= max(common_words, _SHARE_STEPS + 1))
+        .where(F.col("rank") <= max(common_words, _SHARE_STEPS) + 1)
     )
     counts = {lang: defaultdict(dict) for lang in sorted(languages)}
     for row in sorted(leaders.collect(), key=lambda row: row.rank):
@@ -107,10 +110,11 @@ def fit_references(
 
     references = []
     for lang, own in counts.items():
-        total, words = own["total"]["words"], tuple(own["word"])[:common_words]
+        total, lettered = own["total"]["words"], [word for word in own["word"] if word != LETTERLESS]
+        words = (LETTERLESS, *lettered[:common_words])
         if total >= max(least_words, 1):
             classes = np.array([_median(own[name]) for name in CHARACTER_CLASSES]) + 0.5
-            common = [own["word"][word] for word in words]
+            common = [own["word"].get(word, 0) for word in words]
             shares = np.array([*common, total - sum(common)]) / total
             references.append(LanguageReference(lang, classes / classes.sum(), words, shares))
     return references
@@ -188,7 +192,8 @@ def _class_counts(texts: list[bytes]) -> np.ndarray:
 
 
 def _dictionary_form(words: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.utf8_trim(words.cast(pa.string()), _WORD_EDGES))
+    forms = pc.utf8_lower(pc.utf8_trim(words.cast(pa.string()), _WORD_EDGES))
+    return pc.if_else(pc.match_substring_regex(forms, r"\pL"), forms, LETTERLESS)
 
 
 def _count(chunk: pa.RecordBatch) -> Columns:
