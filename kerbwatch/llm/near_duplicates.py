@@ -75,7 +75,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The whole row with the smallest id of each class, once however often it was repeated."""
+    """The whole row with the smallest id of each class, once however often it was repeated.
+
+    Different texts that go by that id all stay.
+    """
     distinct = drop_exact_duplicates(docs)
     losers = lookup(_joined_texts(distinct, similarity).select("doc_id"))
     return distinct.join(losers, distinct["doc_id"] == losers["doc_id"], "left_anti")
