@@ -24,8 +24,9 @@ _ARRIVALS = "service_date date, stop_id string, arrives int"
 
 
 def timetable_hops(scheduled_trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Every ride from one timed call to the next, for each date on which its trip runs.
+    """Per date, pair of stops and departure, the fastest ride from one timed call to the next.
 
+    So the table is bounded by the network and the clock, however many trips share a hop.
     ``ride`` is shared by neighbouring hops of a trip, which are best kept together.
     """
     dates = scheduled_trips.select("trip_id", "service_dates")
@@ -41,7 +42,11 @@ def timetable_hops(scheduled_trips: DataFrame, stop_times: DataFrame) -> DataFra
         F.col("stop_id").alias("to_stop"),
         F.col("arrival_secs").alias("arrives"),
     )
-    return per_service_date(hops.where(F.col("arrives") >= F.col("departs")))
+    return (
+        per_service_date(hops.where(F.col("arrives") >= F.col("departs")))
+        .groupBy("service_date", "from_stop", "to_stop", "departs")
+        .agg(F.min("arrives").alias("arrives"), F.min("ride").alias("ride"))
+    )
 
 
 def earliest_arrivals(

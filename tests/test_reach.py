@@ -7,9 +7,10 @@ from itertools import pairwise
 from math import inf
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.operators.reach import reach_from_zone
+from kerbwatch.operators.reach import reach_from_zone, timetable_hops
 from kerbwatch.plans.network import reach_from_centre
 from tests.support import stored_rows, tuples_of, write_tables
 
@@ -80,3 +81,10 @@ def test_changes_take_no_time_and_have_no_limit(spark, tmp_path):
     )
     reached = tuples_of(reach_from_centre(spark, source), "travel_secs", "within_30_min")
     assert reached == [(0, True)] + [(1800, True)] * 61
+
+
+def test_copies_of_a_trip_add_no_hops(spark, small_town):
+    tables = [Inputs(spark, small_town).read(name) for name in ("scheduled_trips", "stop_times")]
+    ten_ids = F.explode(F.array(*(F.concat("trip_id", F.lit(f"/{n}")) for n in range(10))))
+    copied = (table.withColumn("trip_id", ten_ids) for table in tables)
+    assert timetable_hops(*copied).count() == timetable_hops(*tables).count() > 0
