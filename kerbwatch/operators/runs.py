@@ -6,16 +6,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import MINUTE, in_utc, micros, micros_between
+from kerbwatch.functions.clock import (
+    MINUTE,
+    in_utc,
+    micros,
+    micros_between,
+    operating_date,
+    period_of,
+)
 from kerbwatch.functions.numbers import completion, percent
 from kerbwatch.operators.timetable import expected_stops
-from kerbwatch.scale.keys import aggregate_by
+from kerbwatch.scale.keys import aggregate_by, window_by
 from kerbwatch.scale.ordered import in_even_blocks, with_running_total
 from kerbwatch.session import checkpoint
 from kerbwatch.settings import LEGACY_SPINE, RULE, GhostRule
 
 RUN_KEY = ["trip_id", "service_date"]
 
+_LABELS = ["route_id", "operator", "spine", "direction_id"]
 _LINE = ["service_date", "route_id", "direction_id"]
 _SETTING_OFF = ["first_seen", "trip_id"]
 
@@ -33,38 +41,34 @@ def trip_runs(
     The status is the first that fits of ``unscheduled`` (not in the timetable), ``complete``,
     ``open`` (not silent for long enough at ``as_of``), ``joined_late`` and ``lost``.
     """
-    stop = ["stop_sequence", "stop_id", "reported_delay_seconds"]
-    labels = ["route_id", "operator", "spine", "direction_id"]
-    runs = aggregate_by(
-        observations.where(F.col("trip_id") != ""),
-        RUN_KEY,
-        F.min(F.struct(*stop, *labels)).alias("first"),
-        F.max(F.struct(*stop)).alias("last"),
-        F.min("stop_sequence").alias("first_sequence"),
-        F.max("stop_sequence").alias("last_sequence"),
-        F.min("first_seen_at").alias("first_seen"),
-        F.max("last_seen_at").alias("last_seen"),
-    ).join(expected_stops(counts), "trip_id", "left")
-    status = (
-        F.when(F.col("expected_total_stops").isNull(), "unscheduled")
-        .when(completion("last_sequence", "expected_total_stops") >= rule.threshold, "complete")
-        .when(F.col("last_seen") >= in_utc(as_of) - rule.silence, "open")
-        .when(F.col("first_sequence") > rule.max_first_stop, "joined_late")
-        .otherwise("lost")
-    )
-    return runs.select(
-        *RUN_KEY,
-        *(f"first.{label}" for label in labels),
-        "first_sequence",
-        F.col("first.reported_delay_seconds").alias("first_delay"),
-        "last_sequence",
-        F.col("last.stop_id").alias("last_stop_id"),
-        "first_seen",
-        "last_seen",
-        F.col("expected_total_stops").alias("total_stops"),
-        status.alias("status"),
-        F.col("last.reported_delay_seconds").alias("final_delay"),
+    return _with_status(_merged(_stops_as_parts(observations), RUN_KEY), counts, as_of, rule)
+
+
+def whole_runs(
+    observations: DataFrame,
+    counts: DataFrame,
+    as_of: datetime,
+    rule: GhostRule = RULE,
+    **tallies: Column,
+) -> DataFrame:
+    """Like :func:`trip_runs`, but by when a trip was seen rather than by the stored dates.
+
+    Those cut a run in two at midnight. Here a trip's stops belong together until none has appeared
+    for longer than the rule's lookback, and they take the service day on which the first did. Each
+    of ``tallies`` adds a column with the number of the run's observations that meet it.
+    """
+    parts = _stops_as_parts(observations, **tallies)
+    slotted = parts.withColumn("slot", period_of("first_seen", rule.lookback))
+    # One row per trip and slot is left, so the calendar bounds this window.
+    in_order = window_by("trip_id").orderBy("slot")
+    pause = micros_between(F.lag("last_new_stop").over(in_order), "first_seen")
+    sets_off = F.when(pause.isNull() | (pause > micros(rule.lookback)), F.col("first_seen"))
+    dated = (
+        _merged(slotted, ["trip_id", "slot"], *tallies)
+        .withColumn("set_off", sets_off)
+        .withColumn("service_date", operating_date(F.max("set_off").over(in_order)))
     )
+    return _with_status(_merged(dated, RUN_KEY, *tallies), counts, as_of, rule, *tallies)
 
 
 def decided_runs(runs: DataFrame) -> DataFrame:
@@ -174,6 +178,57 @@ def stranded_waits(runs: DataFrame) -> DataFrame:
     )
 
 
+def _stops_as_parts(observations: DataFrame, **tallies: Column) -> DataFrame:
+    """Each observation of a named trip as a run of one stop, ready to be :func:`_merged`."""
+    stop = ["stop_sequence", "stop_id", "reported_delay_seconds"]
+    return observations.where(F.col("trip_id") != "").withColumns(
+        {
+            "first": F.struct(*stop, *_LABELS),
+            "last": F.struct(*stop),
+            "first_sequence": F.col("stop_sequence"),
+            "last_sequence": F.col("stop_sequence"),
+            "first_seen": F.col("first_seen_at"),
+            "last_new_stop": F.col("first_seen_at"),
+            "last_seen": F.col("last_seen_at"),
+            **{name: F.when(holds, 1).otherwise(0) for name, holds in tallies.items()},
+        }
+    )
+
+
+def _merged(parts: DataFrame, keys: Sequence[str], *tallies: str) -> DataFrame:
+    least = ("first", "first_sequence", "first_seen")
+    greatest = ("last", "last_sequence", "last_new_stop", "last_seen")
+    ways = ((F.min, least), (F.max, greatest), (F.sum, tallies))
+    merges = (merge(name).alias(name) for merge, names in ways for name in names)
+    return aggregate_by(parts, keys, *merges)
+
+
+def _with_status(
+    runs: DataFrame, counts: DataFrame, as_of: datetime, rule: GhostRule, *tallies: str
+) -> DataFrame:
+    status = (
+        F.when(F.col("expected_total_stops").isNull(), "unscheduled")
+        .when(completion("last_sequence", "expected_total_stops") >= rule.threshold, "complete")
+        .when(F.col("last_seen") >= in_utc(as_of) - rule.silence, "open")
+        .when(F.col("first_sequence") > rule.max_first_stop, "joined_late")
+        .otherwise("lost")
+    )
+    return runs.join(expected_stops(counts), "trip_id", "left").select(
+        *RUN_KEY,
+        *(f"first.{label}" for label in _LABELS),
+        "first_sequence",
+        F.col("first.reported_delay_seconds").alias("first_delay"),
+        "last_sequence",
+        F.col("last.stop_id").alias("last_stop_id"),
+        "first_seen",
+        "last_seen",
+        F.col("expected_total_stops").alias("total_stops"),
+        status.alias("status"),
+        F.col("last.reported_delay_seconds").alias("final_delay"),
+        *tallies,
+    )
+
+
 def _counting_along_line(runs: DataFrame, counted: Column) -> DataFrame:
     """Add how many ``counted`` runs of the route, direction and day had set off with each run."""
     rows = runs.select(*_LINE, *_SETTING_OFF, "last_seen", "status")
