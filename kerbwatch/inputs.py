@@ -11,15 +11,16 @@ from pyspark.sql.types import StructType
 from kerbwatch.functions.clock import day_number
 from kerbwatch.operators.kpi_lines import typed_kpis
 from kerbwatch.operators.routes import route_catalog
-from kerbwatch.operators.runs import trip_runs
+from kerbwatch.operators.runs import trip_runs, whole_runs
 from kerbwatch.operators.sightings import sightings, spread_by_trip
-from kerbwatch.operators.timetable import stop_counts
+from kerbwatch.operators.timetable import expected_stops, stop_counts
 from kerbwatch.scale.sizing import lookup
+from kerbwatch.session import checkpoint
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 from kerbwatch.sources.folders import Folder
 from kerbwatch.sources.parquet import read_table
 from kerbwatch.sources.schemas import INPUT_TABLES
-from kerbwatch.store.layouts import KPIS, STOP_COUNTS
+from kerbwatch.store.layouts import KPIS, STOP_COUNTS, for_reading
 from kerbwatch.store.table import Layout, Table
 
 
@@ -35,10 +36,11 @@ class Inputs:
         self.spark = spark
         self.source = str(source)
         self._kept_in = [str(folder) for folder in (output, source) if folder]
+        self._largest_counts: dict[int, DataFrame] = {}
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """Input table ``name`` in its declared columns. Of a kept one, only ``partitions``."""
-        kept = self._kept(Layout(name))
+        kept = self._kept(for_reading(name))
         if kept is None:
             return read_table(self.spark, self.source, name)
         return kept.read(partitions).select(*StructType.fromDDL(INPUT_TABLES[name]).names)
@@ -49,9 +51,17 @@ class Inputs:
         return bool(plain) or self._kept(Layout(name)) is not None
 
     def seed(self, table: Table) -> None:
-        """On first use, fill ``table`` with any stored history of the same name."""
-        if not table.exists and self.has(table.layout.name):
-            table.overwrite(self.read(table.layout.name))
+        """On first use, start ``table`` from any stored history of the same name.
+
+        A plain table is not copied, so it must stay where it is, unchanged.
+        """
+        name = table.layout.name
+        if table.exists or not self.has(name):
+            return
+        if self._kept(table.layout) is None:
+            table.adopt(Folder(self.spark, self.source).address_of(f"{name}.parquet"))
+        else:
+            table.overwrite(self.read(name))
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -85,6 +95,15 @@ class Inputs:
         kept = self._kept(STOP_COUNTS)
         return stop_counts(self.read("stop_times")) if kept is None else kept.read()
 
+    def largest_stop_counts(self) -> DataFrame:
+        """Each trip's largest ``total_stops``, worked out once per loaded timetable."""
+        kept = self._kept(STOP_COUNTS)
+        version = 0 if kept is None else kept.version
+        if version not in self._largest_counts:
+            largest = expected_stops(self.stop_counts).toDF("trip_id", "total_stops")
+            self._largest_counts = {version: checkpoint(largest)}
+        return self._largest_counts[version]
+
     @cached_property
     def kpis(self) -> DataFrame:
         """The loaded indicators, or those of the published lines if none were loaded."""
@@ -99,6 +118,10 @@ class Inputs:
         """Every run of the stored history with its status at the end of the study."""
         return trip_runs(self.observations, self.stop_counts, study.as_of, rule)
 
+    def whole_runs(self, study: Study = STUDY, rule: GhostRule = RULE) -> DataFrame:
+        """Like :meth:`runs`, but a run across midnight is one run."""
+        return whole_runs(self.observations, self.stop_counts, study.as_of, rule)
+
     def _kept(self, layout: Layout) -> Table | None:
         tables = (Table(self.spark, folder, layout) for folder in self._kept_in)
         return next((table for table in tables if table.exists), None)

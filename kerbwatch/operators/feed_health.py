@@ -3,7 +3,7 @@
 from datetime import timedelta
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import HOUR, MINUTE, period_of, period_start, shifted
@@ -45,6 +45,32 @@ def run_counts(responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_failures(fetches: DataFrame) -> DataFrame:
+    """The ``fetches`` that have a ``reason``, with ``poll_lost`` and ``next_fetched_at``.
+
+    A poll looks ahead within its hour, and then at one row per later hour, so a feed's whole
+    history is never sorted in one task.
+    """
+
+    def earliest_after(order: str, *keys: str) -> Column:
+        later = Window.partitionBy(*keys).orderBy(F.desc(order))
+        return F.min("fetched_at").over(later.rowsBetween(Window.unboundedPreceding, -1))
+
+    fetched_at = F.min(F.when(F.col("reason").isNull(), F.col("collected_at"))).alias("fetched_at")
+    hour = period_of("collected_at", HOUR).alias("hour")
+    hours = fetches.groupBy("feed", hour).agg(fetched_at)
+    beyond = hours.select("feed", "hour", earliest_after("hour", "feed").alias("beyond"))
+    next_fetched_at = F.coalesce(earliest_after("collected_at", "feed", "hour"), "beyond")
+    polls = (
+        fetches.groupBy("feed", hour, "collected_at")
+        .agg(fetched_at)
+        .join(beyond, ["feed", "hour"])
+        .withColumns({"poll_lost": F.isnull("fetched_at"), "next_fetched_at": next_fetched_at})
+    )
+    failed = fetches.where(F.col("reason").isNotNull()).join(polls, ["feed", "collected_at"])
+    return failed.select(*fetches.columns, "poll_lost", "next_fetched_at")
+
+
 def route_mentions(entities: DataFrame) -> DataFrame:
     """One row per trip update and per vehicle report, with its ``feed`` and ``route_id``.
 

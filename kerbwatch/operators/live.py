@@ -12,6 +12,7 @@ from kerbwatch.functions.clock import (
     micros,
     micros_between,
     period_of,
+    period_start,
     shifted,
 )
 from kerbwatch.functions.feed import reported_delay
@@ -27,9 +28,6 @@ DELAY_WINDOW_STEP = timedelta(minutes=15)
 TRACKING_TOLERANCE = timedelta(minutes=2)
 LAG_WINDOW = timedelta(minutes=15)
 
-# How far out of landing order the files of a stream may be.
-LANDING_DISORDER = timedelta(days=1)
-
 _TRIP_ON_ROUTE = ["trip_id", "route_id", "operator", "spine"]
 
 
@@ -105,30 +103,15 @@ def delay_windows(readings: DataFrame, study: Study = STUDY) -> DataFrame:
     )
 
 
-def landing_lag(entities: DataFrame) -> DataFrame:
-    """Per quarter of an hour of landing, the responses that came in and how long they had taken.
-
-    On a stream this keeps its state in Spark. Landing time only moves forward, so a watermark on it
-    loses nothing but repeats, which carry the time of their first landing.
-    """
+def landing_lag(responses: DataFrame) -> DataFrame:
+    """Per quarter of an hour of landing, how many ``responses`` came and how long they took."""
     lag = micros_between("collected_at", "landed_at") / 1_000_000
-    return (
-        entities.select("snapshot_id", "collected_at", "landed_at")
-        .withWatermark("landed_at", as_interval(LANDING_DISORDER))
-        # A stream shuffles before it drops repeats, so a huge response is thinned out in parts.
-        .withColumn("salt", F.spark_partition_id())
-        .distinct()
-        .drop("salt")
-        .distinct()
-        .groupBy(F.window("landed_at", as_interval(LAG_WINDOW)))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(lag > LATE_LANDING.total_seconds()).alias("late_responses"),
-            F.avg(lag).alias("mean_lag_seconds"),
-            F.max(lag).alias("max_lag_seconds"),
-        )
-        .select(F.col("window.start").alias("window_start"), "*")
-        .drop("window")
+    window_start = period_start(period_of("landed_at", LAG_WINDOW), LAG_WINDOW)
+    return responses.groupBy(window_start.alias("window_start")).agg(
+        F.count("*").alias("responses"),
+        F.count_if(lag > LATE_LANDING.total_seconds()).alias("late_responses"),
+        F.avg(lag).alias("mean_lag_seconds"),
+        F.max(lag).alias("max_lag_seconds"),
     )
 
 

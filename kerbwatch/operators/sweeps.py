@@ -23,7 +23,7 @@ from kerbwatch.functions.clock import (
 )
 from kerbwatch.operators.ghosts import candidate_rows, cut_short, trip_progress
 from kerbwatch.operators.observations import OBSERVATION_KEY, collapse_polls, combine_observations
-from kerbwatch.scale.keys import first_per_key, window_by
+from kerbwatch.scale.keys import first_per_key, new_keys_only, window_by
 from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import RULE, GhostRule
 
@@ -35,9 +35,9 @@ def sweeps_between(after: datetime, until: datetime, rule: GhostRule = RULE) ->
     )
 
 
-def sweeps_during(entities: DataFrame, rule: GhostRule = RULE) -> range:
-    """The sweeps from the first poll of ``entities`` to the last, both included."""
-    span = time_span(entities, "collected_at")
+def sweeps_during(rows: DataFrame, rule: GhostRule = RULE, at: str = "collected_at") -> range:
+    """The sweeps from the earliest time ``at`` of ``rows`` to the latest, both included."""
+    span = time_span(rows, at)
     return sweeps_between(span[0] - MICROSECOND, span[1], rule) if span else range(0)
 
 
@@ -58,11 +58,19 @@ def sweep_days(sweeps: range, rule: GhostRule = RULE) -> tuple[date, date]:
 
 
 def sweep_stored(
-    observations: DataFrame, counts: DataFrame, sweeps: range, rule: GhostRule = RULE
+    observations: DataFrame,
+    counts: DataFrame,
+    sweeps: range,
+    rule: GhostRule = RULE,
+    skipping: DataFrame | None = None,
 ) -> DataFrame:
-    """Each trip's first flag, when all of ``sweeps`` read ``observations`` as they stand."""
+    """Each trip's first flag, when all of ``sweeps`` read ``observations`` as they stand.
+
+    ``skipping`` has the ``sweep_at`` of any to leave out.
+    """
     rows = observations.where(F.col("service_date").between(*sweep_days(sweeps, rule)))
-    return _first_flags(rows, F.lit(sweeps.start), F.lit(sweeps.stop - 1), counts, rule)
+    flags = _flags(rows, F.lit(sweeps.start), F.lit(sweeps.stop - 1), counts, rule)
+    return _firsts(flags if skipping is None else new_keys_only(flags, skipping, ["sweep_at"]))
 
 
 def news_per_sweep(sightings: DataFrame, known_at: str, rule: GhostRule = RULE) -> DataFrame:
@@ -105,10 +113,10 @@ def sweep_history(
     ).select("*", "first.*")
     visible_from = F.greatest("visible_from", F.lit(sweeps.start))
     visible_to = F.least("replaced_at", F.lit(sweeps.stop)) - 1
-    return _first_flags(states, visible_from, visible_to, counts, rule)
+    return _firsts(_flags(states, visible_from, visible_to, counts, rule))
 
 
-def _first_flags(
+def _flags(
     states: DataFrame, visible_from: Column, visible_to: Column, counts: DataFrame, rule: GhostRule
 ) -> DataFrame:
     earliest = F.greatest(
@@ -127,9 +135,11 @@ def _first_flags(
     flagged = cut_short(trip_progress(swept, per=["sweep"]), counts, rule).withColumn(
         "sweep_at", period_start(F.col("sweep"), rule.sweep_every)
     )
-    return first_per_key(
-        candidate_rows(flagged, "sweep_at"), ["trip_id"], F.struct("sweep_at", "route_id")
-    )
+    return candidate_rows(flagged, "sweep_at")
+
+
+def _firsts(flags: DataFrame) -> DataFrame:
+    return first_per_key(flags, ["trip_id"], F.struct("sweep_at", "route_id"))
 
 
 def _first_sweep_from(instant: Column, rule: GhostRule) -> Column:

@@ -1,5 +1,6 @@
 """Collecting: from landed responses to the observation and position tables, and their upkeep."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,25 +8,24 @@ from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import sightings
+from kerbwatch.operators.feed_health import fetch_failures
 from kerbwatch.operators.observations import (
     OBSERVATION_COLUMNS,
     collapse_polls,
     repair_service_dates,
     trip_observations,
 )
-from kerbwatch.operators.positions import (
-    POSITION_COLUMNS,
-    RETENTION,
-    retain_positions,
-    vehicle_positions,
-)
-from kerbwatch.scale.sizing import spread
+from kerbwatch.operators.positions import POSITION_COLUMNS, RETENTION, vehicle_positions
+from kerbwatch.scale.keys import new_keys_only
+from kerbwatch.scale.sizing import by_size, spread, time_span
 from kerbwatch.session import cached, checkpoint, side_by_side
 from kerbwatch.settings import STUDY
 from kerbwatch.sources import responses
 from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED
 from kerbwatch.store import layouts
+from kerbwatch.store.table import Table
 from kerbwatch.store.updates import (
+    append_new,
     append_positions,
     expire_positions,
     merge_observations,
@@ -45,8 +45,8 @@ def route_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def decode_feed(spark: SparkSession, source: str) -> DataFrame:
     """The entities of every landed response, and one row with an error for each unreadable one."""
-    snapshots = Inputs(spark, source).read("feed_snapshots").distinct()
-    decoded = responses.decode_feed(snapshots)
+    snapshots = spread(Inputs(spark, source).read("feed_snapshots"), "snapshot_id")
+    decoded = responses.decode_feed(responses.once_each(snapshots))
     return decoded.drop("payload").dropna(how="all", subset=["error", "entity_pos"])
 
 
@@ -66,18 +66,15 @@ def collect_trip_observations(
     """Decode the landed trip updates and upsert their sightings into the observation table.
 
     Failed fetches are skipped and corrupt payloads are kept in ``corrupt_responses``. Readers see
-    the merge whole or not at all, and running the job again changes nothing.
+    the merge whole or not at all, and a later run decodes only what has landed since.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     table = warehouse.table(layouts.OBSERVATIONS)
-    with cached(_decoded(inputs, TRIP_FEED)) as decoded:
-        incoming, *_ = side_by_side(
-            spark,
-            lambda: checkpoint(trip_observations(decoded, inputs.catalog, keep_zero)),
-            lambda: inputs.seed(table),
-            lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
-        )
-    merge_observations(table, incoming)
+
+    def store(decoded: DataFrame) -> None:
+        merge_observations(table, trip_observations(decoded, inputs.catalog, keep_zero))
+
+    _collect(inputs, warehouse, TRIP_FEED, table, store)
     return table.read().select(*OBSERVATION_COLUMNS)
 
 
@@ -87,36 +84,67 @@ def collect_vehicle_positions(
     """Decode the landed vehicle responses and append one position per vehicle and poll.
 
     Failed fetches are skipped and corrupt payloads are kept in ``corrupt_responses``. A stored
-    position always stands, so running the job again adds nothing.
+    position always stands, and a later run decodes only what has landed since.
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
     table = warehouse.table(layouts.POSITIONS)
-    with cached(_decoded(inputs, VEHICLE_FEED)) as decoded:
-        incoming, *_ = side_by_side(
-            spark,
-            lambda: checkpoint(vehicle_positions(decoded, inputs.catalog)),
-            lambda: inputs.seed(table),
-            lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
-        )
-    append_positions(table, incoming)
+
+    def store(decoded: DataFrame) -> None:
+        append_positions(table, vehicle_positions(decoded, inputs.catalog))
+
+    _collect(inputs, warehouse, VEHICLE_FEED, table, store)
     return table.read().select(*POSITION_COLUMNS)
 
 
+def record_fetch_failures(
+    spark: SparkSession, source: str, output: str | None = None, *, landing: str | None = None
+) -> DataFrame:
+    """Publish ``fetch_failures``: every failed fetch, why, and when its feed answered again.
+
+    ``poll_lost`` says that no other response of the feed made up for it. Responses come from the
+    ``feed_snapshots`` table, or from the files in ``landing``. Each is noted once in ``fetches``,
+    so the log stays whole after old files have been cleared away.
+    """
+    warehouse = Warehouse(spark, output)
+    if landing:
+        snapshots = responses.read_snapshots(spark, landing)
+    else:
+        snapshots = Inputs(spark, source).read("feed_snapshots")
+    reason = responses.failure_reason().alias("reason")
+    outcomes = snapshots.select("snapshot_id", "feed", "collected_at", "http_status", reason)
+    warehouse.change(layouts.FETCHES, append_new, outcomes.distinct(), ["snapshot_id"])
+    failures = fetch_failures(warehouse.table(layouts.FETCHES).read())
+    return warehouse.publish("fetch_failures", failures)
+
+
 def rebuild_observations(
-    spark: SparkSession, source: str, output: str | None = None, *, keep_zero: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    keep_zero: bool = False,
+    replace_history: bool = False,
 ) -> DataFrame:
-    """Build the observation table afresh from the feed archive, replacing an earlier one."""
-    table = Warehouse(spark, output).table(layouts.OBSERVATIONS)
-    table.overwrite(collapse_polls(Inputs(spark, source).sightings(keep_zero)))
-    return table.read().select(*OBSERVATION_COLUMNS)
+    """Build the observation table afresh from the feed archive, replacing an earlier build.
+
+    A table that holds collected history is replaced only with ``replace_history``.
+    """
+    rebuild = Warehouse(spark, output).rebuilder(layouts.OBSERVATIONS, replace_history)
+    observations = collapse_polls(Inputs(spark, source).sightings(keep_zero))
+    return rebuild(observations).select(*OBSERVATION_COLUMNS)
 
 
-def rebuild_positions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the position table afresh from the feed archive, replacing an earlier one."""
-    inputs, table = Inputs(spark, source), Warehouse(spark, output).table(layouts.POSITIONS)
+def rebuild_positions(
+    spark: SparkSession, source: str, output: str | None = None, *, replace_history: bool = False
+) -> DataFrame:
+    """Build the position table afresh from the feed archive, replacing an earlier build.
+
+    A table that holds collected history is replaced only with ``replace_history``.
+    """
+    rebuild = Warehouse(spark, output).rebuilder(layouts.POSITIONS, replace_history)
+    inputs = Inputs(spark, source)
     positions = vehicle_positions(inputs.read("feed_entities"), inputs.catalog)
-    table.overwrite(positions.drop("delivery"))
-    return table.read().select(*POSITION_COLUMNS)
+    return rebuild(positions.drop("delivery")).select(*POSITION_COLUMNS)
 
 
 def service_date_repair(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -140,15 +168,38 @@ def expire_vehicle_positions(
 ) -> DataFrame:
     """Cut the position table down to its last six hours, in one step. The collector may run on."""
     warehouse = Warehouse(spark, output)
-    table = warehouse.table(layouts.POSITIONS)
-    if table.exists:
-        warehouse.change(layouts.POSITIONS, expire_positions, as_of, keep)
-    else:
-        stored = Inputs(spark, source).read("vehicle_positions")
-        table.overwrite(retain_positions(stored, as_of, keep))
+    Inputs(spark, source).seed(warehouse.table(layouts.POSITIONS))
+    warehouse.change(layouts.POSITIONS, expire_positions, as_of, keep)
     return warehouse.table(layouts.POSITIONS).read().select(*POSITION_COLUMNS)
 
 
-def _decoded(inputs: Inputs, feed: str) -> DataFrame:
+def _collect(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    feed: str,
+    table: Table,
+    store: Callable[[DataFrame], None],
+) -> None:
+    """Decode and ``store`` a feed's new responses, and only then note them as collected."""
     snapshots = inputs.read("feed_snapshots").where(F.col("feed") == feed)
-    return responses.decode_feed(spread(snapshots))
+    landed = snapshots.select("snapshot_id", "collected_at", "landed_at").distinct()
+    collected = warehouse.table(layouts.COLLECTED_RESPONSES)
+    new, *_ = side_by_side(
+        inputs.spark,
+        lambda: checkpoint(new_keys_only(landed, collected.read(), ["snapshot_id"])),
+        lambda: inputs.seed(table),
+        lambda: inputs.catalog,
+    )
+    span = time_span(new, "landed_at")
+    if span is None:
+        return
+    if collected.exists:
+        recent = snapshots.where(F.col("landed_at").between(*span))
+        snapshots = recent.join(by_size(new.select("snapshot_id")), "snapshot_id", "left_semi")
+    with cached(responses.decode_feed(spread(snapshots)), fill=True) as decoded:
+        side_by_side(
+            inputs.spark,
+            lambda: store(decoded),
+            lambda: warehouse.change(layouts.CORRUPT_RESPONSES, quarantine, decoded),
+        )
+    warehouse.change(layouts.COLLECTED_RESPONSES, Table.append, new)

@@ -18,6 +18,7 @@ from kerbwatch.operators.sweeps import (
     sweeps_between,
     sweeps_during,
 )
+from kerbwatch.scale.keys import new_keys_only
 from kerbwatch.settings import RULE, STUDY, GhostRule
 from kerbwatch.store import layouts
 from kerbwatch.store.ghost_ledger import GhostLedger
@@ -89,34 +90,43 @@ def ghost_sweep_catch_up(
     since: datetime = LAST_STORED_SWEEP,
     rule: GhostRule = RULE,
 ) -> DataFrame:
-    """Make up, in one pass, the sweeps missed between the last finished one and ``as_of``.
+    """Make up, in one pass, the sweeps after ``since`` and up to ``as_of`` that never finished.
 
-    The last finished sweep is taken from the ``sweep_log`` table; ``since`` stands in until there
-    is one. Returns the new flags, each with the first sweep that caught its trip.
+    The ``sweep_log`` table records every finished sweep. The job resumes after the last of them,
+    and also fills any gap before it. Returns the new flags, each with the first of the made-up
+    sweeps that caught its trip.
     """
     inputs, ledger = Inputs(spark, source, output), GhostLedger(Warehouse(spark, output))
     inputs.seed(ledger.ghosts)
-    missed = sweeps_between(ledger.last_finished(since), as_of, rule)
-    if not missed:
+    finished = ledger.finished()
+    due = sweep_times(spark, sweeps_between(since, as_of, rule), rule)
+    missed = new_keys_only(due, finished, ["sweep_at"])
+    stretch = sweeps_during(missed, rule, "sweep_at")
+    if not stretch:
         return ledger.ghosts.read(partitions=[])
-    observations = inputs.observations_on(*sweep_days(missed, rule))
-    flags = sweep_stored(observations, inputs.stop_counts, missed, rule)
-    latest = sweep_time(missed[-1], rule)
-    return ledger.append_ghosts(flags, sweep_times(spark, missed, rule), latest)
+    observations = inputs.observations_on(*sweep_days(stretch, rule))
+    flags = sweep_stored(observations, inputs.stop_counts, stretch, rule, skipping=finished)
+    return ledger.append_ghosts(flags, missed, sweep_time(stretch.start, rule))
 
 
 def ghost_sweep_backfill(
-    spark: SparkSession, source: str, output: str | None = None, *, rule: GhostRule = RULE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    rule: GhostRule = RULE,
+    replace_history: bool = False,
 ) -> DataFrame:
-    """Replace the ghost table with what sweeps all through the feed archive would have flagged.
+    """Write the ghost table that sweeps all through the feed archive would have built.
 
-    The observation table cannot answer this, since later polls overwrote what each sweep saw.
+    The observation table cannot answer this, since later polls overwrote what each sweep saw. An
+    earlier backfill is replaced, but the flags of live sweeps only with ``replace_history``.
     """
-    inputs, table = Inputs(spark, source, output), Warehouse(spark, output).table(layouts.GHOSTS)
+    rebuild = Warehouse(spark, output).rebuilder(layouts.GHOSTS, replace_history)
+    inputs = Inputs(spark, source, output)
     sweeps = sweeps_during(inputs.read("feed_entities"), rule)
     news = news_per_sweep(inputs.sightings(), "collected_at", rule)
-    table.overwrite(sweep_history(news, inputs.stop_counts, sweeps, rule))
-    return table.read()
+    return rebuild(sweep_history(news, inputs.stop_counts, sweeps, rule))
 
 
 def _day_of(inputs: Inputs, as_of: datetime) -> DataFrame:

@@ -8,8 +8,8 @@ from kerbwatch.functions.clock import day_number, utc_date
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import delays, findings, kpis
 from kerbwatch.operators.observations import combine_observations
+from kerbwatch.operators.positions import vehicle_positions
 from kerbwatch.operators.sweeps import news_per_sweep, sweep_history, sweeps_during
-from kerbwatch.plans.collection import rebuild_positions
 from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import LABELS, RULE, STUDY, GhostRule, KpiLabels, Study
 from kerbwatch.sources.parquet import check_schemas
@@ -74,25 +74,31 @@ def feed_to_findings(
     *,
     study: Study = STUDY,
     rule: GhostRule = RULE,
+    replace_history: bool = False,
 ) -> DataFrame:
     """Run the whole audit from the feed archive and publish ``operator_findings``.
 
     The input schemas are checked before anything is written. Observations, positions and ghosts are
-    each replaced whole, so after a stop the job is simply run again.
+    each replaced whole, so after a stop the job is simply run again. Tables that hold collected
+    history are replaced only with ``replace_history``.
     """
     check_schemas(spark, source, "feed_entities", "stop_times", "route_lists", "agencies")
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    observations, ghosts = warehouse.table(layouts.OBSERVATIONS), warehouse.table(layouts.GHOSTS)
+    rebuild_observations, rebuild_positions, rebuild_ghosts = (
+        warehouse.rebuilder(layout, replace_history)
+        for layout in (layouts.OBSERVATIONS, layouts.POSITIONS, layouts.GHOSTS)
+    )
+    entities, catalog = inputs.read("feed_entities"), inputs.catalog
     news, sweeps, _ = side_by_side(
         spark,
         lambda: checkpoint(news_per_sweep(inputs.sightings(), "collected_at", rule)),
-        lambda: sweeps_during(inputs.read("feed_entities"), rule),
-        lambda: rebuild_positions(spark, source, warehouse.folder),
+        lambda: sweeps_during(entities, rule),
+        lambda: rebuild_positions(vehicle_positions(entities, catalog).drop("delivery")),
     )
-    side_by_side(
+    observations, ghosts = side_by_side(
         spark,
-        lambda: observations.overwrite(combine_observations(news)),
-        lambda: ghosts.overwrite(sweep_history(news, inputs.stop_counts, sweeps, rule)),
+        lambda: rebuild_observations(combine_observations(news)),
+        lambda: rebuild_ghosts(sweep_history(news, inputs.stop_counts, sweeps, rule)),
     )
-    summary = findings.operator_findings(observations.read(), ghosts.read(), study)
+    summary = findings.operator_findings(observations, ghosts, study)
     return warehouse.publish("operator_findings", summary)

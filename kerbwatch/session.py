@@ -66,10 +66,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for a block; what an executor loses is recomputed."""
+def cached(frame: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a block; what an executor loses is recomputed.
+
+    ``fill`` computes it first, so that actions which start together do not each compute it.
+    """
     frame.persist()
     try:
+        if fill:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

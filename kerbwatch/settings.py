@@ -95,10 +95,13 @@ class Pace:
         every: keep running and look for new files this often. Without it the job takes
             what has landed so far and returns.
         files_per_batch: the most files in one micro-batch; the rest wait for the next.
+        tidy_after: remove the files that this run wrote once they have been out of use for this
+            long. It must be longer than any reader takes. Without it nothing is removed.
     """
 
     every: timedelta | None = None
     files_per_batch: int | None = None
+    tidy_after: timedelta | None = None
 
 
 RULE = GhostRule()

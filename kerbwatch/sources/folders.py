@@ -17,6 +17,10 @@ class Folder:
         """Whether ``name`` exists and is a plain file."""
         return self._files.isFile(self._child(name))
 
+    def address_of(self, name: str) -> str:
+        """The full path of ``name``, which holds from any working directory."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match ``pattern``, in order."""
         return [match.getPath().getName() for match in self._matches(pattern)]
@@ -50,6 +54,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def remove(self, name: str) -> None:
+        """Delete a file, or a folder with all that is in it."""
+        self._files.delete(self._child(name), True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._child(pattern)) or []
 

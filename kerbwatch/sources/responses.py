@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbwatch.scale.sizing import lookup
 from kerbwatch.sources import gtfs_realtime
 from kerbwatch.sources.gtfs_realtime import CORRUPT_ERROR
 from kerbwatch.sources.schemas import TRIP_UPDATE, VEHICLE
@@ -23,6 +24,7 @@ DECODED = f"""
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = rf"/(({TRIP_FEED}|{VEHICLE_FEED})-([0-9]{{8}}T[0-9]{{6}}(?:\.[0-9]{{1,6}})?Z)[^/]*)\z"
+_OUTCOME = r"(?:\.http([0-9]{3})|\.(timeout))?(?:\.(nobody|empty))?\.pb\z"
 
 
 def read_snapshots(
@@ -33,6 +35,10 @@ def read_snapshots(
     Files are named ``<feed>-<poll time><anything>.pb``, as in
     ``vehicles-20260401T180001.25Z-north.pb``, and may lie at any depth. Other files are ignored.
     The name identifies the response, so a file delivered to two folders is one response twice.
+
+    The status is 200 unless the name ends like ``.http503.pb``, or in ``.timeout.pb``. After any
+    status, ``.nobody.pb`` marks a missing body and ``.empty.pb`` one of no bytes. Such files must
+    hold a placeholder, such as the error message, because Spark does not see a file of no bytes.
     """
     reader = spark.readStream if streaming else spark.read
     if files_per_batch:
@@ -44,16 +50,36 @@ def read_snapshots(
         .load(folder)
     )
     name, feed, polled = (F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3))
+    status, timeout, body = (F.regexp_extract(name, _OUTCOME, group) for group in (1, 2, 3))
+    content = F.when(body == "", F.col("content")).when(body == "empty", F.lit(b""))
     return files.select(
         F.xxhash64(name).alias("snapshot_id"),
         feed.alias("feed"),
         F.try_to_timestamp(polled, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X")).alias("collected_at"),
         F.col("modificationTime").alias("landed_at"),
-        F.lit(200).alias("http_status"),
-        F.col("content").alias("payload"),
+        F.when(timeout == "", F.coalesce(status.try_cast("int"), F.lit(200))).alias("http_status"),
+        F.when(timeout == "", content).alias("payload"),
     ).where(F.col("collected_at").isNotNull())
 
 
+def failure_reason() -> Column:
+    """Why a fetch failed: ``timeout``, ``status`` or ``no_body``. Null if it did not."""
+    status = F.col("http_status")
+    return (
+        F.when(status.isNull(), "timeout")
+        .when(status.between(400, 599), "status")
+        .when(F.col("payload").isNull(), "no_body")
+    )
+
+
+def once_each(snapshots: DataFrame) -> DataFrame:
+    """Every response once. Repeats are found from the ids, so only their payloads are shuffled."""
+    deliveries = snapshots.groupBy("snapshot_id").count()
+    repeated = lookup(deliveries.where(F.col("count") > 1).select("snapshot_id"))
+    copies = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    return snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(copies)
+
+
 def decode_feed(snapshots: DataFrame, fail_fast: bool = False) -> DataFrame:
     """One row per entity of each response, with its place in the response as ``entity_pos``.
 
@@ -67,7 +93,7 @@ def decode_feed(snapshots: DataFrame, fail_fast: bool = False) -> DataFrame:
         "feed",
         "collected_at",
         "landed_at",
-        F.when(F.col("http_status") < 400, F.col("payload")).alias("payload"),
+        F.when(failure_reason().isNull(), F.col("payload")).alias("payload"),
     )
     schema = StructType.fromDDL(DECODED)
     decode = partial(gtfs_realtime.decode_batches, schema=to_arrow_schema(schema))

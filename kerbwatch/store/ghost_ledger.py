@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import in_utc
 from kerbwatch.scale.keys import new_keys_only
 from kerbwatch.store import layouts
 from kerbwatch.store.warehouse import Warehouse
@@ -25,22 +24,30 @@ class GhostLedger:
         self.ghosts = warehouse.table(layouts.GHOSTS)
         self.sweep_log = warehouse.table(layouts.SWEEP_LOG)
 
-    def last_finished(self, otherwise: datetime) -> datetime:
-        """The time of the latest logged sweep, or ``otherwise`` if none was logged."""
-        mark = self.sweep_log.marks.get("last_finished")
-        return datetime.fromisoformat(mark) if mark else in_utc(otherwise)
+    def finished(self) -> DataFrame:
+        """The ``sweep_at`` of every sweep whose flags are stored."""
+        return self.sweep_log.read().where(~F.col("provisional")).select("sweep_at")
 
-    def append_ghosts(self, flags: DataFrame, sweeps: DataFrame, latest: datetime) -> DataFrame:
-        """Insert the ``flags`` of trips never flagged before, all or none, and return those.
+    def unflagged(self, flags: DataFrame) -> DataFrame:
+        """Those of ``flags`` whose trips were never flagged before."""
+        return new_keys_only(flags, self.ghosts.read(), ["trip_id"])
 
-        ``sweeps`` has the ``sweep_at`` of every sweep that was run; ``latest`` is the last of them.
+    def append_ghosts(self, flags: DataFrame, sweeps: DataFrame, earliest: datetime) -> DataFrame:
+        """Insert the :meth:`unflagged` of ``flags``, all or none, and return those.
+
+        ``sweeps`` has the ``sweep_at`` of every sweep that was run; none is before ``earliest``.
         """
-        inserted = self.ghosts.append(new_keys_only(flags, self.ghosts.read(), ["trip_id"]))
-        counts = self.ghosts.read().groupBy("sweep_at").agg(F.count("*").alias("inserted"))
-        entries = sweeps.join(counts, "sweep_at", "left").fillna({"inserted": 0})
-        earlier = new_keys_only(self.sweep_log.read(), sweeps, ["sweep_at"])
-        finished = max(self.last_finished(latest), in_utc(latest))
-        self.sweep_log.overwrite(earlier.unionByName(entries), last_finished=finished.isoformat())
+        inserted = self.ghosts.append(self.unflagged(flags))
+        self.log_sweeps(sweeps, self.ghosts.read().where(F.col("sweep_at") >= earliest))
         if log.isEnabledFor(logging.INFO):
-            log.info("sweeping up to %s inserted %d flags", latest, inserted.count())
+            log.info("sweeping from %s inserted %d flags", earliest, inserted.count())
         return inserted
+
+    def log_sweeps(self, sweeps: DataFrame, flags: DataFrame, provisional: bool = False) -> None:
+        """Log ``sweeps`` with their numbers of ``flags``, in place of any earlier entries."""
+        counts = flags.groupBy("sweep_at").agg(F.count("*").alias("inserted"))
+        entries = sweeps.join(counts, "sweep_at", "left").fillna({"inserted": 0})
+        earlier = new_keys_only(self.sweep_log.read(), sweeps, ["sweep_at"])
+        self.sweep_log.overwrite(
+            earlier.unionByName(entries.withColumn("provisional", F.lit(provisional)))
+        )

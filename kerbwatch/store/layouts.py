@@ -2,9 +2,11 @@
 
 from functools import partial
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import DAY, HOUR, period_of
+from kerbwatch.functions.clock import DAY, HOUR, period_of, period_start
+from kerbwatch.operators.observations import combine_observations
 from kerbwatch.sources import schemas
 from kerbwatch.store.table import Layout
 
@@ -17,16 +19,30 @@ _BY_POLL_HOUR = partial(period_of, "collected_at", HOUR)
 _BY_HOUR_LAST_SEEN = partial(period_of, "last_seen", HOUR)
 _BY_EDITION = partial(F.col, "edition")
 
+
+def _service_days(first: int, last: int) -> Column:
+    return F.col("service_date").between(*(F.date_from_unix_date(F.lit(n)) for n in (first, last)))
+
+
+def _poll_hours(first: int, last: int) -> Column:
+    return F.col("collected_at").between(*(period_start(F.lit(n), HOUR) for n in (first, last + 1)))
+
+
 OBSERVATIONS = Layout(
     "trip_observations",
     f"{schemas.TRIP_OBSERVATIONS}, first_source {_SOURCE}, last_source {_SOURCE}",
     _BY_SERVICE_DATE,
+    spanning=_service_days,
+    fold=combine_observations,
 )
 REPAIRED_OBSERVATIONS = Layout(
     "repaired_observations", f"{schemas.TRIP_OBSERVATIONS}, source_rows bigint", _BY_SERVICE_DATE
 )
 POSITIONS = Layout(
-    "vehicle_positions", f"{schemas.VEHICLE_POSITIONS}, delivery {_DELIVERY}", _BY_POLL_HOUR
+    "vehicle_positions",
+    f"{schemas.VEHICLE_POSITIONS}, delivery {_DELIVERY}",
+    _BY_POLL_HOUR,
+    spanning=_poll_hours,
 )
 CORRUPT_RESPONSES = Layout(
     "corrupt_responses",
@@ -38,12 +54,19 @@ RESPONSES = Layout(
     "snapshot_id bigint, feed string, collected_at timestamp, error string, rows bigint",
     _BY_POLL_DAY,
 )
+_RESPONSE = "snapshot_id bigint, collected_at timestamp, landed_at timestamp"
+COLLECTED_RESPONSES = Layout("collected_responses", _RESPONSE, _BY_POLL_DAY)
 RUN_LOG = Layout(
     "run_log",
     """collected_at timestamp, responses bigint, failed bigint, corrupt bigint, trip_rows bigint,
     vehicle_rows bigint""",
     _BY_POLL_DAY,
 )
+FETCHES = Layout(
+    "fetches",
+    "snapshot_id bigint, feed string, collected_at timestamp, http_status int, reason string",
+    _BY_POLL_DAY,
+)
 
 GHOSTS = Layout(
     "ghost_bus_candidates",
@@ -51,7 +74,7 @@ GHOSTS = Layout(
     partial(period_of, "last_seen", 7 * DAY),
 )
 SWEEP_NEWS = Layout("sweep_news", f"{OBSERVATIONS.schema}, visible_from bigint", _BY_SERVICE_DATE)
-SWEEP_LOG = Layout("sweep_log", "sweep_at timestamp, inserted bigint")
+SWEEP_LOG = Layout("sweep_log", "sweep_at timestamp, inserted bigint, provisional boolean")
 
 STOP_COUNTS = Layout(
     "stop_counts",
@@ -74,6 +97,7 @@ ROUTE_DAYS = Layout(
     trips bigint, delays bigint, delay_seconds bigint, mean_minutes double, ghosts bigint""",
     _BY_SERVICE_DATE,
 )
+LIVE_ROUTE_DAYS = Layout("live_route_days", f"{ROUTE_DAYS.schema}, positions bigint")
 
 _SPELL = """trip_id string, route_id string, operator string, spine string, first_seen timestamp,
     last_seen timestamp, last_stop_sequence int"""
@@ -93,11 +117,12 @@ DELAY_WINDOWS = Layout(
     partial(period_of, "window_start", HOUR),
 )
 
+LANDINGS = Layout("landings", _RESPONSE, partial(period_of, "landed_at", HOUR))
 LANDING_LAG = Layout(
     "landing_lag",
     """window_start timestamp, responses bigint, late_responses bigint, mean_lag_seconds double,
     max_lag_seconds double""",
-    partial(period_of, "window_start", DAY),
+    partial(period_of, "window_start", HOUR),
 )
 
 LIVE_FLEET = Layout("live_fleet", POSITIONS.schema)
@@ -105,3 +130,9 @@ LIVE_FLEET = Layout("live_fleet", POSITIONS.schema)
 _LISTING = "trip_id string, collected_at timestamp, route_id string"
 TRIP_MENTIONS = Layout("trip_mentions", f"{_LISTING}, has_vehicle boolean", _BY_POLL_HOUR)
 UNTRACKED_TRIPS = Layout("untracked_trips", _LISTING, _BY_POLL_HOUR)
+
+
+def for_reading(name: str) -> Layout:
+    """Enough of a layout to read the table called ``name``."""
+    with_history = {layout.name: layout for layout in (OBSERVATIONS, POSITIONS, GHOSTS)}
+    return with_history.get(name, Layout(name))

@@ -7,8 +7,7 @@ lists the folders making up the table::
     <table>/data/<write>/part=<number>/*.parquet
     <table>/versions/0000000007.json
 
-Only the partitions that change are written. Nothing is ever deleted, so a reader keeps the version
-it opened; :meth:`Table.obsolete_paths` says what a retention policy may remove. Of two jobs that
+Only what changes is written, and a reader keeps the version that it opened. Of two jobs that
 change the same version, the second finds its number taken and gets a ``FileExistsError``.
 """
 
@@ -16,28 +15,50 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.sources.folders import Folder
+from kerbwatch.store.janitor import Janitor
 
 MAX_FOLDERS_PER_PARTITION = 24
+QUIET_VERSIONS = 180
 
 _FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, its schema, and the whole-number expression that partitions it.
-
-    Without a schema the table can only be read, with the one that it was written with.
+    """How a table is kept.
+
+    Attributes:
+        name: its folder.
+        schema: its columns. Without them it can only be read, as it was written.
+        partition: the whole-number expression that partitions it.
+        spanning: a filter that a scan can use, for the rows from one partition to another.
+        fold: makes one row of several with the same key. Such a table is updated by appending.
     """
 
     name: str
     schema: str | None = None
     partition: Callable[[], Column] | None = None
+    spanning: Callable[[int, int], Column] | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+
+class Segment(NamedTuple):
+    """Some rows of a partition: a folder, or without a ``path`` its share of an adopted history."""
+
+    path: str | None
+    version: int
+    merges: int | None = None
+
+
+Segments = dict[int, list[Segment]]
 
 
 class Table:
@@ -46,16 +67,22 @@ class Table:
     ``marks`` are a job's notes of its progress. They are committed together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout, janitor: Janitor | None = None
+    ) -> None:
         self.spark = spark
         self.layout = layout
+        self._janitor = janitor
         self._folder = Folder(spark, f"{root}/{layout.name}")
         newest = self._folder.last_name("versions/*.json")
         state = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
         self.version: int = state.get("version", 0)
         self.marks: dict = state.get("marks", {})
         self._schema = layout.schema or state.get("schema")
-        self._folders = {int(part): paths for part, paths in state.get("folders", {}).items()}
+        self._segments: Segments = {
+            int(part): [Segment(*segment) for segment in segments]
+            for part, segments in state.get("segments", {}).items()
+        }
 
     @property
     def exists(self) -> bool:
@@ -65,7 +92,11 @@ class Table:
     @property
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        return set(self._folders)
+        return set(self._segments)
+
+    def written_since(self, version: int) -> set[int]:
+        """The partitions that hold rows written after ``version``."""
+        return {part for part, own in self._segments.items() if own[-1].version > version}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which ``rows`` fall."""
@@ -74,43 +105,46 @@ class Table:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions; no other folder is even listed."""
         wanted = self.partitions if partitions is None else self.partitions.intersection(partitions)
-        return self._scan([path for part in sorted(wanted) for path in self._folders[part]])
+        return self._rows({part: self._segments[part] for part in sorted(wanted)})
+
+    def adopt(self, history: str) -> None:
+        """Start with the rows of a plain Parquet table, which is read where it is, not copied."""
+        parts = self.partitions_of(self.spark.read.schema(self._schema).parquet(history))
+        self._commit({part: [Segment(None, 1)] for part in parts}, {"history": history})
 
     def overwrite(self, rows: DataFrame, **marks) -> None:
         """Make ``rows`` the whole table."""
-        self._commit({part: [path] for part, path in self._write(rows).items()}, marks)
+        self._commit(self._write(rows), marks)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, **marks) -> None:
         """Give ``partitions`` the ``rows`` that fall into them, and leave the others alone."""
         inside = rows.where(self._partition().isin(sorted(partitions)))
         cluster = len(partitions) > _FEW_PARTITIONS
         written = self._write(inside, cluster) if partitions else {}
-        kept = {part: paths for part, paths in self._folders.items() if part not in partitions}
-        self._commit(kept | {part: [path] for part, path in written.items()}, marks)
+        kept = {part: own for part, own in self._segments.items() if part not in partitions}
+        self._commit(kept | written, marks)
 
     def append(self, rows: DataFrame, **marks) -> DataFrame:
-        """Add ``rows`` and return them as written."""
-        return self.swap((), rows, **marks)
-
-    def swap(self, partitions: Collection[int], rows: DataFrame, **marks) -> DataFrame:
-        """Take out ``partitions``, add ``rows`` wherever they fall, and return those as written.
+        """Add ``rows`` and return them as written.
 
-        A partition that has gathered many small parts is merged on the way.
+        Appends are merged on the way once there are many, and so are many such merges. A row is
+        therefore rewritten only a few times, however long its partition keeps growing.
         """
         written = self._write(rows)
-        folders = {part: paths for part, paths in self._folders.items() if part not in partitions}
-        for part, path in written.items():
-            folders[part] = [*folders.get(part, []), path]
-        crowded = [paths for paths in folders.values() if len(paths) > MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            merged = self._write(self._scan([path for paths in crowded for path in paths]))
-            folders |= {part: [path] for part, path in merged.items()}
-        self._commit(folders, marks)
-        return self._scan(list(written.values()))
+        segments = dict(self._segments)
+        for part, (new,) in written.items():
+            segments[part] = [*segments.get(part, []), new._replace(merges=0)]
+        due = {part: some for part, own in segments.items() if (some := self._due_to_merge(own))}
+        for part, (merged,) in (self._write(self._rows(due)) if due else {}).items():
+            rest = [segment for segment in segments[part] if segment not in due[part]]
+            merges = 1 + max(segment.merges or 0 for segment in due[part])
+            segments[part] = [*rest, merged._replace(merges=merges)]
+        self._commit(segments, marks)
+        return self._scan(written)
 
     def obsolete_paths(self) -> list[str]:
         """Older version files, and data that this version does not use or that is being written."""
-        live = {path for paths in self._folders.values() for path in paths}
+        live = self._live_paths()
         older = (f"versions/{name}" for name in self._folder.names("versions/*.json"))
         unused = [path for path in older if path < _version_file(self.version)]
         for write in self._folder.names("data/*"):
@@ -121,13 +155,40 @@ class Table:
     def _partition(self) -> Column:
         return self.layout.partition() if self.layout.partition else F.lit(0)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _live_paths(self) -> set[str]:
+        parts = {segment.path for own in self._segments.values() for segment in own} - {None}
+        return parts | {path.rpartition("/")[0] for path in parts} | {_version_file(self.version)}
+
+    def _due_to_merge(self, segments: list[Segment]) -> list[Segment]:
+        """Many that were merged equally often, or all that readers must fold though none is new."""
+        quiet = self.version + 1 - segments[-1].version >= QUIET_VERSIONS
+        if self.layout.fold and quiet and len(segments) > 1:
+            return segments
+        for merges in sorted({segment.merges for segment in segments} - {None}):
+            alike = [segment for segment in segments if segment.merges == merges]
+            if len(alike) > MAX_FOLDERS_PER_PARTITION:
+                return alike
+        return []
+
+    def _rows(self, segments: Segments) -> DataFrame:
+        layered = {part: own for part, own in segments.items() if self.layout.fold and own[1:]}
+        plain = self._scan({part: own for part, own in segments.items() if part not in layered})
+        return plain.unionByName(self.layout.fold(self._scan(layered))) if layered else plain
+
+    def _scan(self, segments: Segments) -> DataFrame:
+        reader, scans = self.spark.read.schema(self._schema), []
+        if paths := [segment.path for own in segments.values() for segment in own if segment.path]:
+            scans.append(reader.parquet(*(f"{self._folder.path}/{path}" for path in paths)))
+        if adopted := [part for part, own in segments.items() if own[0].path is None]:
+            history = reader.parquet(self.marks["history"]).where(self._partition().isin(adopted))
+            if self.layout.spanning:
+                history = history.where(self.layout.spanning(min(adopted), max(adopted)))
+            scans.append(history.select(*StructType.fromDDL(self._schema).names))
+        if not scans:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self._folder.path}/{path}" for path in paths))
+        return reduce(DataFrame.union, scans)
 
-    def _write(self, rows: DataFrame, cluster: bool = True) -> dict[int, str]:
+    def _write(self, rows: DataFrame, cluster: bool = True) -> Segments:
         fields = StructType.fromDDL(self.layout.schema)
         target = f"data/{uuid.uuid4().hex}"
         rows = rows.to(fields).withColumn("part", self._partition())
@@ -135,17 +196,25 @@ class Table:
             # Rebalancing merges small partitions and splits large ones, for evenly sized files.
             rows = rows.hint("rebalance", *(["part"] if self.layout.partition else []))
         rows.write.partitionBy("part").parquet(f"{self._folder.path}/{target}")
-        names = self._folder.names(f"{target}/part=*")
-        return {int(name.removeprefix("part=")): f"{target}/{name}" for name in names}
+        paths = [f"{target}/{name}" for name in self._folder.names(f"{target}/part=*")]
+        if self._janitor:
+            self._janitor.note(self._folder, *paths, target)
+        return {int(path.rpartition("=")[2]): [Segment(path, self.version + 1)] for path in paths}
 
-    def _commit(self, folders: dict[int, list[str]], marks: dict) -> None:
+    def _commit(self, segments: Segments, marks: dict) -> None:
         marks = self.marks | marks
-        if self.exists and (folders, marks) == (self._folders, self.marks):
+        if self.exists and (segments, marks) == (self._segments, self.marks):
             return
         version = self.version + 1
-        state = {"version": version, "schema": self._schema, "marks": marks, "folders": folders}
+        # Its own number may be free again, if that version has been cleared away since.
+        if f"versions/{self._folder.last_name('versions/*.json') or ''}" >= _version_file(version):
+            raise FileExistsError(f"{self._folder.path} was changed by another job")
+        state = {"version": version, "schema": self._schema, "marks": marks, "segments": segments}
         self._folder.create_text(_version_file(version), json.dumps(state))
-        self.version, self.marks, self._folders = version, marks, folders
+        self.version, self.marks, self._segments = version, marks, segments
+        if self._janitor:
+            self._janitor.note(self._folder, _version_file(version))
+            self._janitor.tidy(self._folder, self._live_paths())
 
 
 def _version_file(version: int) -> str:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import HOUR, period_number
-from kerbwatch.operators.observations import upsert_observations
 from kerbwatch.operators.positions import POSITION_KEY, retain_positions
 from kerbwatch.scale.keys import first_per_key, new_keys_only
 from kerbwatch.session import cached
@@ -16,10 +15,8 @@ from kerbwatch.store.table import Table
 
 
 def merge_observations(table: Table, incoming: DataFrame) -> None:
-    """Upsert into the observation table, rewriting only the service days that are touched."""
-    with cached(incoming):
-        days = table.partitions_of(incoming)
-        table.replace(days, upsert_observations(table.read(days), incoming))
+    """Upsert observations with one row per key. Only they are written; the table folds them."""
+    table.append(incoming)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[int]:
@@ -34,13 +31,6 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> set[int]:
     return touched
 
 
-def replace_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Put ``rows`` in the place of the stored rows with their keys, or add them."""
-    with cached(rows):
-        touched = table.partitions_of(rows)
-        table.replace(touched, rows.unionByName(new_keys_only(table.read(touched), rows, keys)))
-
-
 def quarantine(table: Table, decoded: DataFrame) -> None:
     """Keep the bytes of each corrupt response, once, for someone to look at."""
     append_new(table, corrupt_responses(decoded), ["snapshot_id"])

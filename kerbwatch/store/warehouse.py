@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.session import new_folder
 from kerbwatch.sources.folders import Folder
+from kerbwatch.store import layouts
+from kerbwatch.store.janitor import Janitor
 from kerbwatch.store.table import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -14,16 +17,50 @@ log = logging.getLogger(__name__)
 _RETRIES = 3
 
 
+class LiveHistory(RuntimeError):
+    """A rebuild would replace rows that no rebuild wrote."""
+
+
 class Warehouse:
-    """A folder of tables. Without a path it is a new one in the session's shared folder."""
+    """A folder of tables. Without a path it is a new one in the session's shared folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    With ``tidy_after``, what this object's tables write is removed once it has been out of use for
+    that long. Otherwise nothing is ever removed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, tidy_after: timedelta | None = None
+    ) -> None:
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark)
+        self._janitor = None if tidy_after is None else Janitor(tidy_after)
 
     def table(self, layout: Layout) -> Table:
         """Open a table at its newest version."""
-        return Table(self.spark, self.folder, layout)
+        return Table(self.spark, self.folder, layout, self._janitor)
+
+    def rebuilder(self, layout: Layout, replace_history: bool) -> Callable[[DataFrame], DataFrame]:
+        """A function that makes its rows the whole table, and returns them as written.
+
+        Unless ``replace_history`` is set, this raises :class:`LiveHistory` if the folder holds the
+        table in any other state than the one that a rebuild left.
+        """
+        table = self.table(layout)
+        if table.exists:
+            is_live = table.marks.get("rebuilt_as") != table.version
+        else:
+            is_live = bool(Folder(self.spark, self.folder).names(f"{layout.name}.parquet"))
+        if is_live and not replace_history:
+            raise LiveHistory(
+                f"{self.folder} holds history in {layout.name}:"
+                " choose another output folder, or set replace_history"
+            )
+
+        def rebuild(rows: DataFrame) -> DataFrame:
+            table.overwrite(rows, rebuilt_as=table.version + 1)
+            return table.read()
+
+        return rebuild
 
     def change(self, layout: Layout, apply: Callable[..., None], *arguments: object) -> None:
         """Call ``apply(table, *arguments)``, and start again if another job commits first."""
@@ -41,7 +78,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table called ``name``."""
-        table = self.table(Layout(name))
+        table = self.table(layouts.for_reading(name))
         if not table.exists:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         return table.read()

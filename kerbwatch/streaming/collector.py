@@ -1,30 +1,20 @@
 """Keeping the observation and position tables current as the feeds land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.operators.feed_health import response_counts, run_counts
 from kerbwatch.operators.observations import OBSERVATION_COLUMNS, trip_observations
 from kerbwatch.operators.positions import POSITION_COLUMNS, vehicle_positions
 from kerbwatch.operators.sightings import entities_of_kind, spread_by_trip
 from kerbwatch.scale.sizing import spread
-from kerbwatch.session import cached, side_by_side
+from kerbwatch.session import cached
 from kerbwatch.settings import DRAIN, Pace
 from kerbwatch.sources.parquet import read_table, stream_table, table_sink
-from kerbwatch.sources.responses import (
-    TRIP_FEED,
-    VEHICLE_FEED,
-    archived_entities,
-    decode_feed,
-    read_snapshots,
-)
+from kerbwatch.sources.responses import archived_entities, decode_feed
 from kerbwatch.store import layouts
-from kerbwatch.store.table import Layout
-from kerbwatch.store.updates import append_new, merge_positions, merge_observations, quarantine
+from kerbwatch.store.updates import merge_observations, merge_positions
 from kerbwatch.store.warehouse import Warehouse
+from kerbwatch.streaming.intake import prepare, response_stream, store_responses
 from kerbwatch.streaming.runner import run_sink, run_stream
 
 
@@ -34,6 +24,7 @@ def collect_poll_cycle(
     output: str | None = None,
     *,
     landing: str | None = None,
+    keep_zero: bool = False,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """The collector: decode both feeds as they land, store them, and return the log of polls.
@@ -41,23 +32,14 @@ def collect_poll_cycle(
     Responses come from the ``feed_snapshots`` table, or from ``.pb`` files in the folder
     ``landing``. A response that failed or is corrupt is counted, and holds nothing else up.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    _prepare(inputs, warehouse, layouts.OBSERVATIONS, layouts.POSITIONS)
-    catalog = inputs.catalog
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
+    prepare(inputs, warehouse, layouts.OBSERVATIONS, layouts.POSITIONS)
 
     def collect(snapshots: DataFrame) -> None:
-        with cached(decode_feed(spread(snapshots))) as decoded:
-            stops = trip_observations(decoded.where(F.col("feed") == TRIP_FEED), catalog)
-            positions = vehicle_positions(decoded.where(F.col("feed") == VEHICLE_FEED), catalog)
-            side_by_side(
-                spark,
-                lambda: warehouse.change(layouts.OBSERVATIONS, merge_observations, stops),
-                lambda: warehouse.change(layouts.POSITIONS, merge_positions, positions),
-                lambda: quarantine(warehouse.table(layouts.CORRUPT_RESPONSES), decoded),
-                lambda: _log_polls(warehouse, response_counts(decoded, catalog)),
-            )
-
-    stream = _responses(spark, source, landing, pace)
+        with cached(decode_feed(spread(snapshots)), fill=True) as decoded:
+            store_responses(warehouse, decoded, inputs.catalog, keep_zero)
+
+    stream = response_stream(spark, source, landing, pace)
     run_stream(stream, collect, warehouse.progress_folder("poll_cycle"), pace)
     return warehouse.table(layouts.RUN_LOG).read()
 
@@ -76,21 +58,26 @@ def archive_feed(
     of what was delivered: it keeps every route, and a response that came twice is in it twice.
     """
     warehouse = Warehouse(spark, output)
-    entities = archived_entities(decode_feed(_responses(spark, source, landing, pace)))
+    entities = archived_entities(decode_feed(response_stream(spark, source, landing, pace)))
     sink = table_sink(entities, warehouse.folder, "feed_entities")
     run_sink(sink, warehouse.progress_folder("archive"), pace)
     return read_table(spark, warehouse.folder, "feed_entities")
 
 
 def stream_observations(
-    spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    keep_zero: bool = False,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Upsert the stream of decoded trip updates into the observation table, and return that."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    _prepare(inputs, warehouse, layouts.OBSERVATIONS)
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
+    prepare(inputs, warehouse, layouts.OBSERVATIONS)
 
     def upsert(updates: DataFrame) -> None:
-        stops = trip_observations(spread_by_trip(updates), inputs.catalog)
+        stops = trip_observations(spread_by_trip(updates), inputs.catalog, keep_zero)
         warehouse.change(layouts.OBSERVATIONS, merge_observations, stops)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
@@ -103,8 +90,8 @@ def stream_positions(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
     """Add the stream of decoded vehicle reports to the position table, and return the table."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
-    _prepare(inputs, warehouse, layouts.POSITIONS)
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
+    prepare(inputs, warehouse, layouts.POSITIONS)
 
     def add(reports: DataFrame) -> None:
         positions = vehicle_positions(reports, inputs.catalog)
@@ -114,22 +101,3 @@ def stream_positions(
     progress = warehouse.progress_folder("positions")
     run_stream(entities_of_kind(entities, "vehicle"), add, progress, pace)
     return warehouse.table(layouts.POSITIONS).read().select(*POSITION_COLUMNS)
-
-
-def _prepare(inputs: Inputs, warehouse: Warehouse, *kept: Layout) -> None:
-    """Work out the route catalog while any stored history is taken over into the tables."""
-    seeds = (partial(inputs.seed, warehouse.table(layout)) for layout in kept)
-    side_by_side(inputs.spark, lambda: inputs.catalog, *seeds)
-
-
-def _responses(spark: SparkSession, source: str, landing: str | None, pace: Pace) -> DataFrame:
-    if landing:
-        return read_snapshots(spark, landing, streaming=True, files_per_batch=pace.files_per_batch)
-    return stream_table(spark, source, "feed_snapshots", pace.files_per_batch)
-
-
-def _log_polls(warehouse: Warehouse, counts: DataFrame) -> None:
-    """Note each response once, then count the touched days again from those notes."""
-    responses = warehouse.table(layouts.RESPONSES)
-    days = append_new(responses, counts, ["snapshot_id"])
-    warehouse.table(layouts.RUN_LOG).replace(days, run_counts(responses.read(days)))

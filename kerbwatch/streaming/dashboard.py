@@ -1,7 +1,6 @@
 """The tables behind the live dashboard."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,7 @@ from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import DRAIN, STUDY, Pace, Study
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
-from kerbwatch.store.updates import append_new, replace_rows
+from kerbwatch.store.updates import append_new
 from kerbwatch.store.warehouse import Warehouse
 from kerbwatch.streaming.runner import feed_clock, run_stream
 
@@ -37,7 +36,7 @@ def stream_route_delay_windows(
     Readings are stored once each, and the windows that a batch touches are summed up again from
     them. A late reading so corrects its windows and a repeated one changes nothing.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
     readings = warehouse.table(layouts.DELAY_READINGS)
     windows = warehouse.table(layouts.DELAY_WINDOWS)
 
@@ -60,7 +59,7 @@ def stream_live_fleet(
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Keep ``live_fleet``: the latest good position of every vehicle heard from in six hours."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
     fleet = warehouse.table(layouts.LIVE_FLEET)
 
     def advance(entities: DataFrame) -> None:
@@ -85,7 +84,7 @@ def stream_untracked_trips(
     A listing is written at once, and withdrawn if a matching report turns up in a later batch. The
     mentions waiting for such a match are kept in ``trip_mentions``.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output, pace.tidy_after)
     mentions = warehouse.table(layouts.TRIP_MENTIONS)
     untracked = warehouse.table(layouts.UNTRACKED_TRIPS)
 
@@ -104,14 +103,20 @@ def stream_landing_lag(
 ) -> DataFrame:
     """Keep ``landing_lag``: how far behind its polls the feed is arriving, every 15 minutes.
 
-    Live sweeps go by what has landed, so a rising lag warns of false flags to come. The stream must
-    arrive in landing order, give or take a day.
+    Live sweeps go by what has landed, so a rising lag warns of false flags to come. Every response
+    counts, also a failed or empty one. Each is noted once in ``landings``, and the hours that a
+    batch touches are summed up again from there, so files may come in any order.
     """
-    warehouse = Warehouse(spark, output)
-    lags = warehouse.table(layouts.LANDING_LAG)
-    windows = live.landing_lag(stream_table(spark, source, "feed_entities", pace.files_per_batch))
-    update = partial(replace_rows, lags, keys=["window_start"])
-    run_stream(windows, update, warehouse.progress_folder("landing_lag"), pace)
+    warehouse = Warehouse(spark, output, pace.tidy_after)
+    landings, lags = warehouse.table(layouts.LANDINGS), warehouse.table(layouts.LANDING_LAG)
+
+    def advance(batch: DataFrame) -> None:
+        hours = append_new(landings, batch.distinct(), ["snapshot_id"])
+        lags.replace(hours, live.landing_lag(landings.read(hours)))
+
+    snapshots = stream_table(spark, source, "feed_snapshots", pace.files_per_batch)
+    responses = snapshots.select("snapshot_id", "collected_at", "landed_at")
+    run_stream(responses, advance, warehouse.progress_folder("landing_lag"), pace)
     return lags.read()
 
 

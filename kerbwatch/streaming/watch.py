@@ -5,27 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import HOUR, MICROSECOND, period_number
+from kerbwatch.functions.clock import HOUR, period_number
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import live
 from kerbwatch.operators.sightings import sightings, spread_by_trip
-from kerbwatch.operators.sweeps import (
-    news_from,
-    news_per_sweep,
-    still_sweepable,
-    sweep_history,
-    sweep_time,
-    sweep_times,
-    sweeps_between,
-)
-from kerbwatch.scale.sizing import time_span
-from kerbwatch.session import side_by_side
+from kerbwatch.scale.sizing import lookup, time_span
+from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import DRAIN, RULE, STUDY, GhostRule, Pace
 from kerbwatch.sources.parquet import stream_table
 from kerbwatch.store import layouts
-from kerbwatch.store.ghost_ledger import GhostLedger
+from kerbwatch.store.table import Table
 from kerbwatch.store.warehouse import Warehouse
 from kerbwatch.streaming.runner import feed_clock, run_stream
+from kerbwatch.streaming.sweeper import LiveSweeper
 
 
 def stream_ghost_sweeps(
@@ -39,45 +31,21 @@ def stream_ghost_sweeps(
 ) -> DataFrame:
     """Run the sweeps after ``since`` as they fall due, each on what had landed by its time.
 
-    The stream must arrive in landing order. A sweep falls due when something lands after it, or at
-    its very time once the input is drained. Until then a batch only adds its observations to
-    ``sweep_news``, which each sweep folds and trims. Returns the flags of these sweeps.
+    The stream must arrive in landing order. Returns the flags of these sweeps. Those of a sweep at
+    the very time of the latest landing are provisional, and are stored once something lands later.
     """
-    inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output)
-    news = warehouse.table(layouts.SWEEP_NEWS)
-
-    def start_from_stored_observations() -> None:
-        if not news.exists and inputs.has("trip_observations"):
-            stored = still_sweepable(inputs.observations, since)
-            news.overwrite(stored.withColumn("visible_from", F.lit(0)))
-
-    def sweep_until(now: datetime) -> None:
-        ledger = GhostLedger(warehouse)
-        due = sweeps_between(max(ledger.last_finished(since), since), now, rule)
-        if due:
-            flags = sweep_history(news.read(), inputs.stop_counts, due, rule)
-            ledger.append_ghosts(flags, sweep_times(spark, due, rule), sweep_time(due[-1], rule))
-            news.overwrite(news_from(news.read(), due.stop, rule))
+    inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output, pace.tidy_after)
+    sweeper = LiveSweeper(inputs, warehouse, since, rule)
 
     def advance(entities: DataFrame) -> None:
-        span = time_span(entities, "landed_at")
-        if span is None:
-            return
-        now = max(span[1], feed_clock(news) or span[1])
-        landed = sightings(spread_by_trip(entities), inputs.catalog)
-        news.append(news_per_sweep(landed, "landed_at", rule), clock=now.isoformat())
-        sweep_until(now - MICROSECOND)
-
-    side_by_side(
-        spark,
-        lambda: inputs.catalog,
-        lambda: inputs.seed(warehouse.table(layouts.GHOSTS)),
-        start_from_stored_observations,
-    )
+        if span := time_span(entities, "landed_at"):
+            sweeper.advance(sightings(spread_by_trip(entities), inputs.catalog), span[1])
+
+    side_by_side(spark, lambda: inputs.catalog, sweeper.start)
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("ghost_sweeps"), pace)
-    sweep_until(feed_clock(news) or since)
-    return warehouse.table(layouts.GHOSTS).read().where(F.col("sweep_at") > since)
+    stored = warehouse.table(layouts.GHOSTS).read().where(F.col("sweep_at") > since)
+    return stored.unionByName(sweeper.provisional_flags())
 
 
 def stream_silence_alerts(
@@ -92,29 +60,51 @@ def stream_silence_alerts(
 
     A trip's unbroken stretches in the feed are kept in ``trip_spells``. An alert is raised when the
     feed's clock has moved a silence past the end of one, and withdrawn if late rows fill the gap.
+    A batch rewrites only the hours in which it changes a spell, or which its clock has passed.
     """
-    inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output)
+    inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output, pace.tidy_after)
     spells, alerts = warehouse.table(layouts.SPELLS), warehouse.table(layouts.SILENCE_ALERTS)
 
-    def hours_reaching(instant: datetime) -> set[int]:
-        """The hours in which a spell can end and still be open at ``instant``."""
-        first = period_number(instant - rule.silence, HOUR)
-        return {hour for hour in spells.partitions | alerts.partitions if hour >= first}
-
     def advance(entities: DataFrame) -> None:
         span = time_span(entities, "collected_at")
         if span is None:
             return
-        earliest, latest = span
-        reopened = hours_reaching(earliest)
+        # After a stop between the two commits, the repeated batch changes no spell any more.
+        behind = alerts.marks.get("spells_version", 0) != spells.version
         pieces = live.spell_pieces(sightings(entities, inputs.catalog), rule)
-        spells.swap(reopened, live.join_spells(spells.read(reopened).unionByName(pieces), rule))
-
-        before = feed_clock(alerts) or earliest
-        now, hours = max(before, latest), hours_reaching(min(before, earliest))
-        raised = live.silence_alerts(spells.read(hours), inputs.stop_counts, now, rule)
-        alerts.replace(hours, raised, clock=now.isoformat())
+        changed, rows = _spells_after(spells, checkpoint(pieces), span, rule)
+        unjudged = changed.union(spells.marks["unjudged"] if behind else ())
+        spells.replace(changed, rows, unjudged=sorted(unjudged))
+
+        before = feed_clock(alerts) or span[0]
+        now = max(before, span[1])
+        first, last = (period_number(clock - rule.silence, HOUR) for clock in (before, now))
+        passed = {hour for hour in spells.partitions if first <= hour <= last and before < now}
+        judged = spells.read(unjudged | passed)
+        counts = _of_same_trips(inputs.largest_stop_counts(), judged)
+        raised = live.silence_alerts(judged, counts, now, rule)
+        progress = {"clock": now.isoformat(), "spells_version": spells.version}
+        alerts.replace(unjudged | passed, raised, **progress)
 
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)
     run_stream(entities.drop("vehicle"), advance, warehouse.progress_folder("silence_alerts"), pace)
     return alerts.read()
+
+
+def _spells_after(
+    spells: Table, pieces: DataFrame, span: tuple[datetime, datetime], rule: GhostRule
+) -> tuple[set[int], DataFrame]:
+    """The hours in which ``pieces`` change a stored spell or add one, and their new content."""
+    first = period_number(span[0] - rule.silence, HOUR)
+    within_reach = spells.read({hour for hour in spells.partitions if hour >= first}).where(
+        F.col("first_seen") <= span[1] + rule.silence
+    )
+    reopened = checkpoint(_of_same_trips(within_reach, pieces))
+    joined = live.join_spells(reopened.unionByName(pieces), rule).select(*reopened.columns)
+    joined = checkpoint(joined)
+    hours = spells.partitions_of(joined.subtract(reopened).union(reopened.subtract(joined)))
+    return hours, spells.read(hours).subtract(reopened).union(joined)
+
+
+def _of_same_trips(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(lookup(others.select("trip_id").distinct()), "trip_id", "left_semi")

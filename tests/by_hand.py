@@ -103,7 +103,7 @@ class Collector:
 
 def _opened(response: dict, sent: list[dict]) -> dict:
     status, payload = response["http_status"], response["payload"]
-    if status is None or status >= 400 or payload is None:
+    if status is None or 400 <= status <= 599 or payload is None:
         return response | {"error": "fetch", "entities": []}
     if payload == encode_feed(sent):
         return response | {"error": None, "entities": sent}

@@ -71,6 +71,7 @@ def table_of(schema: str, rows: list[tuple]) -> DataFrame:
 def configured(settings: dict[str, object]) -> Iterator[None]:
     """Run a block with other session settings."""
     conf = SparkSession.active().conf
+    before = conf.getAll
     for name, value in settings.items():
         conf.set(name, value)
     try:
@@ -78,6 +79,8 @@ def configured(settings: dict[str, object]) -> Iterator[None]:
     finally:
         for name in settings:
             conf.unset(name)
+            if name in before:
+                conf.set(name, before[name])
 
 
 @contextmanager
@@ -99,6 +102,11 @@ def stored_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def rows_written(folder: str, name: str) -> int:
+    """How many rows all the files of a kept table hold, those out of use included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder, name).rglob("*.parquet"))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB ``sql`` over the input tables in ``folder``."""
     with duckdb.connect() as connection:

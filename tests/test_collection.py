@@ -1,5 +1,6 @@
 """The jobs that fill and look after the observation and position tables."""
 
+import re
 from datetime import date, timedelta
 from functools import reduce
 
@@ -8,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbwatch.operators.observations import trip_observations, upsert_observations
-from kerbwatch.plans import collection
+from kerbwatch.plans import collection, publishing
+from kerbwatch.sources import responses
 from kerbwatch.store import layouts
+from kerbwatch.store.warehouse import LiveHistory
 from tests.by_hand import Collector
 from tests.rows import NETWORK, listing, observation, position, report, response, stop_update
 from tests.support import (
@@ -18,6 +21,7 @@ from tests.support import (
     column_of,
     frame,
     land,
+    plan_of,
     rows_of,
     stopped_before_commit,
     table_of,
@@ -107,6 +111,71 @@ def test_a_stopped_merge_shows_nothing_and_rewrites_only_its_own_day(spark, tmp_
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
 
 
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (collection.collect_trip_observations, "trip_updates"),
+        (collection.collect_vehicle_positions, "vehicles"),
+    ],
+)
+def test_a_rerun_decodes_only_what_has_landed_since(spark, tmp_path, kept, monkeypatch, job, feed):
+    source, decode, decoded = write_tables(tmp_path, **NETWORK), responses.decode_feed, []
+
+    def count_and_decode(snapshots):
+        decoded.append(snapshots.count())
+        return decode(snapshots)
+
+    monkeypatch.setattr(responses, "decode_feed", count_and_decode)
+    for polls in (["08:00", "08:02"], [], ["07:00", "08:05"]):
+        entities = (listing(poll, poll, 1) | report("v1", poll, poll) for poll in polls)
+        land(source, "feed_snapshots", [response(feed, entity) for entity in entities])
+        table = job(spark, source, kept.folder)
+    assert decoded == [2, 2] and table.count() == 4
+
+
+def test_decoding_uses_no_payload_as_a_key(spark, odd_town):
+    plan = plan_of(collection.decode_feed(spark, odd_town))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and not any("payload" in key for key in keys)
+
+
+def test_failed_fetches_are_logged_once_and_brought_up_to_date(spark, tmp_path, kept):
+    def failures(*names: str) -> list[tuple]:
+        landing = tmp_path / names[0]
+        landing.mkdir()
+        for name in names:
+            (landing / f"vehicles-20260401T{name}.pb").write_text("placeholder")
+        log = collection.record_fetch_failures(spark, "unused", kept.folder, landing=str(landing))
+        return tuples_of(log, "reason", "http_status", "poll_lost", "next_fetched_at")
+
+    first = ("080000Z.http503", "080000Z.empty", "080100Z.timeout", "080200Z.http204.nobody")
+    assert failures(*first) == [
+        ("no_body", 204, True, None),
+        ("status", 503, False, None),
+        ("timeout", None, True, None),
+    ]
+    assert [row[-1] for row in failures("110000Z.http600", "080100Z.timeout")] == [at("11:00")] * 3
+
+
+@pytest.mark.parametrize(
+    "rebuild",
+    [collection.rebuild_observations, collection.rebuild_positions, publishing.feed_to_findings],
+)
+def test_a_rebuild_replaces_collected_history_only_on_request(spark, tmp_path, kept, rebuild):
+    stored = {
+        "trip_observations": [observation("stored", 1, "08:00")],
+        "vehicle_positions": [position("v1", "stored", "08:00")],
+    }
+    source = write_tables(tmp_path, **stored, **NETWORK)
+    collection.collect_trip_observations(spark, source, kept.folder)
+    collection.collect_vehicle_positions(spark, source, kept.folder)
+    for output in (source, kept.folder):
+        with pytest.raises(LiveHistory):
+            rebuild(spark, source, output)
+    assert [kept.read(name).count() for name in stored] == [1, 1]
+    assert rebuild(spark, source, kept.folder, replace_history=True).isEmpty()
+
+
 def test_a_rebuild_replaces_the_earlier_one(spark, tmp_path, kept):
     for trip in ("t1", "t2"):
         entities = [listing(trip, "08:00", 1), report("v1", trip, "08:00")]

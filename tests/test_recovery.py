@@ -32,5 +32,5 @@ def test_a_batch_is_recomputed_between_being_measured_and_written(spark, odd_tow
         return touched
 
     monkeypatch.setattr(Table, "partitions_of", measure_then_lose)
-    name = "stream_observations"
+    name = "stream_positions"
     assert_same_table(all_jobs()[name](spark, odd_town), stated(odd_town, name))

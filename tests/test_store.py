@@ -1,5 +1,6 @@
 """Kept tables, and how jobs find their inputs."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,8 +13,18 @@ from kerbwatch.inputs import Inputs
 from kerbwatch.sources.parquet import read_table
 from kerbwatch.store import layouts
 from kerbwatch.store.table import Layout, Table
+from kerbwatch.store.warehouse import Warehouse
 from tests.rows import observation
-from tests.support import assert_same_table, at, frame, table_of, tuples_of, write_tables
+from tests.support import (
+    assert_same_table,
+    at,
+    frame,
+    plan_of,
+    rows_written,
+    table_of,
+    tuples_of,
+    write_tables,
+)
 
 NOTES = Layout("notes", "day int, note string", lambda: F.col("day"))
 
@@ -78,6 +89,55 @@ def test_many_small_appends_are_merged(kept, monkeypatch):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_a_growing_partition_is_rewritten_only_a_few_times(kept, monkeypatch):
+    monkeypatch.setattr("kerbwatch.store.table.MAX_FOLDERS_PER_PARTITION", 2)
+    table = kept.table(NOTES)
+    table.overwrite(notes(*[(1, "old")] * 100))
+    for number in range(12):
+        table.append(notes((1, str(number))))
+    assert table.read().count() == 112 and len(table.read().inputFiles()) <= 4
+    assert rows_written(kept.folder, "notes") <= 100 + 3 * 12
+
+
+def test_readers_fold_a_day_until_it_has_gone_quiet(spark, tmp_path, kept, monkeypatch):
+    monkeypatch.setattr("kerbwatch.store.table.QUIET_VERSIONS", 1)
+    source = write_tables(tmp_path, trip_observations=[observation("t1", 1, "08:00", delay=1)])
+    Inputs(spark, source).seed(table := kept.table(layouts.OBSERVATIONS))
+    for seen, folded in (("08:05", True), ("2026-04-02 08:00", False)):
+        table.append(frame("trip_observations", [observation("t1", 1, seen, delay=2)]))
+        rows = kept.read("trip_observations")
+        assert ("Aggregate" in plan_of(rows)) == folded
+        assert tuples_of(rows, "first_seen_at", "reported_delay_seconds")[0] == (at("08:00"), 2)
+    assert rows.count() == 2
+
+
+def test_tidying_removes_only_what_this_run_wrote_and_no_longer_uses(spark, kept):
+    def files() -> set[Path]:
+        return {file for file in Path(kept.folder).rglob("*") if file.is_file()}
+
+    kept.table(NOTES).overwrite(notes((1, "earlier run")))
+    of_earlier_run, stale_writer = files(), kept.table(NOTES)
+    table = Warehouse(spark, kept.folder, tidy_after=timedelta(0)).table(NOTES)
+    table.overwrite(notes((1, "old"), (2, "live")))
+    (old,) = (Path(urlparse(file).path) for file in table.read([1]).inputFiles())
+    for note in ("newer", "newest"):
+        assert old in files()
+        table.replace([1], notes((1, note)))
+    assert old not in files() and of_earlier_run < files()
+    assert content(kept.table(NOTES)) == [(1, "newest"), (2, "live")]
+
+    assert not Path(kept.folder, "notes/versions/0000000002.json").exists()
+    with pytest.raises(FileExistsError):
+        stale_writer.append(notes((1, "too late")))
+
+
+def test_tidying_waits_out_the_grace_period(spark, kept):
+    table = Warehouse(spark, kept.folder, tidy_after=timedelta(hours=1)).table(NOTES)
+    for note in "abcd":
+        table.overwrite(notes((1, note)))
+    assert rows_written(kept.folder, "notes") == 4
+
+
 def test_obsolete_paths_cover_every_unused_file_and_no_other(kept):
     table = kept.table(NOTES)
     table.overwrite(notes((1, "a"), (2, "b")))
@@ -108,6 +168,15 @@ def test_history_is_taken_over_once_even_after_a_run_on_the_wrong_folder(spark,
     assert (table.version, table.read().count()) == (1, 1)
 
 
+def test_history_is_read_where_it_is_and_only_for_the_days_asked(spark, tmp_path, kept):
+    stored = [observation("t1", 1, seen) for seen in ("2026-03-30 08:00", "08:00")]
+    source = write_tables(tmp_path, trip_observations=stored)
+    Inputs(spark, source).seed(table := kept.table(layouts.OBSERVATIONS))
+    last_day = table.read([max(table.partitions)])
+    assert rows_written(kept.folder, "trip_observations") == 0 and last_day.count() == 1
+    assert "GreaterThanOrEqual(service_date,2026-04-01)" in plan_of(last_day)
+
+
 def test_an_input_table_may_be_partitioned(spark, tmp_path):
     rows = frame("trip_observations", [observation("t1", 1, "08:00")])
     rows.write.partitionBy("service_date").parquet(f"{tmp_path}/trip_observations.parquet")
