@@ -55,16 +55,23 @@ def consecutive_lost_runs(
 def stranded_waits(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """What each lost run cost its passengers: the wait for the next bus that got through."""
-    return runs.stranded_waits(Inputs(spark, source).runs(study, rule))
+    """What each lost run cost its passengers: the wait for the next bus that got through.
+
+    A run across midnight is one run, and the day's service lasts until 04:00 UTC.
+    """
+    return runs.stranded_waits(Inputs(spark, source).whole_runs(study, rule))
 
 
 def vehicle_loss_rates(
     spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
 ) -> DataFrame:
-    """How often each vehicle's runs vanish compared with its fleet's, to find faulty trackers."""
+    """How often each vehicle's runs vanish compared with its fleet's, to find faulty trackers.
+
+    A run across midnight is one run.
+    """
     inputs = Inputs(spark, source)
-    return fleet.vehicle_loss_rates(inputs.runs(study, rule), inputs.read("vehicle_positions"))
+    positions = inputs.read("vehicle_positions")
+    return fleet.vehicle_loss_rates(inputs.whole_runs(study, rule), positions)
 
 
 def loss_hotspot_stops(

@@ -1,7 +1,7 @@
--- uses: trip_runs
+-- uses: whole_runs
 WITH driven AS (
     SELECT r.operator, r.status, first(vehicle_id ORDER BY collected_at DESC, vehicle_id) AS vehicle_id
-    FROM trip_runs r JOIN vehicle_positions p USING (trip_id)
+    FROM whole_runs r JOIN vehicle_positions p USING (trip_id)
     WHERE status IN ('complete', 'lost') AND vehicle_id <> ''
         AND collected_at BETWEEN first_seen AND last_seen
     GROUP BY trip_id, service_date, r.operator, r.status

@@ -1,16 +1,18 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbwatch.jobs import all_jobs
 from kerbwatch.session import build_session
 from kerbwatch.store.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.rows import NETWORK
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -64,3 +66,15 @@ def empty_town(tmp_path_factory: pytest.TempPathFactory) -> str:
 def kept(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An unused output folder."""
     return Warehouse(spark, str(tmp_path / "kept"))
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a job by name on a few given rows, and return some of its columns."""
+
+    def report(name: str, columns: str, arrange: Callable = sorted, **tables: list[dict]) -> list:
+        source = write_tables(tmp_path / name, **NETWORK, **tables)
+        rows = rows_of(all_jobs()[name](spark, source).select(*columns.split()))
+        return arrange(tuple(row.values()) for row in rows)
+
+    return report

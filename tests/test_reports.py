@@ -7,22 +7,12 @@ from math import radians, sqrt
 import pytest
 
 from kerbwatch.functions.geo import EARTH_RADIUS_METRES
-from kerbwatch.jobs import all_jobs
-from tests.rows import NETWORK, calls, flag, listing, observation, position, stop_update
-from tests.support import at, tuples_of, write_tables
+from tests.rows import calls, flag, listing, observation, position, stop_update
+from tests.support import at
 
 DAY = date(2026, 3, 24)
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    def report(name: str, columns: str, **tables: list[dict]) -> list[tuple]:
-        source = write_tables(tmp_path / name, **NETWORK, **tables)
-        return tuples_of(all_jobs()[name](spark, source), *columns.split())
-
-    return report
-
-
 def timetable(starts: dict[str, str]) -> dict[str, list[dict]]:
     """Trips of five stops a kilometre apart, of which only the first has a time."""
     stop_times = [
@@ -136,3 +126,33 @@ def test_a_rise_is_an_improvement_only_where_higher_is_better(run):
         ("on_time_pct", True, []),
     ]
     assert set(run("kpi_percent_check", "computed_pct agrees", **tables)) == {(Decimal(165), True)}
+
+
+def across_midnight(trip: str, day: int) -> list[dict]:
+    """A run from 23:50 to 00:20 that finishes."""
+    return [
+        observation(trip, 1, f"2026-03-{day} 23:50", f"2026-03-{day} 23:59"),
+        observation(trip, 10, f"2026-03-{day + 1} 00:15", f"2026-03-{day + 1} 00:20"),
+    ]
+
+
+def test_a_finished_run_across_midnight_is_one_run_and_no_loss(run):
+    at_dawn = [observation("dawn", 1, "03:55"), observation("dawn", 10, "04:20")]
+    tables = {
+        "trip_observations": across_midnight("owl", 24) + across_midnight("owl", 25) + at_dawn,
+        "stop_times": calls("owl", 10) + calls("dawn", 10),
+        "vehicle_positions": [
+            position("v1", "owl", "2026-03-24 23:55"),
+            position("v1", "owl", "2026-03-25 00:16"),
+        ],
+    }
+    assert run("stranded_waits", "trip_id", **tables) == []
+    assert run("vehicle_loss_rates", "runs lost_runs", **tables) == [(1, 0)]
+
+
+def test_a_bus_after_midnight_ends_the_wait_for_one_lost_before_it(run):
+    seen = [observation("lost", 1, "2026-03-24 23:55")]
+    seen += [observation("next", stop, "2026-03-25 00:05") for stop in (1, 10)]
+    tables = {"trip_observations": seen, "stop_times": calls("lost", 10) + calls("next", 10)}
+    waits = run("stranded_waits", "trip_id next_trip_id wait_minutes", **tables)
+    assert waits == [("lost", "next", 10.0)]
