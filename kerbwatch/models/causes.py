@@ -7,26 +7,32 @@ was found and how much weight it bears.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.clock import in_utc, shifted
+from kerbwatch.functions.clock import in_utc, micros, micros_between, period_of, shifted
 from kerbwatch.functions.geo import cells_in_reach, grid_cell, is_usable, point
 from kerbwatch.functions.numbers import completion, surprise
 from kerbwatch.operators.flag_audit import flag_outcomes, vehicle_evidence
+from kerbwatch.operators.fleet import vehicle_loss_rates
 from kerbwatch.operators.hotspots import HOT_FACTOR, stop_losses
 from kerbwatch.operators.outages import collector_outages, just_before_outage
-from kerbwatch.operators.runs import trip_runs
+from kerbwatch.operators.runs import RUN_KEY, is_lost, whole_runs
 from kerbwatch.scale.joins import join_within
+from kerbwatch.scale.keys import aggregate_by, new_keys_only, window_by
 from kerbwatch.scale.sizing import by_size
 from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import RULE, GhostRule
 
 DEAD_SPOT_METRES = 200
-DEAD_SPOT_SCORE = 3
+INTERRUPTION = timedelta(minutes=10)
 TURNAROUND = timedelta(minutes=20)
 SHORT_WORKING_SHARE = 0.5
 
+# A pattern takes this many cases, and must lie this many standard errors above chance.
+PATTERN_CASES = 3
+PATTERN_SCORE = 3
+
 
 def attribute_causes(
     flags: DataFrame,
@@ -38,14 +44,18 @@ def attribute_causes(
     rule: GhostRule = RULE,
 ) -> DataFrame:
     """One row per flag with its ``cause``, the ``evidence`` for it and a ``confidence``."""
-    runs = trip_runs(observations, counts, as_of, rule)
-    ends, spots = side_by_side(
+    runs, gaps = side_by_side(
+        flags.sparkSession,
+        lambda: checkpoint(whole_runs(observations, counts, as_of, rule)),
+        lambda: checkpoint(collector_outages(observations)),
+    )
+    ends, places = side_by_side(
         flags.sparkSession,
         lambda: _with_vehicle_traces(flag_outcomes(flags, observations, rule), positions),
-        lambda: dead_spots(stop_losses(observations, runs), bus_stops),
+        lambda: _place_traces(observations, runs, gaps, bus_stops, rule),
     )
     in_force = counts.groupBy("trip_id").agg(F.max_by("total_stops", "edition").alias("stops_now"))
-    outages = just_before_outage(ends, "lost_at", collector_outages(observations))
+    outages = just_before_outage(ends, "lost_at", gaps)
     habits = (
         ends.where(F.col("outcome") != "completed")
         .groupBy("operator")
@@ -54,7 +64,10 @@ def attribute_causes(
     traces = (
         ends.join(in_force, "trip_id", "left")
         .join(outages.select("trip_id", "gap_start"), "trip_id", "left")
-        .join(spots.withColumnRenamed("stop_id", "final_stop_id"), "final_stop_id", "left")
+        .withColumnRenamed("final_stop_id", "stop_id")
+        .join(places, "stop_id", "left")
+        .join(turning_points(observations, runs), ["route_id", "stop_id"], "left")
+        .join(faulty_vehicles(runs, positions), ["operator", "vehicle_id"], "left")
         .join(habits, "operator", "left")
     )
     reached = F.coalesce("final_sequence", "last_stop_sequence")
@@ -65,7 +78,7 @@ def attribute_causes(
         "operator",
         "answer.*",
         "lost_at",
-        F.col("final_stop_id").alias("last_stop_id"),
+        F.col("stop_id").alias("last_stop_id"),
         (100 * done).alias("completion_pct"),
         "moved_metres",
     )
@@ -90,10 +103,84 @@ def dead_spots(
         .join(cells, "cell")
         .groupBy("stop_id")
         .agg(*sums)
-        .where(lost >= HOT_FACTOR * usual * runs)
+        .where(lost >= F.greatest(HOT_FACTOR * usual * runs, F.lit(PATTERN_CASES)))
         .select("stop_id", surprise(lost, runs, F.lit(usual)).alias("spot_score"))
-        .where(F.col("spot_score") >= DEAD_SPOT_SCORE)
+        .where(F.col("spot_score") >= PATTERN_SCORE)
+    )
+
+
+def interruptions(observations: DataFrame, outages: DataFrame, rule: GhostRule = RULE) -> DataFrame:
+    """The ``stop_id`` after which a trip listed no new stop for a while, each time it went on.
+
+    Those that an outage of the collector explains are left out.
+    """
+    slotted = observations.where(F.col("trip_id") != "").withColumn(
+        "slot", period_of("first_seen_at", INTERRUPTION)
+    )
+    slots = aggregate_by(
+        slotted,
+        ["trip_id", "slot"],
+        F.min("first_seen_at").alias("opened"),
+        F.max(F.struct("first_seen_at", "stop_sequence", "stop_id")).alias("newest"),
     )
+    resumed = F.lead("opened").over(window_by("trip_id").orderBy("slot"))
+    paused = checkpoint(
+        slots.withColumn("pause", micros_between("newest.first_seen_at", resumed))
+        .where(F.col("pause").between(micros(INTERRUPTION), micros(rule.lookback)))
+        .select("trip_id", "newest.first_seen_at", "newest.stop_id")
+    )
+    explained = just_before_outage(paused, "first_seen_at", outages, lead=INTERRUPTION)
+    return new_keys_only(paused, explained, ["trip_id", "first_seen_at"])
+
+
+def turning_points(observations: DataFrame, runs: DataFrame) -> DataFrame:
+    """The stops at which one route's runs keep ending, with ``turn_score``.
+
+    They must stand out both from the route's other stops and from the other routes at that stop,
+    since a dead spot would silence those too.
+    """
+    place = ["route_id", "stop_id"]
+    named = observations.where((F.col("trip_id") != "") & (F.col("stop_id") != ""))
+    calling = named.groupBy(*place).agg(F.countDistinct(*RUN_KEY).alias("runs"))
+    ends = runs.where(is_lost()).withColumnRenamed("last_stop_id", "stop_id")
+    ending = ends.groupBy(*place).count()
+    lost, calls = F.zeroifnull("count"), F.col("runs")
+
+    def rate_elsewhere(on: str) -> Column:
+        other_lost, other_calls = (F.sum(n).over(Window.partitionBy(on)) - n for n in (lost, calls))
+        return F.try_divide(other_lost + 0.5, F.nullifzero(other_calls) + 1)
+
+    usual = F.least(F.greatest(*map(rate_elsewhere, place)), F.lit(0.99))
+    return (
+        calling.join(ending, place, "left")
+        .withColumn("turn_score", surprise(lost, F.greatest(calls, lost), usual))
+        .where((lost >= PATTERN_CASES) & (F.col("turn_score") >= PATTERN_SCORE))
+        .select(*place, "turn_score")
+    )
+
+
+def faulty_vehicles(runs: DataFrame, positions: DataFrame) -> DataFrame:
+    """The vehicles that lose far more of their runs than their fleet does, with ``fault_score``."""
+    return (
+        vehicle_loss_rates(runs, positions)
+        .where((F.col("lost_runs") >= PATTERN_CASES) & (F.col("score") >= PATTERN_SCORE))
+        .select("operator", "vehicle_id", F.col("score").alias("fault_score"))
+    )
+
+
+def _place_traces(
+    observations: DataFrame,
+    runs: DataFrame,
+    outages: DataFrame,
+    bus_stops: DataFrame,
+    rule: GhostRule,
+) -> DataFrame:
+    """Stops near which runs vanish (``spot_score``), or vanish and return (``return_score``)."""
+    losses = checkpoint(stop_losses(observations, runs))
+    returns = interruptions(observations, outages, rule).groupBy("stop_id").count()
+    brief = losses.join(returns, "stop_id", "left").withColumn("lost_runs", F.zeroifnull("count"))
+    returning = dead_spots(brief, bus_stops).withColumnRenamed("spot_score", "return_score")
+    return dead_spots(losses, bus_stops).join(returning, "stop_id", "full")
 
 
 def _with_vehicle_traces(outcomes: DataFrame, positions: DataFrame) -> DataFrame:
@@ -112,23 +199,27 @@ def _with_vehicle_traces(outcomes: DataFrame, positions: DataFrame) -> DataFrame
         .groupBy("trip_id")
         .agg((F.max_by("next_trip", "collected_at") != F.col("trip_id")).alias("reassigned"))
     )
-    traces = vehicles.select("trip_id", "verdict", "moved_metres")
+    traces = vehicles.select("trip_id", "vehicle_id", "verdict", "moved_metres")
     return ends.join(traces, "trip_id", "left").join(reassigned, "trip_id", "left")
 
 
 def _first_match(done: Column, as_of: datetime, rule: GhostRule) -> Column:
-    verdict = F.col("verdict")
+    verdict, found = F.col("verdict"), F.isnotnull
     finished = (F.col("outcome") == "completed") | (done >= rule.threshold)
     still_listed = F.col("lost_at") >= in_utc(as_of) - rule.silence
     untraced = verdict.isNull() & (F.col("usually_moving") > 0.5)
     tests = [
         (finished, "false_alarm", "high", "the trip went on to finish"),
         (still_listed, "false_alarm", "medium", "the trip was still listed when the history ends"),
-        (F.col("gap_start").isNotNull(), "feed_outage", "high", "all polls stopped with the trip"),
+        (found("gap_start"), "feed_outage", "high", "all polls stopped with the trip"),
         (F.col("reassigned"), "short_working", "high", "the bus took up another trip"),
         (verdict == "moving", "failed_tracker", "high", "the bus drove on without predictions"),
         (verdict == "standing", "cancelled_service", "medium", "the bus stayed where it was"),
-        (F.col("spot_score").isNotNull(), "radio_dead_spot", "medium", "many runs vanish here"),
+        (F.col("outcome") == "resumed", "radio_dead_spot", "medium", "it came back for a while"),
+        (found("return_score"), "radio_dead_spot", "medium", "runs fall silent here and return"),
+        (found("turn_score"), "short_working", "medium", "this route's runs often end here"),
+        (found("fault_score"), "failed_tracker", "medium", "this bus often drops out"),
+        (found("spot_score"), "radio_dead_spot", "medium", "many runs vanish here"),
         (done >= SHORT_WORKING_SHARE, "short_working", "low", "it ended after most of its route"),
         (untraced, "failed_tracker", "low", "no positions; this operator's ghosts mostly drive on"),
         (verdict == "dark", "cancelled_service", "medium", "both feeds ended early in the route"),
@@ -136,7 +227,7 @@ def _first_match(done: Column, as_of: datetime, rule: GhostRule) -> Column:
     ]
     names = ("cause", "confidence", "evidence")
     answers = (
-        F.when(found, F.struct(*(F.lit(text).alias(name) for name, text in zip(names, answer))))
-        for found, *answer in tests
+        F.when(holds, F.struct(*(F.lit(text).alias(name) for name, text in zip(names, answer))))
+        for holds, *answer in tests
     )
     return F.coalesce(*answers)

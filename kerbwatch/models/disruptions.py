@@ -1,8 +1,9 @@
 """Episodes in which delay or loss was far above what is normal for a route and hour.
 
 Every run gives two kinds of measure, which are then handled alike. Its ``loss`` is 1 if it vanished
-and 0 if it finished. Its ``delay`` is its mean delay on a scale that flattens beyond a few minutes,
-so that an episode takes several late buses and one very late bus does not make one.
+and 0 if it finished. Its ``delay`` is its median delay on a scale that flattens beyond a few
+minutes. No delay is too large to count. A wrong clock is told from a disruption by being alone: an
+episode must stand without its latest bus.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import (
     HOUR,
+    MICROSECOND,
+    MINUTE,
     is_weekday,
     local_hour,
+    micros,
+    micros_between,
     operating_date,
     period_of,
     period_start,
+    shifted,
 )
 from kerbwatch.functions.numbers import clipped, surprise
 from kerbwatch.operators.delays import DELAY
-from kerbwatch.operators.runs import RUN_KEY, decided_runs, is_lost, trip_runs
+from kerbwatch.operators.runs import RUN_KEY, decided_runs, is_lost, whole_runs
 from kerbwatch.session import checkpoint
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
@@ -31,8 +37,6 @@ UNUSUAL_SCORE = 4.5
 LEAST_EXCESS_SECONDS = 20.0
 LEAST_EXCESS_LOSS = 0.05
 
-# Delays beyond half an hour either way are nearly always a wrong clock rather than a late bus.
-_CREDIBLE_SECONDS = 1800
 _FLATTENS_AT_SECONDS = 180
 _LEAST_VARIANCE = 0.01
 
@@ -53,13 +57,12 @@ def route_hours(
     redated = observations.withColumn("service_date", operating_date("first_seen_at"))
     middle = F.timestamp_seconds(F.avg(F.unix_seconds("first_seen_at")))
     delays = (
-        redated.where(F.col(DELAY).between(-_CREDIBLE_SECONDS, _CREDIBLE_SECONDS))
-        .where(F.col("trip_id") != "")
+        redated.where(F.col(DELAY).isNotNull() & (F.col("trip_id") != ""))
         .groupBy(*_ROUTE, *RUN_KEY)
-        .agg(middle.alias("at"), F.asinh(F.avg(DELAY) / _FLATTENS_AT_SECONDS).alias("value"))
+        .agg(middle.alias("at"), F.asinh(F.median(DELAY) / _FLATTENS_AT_SECONDS).alias("value"))
         .select(F.lit("delay").alias("kind"), *_ROUTE, "at", "value")
     )
-    losses = decided_runs(trip_runs(redated, counts, study.as_of, rule)).select(
+    losses = decided_runs(whole_runs(observations, counts, study.as_of, rule)).select(
         F.lit("loss"), *_ROUTE, "last_seen", is_lost().cast("double")
     )
     return (
@@ -69,6 +72,7 @@ def route_hours(
             F.count("*").alias("runs"),
             F.sum("value").alias("total"),
             F.sum(F.col("value") ** 2).alias("squares"),
+            F.max("value").alias("peak"),
         )
     )
 
@@ -148,12 +152,38 @@ def episodes(rated: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFram
     )
 
 
+def with_outages(found: DataFrame, outages: DataFrame) -> DataFrame:
+    """Add to :func:`episodes` the ``outage_minutes`` within each, and ``during_outage``."""
+
+    def hours(start: str, end: str) -> Column:
+        last = period_of(shifted(end, -MICROSECOND), HOUR)
+        return F.explode(F.sequence(period_of(start, HOUR), last))
+
+    opens, closes = (period_start(F.col("number") + step, HOUR) for step in (0, 1))
+    down = micros_between(F.greatest("gap_start", opens), F.least("gap_end", closes))
+    downtime = (
+        outages.withColumn("number", hours("gap_start", "gap_end"))
+        .groupBy("number")
+        .agg((F.sum(down) / micros(MINUTE)).alias("minutes"))
+    )
+    return (
+        found.withColumn("number", hours("started_at", "ended_at"))
+        .join(downtime, "number", "left")
+        .groupBy(*found.columns)
+        .agg(
+            F.round(F.zeroifnull(F.sum("minutes")), 1).alias("outage_minutes"),
+            (F.count("minutes") > 0).alias("during_outage"),
+        )
+    )
+
+
 def _unusual_stretches(hours: DataFrame, keys: list[str], unusual_score: float) -> DataFrame:
     least_excess = _by_kind(loss=LEAST_EXCESS_LOSS, delay=LEAST_EXCESS_SECONDS)
     return (
         hours.where(_score() >= RAISED_SCORE)
         .groupBy("kind", *keys, F.session_window("hour", "1 hour"))
         .agg(*_pooled())
+        .where(_by_kind(loss=True, delay=_score_without_peak() >= unusual_score))
         .select(
             "kind",
             *keys,
@@ -172,10 +202,11 @@ def _unusual_stretches(hours: DataFrame, keys: list[str], unusual_score: float)
 def _pooled() -> list[Column]:
     """Aggregates that turn several rated hours into one with the same columns."""
     sums = [F.sum(name).alias(name) for name in ("runs", "total")]
-    return sums + [
+    means = [
         (F.sum(F.col("runs") * F.col(name)) / F.sum("runs")).alias(name)
         for name in ("normal", "variance")
     ]
+    return [*sums, *means, F.max("peak").alias("peak")]
 
 
 def _excess() -> Column:
@@ -189,6 +220,11 @@ def _score() -> Column:
     )
 
 
+def _score_without_peak() -> Column:
+    excess = _excess() - (F.col("peak") - F.col("normal"))
+    return F.try_divide(excess, F.sqrt((F.col("runs") - 1) * F.col("variance")))
+
+
 def _in_own_units(value: Column) -> Column:
     return _by_kind(loss=value, delay=_FLATTENS_AT_SECONDS * F.sinh(value))
 

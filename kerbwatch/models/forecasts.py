@@ -34,7 +34,7 @@ _LOSS_PENALTY = 8.0
 _DELAY_PENALTY = 200.0
 
 # Seconds gained per stop beyond this are feed glitches, and would swamp a least-squares fit.
-_WILDEST_GAIN = 60
+WILDEST_GAIN = 60
 
 
 def fit_loss_risk(runs: DataFrame, study: Study = STUDY) -> Forecast:
@@ -62,14 +62,17 @@ def fit_loss_risk(runs: DataFrame, study: Study = STUDY) -> Forecast:
     return forecast
 
 
-def fit_final_delay(runs: DataFrame, study: Study = STUDY) -> Forecast:
+def fit_final_delay(
+    runs: DataFrame, study: Study = STUDY, wildest_gain: int = WILDEST_GAIN
+) -> Forecast:
     """Learn from finished runs. The result adds ``predicted_delay``, in seconds, to others.
 
-    What is learnt is the delay gained per stop; a prediction adds that to the first delay.
+    What is learnt is the delay gained per stop; a prediction adds that to the first delay. A run
+    counts with at most ``wildest_gain`` seconds per stop either way, or in full if that is 0.
     """
     stops = F.col("total_stops").cast("long")
     gain = F.col("final_delay").cast("long") - F.col("first_delay")
-    credible = clipped(gain, -_WILDEST_GAIN * stops, _WILDEST_GAIN * stops)
+    credible = clipped(gain, -wildest_gain * stops, wildest_gain * stops) if wildest_gain else gain
     tally = checkpoint(
         _with_features(runs, study)
         .groupBy(*_DELAY_FEATURES)
@@ -103,14 +106,14 @@ def backtest_loss_risk(runs: DataFrame, study: Study = STUDY) -> DataFrame:
 
 
 def backtest_final_delay(
-    runs: DataFrame, study: Study = STUDY, rule: GhostRule = RULE
+    runs: DataFrame, study: Study = STUDY, rule: GhostRule = RULE, wildest_gain: int = WILDEST_GAIN
 ) -> DataFrame:
     """The held-out runs seen from start to end, with their real and predicted final delay."""
     whole = runs.where(
         (F.col("status") == "complete") & (F.col("first_sequence") <= rule.max_first_stop)
     ).dropna(subset=["first_delay", "final_delay"])
     earlier, held_out = _split(whole, study)
-    scored = fit_final_delay(earlier, study)(held_out)
+    scored = fit_final_delay(earlier, study, wildest_gain)(held_out)
     return scored.select(*RUN_KEY, "first_delay", "final_delay", "predicted_delay")
 
 

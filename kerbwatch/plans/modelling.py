@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.models import disruptions, effects, forecasts, profiles, significance
+from kerbwatch.models import disruptions, effects, forecasts, profiles, redesign, significance
+from kerbwatch.operators.outages import collector_outages
 from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 
 
@@ -28,6 +29,19 @@ def route_hour_effects(spark: SparkSession, source: str, *, study: Study = STUDY
     return effects.route_hour_effects(Inputs(spark, source).observations, study)
 
 
+def redesign_effect(
+    spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
+) -> DataFrame:
+    """By how many points an operator's redesigned routes differ from its others, hour for hour.
+
+    ``measure`` is ``lost_pct`` or ``on_time_pct``, and each finished or lost run is a sample.
+    ``std_error`` allows for the runs of a route being alike, and needs ten routes.
+    """
+    inputs = Inputs(spark, source)
+    samples = redesign.run_measures(inputs.observations, inputs.stop_counts, study, rule)
+    return redesign.redesign_effect(samples)
+
+
 def route_delay_profiles(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
     """Routes in four clusters by the shape of their delay over a weekday.
 
@@ -49,10 +63,19 @@ def loss_risk_model(
 
 
 def final_delay_model(
-    spark: SparkSession, source: str, *, study: Study = STUDY, rule: GhostRule = RULE
+    spark: SparkSession,
+    source: str,
+    *,
+    study: Study = STUDY,
+    rule: GhostRule = RULE,
+    wildest_gain: int = forecasts.WILDEST_GAIN,
 ) -> DataFrame:
-    """For the runs of the study's last two days, the final delay as predicted when they set off."""
-    return forecasts.backtest_final_delay(Inputs(spark, source).runs(study, rule), study, rule)
+    """For the runs of the study's last two days, the final delay as predicted when they set off.
+
+    In learning, a run counts as gaining at most ``wildest_gain`` seconds per stop; 0 lifts that.
+    """
+    runs = Inputs(spark, source).runs(study, rule)
+    return forecasts.backtest_final_delay(runs, study, rule, wildest_gain)
 
 
 def disruption_episodes(
@@ -62,8 +85,10 @@ def disruption_episodes(
 
     Normal is learnt for each route and hour from the whole history. ``kind`` is ``delay`` or
     ``loss``. ``observed`` and ``normal`` are typical seconds or the lost share, and ``score`` is
-    how many standard errors lie between them.
+    how many standard errors lie between them. ``during_outage`` warns that the collector was down
+    for ``outage_minutes`` of the episode, which makes running buses look lost.
     """
     inputs = Inputs(spark, source)
     hours = disruptions.route_hours(inputs.observations, inputs.stop_counts, study, rule)
-    return disruptions.episodes(disruptions.with_normal(hours, study))
+    episodes = disruptions.episodes(disruptions.with_normal(hours, study))
+    return disruptions.with_outages(episodes, collector_outages(inputs.observations))

@@ -11,11 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.models import forecasts, profiles
+from kerbwatch.models import disruptions, forecasts, profiles
 from kerbwatch.models.profiles import BANDS
 from kerbwatch.plans import flags, modelling
+from tests.planted import town_with_known_causes
 from tests.rows import calls, flag, observation, position
-from tests.support import at, column_of, rows_of, stated, table_of, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    column_of,
+    rows_of,
+    stated,
+    table_of,
+    tuples_of,
+    write_tables,
+)
 
 FIRST_HELD_OUT = date(2026, 3, 30)
 PROFILE = "route_id string, " + ", ".join(f"{band} bigint" for band in BANDS)
@@ -51,6 +61,34 @@ def test_routes_that_share_no_hour_are_adjusted_separately(spark, tmp_path):
     assert column_of(fitted, "route_id", "adjusted_mean") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("tables", ["odd_town", "town"])
+def test_the_redesign_effect_is_that_of_a_full_regression(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    runs = stated(folder, "whole_runs").to_pandas().query("status in ('complete', 'lost')")
+    runs["lost_pct"], expected = 100.0 * (runs["status"] == "lost"), []
+    for measure in ("lost_pct", "on_time_pct"):
+        for operator, rows in runs.dropna(subset=measure).groupby("operator"):
+            hours = pd.get_dummies(rows["first_seen"].dt.floor("h"), dtype=float)
+            design = np.column_stack([rows["spine"] != "legacy", hours])
+            solver, routes = np.linalg.pinv(design), rows["route_id"].nunique()
+            residuals = rows[measure] - design @ solver @ rows[measure]
+            error = np.linalg.norm((solver[0] * residuals).groupby(rows["route_id"]).sum())
+            known = np.linalg.matrix_rank(design) == design.shape[1]
+            expected.append(
+                {
+                    "operator": operator,
+                    "measure": measure,
+                    "runs": len(rows),
+                    "redesigned_runs": int(design[:, 0].sum()),
+                    "routes": routes,
+                    "effect": float(solver[0] @ rows[measure]) if known else None,
+                    "std_error": float(error) if known and routes >= 10 else None,
+                }
+            )
+    assert any(row["effect"] for row in expected)
+    assert_same_rows(modelling.redesign_effect(spark, folder), expected)
+
+
 def assert_settled(clustered: pd.DataFrame, clusters: int) -> None:
     points, own = clustered[list(BANDS)].astype(float), clustered["cluster_id"]
     assert sorted(set(own)) == list(range(clusters))
@@ -140,7 +178,20 @@ def test_forecasts_are_finite_and_blind_to_held_out_outcomes(
     assert all(isfinite(value) for *_, value in first)
 
 
-def test_planted_disruptions_are_found_and_one_very_late_bus_is_not(spark, tmp_path):
+def test_wild_gains_are_clipped_unless_that_is_turned_off(spark, tmp_path):
+    rows = [
+        observation("t1", stop, f"2026-03-{day} 08:00", delay=delay)
+        for day in (24, 31)
+        for stop, delay in ((1, 10), (10, 7210))
+    ]
+    source = write_tables(tmp_path, trip_observations=rows, stop_times=calls("t1", 10))
+    for wildest_gain, predicted in ((60, 610), (0, 7210)):
+        scored = modelling.final_delay_model(spark, source, wildest_gain=wildest_gain)
+        assert tuples_of(scored, "predicted_delay") == [(predicted,)]
+
+
+@pytest.mark.parametrize("jam, wild", [(400, 1500), (2400, 7200), (7200, 86_400)])
+def test_planted_disruptions_are_found_and_one_very_late_bus_is_not(spark, tmp_path, jam, wild):
     dice, rows = Random(0), []
     starts = [
         at(f"2026-03-{day} {hour:02}:{minute:02}")
@@ -153,7 +204,7 @@ def test_planted_disruptions_are_found_and_one_very_late_bus_is_not(spark, tmp_p
             jammed = route == "r1" and at("2026-03-25 10:00") <= start < at("2026-03-25 12:00")
             straggler = (route, start) == ("r2", at("2026-03-26 09:10"))
             blackout = (start.day, start.hour) == (27, 14) and route != "r8"
-            delay = int(dice.gauss(90, 60)) + 400 * jammed + 1500 * straggler
+            delay = int(dice.gauss(90, 60)) + jam * jammed + wild * straggler
             stops = (1, 2) if blackout or dice.random() < 0.03 else (1, 10)
             trip = f"{route} {start:%H%M}"
             rows += [observation(trip, stop, start, route_id=route, delay=delay) for stop in stops]
@@ -167,6 +218,16 @@ def test_planted_disruptions_are_found_and_one_very_late_bus_is_not(spark, tmp_p
     ]
 
 
+def test_episodes_say_how_long_the_collector_was_down():
+    hours = [(at(start), at(end)) for start, end in (("08:00", "10:00"), ("11:00", "12:00"))]
+    gaps = [(at(start), at(end)) for start, end in (("07:30", "08:10"), ("08:50", "11:00"))]
+    labelled = disruptions.with_outages(
+        table_of("started_at timestamp, ended_at timestamp", hours),
+        table_of("gap_start timestamp, gap_end timestamp", gaps),
+    )
+    assert tuples_of(labelled, "outage_minutes", "during_outage") == [(0, False), (80, True)]
+
+
 def test_episodes_in_odd_tables_are_well_formed(spark, odd_town):
     for episode in rows_of(modelling.disruption_episodes(spark, odd_town)):
         assert episode["started_at"] < episode["ended_at"] and episode["routes"]
@@ -186,7 +247,8 @@ def test_each_cause_is_recognised_by_its_trace(spark, tmp_path):
     }
     rows, fixes = [], [position("turned back", "next trip", "09:30")]
     for trip, (stop, lost_at, latitude) in ends.items():
-        rows += [observation(trip, 1, "09:00"), observation(trip, stop, lost_at)]
+        route = {"route_id": trip} if "tunnel" in trip else {}
+        rows += [observation(trip, 1, "09:00", **route), observation(trip, stop, lost_at, **route)]
         fixes.append(position(trip, trip, lost_at))
         fixes += [position(trip, trip, "09:25", latitude)] if latitude else []
     healthy = {f"healthy {n}": at("08:00") + timedelta(minutes=n) for n in (*range(181), 240)}
@@ -196,7 +258,7 @@ def test_each_cause_is_recognised_by_its_trace(spark, tmp_path):
         trip_observations=rows,
         vehicle_positions=fixes,
         stop_times=[call for trip in [*ends, *healthy] for call in calls(trip, 10)],
-        ghost_bus_candidates=[flag(trip, "09:00", "09:00") for trip in ends],
+        ghost_bus_candidates=[flag(trip, "09:00", end[1]) for trip, end in ends.items()],
         bus_stops=[
             {"stop_id": f"s{number}", "stop_lat": 51 + number / 50, "stop_lon": -13}
             for number in range(11)
@@ -213,6 +275,16 @@ def test_each_cause_is_recognised_by_its_trace(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_causes_that_completion_cannot_tell_apart_are_found_among_noise(spark, tmp_path, seed):
+    tables, truth = town_with_known_causes(seed)
+    found = flags.ghost_cause_attribution(spark, write_tables(tmp_path, **tables))
+    causes = column_of(found, "trip_id", "cause")
+    for cause in set(truth.values()):
+        assert np.mean([causes[trip] == cause for trip in truth if truth[trip] == cause]) >= 0.6
+    assert np.mean([causes[trip] == truth[trip] for trip in truth]) >= 0.8
+
+
 def test_every_odd_flag_gets_exactly_one_cause(spark, odd_town):
     causes = column_of(flags.ghost_cause_attribution(spark, odd_town), "trip_id", "cause")
     outcomes = column_of(stated(odd_town, "ghost_flag_outcomes"), "trip_id", "outcome")
