@@ -97,18 +97,14 @@ def lost_kilometres(due: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
-def excess_wait(
+def call_times(
     scheduled_trips: DataFrame,
     stop_times: DataFrame,
     observations: DataFrame,
     routes: DataFrame,
     study: Study = STUDY,
 ) -> DataFrame:
-    """Per route, the mean daytime wait of a passenger who turns up at random, planned and real.
-
-    That wait is the sum of squared gaps between buses over twice the sum of gaps. Buses due in the
-    same second leave no gap, so a stop's day is reduced to its distinct seconds before sorting.
-    """
+    """The ``second`` at which each daytime call was due and, with ``is_real``, was made."""
     planned = F.col("arrival_secs").cast("long")
     opens, closes = DAYTIME_SECONDS
     trips = in_scope(scheduled_trips, routes).drop("trip_headsign")
@@ -119,15 +115,22 @@ def excess_wait(
         .where(F.col("service_date") <= study.last_day)
     )
     served = observations.select(*OBSERVATION_KEY, F.zeroifnull(DELAY).alias("delay"))
-    queue = ["route_id", "direction_id", "stop_id", "service_date", "is_real"]
     times = F.stack(F.lit(2), F.lit(False), planned, F.lit(True), planned + F.col("delay"))
-    seconds = (
+    return (
         merge_join(calls, served, OBSERVATION_KEY, "left")
         .select("*", times.alias("is_real", "second"))
         .where(F.col("second").isNotNull())
-        .groupBy(*queue, "second")
-        .count()
     )
+
+
+def excess_wait(times: DataFrame) -> DataFrame:
+    """Per route, the planned and real wait for :func:`call_times` of a passenger who just turns up.
+
+    That wait is the sum of squared gaps between buses over twice the sum of gaps. Buses due in the
+    same second leave no gap, so a stop's day is reduced to its distinct seconds before sorting.
+    """
+    queue = ["route_id", "direction_id", "stop_id", "service_date", "is_real"]
+    seconds = times.groupBy(*queue, "second").count()
     before = F.lag("second").over(window_by(*queue).orderBy("second"))
     gap, is_real = F.col("gap"), F.col("is_real")
 

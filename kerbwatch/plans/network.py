@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
-from kerbwatch.operators import adherence, journeys, movement, reach, timetable
+from kerbwatch.operators import adherence, frequency, journeys, movement, reach, timetable
+from kerbwatch.operators.editions import edition_changes
 from kerbwatch.session import checkpoint, side_by_side
-from kerbwatch.settings import STUDY, Study
+from kerbwatch.settings import RULE, STUDY, GhostRule, Study
 from kerbwatch.sources.csv_files import read_stop_times_csv
 from kerbwatch.store import layouts
 from kerbwatch.store.warehouse import Warehouse
@@ -44,6 +45,27 @@ def load_timetable_stop_counts(
     return timetable.trip_summaries(counts.read())
 
 
+def timetable_edition_changes(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    editions: dict[int, str] | None = None,
+    rule: GhostRule = RULE,
+) -> DataFrame:
+    """Publish ``edition_changes``: the calls that each timetable release added, removed or moved.
+
+    ``finish_looks_lost`` warns of a trip that was shortened so much that a finished run will be
+    flagged, since sweeps expect its longest edition. ``editions`` names CSV files to read instead
+    of the ``stop_times`` table.
+    """
+    if editions:
+        stop_times = checkpoint(read_stop_times_csv(spark, editions))
+    else:
+        stop_times = Inputs(spark, source).read("stop_times")
+    return Warehouse(spark, output).publish("edition_changes", edition_changes(stop_times, rule))
+
+
 def unseen_scheduled_trips(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
     """Timetabled runs that never appeared in the feed at all, which no ghost sweep can see.
 
@@ -69,10 +91,24 @@ def measured_excess_wait(spark: SparkSession, source: str, *, study: Study = STU
     The passenger turns up at random between 06:00 and 23:00. Missing and bunched buses lengthen the
     wait; buses that are all equally late do not.
     """
+    return adherence.excess_wait(_call_times(Inputs(spark, source), study))
+
+
+def frequent_service_access(
+    spark: SparkSession,
+    source: str,
+    *,
+    study: Study = STUDY,
+    walk_metres: float = frequency.WALK_METRES,
+) -> DataFrame:
+    """Per stop and day, whether a bus comes every 10 or 15 minutes nearby, planned and really.
+
+    A gap is the longest stretch from 07:00 to 19:00 without a bus of any route, in seconds. The
+    tier goes by the best stop within ``walk_metres``.
+    """
     inputs = Inputs(spark, source)
-    trips, stop_times = inputs.read("scheduled_trips"), inputs.read("stop_times")
-    routes = inputs.read("route_lists")
-    return adherence.excess_wait(trips, stop_times, inputs.observations, routes, study)
+    gaps = frequency.longest_gaps(_call_times(inputs, study))
+    return frequency.frequent_service(gaps, inputs.read("bus_stops"), walk_metres)
 
 
 def timetable_delay_check(spark: SparkSession, source: str, *, study: Study = STUDY) -> DataFrame:
@@ -144,3 +180,9 @@ def reach_from_centre(
 def _due_runs(inputs: Inputs, study: Study) -> DataFrame:
     trips, stop_times = inputs.read("scheduled_trips"), inputs.read("stop_times")
     return adherence.due_runs(trips, stop_times, inputs.observations, inputs.catalog, study)
+
+
+def _call_times(inputs: Inputs, study: Study) -> DataFrame:
+    trips, stop_times = inputs.read("scheduled_trips"), inputs.read("stop_times")
+    routes = inputs.read("route_lists")
+    return adherence.call_times(trips, stop_times, inputs.observations, routes, study)

@@ -1,16 +1,8 @@
--- uses: planned_runs, timed_calls
-WITH calls AS (
-    SELECT p.route_id, p.direction_id, stop_id, service_date, arrival_secs::DOUBLE AS planned,
-        CASE WHEN o.operator IS NOT NULL THEN planned + coalesce(reported_delay_seconds, 0) END
-            AS served
-    FROM planned_runs p JOIN timed_calls USING (trip_id)
-    LEFT JOIN trip_observations o USING (trip_id, stop_id, stop_sequence, service_date)
-    WHERE in_force AND arrival_secs >= 21600 AND arrival_secs < 82800
-        AND service_date < DATE '2026-04-01' AND p.route_id IN (SELECT route_id FROM route_lists)
-), gaps AS (
+-- uses: daytime_calls
+WITH gaps AS (
     SELECT route_id, served, planned - lag(planned) OVER (queue ORDER BY planned) AS planned_gap,
         served - lag(served) OVER (queue ORDER BY served) AS real_gap
-    FROM calls WINDOW queue AS (PARTITION BY route_id, direction_id, stop_id, service_date)
+    FROM daytime_calls WINDOW queue AS (PARTITION BY route_id, direction_id, stop_id, service_date)
 )
 SELECT route_id, count(*) AS calls, count(served) AS served_calls,
     sum(planned_gap ** 2) / nullif(120 * sum(planned_gap), 0) AS planned_wait,
