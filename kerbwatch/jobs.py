@@ -17,7 +17,7 @@ from kerbwatch.plans import (
     publishing,
     quality,
 )
-from kerbwatch.streaming import collector, dashboard, watch
+from kerbwatch.streaming import audit, collector, dashboard, watch
 
 Job = Callable[..., DataFrame]
 
@@ -35,6 +35,7 @@ _MODULES = (
     collector,
     watch,
     dashboard,
+    audit,
 )
 
 

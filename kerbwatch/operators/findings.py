@@ -12,17 +12,31 @@ from kerbwatch.settings import STUDY, Study
 
 def route_days(observations: DataFrame, flags: DataFrame, catalog: DataFrame) -> DataFrame:
     """Trips, delay and ghost flags per route and day, with the sums needed to regroup them."""
-    seen = observations.groupBy("route_id", "service_date").agg(
+    return labelled_route_days(observed_route_days(observations), flags, catalog)
+
+
+def observed_route_days(observations: DataFrame) -> DataFrame:
+    """The part of :func:`route_days` that comes from observations."""
+    return observations.groupBy("route_id", "service_date").agg(
         F.count("*").alias("observations"),
         F.countDistinct("trip_id").alias("trips"),
         F.count(DELAY).alias("delays"),
         F.sum(DELAY).alias("delay_seconds"),
     )
-    flagged = flags.groupBy("route_id", utc_date("last_seen").alias("service_date")).agg(
-        F.count("*").alias("ghosts")
-    )
-    days = seen.join(flagged, ["route_id", "service_date"], "full").fillna(0)
-    return with_route_labels(days, catalog, keep_unlisted=True).select(
+
+
+def labelled_route_days(
+    observed: DataFrame, flags: DataFrame, catalog: DataFrame, positions: DataFrame | None = None
+) -> DataFrame:
+    """Complete :func:`observed_route_days` with labels, flags and any ``positions``."""
+    counted = {"ghosts": (flags, "last_seen")}
+    if positions is not None:
+        counted["positions"] = (positions, "collected_at")
+    days = observed
+    for name, (rows, at) in counted.items():
+        by_day = rows.groupBy("route_id", utc_date(at).alias("service_date"))
+        days = days.join(by_day.agg(F.count("*").alias(name)), ["route_id", "service_date"], "full")
+    return with_route_labels(days.fillna(0), catalog, keep_unlisted=True).select(
         "route_id",
         "service_date",
         "operator",
@@ -32,7 +46,7 @@ def route_days(observations: DataFrame, flags: DataFrame, catalog: DataFrame) ->
         "delays",
         "delay_seconds",
         (F.try_divide("delay_seconds", "delays") / 60).alias("mean_minutes"),
-        "ghosts",
+        *counted,
     )
 
 

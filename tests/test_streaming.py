@@ -1,10 +1,13 @@
 """The live jobs: neither batch boundaries, repeats, late rows nor stops may change the result."""
 
+from collections import Counter
+from datetime import timedelta
 from operator import itemgetter
 from random import Random
 
 import pytest
 
+from kerbwatch.inputs import Inputs
 from kerbwatch.jobs import all_jobs
 from kerbwatch.operators.observations import OBSERVATION_COLUMNS
 from kerbwatch.operators.positions import POSITION_COLUMNS
@@ -12,15 +15,17 @@ from kerbwatch.plans.collection import expire_vehicle_positions
 from kerbwatch.settings import Pace
 from kerbwatch.sources.schemas import INPUT_TABLES
 from kerbwatch.store.updates import merge_positions
-from kerbwatch.streaming import collector, dashboard, watch
+from kerbwatch.streaming import audit, collector, dashboard, watch
 from tests.by_hand import Collector
-from tests.rows import NETWORK, calls, listing, position, report
+from tests.rows import NETWORK, calls, listing, observation, position, report, response, stop_update
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     at,
     column_of,
     land,
+    rows_of,
+    rows_written,
     stated,
     stopped_before_commit,
     stored_rows,
@@ -69,11 +74,12 @@ def run_with_a_stop(job, spark, source, output, feed, rows, stopped_at):
 def test_batches_and_a_stop_end_in_the_stated_result(
     spark, odd_town, tmp_path, kept, name, stopped_at
 ):
-    source, rows = without_feed(odd_town, tmp_path, "feed_entities")
+    feed = "feed_snapshots" if name == "stream_landing_lag" else "feed_entities"
+    source, rows = without_feed(odd_town, tmp_path, feed)
     if name == "stream_ghost_sweeps":
         rows.sort(key=itemgetter("landed_at"))
     job = all_jobs()[name]
-    result = run_with_a_stop(job, spark, source, kept.folder, "feed_entities", rows, stopped_at)
+    result = run_with_a_stop(job, spark, source, kept.folder, feed, rows, stopped_at)
     assert_same_table(result, stated(odd_town, name))
 
 
@@ -123,6 +129,70 @@ def test_a_corrupt_file_of_one_feed_does_not_hold_up_the_other(spark, tmp_path,
     assert tuples_of(kept.read("vehicle_positions"), "latitude") == [(51.5,)]
 
 
+def test_a_landed_file_with_an_error_status_is_failed_not_corrupt(spark, tmp_path, kept):
+    source, landing = write_tables(tmp_path, **NETWORK), tmp_path / "landing"
+    landing.mkdir()
+    # A made-up error page.
+    (landing / "trip_updates-20260401T180000Z.http503.pb").write_bytes(b"<html>Try again</html>")
+    (landing / "vehicles-20260401T180000Z.timeout.pb").write_text("timed out")
+    run_log = collector.collect_poll_cycle(spark, source, kept.folder, landing=str(landing))
+    assert tuples_of(run_log, "responses", "failed", "corrupt") == [(2, 2, 0)]
+
+
+@pytest.mark.parametrize("job", [collector.collect_poll_cycle, collector.stream_observations])
+def test_a_batch_of_one_row_writes_one_row_and_may_keep_a_zero(spark, tmp_path, kept, job):
+    stored = [observation("t1", stop, "08:00", delay=60) for stop in range(500)]
+    source = write_tables(tmp_path, trip_observations=stored, **NETWORK)
+    for minute in range(3):
+        update = listing("t1", f"09:0{minute}", stop_update(1, delay=0))
+        land(source, "feed_entities", [update])
+        land(source, "feed_snapshots", [response("trip_updates", update)])
+    job(spark, source, kept.folder, keep_zero=True, pace=FILE_BY_FILE)
+    assert rows_written(kept.folder, "trip_observations") == 3
+    delays = tuples_of(kept.read("trip_observations"), "reported_delay_seconds")
+    assert delays == [(0,)] + [(60,)] * 499
+
+
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE])
+def test_landing_lag_counts_every_response_however_late_its_file(spark, tmp_path, pace):
+    source = write_tables(tmp_path)
+    prompt = response("vehicles", report("v1", "t1", "08:00"))
+    failed = response("vehicles", report("v1", "t1", "08:01", landed="08:04"), http_status=None)
+    old = response("vehicles", report("v1", "t1", "2026-03-27 08:00"))
+    for file in ([prompt], [failed], [prompt], [old]):
+        land(source, "feed_snapshots", file)
+    lags = dashboard.stream_landing_lag(spark, source, pace=pace)
+    assert tuples_of(lags, *lags.columns) == [
+        (at("2026-03-27 08:00"), 1, 0, 0, 0),
+        (at("08:00"), 2, 1, 90, 180),
+    ]
+
+
+@pytest.mark.parametrize("stopped_at", ["sweep_news", "live_route_days"])
+def test_the_live_audit_ends_like_its_parts(spark, odd_town, tmp_path, kept, stopped_at):
+    source, rows = without_feed(odd_town, tmp_path / "live", "feed_snapshots")
+    rows.sort(key=itemgetter("landed_at"))
+    job, end, by_hand = audit.feed_to_dashboard, rows[-1]["landed_at"], Collector(odd_town)
+    extract = run_with_a_stop(job, spark, source, kept.folder, "feed_snapshots", rows, stopped_at)
+
+    tables = {name: stored_rows(odd_town, name) for name in INPUT_TABLES}
+    updates = [e for r in by_hand.responses if r["feed"] == "trip_updates" for e in r["entities"]]
+    tables["feed_entities"] = [*updates, report("last", "to land", end)]
+    flags = rows_of(stated(write_tables(tmp_path / "swept", **tables), "stream_ghost_sweeps"))
+    tables["ghost_bus_candidates"] += flags
+    tables["trip_observations"] = by_hand.observations()
+    expected = stated(write_tables(tmp_path / "final", **tables), "dashboard_route_days")
+    assert_same_table(extract.where("observations + ghosts > 0").drop("positions"), expected)
+
+    recent = [p for p in by_hand.positions() if p["collected_at"] > end - timedelta(hours=6)]
+    days = Counter((fix["route_id"], fix["collected_at"].date()) for fix in recent)
+    counted = extract.where("positions > 0 OR observations + ghosts = 0")
+    assert flags and recent and kept.read("vehicle_positions").count() == len(recent)
+    assert tuples_of(counted, "route_id", "service_date", "positions") == sorted(
+        (*day, count) for day, count in days.items()
+    )
+
+
 def test_positions_can_be_expired_in_the_middle_of_a_batch(spark, tmp_path, kept, monkeypatch):
     stored = [position("expired", "t1", "09:00"), position("recent", "t1", "17:00")]
     landed = [report("new", "t1", "18:01")]
@@ -149,6 +219,36 @@ def test_a_live_sweep_sees_only_what_had_landed(spark, tmp_path, kept):
     assert logged == {at("18:30"): 1, at("19:00"): 0}
 
 
+def test_restarting_after_every_file_changes_no_live_sweep(spark, tmp_path, kept):
+    source = write_tables(tmp_path, stop_times=calls("late", 10) + calls("prompt", 10), **NETWORK)
+
+    def flags_after(*entities: dict) -> dict:
+        land(source, "feed_entities", list(entities))
+        flags = watch.stream_ghost_sweeps(spark, source, kept.folder)
+        return column_of(flags, "trip_id", "sweep_at")
+
+    assert flags_after(listing("late", "18:01", 1), listing("prompt", "18:01", 1)) == {}
+    assert flags_after(report("v1", "other", "18:30")).keys() == {"late", "prompt"}
+    assert kept.read("ghost_bus_candidates").isEmpty()
+    assert flags_after(listing("prompt", "18:10", 10, landed="18:30")) == {"late": at("18:30")}
+    assert flags_after(listing("late", "18:10", 10, landed="19:00")) == {"late": at("18:30")}
+    logged = tuples_of(kept.read("sweep_log"), "sweep_at", "inserted", "provisional")
+    assert logged == [(at("18:30"), 1, False), (at("19:00"), 0, True)]
+
+
+def test_a_late_row_rewrites_one_hour_and_reads_no_timetable(spark, tmp_path, kept, monkeypatch):
+    trips = {f"t{hour}": f"{hour}:10" for hour in range(10, 18)}
+    timetable = [call for trip in trips for call in calls(trip, 10)]
+    entities = [listing(trip, seen, 1) for trip, seen in trips.items()]
+    source = write_tables(tmp_path, stop_times=timetable, feed_entities=entities, **NETWORK)
+    land(source, "feed_entities", [listing("t10", "10:20", 10, landed="18:00")])
+    read, opened = Inputs.read, []
+    monkeypatch.setattr(Inputs, "read", lambda self, name: opened.append(name) or read(self, name))
+    alerts = watch.stream_silence_alerts(spark, source, kept.folder, pace=FILE_BY_FILE)
+    assert tuples_of(alerts, "trip_id") == [(f"t{hour}",) for hour in range(11, 17)]
+    assert rows_written(kept.folder, "trip_spells") == 8 + 1 and opened.count("stop_times") == 1
+
+
 def test_an_alert_is_raised_by_silence_and_withdrawn_by_a_late_row(spark, tmp_path, kept):
     source = write_tables(tmp_path, stop_times=calls("t1", 10), **NETWORK)
 
