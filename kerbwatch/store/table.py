@@ -5,7 +5,7 @@ Here every write goes to a new folder, and takes effect when a small numbered fi
 lists the folders making up the table::
 
     <table>/data/<write>/part=<number>/*.parquet
-    <table>/versions/0000000007.json
+    <table>/versions/<thousands>/0000000007.json
 
 Only what changes is written, and a reader keeps the version that it opened. Of two jobs that
 change the same version, the second finds its number taken and gets a ``FileExistsError``.
@@ -74,8 +74,8 @@ class Table:
         self.layout = layout
         self._janitor = janitor
         self._folder = Folder(spark, f"{root}/{layout.name}")
-        newest = self._folder.last_name("versions/*.json")
-        state = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
+        newest = self._newest_version()
+        state = json.loads(self._folder.read_text(_version_file(newest))) if newest else {}
         self.version: int = state.get("version", 0)
         self.marks: dict = state.get("marks", {})
         self._schema = layout.schema or state.get("schema")
@@ -145,13 +145,19 @@ class Table:
     def obsolete_paths(self) -> list[str]:
         """Older version files, and data that this version does not use or that is being written."""
         live = self._live_paths()
-        older = (f"versions/{name}" for name in self._folder.names("versions/*.json"))
-        unused = [path for path in older if path < _version_file(self.version)]
+        versions = map(_version_of, self._folder.names("versions/*/*.json"))
+        unused = [_version_file(version) for version in versions if version < self.version]
         for write in self._folder.names("data/*"):
             parts = {f"data/{write}/{part}" for part in self._folder.names(f"data/{write}/part=*")}
             unused += sorted(parts - live) if parts & live else [f"data/{write}"]
         return [f"{self._folder.path}/{path}" for path in unused]
 
+    def _newest_version(self) -> int:
+        for thousands in reversed(self._folder.names("versions/*")):
+            if name := self._folder.last_name(f"versions/{thousands}/*.json"):
+                return _version_of(name)
+        return 0
+
     def _partition(self) -> Column:
         return self.layout.partition() if self.layout.partition else F.lit(0)
 
@@ -207,7 +213,7 @@ class Table:
             return
         version = self.version + 1
         # Its own number may be free again, if that version has been cleared away since.
-        if f"versions/{self._folder.last_name('versions/*.json') or ''}" >= _version_file(version):
+        if self._newest_version() >= version:
             raise FileExistsError(f"{self._folder.path} was changed by another job")
         state = {"version": version, "schema": self._schema, "marks": marks, "segments": segments}
         self._folder.create_text(_version_file(version), json.dumps(state))
@@ -218,4 +224,8 @@ class Table:
 
 
 def _version_file(version: int) -> str:
-    return f"versions/{version:010d}.json"
+    return f"versions/{version // 1000:07d}/{version:010d}.json"
+
+
+def _version_of(file_name: str) -> int:
+    return int(file_name.removesuffix(".json"))

@@ -126,7 +126,7 @@ def test_tidying_removes_only_what_this_run_wrote_and_no_longer_uses(spark, kept
     assert old not in files() and of_earlier_run < files()
     assert content(kept.table(NOTES)) == [(1, "newest"), (2, "live")]
 
-    assert not Path(kept.folder, "notes/versions/0000000002.json").exists()
+    assert sorted(int(file.stem) for file in files() if file.suffix == ".json") == [1, 3, 4]
     with pytest.raises(FileExistsError):
         stale_writer.append(notes((1, "too late")))
 
@@ -147,7 +147,7 @@ def test_obsolete_paths_cover_every_unused_file_and_no_other(kept):
     files = [file for kind in ("parquet", "json") for file in Path(kept.folder).rglob(f"*.{kind}")]
     needed = {str(file) for file in files if not any(map(file.is_relative_to, obsolete))}
     in_use = {urlparse(file).path for file in table.read().inputFiles()}
-    assert needed == in_use | {f"{kept.folder}/notes/versions/0000000003.json"}
+    assert needed == in_use | {f"{kept.folder}/notes/versions/0000000/0000000003.json"}
 
 
 def test_jobs_prefer_a_kept_table_and_open_only_the_days_they_need(spark, tmp_path, kept):
