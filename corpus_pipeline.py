@@ -25,7 +25,7 @@ from kerbwatch.session import build_session, new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the languages that ``lang`` names."""
+    """Drop texts that are null, have no letter, or fit none of the languages in ``lang``."""
     return keep_identified(docs, fit_language_model(docs, language_pieces()))
 
 
