@@ -20,7 +20,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def text_bytes() -> Column:
-    """``text`` in UTF-8, with null as the empty text and U+FFFD for any bytes that are not valid."""
+    """``text`` in UTF-8, with null as the empty text and U+FFFD for any invalid bytes."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).cast("binary")
 
 

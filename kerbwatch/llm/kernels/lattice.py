@@ -31,7 +31,7 @@ class PieceFinder:
 
 
 class Lattice:
-    """A graph with a node at each byte of some words laid end to end, and an edge for each piece."""
+    """A graph with a node at each byte of some words laid end to end, and an edge per piece."""
 
     def __init__(
         self, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray
@@ -72,7 +72,7 @@ class Lattice:
         weigh: Callable[[np.ndarray], np.ndarray],
         shape: tuple[int, ...] = (),
     ) -> np.ndarray:
-        """The log weight of all paths from its word's origin to each node, for all words in step."""
+        """The log weight of all paths to each node from its word's origin, all words in step."""
         nodes = self._bounds[-1] + 1
         totals = np.zeros((nodes + 1, *shape))
         # An origin is also the neighbouring word's last node, so it is read from a spare row.

@@ -29,10 +29,10 @@ class WeightedSampler:
 
     def sample(self, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample's feature and level. ``keys`` must be hashes themselves."""
-        parts = [slice(at, at + _FEATURES_PER_PASS) for at in range(0, len(keys), _FEATURES_PER_PASS)]
-        lowest, drawn = self._draw(keys[parts[0]], weights[parts[0]])
-        for part in parts[1:]:
-            low, rivals = self._draw(keys[part], weights[part])
+        cuts = range(_FEATURES_PER_PASS, len(keys), _FEATURES_PER_PASS)
+        passes = map(self._draw, np.split(keys, cuts), np.split(weights, cuts))
+        lowest, drawn = next(passes)
+        for low, rivals in passes:
             lowest, drawn = np.minimum(low, lowest), np.where(low < lowest, rivals, drawn)
         return drawn
 

@@ -169,8 +169,8 @@ def _expect(
         finder, languages = per_worker(PieceFinder, pieces), batch["language"].to_numpy()
         for language in np.unique(languages):
             own = batch.filter(languages == language)
-            lattice = finder.lattice(own["term"].to_pylist())
-            uses = lattice.expected_counts(log_probabilities[:, language], own["repeats"].to_numpy())
+            lattice, repeats = finder.lattice(own["term"].to_pylist()), own["repeats"].to_numpy()
+            uses = lattice.expected_counts(log_probabilities[:, language], repeats)
             used = np.flatnonzero(uses)
             yield {"piece": used, "language": np.full(len(used), language), "uses": uses[used]}
 
@@ -211,6 +211,7 @@ class _Scorer:
         scores = np.zeros((len(terms), self._width))
         for first in range(0, len(terms), _TERMS_PER_LATTICE):
             part = slice(first, first + _TERMS_PER_LATTICE)
-            scores[part] = self._finder.lattice(terms[part]).log_likelihoods(self._log_probabilities)
+            lattice = self._finder.lattice(terms[part])
+            scores[part] = lattice.log_likelihoods(self._log_probabilities)
         sums = slice_sums(scores, bounds_of(list(map(len, of_words))))
         return sums.ravel(), np.full(len(words), self._width)

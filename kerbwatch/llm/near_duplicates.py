@@ -124,7 +124,7 @@ def _components(links: DataFrame, member: str, label: str) -> DataFrame:
 
 
 def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``doc_id``, ``size`` and ``pivot``, for each distinct set of two or more texts."""
+    """``bucket``, ``doc_id``, ``size`` and ``pivot``, for each distinct set of several texts."""
     fields = "doc_id long, size long, typicality double, buckets array<long>"
     signed = checkpoint(map_partitions(vectors, partial(_sign, similarity=similarity), fields))
     members = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "size", "typicality")

@@ -78,7 +78,7 @@ class Route:
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame``, and free its shuffle files now rather than at some garbage collection."""
+    """Checkpoint ``frame``, and free its shuffle files now rather than at a garbage collection."""
     stored = checkpoint(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored

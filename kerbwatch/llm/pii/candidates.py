@@ -78,8 +78,9 @@ def candidate_spans(text: str, start: int, end: int) -> Iterator[Span]:
 
 def features(text: str, span: Span) -> list[float]:
     """Numbers that describe a span's format, and then its context."""
-    before, after = text[max(0, span.start - _CONTEXT) : span.start], text[span.end : span.end + _CONTEXT]
-    return [*_format(span.kind, text[span.start : span.end]), *_context(span.kind, before, after)]
+    kind, start, end = span
+    before, after = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
+    return [*_format(kind, text[start:end]), *_context(kind, before, after)]
 
 
 def _format(kind: str, found: str) -> list[float]:

@@ -22,7 +22,8 @@ _PERSONAL = {
     ),
     "ip": (
         *(":".join(["HHHH"] * 8), "2001:HHH:HHHH::HHHH:HHH:HHHH", "fe80::HHHH:HHH:HHHH:HHHH"),
-        *("2a0H:HHHH:HH::H", "1##[.]##[.]#[.]1##", "N#[.]1##[.]##[.]##", "1##.#.#.##", "N#.1##.##.1##"),
+        *("2a0H:HHHH:HH::H", "1##[.]##[.]#[.]1##", "N#[.]1##[.]##[.]##"),
+        *("1##.#.#.##", "N#.1##.##.1##"),
     ),
     "card": (
         *("4###############", "5###############", "################", "37#############"),
@@ -44,7 +45,10 @@ _PERSONAL = {
 _AMBIGUOUS = {
     "phone": ("N##-####", "N##N######", "N## ### ###"),
     "national_id": ("#########", "### ## ####"),
-    "secret": ("H" * 32, "H" * 40, "H" * 64, "X" * 22 + "==", "W##!XX", "X" * 12, "U" * 16 + "####"),
+    "secret": (
+        *("H" * 32, "H" * 40, "H" * 64),
+        *("X" * 22 + "==", "W##!XX", "X" * 12, "U" * 16 + "####"),
+    ),
 }
 _HARMLESS = (
     *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D 1#:3#:0#", "1#:2#:4#", "Y-Y", "Y - Y", "(Y-Y)", "Y Y Y Y"),

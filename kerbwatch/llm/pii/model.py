@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +59,11 @@ def _describe(chunk: pa.RecordBatch) -> Columns:
     columns = {"hash": [], "number": [], "kind": [], "label": [], "features": []}
     for row in chunk.to_pylist():
         text = row["text"].decode()
-        truth = {Span(*(span[name] for name in Span._fields)) for span in row["spans"] or () if span}
+        truth = {itemgetter(*Span._fields)(span) for span in row["spans"] or () if span}
         found = (span for line in lines_of_interest(text) for span in candidate_spans(text, *line))
         for number, span in enumerate(found):
-            values = row["hash"], number, KINDS.index(span.kind), span in truth, features(text, span)
+            kind = KINDS.index(span.kind)
+            values = row["hash"], number, kind, span in truth, features(text, span)
             for column, value in zip(columns.values(), values):
                 column.append(value)
     return columns

@@ -35,7 +35,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5
 def redact_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
     """All rows and columns of ``docs``, with the ``redacted`` text in place of ``text``."""
     found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), model, threshold)
-    return found.select(F.col("row").withField("text", F.col("redacted")).alias("row")).select("row.*")
+    redacted = F.col("row").withField("text", F.col("redacted"))
+    return found.select(redacted.alias("row")).select("row.*")
 
 
 def _find(encoded: list[bytes], model: SpanModel, threshold: float) -> Columns:

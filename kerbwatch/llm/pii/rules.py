@@ -49,7 +49,8 @@ def has_octets(text: str) -> bool:
 def passes_luhn(text: str) -> bool:
     """Whether the digits of ``text`` end in their Luhn check digit."""
     values = [int(digit) for digit in reversed(digits_of(text))]
-    return (sum(values[0::2]) + sum(2 * value - 9 * (value > 4) for value in values[1::2])) % 10 == 0
+    doubled = (2 * value - 9 * (value > 4) for value in values[1::2])
+    return (sum(values[0::2]) + sum(doubled)) % 10 == 0
 
 
 def iban_remainder(text: str) -> int:

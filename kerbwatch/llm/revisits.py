@@ -111,9 +111,8 @@ def _with_latest_response(events: DataFrame) -> DataFrame:
         .agg(F.max(response).alias("last"))
         .select("block", F.max("last").over(blocks_before).alias("inherited"))
     )
-    rows_before = (
-        Window.partitionBy("block", "url").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("block", "url").orderBy(*_ORDER)
+    rows_before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     latest = F.coalesce(
         F.last(F.when(is_response, F.col("handle")), ignorenulls=True).over(rows_before),
         F.when(F.col("inherited.url") == F.col("url"), F.col("inherited.handle")),
@@ -138,11 +137,13 @@ def _outcome(revisit: Column, original: Column) -> Column:
     # A weak tag vouches for either kind of stored tag, a strong one only for itself.
     same_tag = (tag == stored_tag) | (tag == F.concat(F.lit("W/"), stored_tag))
     none_at_all = F.when(F.coalesce(tag, stored_tag, modified, stored_modified).isNull(), True)
-    same_digest = revisit["payload_digest"] == original["payload_digest"]
-    agree = F.coalesce(same_tag, modified == stored_modified, F.when(same_digest, True), none_at_all)
-    verdicts = F.create_map(F.lit(True), F.lit("resolved"), F.lit(False), F.lit("validator_mismatch"))
-    return F.when(original.isNull(), "no_original").otherwise(
-        F.coalesce(verdicts[agree], F.lit("no_shared_validator"))
+    same_digest = F.when(revisit["payload_digest"] == original["payload_digest"], True)
+    agree = F.coalesce(same_tag, modified == stored_modified, same_digest, none_at_all)
+    return (
+        F.when(original.isNull(), "no_original")
+        .when(agree, "resolved")
+        .when(~agree, "validator_mismatch")
+        .otherwise("no_shared_validator")
     )
 
 

@@ -97,8 +97,8 @@ def test_validators_must_agree():
     for n, (stored, fresh, _) in enumerate(cases):
         records += [response("r", 0, stored, f"{PAGE}{n}"), revisit(str(n), 1, fresh, f"{PAGE}{n}")]
     result = rows_of(resolved(*records))
-    expected = {str(n): outcome for n, (*_, outcome) in enumerate(cases)} | {"by digest": "resolved"}
-    assert column_of(result, "record_id", "outcome") == expected
+    expected = {str(n): outcome for n, (*_, outcome) in enumerate(cases)}
+    assert column_of(result, "record_id", "outcome") == expected | {"by digest": "resolved"}
     assert all((row["payload"] is not None) == (row["outcome"] == "resolved") for row in result)
 
 
@@ -118,7 +118,7 @@ def test_only_permitted_headers_are_updated():
 @pytest.mark.parametrize("limit", [1 << 20, 0])
 def test_a_url_that_fills_many_blocks_matches_a_plain_search(spark, limit):
     dice, minutes = Random(0), Random(1).sample(range(5000), 900)
-    events = [(m, f"{PAGE}{dice.choice([0, 0, 0, *range(6)])}", dice.random() < 0.03) for m in minutes]
+    events = [(m, PAGE + dice.choice("000012345"), dice.random() < 0.03) for m in minutes]
     records = [(response if full else revisit)(str(m), m, uri=uri) for m, uri, full in events]
     expected = {}
     for minute, uri, full in events:
@@ -150,12 +150,8 @@ def test_nulls_ties_repeats_and_extreme_payloads():
         revisit("no date", None),
         (None,) * 10,
     ]
-    forward, backward = (
-        tuples_of(
-            resolve_revisits(with_clashing_columns(table_of(RECORDS, order))), "record_id", "payload"
-        )
-        for order in (records, records[::-1])
-    )
+    tables = (with_clashing_columns(table_of(RECORDS, rows)) for rows in (records, records[::-1]))
+    forward, backward = (tuples_of(resolve_revisits(t), "record_id", "payload") for t in tables)
     assert forward == backward
     assert forward[:2] == [("empty", b""), ("huge", b"x" * 5_000_000)]
     assert forward[2:4] == [("no date", None), ("no url", None)]
