@@ -64,17 +64,18 @@ def pack(
 
     Pieces are dealt by a hash into pools, which mixes sources and spreads copies of a text.
     ``expected_pieces`` sets the number of pools and may be rough. Spark sorts each pool by falling
-    ``length``, ties by the other columns, so the result does not depend on how the input is
-    partitioned, and a task keeps only the room left in its open windows. Sequence ids are unique
-    but have gaps. A length that is null or outside 1 to ``window`` is an error.
+    ``length``, ties by that hash, so the result does not depend on how the input is partitioned,
+    and a task keeps only the room left in its open windows. Sequence ids are unique but have
+    gaps. A length that is null or outside 1 to ``window`` is an error.
     """
     pools = parts_of(expected_pieces, pieces_per_pool)
     pieces = pieces.drop("sequence_id", "offset")
     ordered = (
         pieces.select(F.struct("*").alias("piece"), F.zeroifnull("length").alias("length"))
-        .withColumn("pool", F.pmod(F.xxhash64("piece"), pools))
+        .withColumn("hash", F.xxhash64(F.col("piece").cast("string")))
+        .withColumn("pool", F.pmod("hash", pools))
         .repartition("pool")
-        .sortWithinPartitions("pool", F.desc("length"), "piece")
+        .sortWithinPartitions("pool", F.desc("length"), "hash")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
