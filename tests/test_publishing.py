@@ -92,7 +92,8 @@ def test_a_report_can_be_kept_exported_and_cleaned_up_after(tmp_path, kept, caps
     assert file.read_text().splitlines()[1] == "Aldervane,legacy,1,20.0,20.0,20.0"
 
     cli.main(["obsolete", *output])
-    listed = [Path(line).parent.name for line in capsys.readouterr().out.splitlines()]
+    table, printed = Path(output[1], "completion_at_loss"), capsys.readouterr().out.splitlines()
+    listed = [Path(line).relative_to(table).parts[0] for line in printed]
     assert listed == ["versions", "data"]
 
 
