@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.corpus import corpus_size, ids_and_bytes, parts_of
-from kerbwatch.llm.kernels.arrays import covered, owners, ranges, records, runs
+from kerbwatch.llm.kernels.arrays import covered, mix, owners, ranges, records, runs
 from kerbwatch.llm.kernels.words import split_words, window_hashes
 from kerbwatch.llm.parcels import PARCELS, Route, settled
 from kerbwatch.llm.tasks import Columns, map_chunks, map_group_pairs
@@ -118,7 +118,8 @@ def _windows(chunk: pa.RecordBatch, width: int) -> np.ndarray:
 
     _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
     later = np.flatnonzero(doc_ids > doc_ids[firsts][groups])
-    sources, salt = windows[np.unique(firsts[groups[later]])], keys.sum()
+    sources = windows[np.unique(firsts[groups[later]])]
+    salt = mix(doc_ids.view(np.uint64)).sum()
     windows["key"][later] ^= salt
     sources["key"] ^= salt
     return np.concatenate([windows, sources])

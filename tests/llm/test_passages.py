@@ -66,10 +66,11 @@ def test_a_repeat_within_one_document_stays_and_a_long_copy_goes_whole():
     assert tuples_of(result, "doc_id", "n_words", "n_removed") == [(0, 3000, 0), (1, 3001, 3000)]
 
 
-def test_boilerplate_is_sent_once_per_chunk_under_its_own_key():
+@pytest.mark.parametrize("text", ["all rights reserved {}", "nothing but copies"])
+def test_boilerplate_is_sent_once_per_chunk_under_its_own_key(text):
     def keys_sent(first_id: int) -> np.ndarray:
         doc_ids = range(first_id, first_id + 500)
-        texts = [b"all rights reserved %d" % doc_id for doc_id in doc_ids]
+        texts = [text.format(doc_id).encode() for doc_id in doc_ids]
         chunk = pa.record_batch({"doc_id": doc_ids, "version": doc_ids, "text": texts})
         return passages._windows(chunk, 3)["key"]
 
