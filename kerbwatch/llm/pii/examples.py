@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.llm.pii.candidates import CUES, HARMLESS_CUES
 from kerbwatch.llm.pii.rules import KINDS, Span, iban_remainder, passes_luhn
 from kerbwatch.llm.tasks import Columns, map_partitions
+from kerbwatch.session import checkpoint
 
 # Formats. ``#`` is a digit, ``N`` one from 2 to 9, ``H`` a hex digit, ``U`` a capital, ``X`` a
 # letter or digit, ``W`` a word, ``Y`` a year, ``M`` a month and ``D`` a day.
@@ -83,11 +84,13 @@ def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
     def write(seeds: Sequence[int]) -> Columns:
         return dict(zip(("text", "spans"), zip(*map(invented_example, seeds))))
 
-    return map_partitions(
+    examples = map_partitions(
         spark.range(count),
         lambda batches: (write(batch["id"].to_pylist()) for batch in batches),
         "text string, spans array<struct<kind: string, start: long, end: long>>",
     )
+    # Fed straight into another Python step, this would double every executor's workers for good.
+    return checkpoint(examples)
 
 
 def invented_example(seed: int) -> tuple[str, list[Span]]:

@@ -1,14 +1,19 @@
 """Ways to run array code over a DataFrame, a bounded chunk or group at a time.
 
-The ``work`` that each takes returns columns by name, as anything that Arrow can convert.
+The ``work`` that each takes returns columns by name, as anything that Arrow can convert. On first
+use they ship this library to the executors, and limit the session's Arrow batches to 8 MB unless it
+has a limit of its own.
 """
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,17 @@ from pyspark.sql.types import StructType
 
 import kerbwatch
 from kerbwatch.llm.corpus import text_bytes
-from kerbwatch.session import new_folder
+from kerbwatch.session import shared_folder
 from kerbwatch.sources.folders import Folder
 
 Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over on both sides of the pipe, outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def annotate(
     docs: DataFrame,
@@ -40,24 +49,24 @@ def annotate(
     Only the texts, or the bytes of another ``source``, leave the JVM, and nothing is shuffled.
     """
     source = text_bytes() if source is None else source
-    schema, to_batch = _prepare(docs, fields)
+    step = _prepare(docs, fields)
 
-    @F.arrow_udf(schema)
+    @F.arrow_udf(step.schema)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for chunk in _chunk_slices(texts, CHUNK_BYTES):
-                yield to_batch(work(texts[chunk].to_pylist())).to_struct_array()
+                yield step.apply(work, texts[chunk].to_pylist()).to_struct_array()
 
     # Behind a generator the function runs once, however many of its fields later filters use.
-    return docs.drop(*schema.names).select("*", F.inline(F.array(annotations(source))))
+    return docs.drop(*step.schema.names).select("*", F.inline(F.array(annotations(source))))
 
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``work`` yields as it goes through the batches of each partition."""
-    schema, to_batch = _prepare(rows, fields)
-    return rows.mapInArrow(lambda batches: map(to_batch, work(batches)), schema)
+    step = _prepare(rows, fields)
+    return rows.mapInArrow(lambda batches: step.stream(work, batches), step.schema)
 
 
 def map_chunks(
@@ -74,8 +83,8 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], fields: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller must bound the groups' size."""
-    schema, to_batch = _prepare(rows, fields)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(to_batch(work(group))), schema)
+    step, groups = _prepare(rows, fields), rows.groupBy(key)
+    return groups.applyInArrow(lambda group: pa.table(step.apply(work, group)), step.schema)
 
 
 def map_group_pairs(
@@ -86,9 +95,8 @@ def map_group_pairs(
     fields: str,
 ) -> DataFrame:
     """Like :func:`map_groups`, for the groups of two frames that have the same ``key``."""
-    schema, to_batch = _prepare(left, fields)
-    both = left.groupBy(key).cogroup(right.groupBy(key))
-    return both.applyInArrow(lambda one, other: pa.table(to_batch(work(one, other))), schema)
+    step, both = _prepare(left, fields), left.groupBy(key).cogroup(right.groupBy(key))
+    return both.applyInArrow(lambda one, other: pa.table(step.apply(work, one, other)), step.schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -100,15 +108,10 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
 
 @lru_cache(maxsize=1)
 def per_worker(build: Callable[..., Any], *arguments: Any) -> Any:
-    """``build(*arguments)``, kept for the worker's next tasks until something else is built."""
+    """``build(*arguments)``, kept for the worker's next tasks until it is given other work."""
     return build(*arguments)
 
 
-def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """The slices of ``values`` between consecutive ``bounds``, as a column of lists."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
-
-
 def _chunk_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     before = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
     start = 0
@@ -118,13 +121,40 @@ def _chunk_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def _prepare(
-    rows: DataFrame, fields: str
-) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
-    _ship_library(rows.sparkSession.sparkContext)
-    schema = StructType.fromDDL(fields)
-    arrow_schema = to_arrow_schema(schema)
-    return schema, lambda columns: pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+@dataclass(frozen=True)
+class _Step:
+    """One kind of work as a Python worker sees it, known by the columns that it makes."""
+
+    schema: StructType
+    arrow_schema: pa.Schema
+
+    def apply(self, work: Callable[..., Columns], *inputs: Any) -> pa.RecordBatch:
+        _turn_to(*self.schema.names)
+        return self._batch(work(*inputs))
+
+    def stream(self, work: Callable[..., Iterable[Columns]], *inputs: Any) -> Iterator:
+        _turn_to(*self.schema.names)
+        return map(self._batch, work(*inputs))
+
+    def _batch(self, columns: Columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(dict(columns), self.arrow_schema)
+
+
+@lru_cache(maxsize=1)
+def _turn_to(*step: str) -> None:
+    """Workers outlive stages, so on a change of work hand back what the last one left behind."""
+    per_worker.cache_clear()
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(rows: DataFrame, fields: str) -> _Step:
+    spark, schema = rows.sparkSession, StructType.fromDDL(fields)
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return _Step(schema, to_arrow_schema(schema))
 
 
 @lru_cache(maxsize=1)
@@ -135,6 +165,6 @@ def _ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    folder = Folder(spark, new_folder(spark))
-    folder.create_file("kerbwatch-library.zip", archive.getvalue())
-    context.addPyFile(f"{folder.path}/kerbwatch-library.zip")
+    folder, name = Folder(spark, shared_folder(spark)), f"kerbwatch-{uuid4().hex}.zip"
+    folder.create_file(name, archive.getvalue())
+    context.addPyFile(folder.address_of(name))
