@@ -45,8 +45,8 @@ def write_token_store(
     """Tokenize every document and store the ids in ``path``, which must not exist yet.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first,
-    and rows that share an id go by their text. Other columns are left out, and no rows make an
-    empty store.
+    and rows that share an id go by a hash of their text. Other columns are left out, and no rows
+    make an empty store.
     """
     alphabet = tokenizer.alphabet()
 
@@ -72,7 +72,7 @@ def write_token_store(
             }
             written += len(ids)
 
-    shards = ids_and_bytes(docs).orderBy("doc_id", "text")
+    shards = ids_and_bytes(docs).orderBy("doc_id", F.xxhash64("text"))
     map_partitions(shards, encode, _FRAMES).write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
