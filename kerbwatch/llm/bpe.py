@@ -15,20 +15,26 @@ from kerbwatch.llm.kernels.backtracking import Decoder, Encoder
 from kerbwatch.llm.tasks import Columns, annotate, per_worker
 from kerbwatch.llm.tokens import ID_TYPE, id_bytes
 
+_ENCODED = "n_tokens long, ids binary"
+_DECODED = "decoded string"
 
-def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+
+def encode(docs: DataFrame, tokenizer_file: str | Path, and_decode: bool = False) -> DataFrame:
     """Add or replace ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
 
     Every row's text is encoded whole, whatever its other columns hold. A null or empty text has
-    no ids. The spelling of a special token in a text becomes that token; none is added.
+    no ids, and no rows give no rows. The spelling of a special token in a text becomes that token;
+    none is added. ``and_decode`` does the work of :func:`decode` too, in the same Python worker.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    decoder = Decoder(definition) if and_decode else None
 
     def work(texts: list[bytes]) -> Columns:
         ids, bounds = per_worker(Encoder, definition).encode(texts)
-        return {"n_tokens": np.diff(bounds), "ids": id_bytes(ids, bounds)}
+        columns = {"n_tokens": np.diff(bounds), "ids": id_bytes(ids, bounds)}
+        return columns | {"decoded": decoder.decode(ids, bounds)} if decoder else columns
 
-    return annotate(docs, work, "n_tokens long, ids binary")
+    return annotate(docs, work, f"{_ENCODED}, {_DECODED}" if decoder else _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -43,4 +49,4 @@ def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
         ids = [np.frombuffer(row, ID_TYPE) for row in packed]
         return {"decoded": decoder.decode(np.concatenate(ids), bounds_of(list(map(len, ids))))}
 
-    return annotate(encoded, work, "decoded string", F.coalesce("ids", F.lit(b"")))
+    return annotate(encoded, work, _DECODED, F.coalesce("ids", F.lit(b"")))

@@ -75,8 +75,7 @@ def predicted_languages(
 def bpe_round_trip(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE ids, and digests of them and of their decoding."""
     path = vocabulary_file(BYTE_TOKENIZER, vocabularies)
-    encoded = bpe.encode(_texts(spark, source), path)
-    return bpe.decode(encoded, path).select(
+    return bpe.encode(_texts(spark, source), path, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
