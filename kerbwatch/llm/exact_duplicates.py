@@ -1,8 +1,9 @@
 """Exact duplicates, found by a 128-bit hash and confirmed byte for byte, with no Python in tasks.
 
 Only hashes are shuffled to find the groups. The texts of rows that share a hash are then fetched
-and compared, so a collision never merges different texts. Groups are summed up by aggregates that
-run before each shuffle, and adaptive execution splits a huge group in the joins.
+and compared, so a collision never merges different texts. That is a second scan, and a shuffle join
+if those rows are too many to name in a broadcast. Groups are summed up by aggregates that run
+before each shuffle, and adaptive execution splits a huge group in the joins.
 
 A null text equals the empty one, and texts are compared whole. A null id stays only if its group
 has no other. No rows give no rows.
@@ -48,75 +49,80 @@ def compared_text(normalise: TextFunction = unchanged) -> Column:
     return normalise(F.coalesce(F.col("text"), F.lit("")))
 
 
-def mark_exact_duplicates(
-    docs: DataFrame,
-    normalise: TextFunction = unchanged,
-    keep: Keep = "smallest",
-    content_hash: TextFunction = md5_bytes,
-) -> DataFrame:
-    """Every row without its text, with ``keep_id``, ``group_size`` and ``kept`` added or replaced.
+class ExactGroups:
+    """The groups of ``docs`` whose texts ``normalise`` makes identical, found on construction.
 
-    Texts are equal if ``normalise`` makes them identical, and of those the row with the ``keep``
-    id stays. Repeats of a row all count in the size and get the same verdict.
+    Of each group, the row with the ``keep`` id stays.
     """
-    others = F.struct(*(f"`{name}`" for name in docs.drop("text", *_VERDICT).columns))
-    rows = _keyed(docs, others, normalise, content_hash)
-    hashed = checkpoint(rows.drop("content"))
-    suspects = _sharing_a_hash(hashed)
 
-    alone = hashed.join(suspects, "handle", "left_anti").select(
-        "row", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
-    )
-    compared = checkpoint(rows.join(suspects, "handle", "left_semi"))
-    groups = compared.groupBy("hash", "content").agg(
-        _CHOICES[keep]("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    # Stored groups are shuffled afresh, which is what lets a huge one be split in the join.
-    grouped = compared.join(checkpoint(groups).hint("merge"), ["hash", "content"])
-    return (
-        alone.unionByName(grouped.select(*alone.columns))
-        .select("row.*", "keep_id", "group_size")
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    )
+    def __init__(
+        self,
+        docs: DataFrame,
+        normalise: TextFunction = unchanged,
+        keep: Keep = "smallest",
+        content_hash: TextFunction = md5_bytes,
+    ) -> None:
+        self._keep = keep
+        content = normalise(F.coalesce(F.col("row.text"), F.lit("")))
+        # A handle finds a row again cheaply. If two rows share one, both just get compared.
+        handle = F.xxhash64("row.doc_id", "row.text")
+        self._rows = docs.select(F.struct("*").alias("row")).withColumn("handle", handle)
+        self._hashed = checkpoint(
+            self._rows.select(_without_text(), "handle", content_hash(content).alias("hash"))
+        )
+        shared = self._hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+        self._suspects = lookup(
+            self._hashed.join(lookup(shared), "hash", "left_semi").select("handle").distinct()
+        )
+        fetched = checkpoint(self._rows.join(self._suspects, "handle", "left_semi"))
+        self._compared = fetched.withColumns({"content": content, "hash": content_hash(content)})
+
+    def marked(self) -> DataFrame:
+        """Every row without its text, with ``keep_id``, ``group_size`` and ``kept`` added.
+
+        They replace columns of those names. Repeats of a row all count, and get the same verdict.
+        """
+        alone = self._hashed.join(self._suspects, "handle", "left_anti").select(
+            "row", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
+        )
+        groups = self._compared.groupBy("hash", "content").agg(
+            _CHOICES[self._keep]("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        )
+        # Stored groups are shuffled afresh, which is what lets a huge one be split in the join.
+        grouped = self._compared.select(_without_text(), "hash", "content").join(
+            checkpoint(groups).hint("merge"), ["hash", "content"]
+        )
+        return (
+            alone.unionByName(grouped.select(*alone.columns))
+            .select("row.*", "keep_id", "group_size")
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        )
+
+    def survivors(self) -> DataFrame:
+        """Exactly one whole row of every group. Of rows that tie on the id, a hash decides."""
+        doc_id, spelt_out = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
+        winner = {
+            "smallest": F.min_by("row", F.struct(doc_id.isNull(), doc_id, spelt_out)),
+            "largest": F.max_by("row", F.struct(doc_id, spelt_out)),
+        }[self._keep]
+        winners = self._compared.groupBy("hash", "content").agg(winner.alias("row"))
+        alone = self._rows.join(self._suspects, "handle", "left_anti")
+        return alone.select("row.*").union(winners.select("row.*"))
 
 
-def drop_exact_duplicates(
-    docs: DataFrame,
-    normalise: TextFunction = unchanged,
-    keep: Keep = "smallest",
-    content_hash: TextFunction = md5_bytes,
+def mark_exact_duplicates(
+    docs: DataFrame, normalise: TextFunction = unchanged, keep: Keep = "smallest"
 ) -> DataFrame:
-    """Exactly one whole row of every group of :func:`mark_exact_duplicates`.
+    """:meth:`ExactGroups.marked`, for a caller that needs nothing else of the groups."""
+    return ExactGroups(docs, normalise, keep).marked()
 
-    Of rows that tie on the id, the content of the row decides, so reruns agree.
-    """
-    rows = _keyed(docs, F.struct("*"), normalise, content_hash)
-    suspects = _sharing_a_hash(checkpoint(rows.select("handle", "hash")))
-    doc_id = F.col("row.doc_id")
-    spelt_out = F.xxhash64(F.col("row").cast("string"))
-    winner = {
-        "smallest": F.min_by("row", F.struct(doc_id.isNull(), doc_id, spelt_out)),
-        "largest": F.max_by("row", F.struct(doc_id, spelt_out)),
-    }[keep]
-    winners = (
-        rows.join(suspects, "handle", "left_semi")
-        .groupBy("hash", "content")
-        .agg(winner.alias("row"))
-    )
-    return rows.join(suspects, "handle", "left_anti").select("row.*").union(winners.select("row.*"))
 
-
-def _keyed(
-    docs: DataFrame, row: Column, normalise: TextFunction, content_hash: TextFunction
+def drop_exact_duplicates(
+    docs: DataFrame, normalise: TextFunction = unchanged, keep: Keep = "smallest"
 ) -> DataFrame:
-    """``handle`` finds a row again cheaply. If two rows share one, both just get compared."""
-    return docs.select(
-        row.alias("row"),
-        F.xxhash64("doc_id", "text").alias("handle"),
-        compared_text(normalise).alias("content"),
-    ).withColumn("hash", content_hash(F.col("content")))
+    """:meth:`ExactGroups.survivors`, for a caller that needs nothing else of the groups."""
+    return ExactGroups(docs, normalise, keep).survivors()
 
 
-def _sharing_a_hash(hashed: DataFrame) -> DataFrame:
-    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return lookup(hashed.join(lookup(shared), "hash", "left_semi").select("handle").distinct())
+def _without_text() -> Column:
+    return F.col("row").dropFields("text", *_VERDICT).alias("row")

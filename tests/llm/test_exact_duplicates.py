@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.exact_duplicates import (
+    ExactGroups,
     drop_exact_duplicates,
     fold_ascii_case,
     mark_exact_duplicates,
@@ -44,10 +45,10 @@ def test_the_smallest_id_stays_and_only_a_to_z_are_folded():
 
 
 def test_texts_whose_hashes_collide_stay_apart():
-    docs, weak = numbered("ab", "cd", "ab", "cd", "xyz"), {"content_hash": F.length}
-    marked = tuples_of(mark_exact_duplicates(docs, **weak), "doc_id", "keep_id", "group_size")
+    groups = ExactGroups(numbered("ab", "cd", "ab", "cd", "xyz"), content_hash=F.length)
+    marked = tuples_of(groups.marked(), "doc_id", "keep_id", "group_size")
     assert marked == [(0, 0, 2), (1, 1, 2), (2, 0, 2), (3, 1, 2), (4, 4, 1)]
-    assert tuples_of(drop_exact_duplicates(docs, **weak), "doc_id") == [(0,), (1,), (4,)]
+    assert tuples_of(groups.survivors(), "doc_id") == [(0,), (1,), (4,)]
 
 
 @pytest.mark.parametrize("keep, winner", [("smallest", 1), ("largest", 2)])
