@@ -33,8 +33,7 @@ STORAGE_END_ID = 1
 
 def word_tokenizer(end_id: int, vocabularies: str | None = None) -> DocumentTokenizer:
     """The tokenizer of packed sequences and of the token store."""
-    path = vocabulary_file(WORD_TOKENIZER, vocabularies)
-    return DocumentTokenizer.from_file(path, end_id, by_word=True)
+    return DocumentTokenizer.from_file(vocabulary_file(WORD_TOKENIZER, vocabularies), end_id)
 
 
 def language_pieces(vocabularies: str | None = None) -> tuple[bytes, ...]:

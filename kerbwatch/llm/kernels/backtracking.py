@@ -15,11 +15,10 @@ import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbwatch.llm.kernels.arrays import bounds_of, ranges
+from kerbwatch.llm.kernels.byte_level import TO_BYTES
 from kerbwatch.llm.kernels.memo import SpanMemo
 from kerbwatch.llm.kernels.words import Spans, split_words, text_starts
 
-# The bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # White space beyond ASCII, in UTF-8.
 _WIDE_SPACES = [chr(point).encode() for point in range(0x80, 0x3001) if chr(point).isspace()]
 
@@ -34,14 +33,11 @@ class Vocabulary:
         parts = json.loads(definition)
         _require_plain_byte_level(parts)
         ids = parts["model"]["vocab"]
-        hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
-        to_byte = {256 + rank: byte for rank, byte in enumerate(hidden)}
-
         self.specials = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self.tokens = [b""] * (max([*ids.values(), *self.specials.values()]) + 1)
         for spelling, token in ids.items():
             if spelling not in self.specials:
-                self.tokens[token] = spelling.translate(to_byte).encode("latin-1")
+                self.tokens[token] = spelling.translate(TO_BYTES).encode("latin-1")
         for content, token in self.specials.items():
             self.tokens[token] = content.encode()
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"])

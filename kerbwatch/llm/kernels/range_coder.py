@@ -114,8 +114,8 @@ class _Frequencies:
     def recount(self, ids: np.ndarray) -> None:
         self._counts += np.bincount(ids, minlength=len(self._counts))
         smoothed = 32 * self._counts + 1
-        self.sizes = 1 + smoothed * ((1 << _ORDER0_BITS) - len(smoothed)) // smoothed.sum()
-        self.starts = bounds_of(self.sizes)
+        sizes = 1 + smoothed * ((1 << _ORDER0_BITS) - len(smoothed)) // smoothed.sum()
+        self.sizes, self.starts = sizes.astype(np.int32), bounds_of(sizes).astype(np.int32)
         self._holders = None
 
     def holders(self, points: np.ndarray) -> np.ndarray:
@@ -195,7 +195,7 @@ class _Mixture:
             + self._mass2 * (self._order2.guess < short)
         )
         shares = (
-            self._weight0 * self._order0.sizes.take(ids).astype(np.int32),
+            self._weight0 * self._order0.sizes.take(ids),
             self._mass1 * self._order1.observe(short),
             self._mass2 * self._order2.observe(short),
         )
@@ -212,7 +212,7 @@ class _Mixture:
         return start, size
 
     def _start0(self, ids: np.ndarray) -> np.ndarray:
-        return self._weight0 * self._order0.starts.take(ids).astype(np.int32)
+        return self._weight0 * self._order0.starts.take(ids)
 
     def _is_due(self, period: int) -> bool:
         return self._steps % period == 0 or self._steps.bit_count() == 1

@@ -63,6 +63,11 @@ class Spans:
         return hashes
 
 
+def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    """Which bytes lie from one ASCII character to another, both included."""
+    return data - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+
 def text_starts(texts: list[bytes]) -> np.ndarray:
     """Where each text starts in the buffer of :func:`split_words`, and where a next one would."""
     return bounds_of([len(text) + 1 for text in texts]) + 1
@@ -72,7 +77,7 @@ def split_words(texts: list[bytes]) -> Spans:
     """The words of UTF-8 ``texts``."""
     buffer = b" ".join([b"", *texts, b" " * _PACKED_BYTES])
     data = np.frombuffer(buffer, np.uint8)
-    blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    blank = (data == ord(" ")) | in_range(data, "\t", "\r")
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[0::2] + 1, edges[1::2] + 1
     return Spans(buffer, starts, ends, np.searchsorted(starts, text_starts(texts)))

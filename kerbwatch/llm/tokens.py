@@ -1,39 +1,57 @@
 """Token ids of documents, by a tokenizer of the ``tokenizers`` library."""
 
 import json
+import re
+import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from kerbwatch.llm.kernels.arrays import bounds_of
+from kerbwatch.llm.kernels.byte_level import FROM_BYTES
 from kerbwatch.llm.kernels.memo import SpanMemo
-from kerbwatch.llm.kernels.words import split_words
+from kerbwatch.llm.kernels.words import Spans, in_range, split_words, text_starts
 from kerbwatch.llm.tasks import per_worker
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 128
+# The steps of a tokenizer that lowers case, drops white space and takes each run of letters alone.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
 
 
 @dataclass(frozen=True)
 class DocumentTokenizer:
     """Turns each text into its ids, with no special ones added, followed by ``end_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. It is then
-    asked once about each distinct word, which is many times faster.
+    A tokenizer that is seen to work on lower-cased words is asked once about each distinct word,
+    which gives the same ids more than ten times as fast. Any other is given whole texts.
     """
 
     definition: str
     end_id: int
-    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "DocumentTokenizer":
+    def from_file(cls, path: str | Path, end_id: int) -> "DocumentTokenizer":
         """Read a tokenizer's JSON file. Executors get its content, and need not see the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def alphabet(self) -> int:
         """One more than the largest id."""
@@ -43,7 +61,7 @@ class DocumentTokenizer:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 ``texts``, joined, and the bounds of each text's share of them."""
-        ids, bounds = per_worker(_Encoder, self.definition, self.by_word).encode(texts)
+        ids, bounds = per_worker(_Encoder, self.definition).encode(texts)
         ended = np.insert(ids.astype(ID_TYPE), bounds[1:], self.end_id)
         return ended, bounds + np.arange(len(bounds))
 
@@ -55,30 +73,59 @@ def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 
 class _Encoder:
-    def __init__(self, definition: str, by_word: bool) -> None:
+    def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._words = SpanMemo(self._encode_words, id_type) if by_word else None
+        self._merge = self._tokenizer.model.tokenize
+        self._words = None
+        if _works_on_words(json.loads(definition)):
+            id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
+            self._words = SpanMemo(lambda words: _joined(map(self._word_ids, words)), id_type)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._words:
-            return self._words.lookup(split_words(texts))
-        ids = [self._encoding(text.decode()).ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ask about a line of words at a time, and share the ids out by their offsets."""
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode()
-            encoding = self._encoding(line)
-            word_ends = np.cumsum([len(word) + 1 for word in line.split(" ")]) - 1
-            word_of_id = np.searchsorted(word_ends, [at for at, _ in encoding.offsets], "right")
-            ids += encoding.ids
-            counts.append(np.bincount(word_of_id, minlength=len(word_ends)))
-        return np.array(ids, ID_TYPE), np.concatenate(counts)
-
-    def _encoding(self, text: str) -> Encoding:
-        return self._tokenizer.encode(text, add_special_tokens=False)
+            return self._words.lookup(_bare_words(texts))
+        ids, counts = _joined(map(self._text_ids, texts))
+        return ids, bounds_of(counts)
+
+    def _text_ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def _word_ids(self, word: bytes) -> list[int]:
+        """Letters that the tokenizer would neither change nor split go straight to its model."""
+        text = word.decode()
+        if not (text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)):
+            return self._text_ids(word)
+        spelling = text if text.isascii() else word.decode("latin-1").translate(FROM_BYTES)
+        return [token.id for token in self._merge(spelling)]
+
+
+def _works_on_words(parts: dict) -> bool:
+    return (
+        (parts["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and all(
+            _SPECIAL_TOKEN.fullmatch(token["content"]) and not token["single_word"]
+            for token in parts["added_tokens"]
+        )
+    )
+
+
+def _bare_words(texts: list[bytes]) -> Spans:
+    """Words in lower case, and apart from common marks after them, so that fewer are distinct."""
+    # A special token is known by its case.
+    words = split_words([text if b"<|" in text else text.lower() for text in texts])
+    data = np.frombuffer(words.buffer, np.uint8)
+    cuts = np.flatnonzero(in_range(data[:-1], "a", "z") & in_range(data[1:], "!", "@")) + 1
+    starts = np.sort(np.append(words.starts, cuts), kind="stable")
+    ends = np.sort(np.append(words.ends, cuts), kind="stable")
+    return Spans(words.buffer, starts, ends, np.searchsorted(starts, text_starts(texts)))
+
+
+def _joined(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, ends = [], []
+    for own in lists:
+        ids += own
+        ends.append(len(ids))
+    return np.array(ids, ID_TYPE), np.diff(np.array(ends, np.int64), prepend=0)

@@ -75,6 +75,7 @@ def test_a_memo_asks_once_about_each_word_and_survives_a_failure():
 
 TRICKY = st.sampled_from(
     [*" \n'sAİΣß1. ́̈́क़가Ωשּׁ", "<|endoftext|>", "'ll"]
+    + [*"aé,<=|ǅ漢\u0338\u00ad", "<|ENDOFTEXT|>", "word", "'S"]
 )
 
 
