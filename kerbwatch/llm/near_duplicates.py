@@ -4,7 +4,8 @@ Identical texts count as one. Two others are linked if they agree on a band of t
 and their exact weighted Jaccard similarity reaches the threshold; classes are the connected
 components of the links. No bucket is capped, and its pairs are never listed:
 
-1. A text whose private shingles alone keep it below the threshold is set aside.
+1. A text whose private shingles alone keep it below the threshold is set aside, altogether or for
+   one bucket.
 2. Each member of a bucket is compared with its most typical one. That settles a family of near
    copies in time proportional to its size.
 3. Where a bucket still holds several classes, those outside the largest are compared with all its
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
+from kerbwatch.llm.exact_duplicates import ExactGroups, drop_exact_duplicates
 from kerbwatch.llm.kernels.arrays import GOLDEN, mix
 from kerbwatch.llm.kernels.weighted_minhash import VectorSet, WeightedSampler, band_hashes
 from kerbwatch.llm.parcels import settled
@@ -37,6 +38,7 @@ from kerbwatch.scale.sizing import by_size, lookup
 from kerbwatch.session import checkpoint
 
 _ROW_BYTES = 256
+_MEMBERS_PER_PROBE = 32
 _LINKS_PER_BATCH = 10_000
 
 
@@ -64,10 +66,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Repeats of a row get the same verdict. Other columns are left out.
     """
-    docs = docs.select("doc_id", "text")
-    joined = _joined_texts(drop_exact_duplicates(docs), similarity)
+    copies = ExactGroups(docs.select("doc_id", "text"))
+    joined = _joined_texts(copies.survivors(), similarity)
     return (
-        mark_exact_duplicates(docs)
+        copies.marked()
         .join(lookup(joined.withColumnRenamed("doc_id", "keep_id")), "keep_id", "left")
         .select("doc_id", F.coalesce("class_id", "keep_id").alias("class_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
@@ -125,48 +127,53 @@ def _components(links: DataFrame, member: str, label: str) -> DataFrame:
 
 def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``doc_id``, ``size`` and ``pivot``, for each distinct set of several texts."""
-    fields = "doc_id long, size long, typicality double, buckets array<long>"
+    fields = "doc_id long, total long, shared long, size long, buckets array<long>"
     signed = checkpoint(map_partitions(vectors, partial(_sign, similarity=similarity), fields))
-    members = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "size", "typicality")
+    members = signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    total, shared = F.col("total"), F.col("shared")
     buckets = (
         members.groupBy("bucket")
         .agg(
             F.count("*").alias("members"),
             F.sum(F.xxhash64("doc_id").cast("decimal(20, 0)")).alias("roster"),
-            F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("pivot"),
+            F.max_by("doc_id", F.struct(shared / total, "doc_id")).alias("pivot"),
+            F.min(total).alias("lightest"),
         )
         .where(F.col("members") > 1)
-        .groupBy("pivot", "roster")
+        .groupBy("roster", "pivot", "lightest")
         .agg(F.min("bucket").alias("bucket"))
         .drop("roster")
     )
-    return checkpoint(members.drop("typicality").join(lookup(buckets), "bucket"))
+    # At best, all that a text shares lies in the lightest text of the bucket.
+    has_a_chance = shared / (total + F.col("lightest") - shared) >= similarity.threshold
+    return checkpoint(
+        members.join(lookup(buckets), "bucket")
+        .where(has_a_chance | (F.col("doc_id") == F.col("pivot")))
+        .select("bucket", "doc_id", "size", "pivot")
+    )
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
-    sampler = per_worker(WeightedSampler, similarity.bands * similarity.samples_per_band)
     for batch in batches:
-        doc_ids, total, shared = (batch[name].to_numpy() for name in ("doc_id", "total", "shared"))
-        # A text's private shingles stand as one feature, which leaves every similarity as it is.
-        private = zip(mix(doc_ids.view(np.uint64) + GOLDEN), total - shared)
-        signatures, sizes = [], []
-        for packed_keys, packed_weights, (key, weight) in zip(
-            batch["keys"], batch["weights"], private
-        ):
-            keys = np.frombuffer(packed_keys.as_py(), np.uint64)
-            weights = np.frombuffer(packed_weights.as_py(), np.int64)
-            sizes.append(keys.nbytes + weights.nbytes + _ROW_BYTES)
-            if weight:
-                keys, weights = np.append(keys, key), np.append(weights, weight)
-            signatures.append(sampler.sample(keys, weights))
-        yield {
-            "doc_id": doc_ids,
-            "size": sizes,
-            "typicality": shared / total,
-            "buckets": list(band_hashes(np.array(signatures), similarity.bands)),
+        sampler = per_worker(WeightedSampler, similarity.bands * similarity.samples_per_band)
+        vectors = batch.to_pylist()
+        signatures = np.array([sampler.sample(*_features(vector)) for vector in vectors])
+        yield {name: batch[name] for name in ("doc_id", "total", "shared")} | {
+            "size": [2 * len(vector["keys"]) + _ROW_BYTES for vector in vectors],
+            "buckets": list(band_hashes(signatures, similarity.bands)),
         }
 
 
+def _features(vector: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A text's private shingles stand as one feature, which leaves every similarity as it is."""
+    keys = np.frombuffer(vector["keys"], np.uint64)
+    weights = np.frombuffer(vector["weights"], np.int64)
+    if private := vector["total"] - vector["shared"]:
+        own_key = mix(np.array([vector["doc_id"]]).view(np.uint64) + GOLDEN)
+        return np.append(keys, own_key), np.append(weights, private)
+    return keys, weights
+
+
 def _with_several_classes(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several labels; those outside the largest are probes."""
     mixed = (
@@ -189,12 +196,15 @@ def _with_several_classes(members: DataFrame) -> DataFrame:
 def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links between labels to join each probe to all similar members of its group.
 
-    A group's probes, and all its members, are each dealt into tiles. A panel is one of each.
+    A group's probes, and all its members, are each dealt into tiles. A panel is one of each. Few
+    probes are cheap to copy, so their members are spread over many small tiles.
     """
     members, probe = checkpoint(members), F.col("probe")
+    probe_bytes = F.sum(F.when(probe, F.col("size")))
+    member_tile = F.least(probe_bytes * _MEMBERS_PER_PROBE, F.lit(similarity.tile_bytes))
     tiling = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(probe, F.col("size"))) / similarity.tile_bytes).alias("height"),
-        F.ceil(F.sum("size") / similarity.tile_bytes).alias("width"),
+        F.ceil(probe_bytes / similarity.tile_bytes).alias("height"),
+        F.ceil(F.sum("size") / member_tile).alias("width"),
     )
     height, width = F.col("height"), F.col("width")
     row, column = F.pmod(F.xxhash64("doc_id"), height), F.pmod(F.xxhash64("doc_id"), width)
