@@ -15,7 +15,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -75,8 +75,8 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``, and from no other column.
 
     Each of the ``max_languages`` commonest languages is learnt from at most ``texts_per_language``
-    distinct whole texts, those with the lowest hashes. Rows with a null in either column are
-    ignored. With no rows left, the model knows no language.
+    distinct whole texts, chosen by their hashes. Rows with a null in either column are ignored.
+    With no rows left, the model knows no language.
     """
     labelled = labelled.select("lang", "text").dropna()
     sizes = commonest_languages(labelled, max_languages)
@@ -120,16 +120,14 @@ def _terms(text: bytes) -> list[bytes]:
 
 
 def _sample(labelled: DataFrame, languages: tuple[str, ...], size: int) -> DataFrame:
-    """Spark cuts each partition down to ``size`` rows per language before it shuffles them."""
+    """Texts are dealt into ``size`` slots per language, and the lowest hash of each is taken."""
     keyed = labelled.select(
         (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("language"),
         F.xxhash64("text").alias("hash"),
         text_bytes().alias("text"),
     ).where(F.col("language") >= 0)
-    rank = F.dense_rank().over(Window.partitionBy("language").orderBy("hash"))
-    hashes = keyed.select("language", "hash").distinct()
-    chosen = hashes.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
-    return keyed.join(F.broadcast(chosen), ["language", "hash"]).distinct()
+    chosen = keyed.groupBy("language", F.pmod("hash", size)).agg(F.min("hash").alias("hash"))
+    return keyed.join(F.broadcast(chosen), ["language", "hash"], "left_semi").distinct()
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
