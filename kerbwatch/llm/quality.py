@@ -16,13 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.corpus import commonest_languages, text_bytes
 from kerbwatch.llm.kernels.arrays import covered, owners, ranges, slice_sums
 from kerbwatch.llm.kernels.words import split_words
 from kerbwatch.llm.tasks import Columns, annotate, map_chunks
+from kerbwatch.session import checkpoint
 
 # Classes of characters: first those that are listed, then the others by their Unicode category.
 _LISTED = {
@@ -47,6 +48,8 @@ LETTERLESS = ""
 
 # Stripped from the ends of a word before it is looked up among the common ones.
 _WORD_EDGES = ".,;:!?\"'()"
+# A common word is at least one in so many, which also bounds how many there can be.
+_RAREST_COMMON_WORD = 2000
 _REPEAT_WINDOW = 3
 _SHARE_STEPS = 500
 _COUNTING_CHUNK_BYTES = 4 << 20
@@ -96,22 +99,22 @@ def fit_references(
     languages = list(commonest_languages(docs, max_languages))
     texts = docs.where(F.col("lang").isin(languages)).select("lang", text_bytes().alias("text"))
     fields = "lang string, kind string, item string, n long"
-    commonest_first = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    leaders = (
+    tallies = checkpoint(
         map_chunks(texts, _count, fields, _COUNTING_CHUNK_BYTES)
         .groupBy("lang", "kind", "item")
         .agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= max(common_words, _SHARE_STEPS) + 1)
     )
+    totals = tallies.where(F.col("kind") == "total").select("lang", F.col("n").alias("total"))
+    frequent = (F.col("kind") != "word") | (F.col("n") * _RAREST_COMMON_WORD >= F.col("total"))
+    leaders = tallies.join(F.broadcast(totals), "lang").where(frequent)
     counts = {lang: defaultdict(dict) for lang in sorted(languages)}
-    for row in sorted(leaders.collect(), key=lambda row: row.rank):
+    for row in sorted(leaders.collect(), key=lambda row: (-row.n, row.item)):
         counts[row.lang][row.kind][row.item] = row.n
 
     references = []
     for lang, own in counts.items():
-        total, lettered = own["total"]["words"], [word for word in own["word"] if word != LETTERLESS]
-        words = (LETTERLESS, *lettered[:common_words])
+        lettered = [word for word in own["word"] if word != LETTERLESS]
+        total, words = own["total"]["words"], (LETTERLESS, *lettered[:common_words])
         if total >= max(least_words, 1):
             classes = np.array([_median(own[name]) for name in CHARACTER_CLASSES]) + 0.5
             common = [own["word"].get(word, 0) for word in words]
