@@ -27,12 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.llm.corpus import parts_of
 from kerbwatch.llm.exact_duplicates import ExactGroups, drop_exact_duplicates
 from kerbwatch.llm.kernels.arrays import GOLDEN, mix
 from kerbwatch.llm.kernels.weighted_minhash import VectorSet, WeightedSampler, band_hashes
 from kerbwatch.llm.parcels import settled
 from kerbwatch.llm.shingles import shingle_vectors
-from kerbwatch.llm.tasks import Columns, map_partitions, per_worker
+from kerbwatch.llm.tasks import Columns, map_groups, map_partitions, per_worker
 from kerbwatch.scale.components import connected_components
 from kerbwatch.scale.sizing import by_size, lookup
 from kerbwatch.session import checkpoint
@@ -40,6 +41,7 @@ from kerbwatch.session import checkpoint
 _ROW_BYTES = 256
 _MEMBERS_PER_PROBE = 32
 _LINKS_PER_BATCH = 10_000
+_LINKS = "node long, neighbour long"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Similarity:
     """What makes two texts near duplicates, and how they are searched for.
 
     By default a pair right at the threshold shares no band once in 20,000 times. ``tile_bytes``
-    bounds the vectors that a task compares at once, and has no bearing on the result.
+    and ``links_per_task`` bound what a task holds at once, and have no bearing on the result.
     """
 
     threshold: float = 0.8
@@ -55,6 +57,7 @@ class Similarity:
     bands: int = 25
     samples_per_band: int = 5
     tile_bytes: int = 4 << 20
+    links_per_task: int = 250_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -100,11 +103,13 @@ def _joined_texts(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         F.col("doc_id").alias("label"),
         is_pivot.alias("probe"),
     )
-    first = _components(_links(around_pivots.distinct(), vectors, similarity), "doc_id", "label")
+    to_pivots = _links(around_pivots.distinct(), vectors, similarity)
+    first = _components(to_pivots, similarity.links_per_task).toDF("doc_id", "label")
 
     others = members.where(~is_pivot).join(by_size(first), "doc_id", "left")
     unsettled = _with_several_classes(others.withColumn("label", F.coalesce("label", "doc_id")))
-    second = _components(_links(unsettled, vectors, similarity), "label", "merged")
+    between_labels = _links(unsettled, vectors, similarity)
+    second = _components(between_labels, similarity.links_per_task).toDF("label", "merged")
 
     classes = checkpoint(
         first.unionByName(second.select(F.col("label").alias("doc_id"), "label"))
@@ -120,9 +125,29 @@ def _joined_texts(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(links: DataFrame, member: str, label: str) -> DataFrame:
-    found = connected_components(links)
-    return settled(found.select(F.col("node").alias(member), F.col("component").alias(label)))
+def _components(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Each linked node with a label that is one of its component's nodes.
+
+    Bounded shards of the links are first reduced to stars, which saves rounds of contraction.
+    """
+    shards = parts_of(links.count(), links_per_task)
+    dealt = links.withColumn("shard", F.pmod(F.xxhash64("node", "neighbour"), shards))
+    stars = settled(map_groups(dealt, "shard", _stars, _LINKS))
+    return stars if shards == 1 else settled(connected_components(stars))
+
+
+def _stars(links: pa.Table) -> Columns:
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for node, neighbour in zip(links["node"].to_pylist(), links["neighbour"].to_pylist()):
+        low, high = sorted((root(node), root(neighbour)))
+        parents[high] = low
+    return {"node": list(parents), "neighbour": list(map(root, parents))}
 
 
 def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +246,7 @@ def _links(members: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
         .sortWithinPartitions("group", "panel")
     )
     compare = partial(_compare_panels, threshold=similarity.threshold)
-    return settled(map_partitions(seats, compare, "node long, neighbour long"))
+    return settled(map_partitions(seats, compare, _LINKS))
 
 
 def _compare_panels(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:

@@ -64,7 +64,10 @@ def test_classes_are_those_of_comparing_every_pair(spark, any_corpus):
 
 @pytest.mark.parametrize(
     "similarity, limit",
-    [(Similarity(), 1 << 20), (Similarity(bands=12, samples_per_band=1, tile_bytes=60_000), 0)],
+    [
+        (Similarity(), 1 << 20),
+        (Similarity(bands=12, samples_per_band=1, tile_bytes=60_000, links_per_task=8), 0),
+    ],
 )
 def test_no_link_is_lost_in_a_family_of_copies_of_copies(similarity, limit):
     dice, texts = Random(0), [prose(0, 100)]
