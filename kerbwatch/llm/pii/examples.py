@@ -10,7 +10,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.llm.pii.candidates import CUES, HARMLESS_CUES
-from kerbwatch.llm.pii.rules import KINDS, Span, iban_remainder, passes_luhn
+from kerbwatch.llm.pii.rules import KINDS, Span, certain_spans, iban_remainder, passes_luhn
 from kerbwatch.llm.tasks import Columns, map_partitions
 from kerbwatch.session import checkpoint
 
@@ -44,6 +44,7 @@ _PERSONAL = {
 }
 # These are personal only after a cue for their kind, and are also shown as harmless without one.
 _AMBIGUOUS = {
+    "card": ("#" * 15, "#" * 16, "4" + "#" * 15, "5" + "#" * 15, "#" * 19),
     "phone": ("N##-####", "N##N######", "N## ### ###"),
     "national_id": ("#########", "### ## ####"),
     "secret": (
@@ -112,8 +113,8 @@ def _personal(draw: random.Random) -> tuple[str, str, str]:
     kind = draw.choice(KINDS)
     cue = draw.choice(CUES[kind]) if draw.random() < 0.6 else ""
     value = _fill(draw, draw.choice(_PERSONAL[kind] + (_AMBIGUOUS.get(kind, ()) if cue else ())))
-    # A card number is personal also with a digit mistyped.
-    if kind == "card" and draw.random() < 0.6:
+    # A mistyped card number is personal too, but only a cue or its grouping tells it from a code.
+    if kind == "card" and (draw.random() < 0.6 or (value.isdigit() and not cue)):
         value = next(value[:-1] + digit for digit in digits if passes_luhn(value[:-1] + digit))
     if kind == "iban":
         value = f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
@@ -123,7 +124,9 @@ def _personal(draw: random.Random) -> tuple[str, str, str]:
 def _harmless(draw: random.Random) -> tuple[None, str, str]:
     cue = draw.choice(HARMLESS_CUES) if draw.random() < 0.4 else ""
     families = [_HARMLESS, _HARMLESS, draw.choice(list(_AMBIGUOUS.values())), *[_CODES] * bool(cue)]
-    return None, cue, _fill(draw, draw.choice(draw.choice(families)))
+    value = _fill(draw, draw.choice(draw.choice(families)))
+    # The rules redact a code that happens to be a valid card, so another is drawn in its place.
+    return _harmless(draw) if any(certain_spans(value, 0, len(value))) else (None, cue, value)
 
 
 def _fill(draw: random.Random, form: str) -> str:

@@ -109,6 +109,15 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_lookalikes(model):
     assert column_of(find_personal_data(numbered(*expected), model), "text", "redacted") == expected
 
 
+def test_a_wrong_check_digit_makes_a_card_only_beside_a_cue(model):
+    dice = Random(0)
+    drawn = (str(dice.randrange(10**15, 10**16)) for _ in range(100))
+    numbers = [number for number in drawn if not passes("card", number)]
+    expected = {f"it was {number} they said": f"it was {number} they said" for number in numbers}
+    expected |= {f"my card {number} was lost": "my card [CARD] was lost" for number in numbers}
+    assert column_of(find_personal_data(numbered(*expected), model), "text", "redacted") == expected
+
+
 def test_held_out_examples_are_found_with_calibrated_confidence(model):
     examples = [invented_example(seed) for seed in range(100_000, 101_500)]
     found = rows_of(find_personal_data(numbered(*(text for text, _ in examples)), model))
