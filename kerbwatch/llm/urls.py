@@ -11,26 +11,54 @@ _NEEDLESS = r"(?<=//).*@|\.(?=(:[0-9]*)?$)|:$"
 _DEFAULT_PORT = r"^(?:(http:.*):80|(https:.*):443)$"
 # Parameters that say how a visitor came, not what was asked for.
 _TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# Characters that mean the same whether or not they are escaped (RFC 3986, section 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def canonical_url(url: Column) -> Column:
     """The URL with scheme and host in lower case, and its parameters in order.
 
     Credentials, a default port, tracking parameters and the fragment are dropped, and an empty
-    path becomes ``/``. Paths keep their case and their trailing slash, since servers tell those
-    apart. What is not an absolute URL is only trimmed, and null stays null.
+    path becomes ``/``. Needless escapes are decoded, the others are put in upper case, and ``.``
+    and ``..`` are resolved. Paths keep their case and their trailing slash, since servers tell
+    those apart. What is not an absolute URL is only trimmed, and null stays null.
     """
     url = F.btrim(url, F.lit(" <>"))
     origin = F.regexp_replace(F.lower(F.regexp_extract(url, _ORIGIN, 0)), _NEEDLESS, "")
+    path, query = (F.regexp_extract(url, part, 1) for part in (_PATH, _QUERY))
+    # Few URLs need taking apart, which is slow.
+    path = F.when(url.rlike(r"%|/\."), _without_dot_segments(_evenly_escaped(path))).otherwise(path)
+    query = F.when(url.contains("%"), _evenly_escaped(query)).otherwise(query)
     parameters = F.filter(
-        F.split(F.regexp_extract(url, _QUERY, 1), "&"),
+        F.split(query, "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING),
     )
     query = F.concat(F.lit("?"), F.array_join(F.sort_array(parameters), "&"))
     canonical = F.concat(
         F.regexp_replace(origin, _DEFAULT_PORT, "$1$2"),
         F.lit("/"),
-        F.regexp_extract(url, _PATH, 1),
+        path,
         F.regexp_replace(query, r"^\?$", ""),
     )
     return F.when(url.rlike(_ORIGIN), canonical).otherwise(url)
+
+
+def _evenly_escaped(text: Column) -> Column:
+    def respelt(part: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(part, 2, 2)), "ISO-8859-1")
+        escape = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(part))
+        return F.when(part.rlike(_ESCAPE), escape).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})|(?<={_ESCAPE})"), respelt), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+        child = F.array_append(so_far, segment)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(child)
+
+    # A path that ends in dots names a folder.
+    segments = F.split(F.regexp_replace(path, r"(^|/)\.\.?$", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")

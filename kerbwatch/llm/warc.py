@@ -1,8 +1,11 @@
 """Read web archives (ISO 28500) as a table of records."""
 
+import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -20,6 +23,9 @@ RECORDS = (
     " headers array<struct<name: string, value: string>>, payload binary"
 )
 
+#: The ``warc_type`` of a row that stands for the unreadable rest of a file.
+DAMAGED = "damaged"
+
 # The columns that come from a record's own fields.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -35,34 +41,65 @@ _BATCH_BYTES = 8 << 20
 _RECORD_BYTES = 1024
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+class DamagedArchive(ValueError):
+    """A file's content is malformed or cut short, so that reading it again cannot help."""
+
+
+def read_warc(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """The :data:`RECORDS` of the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     Tasks stream their files through Arrow's file systems, so a file may be of any size. A record
     that holds no HTTP response has its whole block as payload, and a date that cannot be read is
-    null. A file that is malformed or cut short is an error.
+    null. A file that is malformed or cut short is an error. With ``salvage``, it gives its records
+    up to the damage instead, and then a :data:`DAMAGED` row with the file as ``target_uri`` and
+    the reason as ``payload``. A failure of the storage is always raised, so that Spark retries.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     as_text = RECORDS.replace("date timestamp", "date string")
-    records = map_partitions(files.select("path"), _read_files, as_text)
+    records = map_partitions(files.select("path"), partial(_read_files, salvage=salvage), as_text)
     return records.withColumn("date", F.try_to_timestamp("date"))
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _read_files(batches: Iterator[pa.RecordBatch], salvage: bool) -> Iterator[Columns]:
     held, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
-        with io.BufferedReader(system.open_input_stream(path)) as stream:
-            for record in _records(stream, uri):
-                held.append(record)
-                size += len(record["payload"]) + _RECORD_BYTES
-                if size >= _BATCH_BYTES:
-                    yield _columns(held)
-                    held, size = [], 0
+        for record in _salvaged(uri) if salvage else _read_file(uri):
+            held.append(record)
+            size += len(record["payload"]) + _RECORD_BYTES
+            if size >= _BATCH_BYTES:
+                yield _columns(held)
+                held, size = [], 0
     if held:
         yield _columns(held)
 
 
+def _read_file(uri: str) -> Iterator[dict]:
+    """Arrow could decompress too, but reports bad content as it does a failure of the storage."""
+    system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
+    with io.BufferedReader(system.open_input_stream(path, compression=None)) as stored:
+        try:
+            yield from _records(gzip.open(stored) if path.endswith(".gz") else stored, uri)
+        except EOFError as error:
+            raise DamagedArchive(f"{uri} is cut short") from error
+        except (gzip.BadGzipFile, zlib.error) as error:
+            raise DamagedArchive(f"{uri} has malformed compression") from error
+
+
+def _salvaged(uri: str) -> Iterator[dict]:
+    """A compressed record's checksum comes after it, so each is held back until that has passed."""
+    held = []
+    try:
+        for record in _read_file(uri):
+            yield from held
+            held = [record]
+    except DamagedArchive as damage:
+        if isinstance(damage.__cause__, gzip.BadGzipFile):
+            held.clear()
+        fields = dict.fromkeys(_FIELDS) | {"warc_type": DAMAGED, "target_uri": uri}
+        held.append(fields | _response(str(damage).encode()))
+    yield from held
+
+
 def _columns(records: list[dict]) -> Columns:
     return {name: [record[name] for record in records] for name in records[0]}
 
@@ -74,10 +111,10 @@ def _records(stream: BinaryIO, uri: str) -> Iterator[dict]:
         fields = {name.lower(): value for name, value in _headers(stream, "utf-8")}
         length = fields.get("content-length", "")
         if not line.startswith(b"WARC/") or not length.isdecimal():
-            raise ValueError(f"{uri} has a malformed record")
+            raise DamagedArchive(f"{uri} has a malformed record")
         block = stream.read(int(length))
         if len(block) < int(length):
-            raise ValueError(f"{uri} is cut short")
+            raise DamagedArchive(f"{uri} is cut short")
         yield {column: fields.get(name) for column, name in _FIELDS.items()} | _response(block)
 
 

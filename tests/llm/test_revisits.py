@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm.revisits import resolve_revisits
 from kerbwatch.llm.urls import canonical_url
-from kerbwatch.llm.warc import RECORDS, read_warc
+from kerbwatch.llm.warc import DAMAGED, RECORDS, read_warc
 from kerbwatch.scale.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import with_clashing_columns
 from tests.support import at, column_of, configured, rows_of, table_of, tuples_of
@@ -58,6 +58,20 @@ def test_spellings_of_one_url_agree_and_different_resources_do_not():
     assert column_of(urls.withColumn("url", canonical_url(F.col("raw"))), "raw", "url") == expected
 
 
+def test_escapes_and_dot_segments_are_respelt_without_changing_their_meaning():
+    paths = {
+        "/%7ejo/caf%c3%a9?b=%2f&%61=1": "/~jo/caf%C3%A9?a=1&b=%2F",
+        "/a%2fb/100%/%zz%2541?x%26y": "/a%2Fb/100%/%zz%2541?x%26y",
+        "/a/./b/../../../c/%2e%2E/d?../e": "/d?../e",
+        "/a//.b/c../d/..": "/a//.b/c../",
+        "/.": "/",
+        "?%75tm_source=x": "/",
+    }
+    expected = {f"http://a.org{raw}": f"http://a.org{path}" for raw, path in paths.items()}
+    urls = table_of("raw string", [(url,) for url in expected])
+    assert column_of(urls.withColumn("url", canonical_url(F.col("raw"))), "raw", "url") == expected
+
+
 def test_only_the_latest_strictly_earlier_full_response_counts():
     result = resolved(
         revisit("too early", 0),
@@ -185,3 +199,23 @@ def test_an_archive_that_is_cut_short_is_an_error(spark, tmp_path):
     (tmp_path / "short.warc").write_bytes(warc_record("resource", "2026-03-01", b"x" * 99)[:-20])
     with pytest.raises(Exception, match="cut short"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_salvaging_keeps_the_records_before_the_damage_and_names_the_file(spark, tmp_path):
+    good, bad = (warc_record("resource", "2026-03-01", block) for block in (b"good", b"bad " * 50))
+    start, stored = gzip.compress(good), gzip.compress(bad, compresslevel=0)
+    # These are corrupted on purpose.
+    damaged = {
+        "short.warc": good + bad[:-20],
+        "garbled.warc": good + b"no record\r\n",
+        "short.warc.gz": start + stored[:-40],
+        "flipped.warc.gz": start + stored.replace(b"bad", b"mad", 1) + start,
+        "garbled.warc.gz": start + stored[:10] + b"\xff" * 50,
+    }
+    for name, content in (damaged | {"sound.warc.gz": start}).items():
+        (tmp_path / name).write_bytes(content)
+
+    rows = rows_of(read_warc(spark, str(tmp_path), salvage=True))
+    named = [row["target_uri"].rpartition("/")[2] for row in rows if row["warc_type"] == DAMAGED]
+    assert sorted(named) == sorted(damaged)
+    assert [row["payload"] for row in rows if row["warc_type"] != DAMAGED] == [b"good"] * 6
