@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import operating_date
 from kerbwatch.operators.sightings import PLACE_IN_FEED, sightings
 from kerbwatch.scale.keys import aggregate_by
+from kerbwatch.scale.sizing import in_ranges
 
 OBSERVATION_KEY = ["trip_id", "stop_id", "stop_sequence", "service_date"]
 FROZEN = ["route_id", "operator", "spine", "direction_id", "scheduled_arrival_secs"]
@@ -73,18 +74,21 @@ def upsert_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def repair_service_dates(observations: DataFrame) -> DataFrame:
     """Apply the day cutoff to observations without a stop time, and merge rows that midnight split.
 
-    ``source_rows`` says how many stored rows went into each result.
+    ``source_rows`` says how many stored rows went into each result. Few rows merge, so they are
+    shuffled as they are and folded afterwards. The result comes in even ranges of service dates.
     """
     stored_date = F.col("service_date")
     untimed = F.col("scheduled_arrival_secs").isNull()
     redated = observations.withColumns(
         {
-            "first_source": F.struct(stored_date),
-            "last_source": F.struct(stored_date),
+            "stored_date": stored_date,
             "service_date": F.when(untimed, operating_date("first_seen_at")).otherwise(stored_date),
         }
     )
-    repaired = _fold(redated, extras=[F.count("*").alias("source_rows")])
+    ranges = in_ranges(redated, "service_date", "trip_id", "stop_sequence", "stop_id")
+    source = F.struct("stored_date")
+    parts = ranges.withColumns({"first_source": source, "last_source": source})
+    repaired = _fold(parts, extras=[F.count("*").alias("source_rows")])
     return repaired.select(*OBSERVATION_COLUMNS, "source_rows")
 
 

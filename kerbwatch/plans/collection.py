@@ -154,7 +154,7 @@ def service_date_repair(spark: SparkSession, source: str, output: str | None = N
     them and merges the rows that then share a key. The stored table is left as it is.
     """
     table = Warehouse(spark, output).table(layouts.REPAIRED_OBSERVATIONS)
-    table.overwrite(repair_service_dates(Inputs(spark, source, output).observations))
+    table.overwrite(repair_service_dates(Inputs(spark, source, output).observations), cluster=False)
     return table.read()
 
 

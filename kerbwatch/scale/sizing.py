@@ -1,6 +1,7 @@
 """Plan choices that depend on how large a frame turns out to be."""
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,16 @@ from kerbwatch.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.kerbwatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 
+RANGE_ROWS_SETTING = "spark.kerbwatch.rowsPerRange"
+DEFAULT_RANGE_ROWS = 500_000
+
 _BYTES_PER_FIELD = 16
 
+# Spark streams a shuffle of up to 200 partitions to disk, but buffers and spills a wider one.
+# Ranges therefore grow to a few times their usual size before there are more of them than that.
+_STREAMED_RANGES = 200
+_RANGE_GROWTH = 5
+
 
 def lookup(frame: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and mark it :func:`by_size`."""
@@ -43,6 +52,19 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
+def in_ranges(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a frame that is cheap to read into ranges of ``keys`` that a task can sort in memory.
+
+    The frame is counted and sampled first. Later groupings and windows that include all ``keys``
+    need no shuffle of their own, and a value of the first key that holds many rows is divided.
+    """
+    size = int(frame.sparkSession.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+    wanted = ceil(frame.count() / size)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, min(wanted, _STREAMED_RANGES), ceil(wanted / _RANGE_GROWTH))
+    return frame.repartitionByRange(ranges, *keys)
+
+
 def time_span(frame: DataFrame, column: str) -> tuple[datetime, datetime] | None:
     """The earliest and latest value of a timestamp column in UTC, or None without any."""
     instant = F.unix_micros(column)

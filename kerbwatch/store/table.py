@@ -112,9 +112,12 @@ class Table:
         parts = self.partitions_of(self.spark.read.schema(self._schema).parquet(history))
         self._commit({part: [Segment(None, 1)] for part in parts}, {"history": history})
 
-    def overwrite(self, rows: DataFrame, **marks) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._write(rows), marks)
+    def overwrite(self, rows: DataFrame, *, cluster: bool = True, **marks) -> None:
+        """Make ``rows`` the whole table.
+
+        Turning ``cluster`` off spares a shuffle, for rows that already lie together by partition.
+        """
+        self._commit(self._write(rows, cluster), marks)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, **marks) -> None:
         """Give ``partitions`` the ``rows`` that fall into them, and leave the others alone."""

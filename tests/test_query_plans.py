@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.jobs import all_jobs
@@ -42,6 +43,20 @@ def test_sightings_are_folded_before_their_only_shuffle(spark, small_town):
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_the_repair_shuffles_once_and_sorts_only_afterwards(spark, small_town, monkeypatch):
+    plans = []
+
+    def write(rows):
+        plans.append(plan_of(rows))
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(write))
+    JOBS["service_date_repair"](spark, small_town)
+    (steps,) = map(nodes, plans)
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("Sort")
+
+
 def test_a_sweep_pushes_its_three_row_tests_into_the_scan(spark, small_town):
     plan = plan_of(JOBS["ghost_candidates"](spark, small_town))
     scan = scan_of(plan, "trip_observations")

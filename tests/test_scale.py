@@ -19,7 +19,13 @@ from kerbwatch.scale.ordered import (
     with_running_total,
 )
 from kerbwatch.scale.quantiles import quantile, ranked
-from kerbwatch.scale.sizing import BROADCAST_LIMIT_SETTING, lookup, spread
+from kerbwatch.scale.sizing import (
+    BROADCAST_LIMIT_SETTING,
+    RANGE_ROWS_SETTING,
+    in_ranges,
+    lookup,
+    spread,
+)
 from tests.support import (
     assert_same_table,
     at,
@@ -134,3 +140,13 @@ def test_only_an_input_that_would_leave_cores_idle_is_spread(spark):
     wide, narrow = spark.range(100, numPartitions=64), spark.range(100, numPartitions=1)
     assert spread(wide) is wide
     assert "Exchange" in plan_of(spread(narrow))
+
+
+@pytest.mark.parametrize("count", [1_000, 3_000])
+def test_more_rows_of_a_hot_key_make_more_ranges_rather_than_larger_ones(spark, count):
+    hot = spark.range(count).withColumn("key", F.lit("hot"))
+    with configured({RANGE_ROWS_SETTING: 100}):
+        tasks = in_ranges(hot, "key", "id").withColumn("task", F.spark_partition_id())
+    sizes = Counter(column_of(tasks, "id", "task").values())
+    assert sizes.total() == count
+    assert max(sizes.values()) < 150
