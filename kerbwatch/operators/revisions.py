@@ -8,6 +8,7 @@ from kerbwatch.operators.delays import DELAY, reported
 from kerbwatch.operators.observations import OBSERVATION_KEY
 from kerbwatch.operators.sightings import PLACE_IN_FEED
 from kerbwatch.scale.keys import aggregate_by
+from kerbwatch.scale.sizing import in_ranges
 
 
 def zero_delay_bias(sightings: DataFrame) -> DataFrame:
@@ -32,22 +33,27 @@ def prediction_drift(sightings: DataFrame) -> DataFrame:
     """Per route, how often and how far the delay shown for a stop changed from poll to poll.
 
     A call's polls are summed up by the hour and the hours are then chained, so a stop that is
-    stuck in the feed for months is never sorted in one piece.
+    stuck in the feed for months is never sorted in one piece. Sightings are shuffled once, with a
+    trip's stops side by side, where what they have in common compresses well.
     """
     named = reported(sightings).where(F.col("trip_id") != "")
-    shown = F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown")
-    polls = aggregate_by(named, [*OBSERVATION_KEY, "collected_at"], shown).select(
-        F.xxhash64(*OBSERVATION_KEY).alias("call_hash"),
-        *OBSERVATION_KEY,
-        period_of("collected_at", HOUR).alias("hour"),
-        "collected_at",
-        "shown.route_id",
-        F.col(f"shown.{DELAY}").alias("first_delay"),
-        F.col(f"shown.{DELAY}").alias("last_delay"),
-        F.lit(1).alias("polls"),
-        F.lit(0).alias("revisions"),
-    )
+    hourly = named.withColumn("hour", period_of("collected_at", HOUR))
     call = ["call_hash", *OBSERVATION_KEY]
+    poll = [*call, "hour", "collected_at"]
+    polls = (
+        in_ranges(hourly, "trip_id", "hour", "stop_sequence", "stop_id")
+        .withColumn("call_hash", F.xxhash64(*OBSERVATION_KEY))
+        .groupBy(*poll)
+        .agg(F.max(F.struct(*PLACE_IN_FEED, DELAY, "route_id")).alias("shown"))
+        .select(
+            *poll,
+            "shown.route_id",
+            F.col(f"shown.{DELAY}").alias("first_delay"),
+            F.col(f"shown.{DELAY}").alias("last_delay"),
+            F.lit(1).alias("polls"),
+            F.lit(0).alias("revisions"),
+        )
+    )
     calls = _chain(_chain(polls, [*call, "hour"]), call)
     drift = F.col("last_delay").cast("long") - F.col("first_delay")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from kerbwatch.inputs import Inputs
 from kerbwatch.jobs import all_jobs
 from kerbwatch.operators.observations import trip_observations
+from kerbwatch.operators.revisions import prediction_drift
 from kerbwatch.operators.sightings import sightings
 from tests.support import plan_of
 
@@ -57,6 +58,14 @@ def test_the_repair_shuffles_once_and_sorts_only_afterwards(spark, small_town, m
     assert steps.index("Exchange") < steps.index("Sort")
 
 
+def test_drift_sums_up_each_hour_of_a_call_after_one_shuffle_and_one_sort(spark, small_town):
+    inputs = Inputs(spark, small_town)
+    drift = prediction_drift(sightings(inputs.read("feed_entities"), inputs.catalog))
+    steps = nodes(plan_of(drift))
+    per_sighting = steps[: steps.index("Window")]
+    assert [step for step in per_sighting if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]
+
+
 def test_a_sweep_pushes_its_three_row_tests_into_the_scan(spark, small_town):
     plan = plan_of(JOBS["ghost_candidates"](spark, small_town))
     scan = scan_of(plan, "trip_observations")
