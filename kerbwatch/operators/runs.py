@@ -14,10 +14,12 @@ from kerbwatch.functions.clock import (
     operating_date,
     period_of,
 )
+from kerbwatch.functions.feed import zero_as_null
 from kerbwatch.functions.numbers import completion, percent
 from kerbwatch.operators.timetable import expected_stops
 from kerbwatch.scale.keys import aggregate_by, window_by
 from kerbwatch.scale.ordered import in_even_blocks, with_running_total
+from kerbwatch.scale.sizing import lookup
 from kerbwatch.session import checkpoint
 from kerbwatch.settings import LEGACY_SPINE, RULE, GhostRule
 
@@ -26,6 +28,11 @@ RUN_KEY = ["trip_id", "service_date"]
 _LABELS = ["route_id", "operator", "spine", "direction_id"]
 _LINE = ["service_date", "route_id", "direction_id"]
 _SETTING_OFF = ["first_seen", "trip_id"]
+_DELAY = "reported_delay_seconds"
+
+# Room for every 32-bit delay around the middle, with a missing one at 0. A long then holds the
+# places of a billion distinct pairs of sequence and stop id.
+_PLACES_PER_STOP = 1 << 33
 
 
 def is_lost() -> Column:
@@ -41,7 +48,7 @@ def trip_runs(
     The status is the first that fits of ``unscheduled`` (not in the timetable), ``complete``,
     ``open`` (not silent for long enough at ``as_of``), ``joined_late`` and ``lost``.
     """
-    return _with_status(_merged(_stops_as_parts(observations), RUN_KEY), counts, as_of, rule)
+    return _with_status(_stretches(observations, RUN_KEY), counts, as_of, rule)
 
 
 def whole_runs(
@@ -57,14 +64,13 @@ def whole_runs(
     for longer than the rule's lookback, and they take the service day on which the first did. Each
     of ``tallies`` adds a column with the number of the run's observations that meet it.
     """
-    parts = _stops_as_parts(observations, **tallies)
-    slotted = parts.withColumn("slot", period_of("first_seen", rule.lookback))
+    slotted = observations.withColumn("slot", period_of("first_seen_at", rule.lookback))
     # One row per trip and slot is left, so the calendar bounds this window.
     in_order = window_by("trip_id").orderBy("slot")
     pause = micros_between(F.lag("last_new_stop").over(in_order), "first_seen")
     sets_off = F.when(pause.isNull() | (pause > micros(rule.lookback)), F.col("first_seen"))
     dated = (
-        _merged(slotted, ["trip_id", "slot"], *tallies)
+        _stretches(slotted, ["trip_id", "slot"], **tallies)
         .withColumn("set_off", sets_off)
         .withColumn("service_date", operating_date(F.max("set_off").over(in_order)))
     )
@@ -178,21 +184,52 @@ def stranded_waits(runs: DataFrame) -> DataFrame:
     )
 
 
-def _stops_as_parts(observations: DataFrame, **tallies: Column) -> DataFrame:
-    """Each observation of a named trip as a run of one stop, ready to be :func:`_merged`."""
-    stop = ["stop_sequence", "stop_id", "reported_delay_seconds"]
-    return observations.where(F.col("trip_id") != "").withColumns(
-        {
-            "first": F.struct(*stop, *_LABELS),
-            "last": F.struct(*stop),
-            "first_sequence": F.col("stop_sequence"),
-            "last_sequence": F.col("stop_sequence"),
-            "first_seen": F.col("first_seen_at"),
-            "last_new_stop": F.col("first_seen_at"),
-            "last_seen": F.col("last_seen_at"),
-            **{name: F.when(holds, 1).otherwise(0) for name, holds in tallies.items()},
-        }
+def _stretches(observations: DataFrame, keys: Sequence[str], **tallies: Column) -> DataFrame:
+    """The observations of named trips as one stretch of a run for each value of ``keys``.
+
+    To find the least of a struct or a text, Spark sorts all that a task reads. So each
+    observation's place in its run, by sequence, stop id and delay, is first put as a number, and
+    a task holds one row per stretch instead.
+    """
+    named = observations.where(F.col("trip_id") != "").withColumn(
+        "stop", F.struct("stop_sequence", "stop_id")
+    )
+    stops = _stop_places(named)
+    delay_place = F.zeroifnull(F.col(_DELAY).cast("long") + _PLACES_PER_STOP // 2)
+    first, last = F.col("first_place"), F.col("last_place")
+    parts = (
+        named.join(stops, "stop")
+        .withColumn("place", F.col("stop_place") + delay_place)
+        .groupBy(*keys, *_LABELS)
+        .agg(
+            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
+            F.min("stop_sequence").alias("first_sequence"),
+            F.max("stop_sequence").alias("last_sequence"),
+            F.min("first_seen_at").alias("first_seen"),
+            F.max("first_seen_at").alias("last_new_stop"),
+            F.max("last_seen_at").alias("last_seen"),
+            *(F.count_if(holds).alias(name) for name, holds in tallies.items()),
+        )
+        .withColumn("stop_place", last - last % _PLACES_PER_STOP)
+        .join(stops, "stop_place")
+        .withColumn("first", F.struct(first, _delay_at(first), *_LABELS))
+        .withColumn("last", F.struct(last, _delay_at(last), "stop.stop_id"))
     )
+    return _merged(parts, keys, *tallies)
+
+
+def _stop_places(observations: DataFrame) -> DataFrame:
+    """Each distinct ``stop`` with a ``stop_place`` that rises with it, ready to be joined."""
+    stops = in_even_blocks(observations.select("stop").distinct(), [], ["stop"])
+    ranked = with_running_total(stops, [], ["stop"], F.col("block"), F.lit(1))
+    place = F.col("running_total") * _PLACES_PER_STOP
+    return lookup(ranked.select("stop", place.alias("stop_place")))
+
+
+def _delay_at(place: Column) -> Column:
+    delay_place = zero_as_null((place % _PLACES_PER_STOP).cast("long"))
+    return (delay_place - _PLACES_PER_STOP // 2).cast("int").alias(_DELAY)
 
 
 def _merged(parts: DataFrame, keys: Sequence[str], *tallies: str) -> DataFrame:

@@ -66,6 +66,12 @@ def test_drift_sums_up_each_hour_of_a_call_after_one_shuffle_and_one_sort(spark,
     assert [step for step in per_sighting if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]
 
 
+@pytest.mark.parametrize("name", ["redesign_effect", "trip_runs"])
+def test_observations_are_summed_up_into_runs_before_any_sort(spark, small_town, name):
+    steps = nodes(plan_of(JOBS[name](spark, small_town)))
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
 def test_a_sweep_pushes_its_three_row_tests_into_the_scan(spark, small_town):
     plan = plan_of(JOBS["ghost_candidates"](spark, small_town))
     scan = scan_of(plan, "trip_observations")

@@ -7,8 +7,11 @@ from math import radians, sqrt
 import pytest
 
 from kerbwatch.functions.geo import EARTH_RADIUS_METRES
+from kerbwatch.operators.runs import trip_runs
+from kerbwatch.operators.timetable import stop_counts
+from kerbwatch.scale.sizing import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from tests.rows import calls, flag, listing, observation, position, stop_update
-from tests.support import at
+from tests.support import at, configured, frame, tuples_of
 
 DAY = date(2026, 3, 24)
 
@@ -128,6 +131,23 @@ def test_a_rise_is_an_improvement_only_where_higher_is_better(run):
     assert set(run("kpi_percent_check", "computed_pct agrees", **tables)) == {(Decimal(165), True)}
 
 
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_the_ends_of_a_run_go_by_sequence_then_stop_id_and_keep_any_delay(limit):
+    least, most = -(2**31), 2**31 - 1
+    seen = [
+        observation("tied", 1, "08:00", stop_id="a", delay=least),
+        observation("tied", 1, "08:01", stop_id="Z", delay=most, route_id="r2"),
+        observation("wide", least, "08:01", stop_id="z", route_id="r2"),
+        observation("wide", 1, "08:00", delay=-1),
+        observation("wide", most, "08:00", stop_id="", delay=0),
+    ]
+    columns = "trip_id route_id first_delay last_stop_id final_delay"
+    tables = frame("trip_observations", seen), stop_counts(frame("stop_times", calls("tied", 2)))
+    with configured({BROADCAST_LIMIT_SETTING: limit}):
+        ends = tuples_of(trip_runs(*tables, at("18:00")), *columns.split())
+    assert ends == [("tied", "r2", most, "a", least), ("wide", "r2", None, "", 0)]
+
+
 def across_midnight(trip: str, day: int) -> list[dict]:
     """A run from 23:50 to 00:20 that finishes."""
     return [
