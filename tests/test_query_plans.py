@@ -72,6 +72,23 @@ def test_observations_are_summed_up_into_runs_before_any_sort(spark, small_town,
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
 
 
+def test_no_step_of_the_stranded_waits_sorts_the_observations(spark, small_town, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    cut_lineage = frame_type.checkpoint
+
+    def checkpoint(rows):
+        plans.append(plan_of(rows))
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint)
+    JOBS["stranded_waits"](spark, small_town)
+    readers = [nodes(plan) for plan in plans if "trip_observations.parquet" in plan]
+    assert readers
+    for steps in readers:
+        while_reading = steps[: steps.index("Exchange")]
+        assert while_reading[-1] == "HashAggregate" and "Sort" not in while_reading
+
+
 def test_a_sweep_pushes_its_three_row_tests_into_the_scan(spark, small_town):
     plan = plan_of(JOBS["ghost_candidates"](spark, small_town))
     scan = scan_of(plan, "trip_observations")
