@@ -5,7 +5,7 @@ records where in the feed those two sightings stood (``first_source``, ``last_so
 the fold associative, commutative and idempotent, so batches may come in any order, or twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,16 @@ _FOLDED_COLUMNS = [*OBSERVATION_COLUMNS, "first_source", "last_source"]
 
 
 def trip_observations(
-    entities: DataFrame, catalog: DataFrame, keep_zero: bool = False
+    entities: DataFrame,
+    catalog: DataFrame,
+    keep_zero: bool = False,
+    collapse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The observations that decoded ``entities`` amount to on the routes in scope."""
-    return collapse_polls(sightings(entities, catalog, keep_zero))
+    """The observations that decoded ``entities`` amount to on the routes in scope.
+
+    ``collapse`` folds the sightings, if they are to be kept further apart than one row per key.
+    """
+    return (collapse or collapse_polls)(sightings(entities, catalog, keep_zero))
 
 
 def collapse_polls(sighted: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import findings
+from kerbwatch.operators.observations import combine_observations, trip_observations
 from kerbwatch.operators.positions import RETENTION
-from kerbwatch.operators.sightings import sightings
 from kerbwatch.scale.sizing import spread, time_span
 from kerbwatch.session import cached, side_by_side
 from kerbwatch.settings import DRAIN, RULE, STUDY, GhostRule, Pace
@@ -70,11 +70,15 @@ def feed_to_dashboard(
             if span is None:
                 return
             updates = decoded.where(F.col("feed") == TRIP_FEED)
-            side_by_side(
-                spark,
-                lambda: store_responses(warehouse, decoded, inputs.catalog, keep_zero),
-                lambda: sweeper.advance(sightings(updates, inputs.catalog, keep_zero), span[1]),
-            )
+            # One fold of the sightings serves both the sweeps and the observation table.
+            news = trip_observations(updates, inputs.catalog, keep_zero, collapse=sweeper.news_of)
+            with cached(news, fill=True):
+                stops = combine_observations(news)
+                side_by_side(
+                    spark,
+                    lambda: store_responses(warehouse, decoded, stops, inputs.catalog),
+                    lambda: sweeper.advance(news, span[1]),
+                )
         if feed_clock(extract) is None or sweeper.clock - feed_clock(extract) >= refresh_every:
             refresh()
 

@@ -1,6 +1,7 @@
 """Keeping the observation and position tables current as the feeds land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators.observations import OBSERVATION_COLUMNS, trip_observations
@@ -10,7 +11,7 @@ from kerbwatch.scale.sizing import spread
 from kerbwatch.session import cached
 from kerbwatch.settings import DRAIN, Pace
 from kerbwatch.sources.parquet import read_table, stream_table, table_sink
-from kerbwatch.sources.responses import archived_entities, decode_feed
+from kerbwatch.sources.responses import TRIP_FEED, archived_entities, decode_feed
 from kerbwatch.store import layouts
 from kerbwatch.store.updates import merge_observations, merge_positions
 from kerbwatch.store.warehouse import Warehouse
@@ -37,7 +38,9 @@ def collect_poll_cycle(
 
     def collect(snapshots: DataFrame) -> None:
         with cached(decode_feed(spread(snapshots)), fill=True) as decoded:
-            store_responses(warehouse, decoded, inputs.catalog, keep_zero)
+            updates = decoded.where(F.col("feed") == TRIP_FEED)
+            stops = trip_observations(updates, inputs.catalog, keep_zero)
+            store_responses(warehouse, decoded, stops, inputs.catalog)
 
     stream = response_stream(spark, source, landing, pace)
     run_stream(stream, collect, warehouse.progress_folder("poll_cycle"), pace)

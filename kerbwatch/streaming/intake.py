@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators.feed_health import response_counts, run_counts
-from kerbwatch.operators.observations import trip_observations
 from kerbwatch.operators.positions import vehicle_positions
 from kerbwatch.session import side_by_side
 from kerbwatch.settings import Pace
 from kerbwatch.sources.parquet import stream_table
-from kerbwatch.sources.responses import TRIP_FEED, VEHICLE_FEED, read_snapshots
+from kerbwatch.sources.responses import VEHICLE_FEED, read_snapshots
 from kerbwatch.store import layouts
 from kerbwatch.store.table import Layout
 from kerbwatch.store.updates import append_new, merge_observations, merge_positions, quarantine
@@ -33,10 +32,9 @@ def prepare(inputs: Inputs, warehouse: Warehouse, *kept: Layout) -> None:
 
 
 def store_responses(
-    warehouse: Warehouse, decoded: DataFrame, catalog: DataFrame, keep_zero: bool
+    warehouse: Warehouse, decoded: DataFrame, stops: DataFrame, catalog: DataFrame
 ) -> None:
-    """Store a cached batch's observations, positions and corrupt payloads, and log its polls."""
-    stops = trip_observations(decoded.where(F.col("feed") == TRIP_FEED), catalog, keep_zero)
+    """Store a cached batch's observed ``stops``, positions and corrupt payloads; log its polls."""
     positions = vehicle_positions(decoded.where(F.col("feed") == VEHICLE_FEED), catalog)
     side_by_side(
         warehouse.spark,

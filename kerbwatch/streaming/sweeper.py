@@ -52,10 +52,14 @@ class LiveSweeper:
             stored = still_sweepable(self._inputs.observations, self._since)
         self._news.overwrite(stored.withColumn("visible_from", F.lit(0)))
 
-    def advance(self, sightings: DataFrame, landed_until: datetime) -> None:
-        """Take in a batch, and close the sweeps that it leaves behind."""
+    def news_of(self, sightings: DataFrame) -> DataFrame:
+        """The observations of a batch, apart for each sweep by which more of them had landed."""
+        return news_per_sweep(sightings, "landed_at", self._rule)
+
+    def advance(self, news: DataFrame, landed_until: datetime) -> None:
+        """Take in the :meth:`news_of` a batch, and close the sweeps that it leaves behind."""
         now = max(landed_until, self.clock or landed_until)
-        self._news.append(news_per_sweep(sightings, "landed_at", self._rule), clock=now.isoformat())
+        self._news.append(news, clock=now.isoformat())
         if due := self._open_sweeps(now - MICROSECOND):
             earliest = sweep_time(due.start, self._rule)
             GhostLedger(self._warehouse).append_ghosts(self._flags(due), self._times(due), earliest)

@@ -39,7 +39,8 @@ def stream_ghost_sweeps(
 
     def advance(entities: DataFrame) -> None:
         if span := time_span(entities, "landed_at"):
-            sweeper.advance(sightings(spread_by_trip(entities), inputs.catalog), span[1])
+            sighted = sightings(spread_by_trip(entities), inputs.catalog)
+            sweeper.advance(sweeper.news_of(sighted), span[1])
 
     side_by_side(spark, lambda: inputs.catalog, sweeper.start)
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)

@@ -6,9 +6,11 @@ from operator import itemgetter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatch.inputs import Inputs
 from kerbwatch.jobs import all_jobs
+from kerbwatch.operators import sightings
 from kerbwatch.operators.observations import OBSERVATION_COLUMNS
 from kerbwatch.operators.positions import POSITION_COLUMNS
 from kerbwatch.plans.collection import expire_vehicle_positions
@@ -193,6 +195,30 @@ def test_the_live_audit_ends_like_its_parts(spark, odd_town, tmp_path, kept, sto
     )
 
 
+def test_the_live_audit_unpacks_each_sighting_once(spark, tmp_path, kept, monkeypatch):
+    unpacked, flatten = spark.sparkContext.accumulator(0), sightings.flatten_stop_updates
+    tally = F.udf(lambda _: unpacked.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        sightings, "flatten_stop_updates", lambda trips: flatten(trips).where(tally("stop_pos"))
+    )
+    repeated = listing("t1", "18:01", stop_update(1, delay=60))
+    nameless = listing(None, "18:02", {"arrival": {"delay": 5}})
+    late = listing("t1", "18:00", stop_update(1, delay=30), route="r2", landed="18:41")
+    polls = [repeated, repeated, nameless, listing("t2", "18:03"), listing("t1", "18:40", 1), late]
+    landed = [response("trip_updates", poll) for poll in polls]
+    source = write_tables(tmp_path, feed_snapshots=landed, stop_times=calls("t1", 10), **NETWORK)
+    audit.feed_to_dashboard(spark, source, kept.folder)
+
+    seen = ("trip_id", "route_id", "first_seen_at", "last_seen_at", "reported_delay_seconds")
+    assert tuples_of(kept.read("trip_observations"), *seen) == [
+        ("", "r1", at("18:02"), at("18:02"), 5),
+        ("t1", "r2", at("18:00"), at("18:40"), None),
+    ]
+    flags = tuples_of(kept.read("ghost_bus_candidates"), "trip_id", "route_id", "sweep_at")
+    assert flags == [("t1", "r1", at("18:30"))]
+    assert unpacked.value == 5
+
+
 def test_positions_can_be_expired_in_the_middle_of_a_batch(spark, tmp_path, kept, monkeypatch):
     stored = [position("expired", "t1", "09:00"), position("recent", "t1", "17:00")]
     landed = [report("new", "t1", "18:01")]
