@@ -45,8 +45,10 @@ def feed_to_dashboard(
     inputs, warehouse = Inputs(spark, source, output), Warehouse(spark, output, pace.tidy_after)
     sweeper = LiveSweeper(inputs, warehouse, since, rule)
     extract = warehouse.table(layouts.LIVE_ROUTE_DAYS)
+    refreshed = False
 
     def refresh() -> None:
+        nonlocal refreshed
         if sweeper.clock:
             warehouse.change(layouts.POSITIONS, expire_positions, sweeper.clock, keep)
         observations = warehouse.table(layouts.OBSERVATIONS)
@@ -63,8 +65,10 @@ def feed_to_dashboard(
         )
         clock = sweeper.clock and sweeper.clock.isoformat()
         extract.overwrite(rows, observations_version=observations.version, clock=clock)
+        refreshed = True
 
     def advance(snapshots: DataFrame) -> None:
+        nonlocal refreshed
         with cached(decode_feed(spread(snapshots))) as decoded:
             span = time_span(decoded, "landed_at")
             if span is None:
@@ -79,6 +83,7 @@ def feed_to_dashboard(
                     lambda: store_responses(warehouse, decoded, stops, inputs.catalog),
                     lambda: sweeper.advance(news, span[1]),
                 )
+        refreshed = False
         if feed_clock(extract) is None or sweeper.clock - feed_clock(extract) >= refresh_every:
             refresh()
 
@@ -86,5 +91,6 @@ def feed_to_dashboard(
     side_by_side(spark, sweeper.start, lambda: prepare(inputs, warehouse, *kept))
     stream = response_stream(spark, source, landing, pace)
     run_stream(stream, advance, warehouse.progress_folder("live_audit"), pace)
-    refresh()
+    if not refreshed:
+        refresh()
     return extract.read()

@@ -219,6 +219,17 @@ def test_the_live_audit_unpacks_each_sighting_once(spark, tmp_path, kept, monkey
     assert unpacked.value == 5
 
 
+@pytest.mark.parametrize("polls, refreshes", [([], 1), (["18:01"], 1), (["18:01", "18:02"], 2)])
+def test_the_extract_is_written_at_the_end_only_if_behind(spark, tmp_path, kept, polls, refreshes):
+    source = write_tables(tmp_path, trip_observations=[observation("t0", 1, "17:00")], **NETWORK)
+    for stop, polled in enumerate(polls):
+        land(source, "feed_snapshots", [response("trip_updates", listing("t1", polled, stop))])
+    land(source, "feed_snapshots", [])
+    extract = audit.feed_to_dashboard(spark, source, kept.folder, pace=FILE_BY_FILE)
+    assert tuples_of(extract, "route_id", "observations") == [("r1", 1 + len(polls))]
+    assert rows_written(kept.folder, "live_route_days") == refreshes
+
+
 def test_positions_can_be_expired_in_the_middle_of_a_batch(spark, tmp_path, kept, monkeypatch):
     stored = [position("expired", "t1", "09:00"), position("recent", "t1", "17:00")]
     landed = [report("new", "t1", "18:01")]
