Fold the archive in bounded ranges in feed_to_findings

Symptom: feed_to_findings spilled to disk once the feed's files filled their input splits.
Evidence: At ten times sf0.1, in files of 13 MB, all 159 MB of spill came from the stage that reads the feed: each task unpacked its split into millions of sightings and sorted them all, peaking at 470 MB.
Fix: Shuffle a large archive's sightings once into ranges of the observation key, as many as the row count calls for, and fold there. The folded rows stay on disk in those ranges, so the observations and sweep windows need no shuffle of their own. A key too large for a range is divided by poll.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1013 -> 821 s, shuffle 3.38 -> 4.07 GB, spill 2.50 -> 0.00 GB, read 0.46 -> 2.06 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 4199 -> 3544 s, shuffle 22.17 -> 24.01 GB, spill 17.38 -> 0.21 GB, read 2.83 -> 12.43 GB, longest task 86 -> 16 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 906 -> 743 s, shuffle 3.38 -> 4.07 GB, spill 2.50 -> 0.00 GB, read 0.46 -> 2.06 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 906 -> 302 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import operating_date
 from kerbwatch.operators.sightings import PLACE_IN_FEED, sightings
 from kerbwatch.scale.keys import aggregate_by
-from kerbwatch.scale.sizing import in_ranges
+from kerbwatch.scale.sizing import in_ranges, in_ranges_if_large
 
 OBSERVATION_KEY = ["trip_id", "stop_id", "stop_sequence", "service_date"]
 FROZEN = ["route_id", "operator", "spine", "direction_id", "scheduled_arrival_secs"]
@@ -51,6 +51,15 @@ def trip_observations(
     return (collapse or collapse_polls)(sightings(entities, catalog, keep_zero))
 
 
+def in_observation_ranges(sighted: DataFrame) -> DataFrame:
+    """Deal many sightings out so that each task can fold its share in memory.
+
+    The fold sorts, and one split of the packed feed unpacks into millions of sightings.
+    """
+    keys = ["service_date", "trip_id", "stop_sequence", "stop_id"]
+    return in_ranges_if_large(sighted, keys, then_by=["collected_at", *PLACE_IN_FEED])
+
+
 def collapse_polls(sighted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One observation per key: what upserting the sightings in poll order would leave.
 

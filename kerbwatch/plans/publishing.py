@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.functions.clock import day_number, utc_date
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import delays, findings, kpis
-from kerbwatch.operators.observations import combine_observations
+from kerbwatch.operators.observations import combine_observations, in_observation_ranges
 from kerbwatch.operators.positions import vehicle_positions
 from kerbwatch.operators.sweeps import news_per_sweep, sweep_history, sweeps_during
-from kerbwatch.session import checkpoint, side_by_side
+from kerbwatch.session import on_disk, side_by_side
 from kerbwatch.settings import LABELS, RULE, STUDY, GhostRule, KpiLabels, Study
 from kerbwatch.sources.parquet import check_schemas
 from kerbwatch.store import layouts
@@ -89,16 +89,19 @@ def feed_to_findings(
         for layout in (layouts.OBSERVATIONS, layouts.POSITIONS, layouts.GHOSTS)
     )
     entities, catalog = inputs.read("feed_entities"), inputs.catalog
-    news, sweeps, _ = side_by_side(
-        spark,
-        lambda: checkpoint(news_per_sweep(inputs.sightings(), "collected_at", rule)),
-        lambda: sweeps_during(entities, rule),
-        lambda: rebuild_positions(vehicle_positions(entities, catalog).drop("delivery")),
-    )
-    observations, ghosts = side_by_side(
-        spark,
-        lambda: rebuild_observations(combine_observations(news)),
-        lambda: rebuild_ghosts(sweep_history(news, inputs.stop_counts, sweeps, rule)),
-    )
+    # The ranges serve the fold, the observations and the sweeps' windows with one shuffle.
+    news = news_per_sweep(in_observation_ranges(inputs.sightings()), "collected_at", rule)
+    with on_disk(news):
+        _, sweeps, _ = side_by_side(
+            spark,
+            news.count,
+            lambda: sweeps_during(entities, rule),
+            lambda: rebuild_positions(vehicle_positions(entities, catalog).drop("delivery")),
+        )
+        observations, ghosts = side_by_side(
+            spark,
+            lambda: rebuild_observations(combine_observations(news)),
+            lambda: rebuild_ghosts(sweep_history(news, inputs.stop_counts, sweeps, rule)),
+        )
     summary = findings.operator_findings(observations, ghosts, study)
     return warehouse.publish("operator_findings", summary)

@@ -1,5 +1,6 @@
 """Plan choices that depend on how large a frame turns out to be."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from math import ceil
 
@@ -22,6 +23,9 @@ _BYTES_PER_FIELD = 16
 _STREAMED_RANGES = 200
 _RANGE_GROWTH = 5
 
+# Rows are counted by buckets of keys, which are few however many keys there are.
+_KEY_BUCKETS = 4096
+
 
 def lookup(frame: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and mark it :func:`by_size`."""
@@ -58,11 +62,23 @@ def in_ranges(frame: DataFrame, *keys: str) -> DataFrame:
     The frame is counted and sampled first. Later groupings and windows that include all ``keys``
     need no shuffle of their own, and a value of the first key that holds many rows is divided.
     """
-    size = int(frame.sparkSession.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
-    wanted = ceil(frame.count() / size)
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    ranges = max(cores, min(wanted, _STREAMED_RANGES), ceil(wanted / _RANGE_GROWTH))
-    return frame.repartitionByRange(ranges, *keys)
+    return frame.repartitionByRange(_range_count(frame, frame.count()), *keys)
+
+
+def in_ranges_if_large(frame: DataFrame, keys: Sequence[str], then_by: Sequence[str]) -> DataFrame:
+    """Like :func:`in_ranges`, but a frame of at most one range per core is returned as it is.
+
+    If the rows that agree in all ``keys`` may alone overfill a range, they are divided ``then_by``
+    more columns. A later grouping by ``keys`` then shuffles its partial results as usual.
+    """
+    buckets = frame.groupBy(F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)).count()
+    rows, fullest = buckets.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
+    size = _range_rows(frame)
+    if rows <= size * frame.sparkSession.sparkContext.defaultParallelism:
+        return frame
+    if fullest - rows / _KEY_BUCKETS > size:
+        keys = [*keys, *then_by]
+    return frame.repartitionByRange(_range_count(frame, rows), *keys)
 
 
 def time_span(frame: DataFrame, column: str) -> tuple[datetime, datetime] | None:
@@ -70,3 +86,13 @@ def time_span(frame: DataFrame, column: str) -> tuple[datetime, datetime] | None
     instant = F.unix_micros(column)
     first, last = frame.agg(F.min(instant), F.max(instant)).first()
     return None if first is None else (EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND)
+
+
+def _range_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+
+
+def _range_count(frame: DataFrame, rows: int) -> int:
+    wanted = ceil(rows / _range_rows(frame))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(wanted, _STREAMED_RANGES), ceil(wanted / _RANGE_GROWTH))

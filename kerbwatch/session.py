@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -80,6 +80,19 @@ def cached(frame: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors' disks for a block; what an executor loses is recomputed.
+
+    Once it is computed, later plans know how it is partitioned, which a checkpoint forgets.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

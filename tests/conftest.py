@@ -5,14 +5,16 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.jobs import all_jobs
+from kerbwatch.operators import sweeps
+from kerbwatch.scale.sizing import RANGE_ROWS_SETTING
 from kerbwatch.session import build_session
 from kerbwatch.store.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.rows import NETWORK
-from tests.support import rows_of, write_tables
+from tests.support import configured, rows_of, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -68,6 +70,20 @@ def kept(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "kept"))
 
 
+@pytest.fixture
+def swept_sightings(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[DataFrame]]:
+    """The sightings that are folded for sweeps, while a range is meant to hold 25 rows."""
+    folded, collapse_polls = [], sweeps.collapse_polls
+
+    def note_and_collapse(sighted: DataFrame, per: list[str]) -> DataFrame:
+        folded.append(sighted)
+        return collapse_polls(sighted, per)
+
+    monkeypatch.setattr(sweeps, "collapse_polls", note_and_collapse)
+    with configured({RANGE_ROWS_SETTING: 25}):
+        yield folded
+
+
 @pytest.fixture
 def run(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
     """Run a job by name on a few given rows, and return some of its columns."""

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,6 +131,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows lie in each partition that has any."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

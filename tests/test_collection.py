@@ -8,8 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbwatch.operators.observations import trip_observations, upsert_observations
+from kerbwatch.operators.observations import (
+    collapse_polls,
+    in_observation_ranges,
+    trip_observations,
+    upsert_observations,
+)
 from kerbwatch.plans import collection, publishing
+from kerbwatch.scale.sizing import RANGE_ROWS_SETTING
 from kerbwatch.sources import responses
 from kerbwatch.store import layouts
 from kerbwatch.store.warehouse import LiveHistory
@@ -19,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column_of,
+    configured,
     frame,
     land,
     plan_of,
@@ -57,6 +64,24 @@ def test_a_zero_delay_is_stored_on_request():
     assert row["reported_delay_seconds"] == 0
 
 
+def test_folding_in_ranges_keeps_the_outcome_of_nulls_repeats_and_ties():
+    usual = listing("t1", "08:00", stop_update(1, delay=60), 2, 2)
+    same_id = listing("t1", "08:00", stop_update(1, delay=90), route="r2")
+    entities = [
+        usual,
+        usual,
+        same_id | {"snapshot_id": usual["snapshot_id"]},
+        listing("t1", "08:00", 1, 2) | {"entity_pos": None},
+        listing("t1", "08:01", 1, 2) | {"collected_at": None},
+        listing(None, "08:01", {}, None, 3),
+        listing("t2", "08:01"),
+    ]
+    with configured({RANGE_ROWS_SETTING: 2}):
+        ranged = observed(entities, collapse=lambda s: collapse_polls(in_observation_ranges(s)))
+    assert "rangepartitioning" in plan_of(ranged)
+    assert_same_rows(ranged, observed(entities))
+
+
 STOP_UPDATES = st.builds(stop_update, st.integers(1, 2), st.none() | st.integers(-2, 2))
 LISTINGS = st.builds(
     lambda polled, stops, route: listing("t1", polled, *stops, route=route),

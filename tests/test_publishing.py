@@ -18,6 +18,7 @@ from tests.support import (
     at,
     column_of,
     land,
+    rows_per_task,
     stated,
     stopped_before_commit,
     table_of,
@@ -54,6 +55,19 @@ def test_the_whole_audit_ends_with_the_same_tables_after_a_stop(spark, odd_town,
         assert_same_table(kept.read(table).select(*expected.column_names), expected)
 
 
+def test_the_whole_audit_folds_few_sightings_in_each_task(spark, odd_town, kept, swept_sightings):
+    publishing.feed_to_findings(spark, odd_town, kept.folder)
+    for table, statement in {
+        "trip_observations": "rebuild_observations",
+        "ghost_bus_candidates": "ghost_sweep_backfill",
+        "operator_findings": "feed_to_findings",
+    }.items():
+        expected = stated(odd_town, statement)
+        assert_same_table(kept.read(table).select(*expected.column_names), expected)
+    (sizes,) = map(rows_per_task, swept_sightings)
+    assert len(sizes) > 8 and max(sizes) < 50
+
+
 def test_the_whole_audit_writes_nothing_if_an_input_has_the_wrong_schema(spark, tmp_path, kept):
     source = write_tables(tmp_path, **NETWORK)
     retyped = table_of("agency_id int, operator string", [(1, "Aldervane")])

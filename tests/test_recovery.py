@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbwatch.jobs import all_jobs
+from kerbwatch.plans import publishing
+from kerbwatch.scale.sizing import RANGE_ROWS_SETTING
+from kerbwatch.session import side_by_side
 from kerbwatch.store.table import Table
-from tests.support import assert_same_table, stated
+from tests.support import assert_same_table, configured, stated
 
 
 def lose_executor_storage(spark: SparkSession) -> None:
@@ -34,3 +37,15 @@ def test_a_batch_is_recomputed_between_being_measured_and_written(spark, odd_tow
     monkeypatch.setattr(Table, "partitions_of", measure_then_lose)
     name = "stream_positions"
     assert_same_table(all_jobs()[name](spark, odd_town), stated(odd_town, name))
+
+
+def test_the_whole_audit_recomputes_its_folded_sightings(spark, odd_town, monkeypatch):
+    def run_then_lose(*arguments) -> list:
+        results = side_by_side(*arguments)
+        lose_executor_storage(spark)
+        return results
+
+    monkeypatch.setattr(publishing, "side_by_side", run_then_lose)
+    with configured({RANGE_ROWS_SETTING: 25}):
+        findings = publishing.feed_to_findings(spark, odd_town)
+    assert_same_table(findings, stated(odd_town, "feed_to_findings"))

@@ -23,6 +23,7 @@ from kerbwatch.scale.sizing import (
     BROADCAST_LIMIT_SETTING,
     RANGE_ROWS_SETTING,
     in_ranges,
+    in_ranges_if_large,
     lookup,
     spread,
 )
@@ -33,6 +34,7 @@ from tests.support import (
     configured,
     plan_of,
     rows_of,
+    rows_per_task,
     stated,
     table_of,
     tuples_of,
@@ -150,3 +152,20 @@ def test_more_rows_of_a_hot_key_make_more_ranges_rather_than_larger_ones(spark,
     sizes = Counter(column_of(tasks, "id", "task").values())
     assert sizes.total() == count
     assert max(sizes.values()) < 150
+
+
+@pytest.mark.parametrize("count", [0, 400])
+def test_a_frame_that_the_cores_can_sort_is_not_cut_into_ranges(spark, count):
+    few = spark.range(count)
+    with configured({RANGE_ROWS_SETTING: 100}):
+        assert in_ranges_if_large(few, ["id"], then_by=[]) is few
+
+
+@pytest.mark.parametrize("hot_rows, shuffles", [(0, 1), (600, 2)])
+def test_only_a_group_too_large_for_a_range_is_divided(spark, hot_rows, shuffles):
+    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") >= hot_rows, F.col("id") % 600))
+    with configured({RANGE_ROWS_SETTING: 100}):
+        ranges = in_ranges_if_large(rows, ["key"], then_by=["id"])
+    sizes = rows_per_task(ranges)
+    assert sum(sizes) == 3_000 and max(sizes) < 150
+    assert plan_of(ranges.groupBy("key").count()).count(") Exchange") == shuffles
