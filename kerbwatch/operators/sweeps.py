Fold a backlog in bounded ranges in stream_ghost_sweeps

Symptom: stream_ghost_sweeps spilled to disk on a batch whose files filled their input splits.
Evidence: At ten times sf0.1, in files of 13 MB, all 160 MB of spill came from the stage that reads the feed: each task sorted every sighting of its split, with delays and stop times that no sweep reads, peaking at 470 MB.
Fix: Shuffle a large batch's sightings, without those readings, into ranges whose number follows the row count, and fold and write each range where it lies. That one shuffle replaces the two after the fold. Small batches are still folded before they are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 853 -> 885 s, shuffle 3.81 -> 4.33 GB, spill 2.55 -> 0.00 GB, read 1.01 -> 1.59 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 940 -> 570 MB; at 6 GB of input CPU 3496 -> 3687 s, shuffle 25.33 -> 28.17 GB, spill 17.39 -> 0.74 GB, read 6.23 -> 9.14 GB, longest task 65 -> 16 s, peak JVM execution memory of a task 1812 -> 1007 MB; with hot keys, at 1 GB of input CPU 838 -> 837 s, shuffle 3.81 -> 4.33 GB, spill 2.55 -> 0.00 GB, read 1.01 -> 1.59 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 940 -> 570 MB.

@@ -22,7 +22,12 @@ from kerbwatch.functions.clock import (
     shifted,
 )
 from kerbwatch.operators.ghosts import candidate_rows, cut_short, trip_progress
-from kerbwatch.operators.observations import OBSERVATION_KEY, collapse_polls, combine_observations
+from kerbwatch.operators.observations import (
+    CHANGING,
+    OBSERVATION_KEY,
+    collapse_polls,
+    combine_observations,
+)
 from kerbwatch.scale.keys import first_per_key, new_keys_only, window_by
 from kerbwatch.scale.sizing import time_span
 from kerbwatch.settings import RULE, GhostRule
@@ -73,6 +78,16 @@ def sweep_stored(
     return _firsts(flags if skipping is None else new_keys_only(flags, skipping, ["sweep_at"]))
 
 
+def without_readings(sightings: DataFrame) -> DataFrame:
+    """Blank the direction, stop times and delay, so that work for sweeps alone need not carry them.
+
+    A sweep asks only when a stop was listed, and on which route.
+    """
+    unused = ["direction_id", "scheduled_arrival_secs", *CHANGING]
+    types = dict(sightings.dtypes)
+    return sightings.withColumns({name: F.lit(None).cast(types[name]) for name in unused})
+
+
 def news_per_sweep(sightings: DataFrame, known_at: str, rule: GhostRule = RULE) -> DataFrame:
     """Fold sightings into observations, apart for each sweep that is the first to see them.
 

@@ -127,13 +127,13 @@ class Table:
         kept = {part: own for part, own in self._segments.items() if part not in partitions}
         self._commit(kept | written, marks)
 
-    def append(self, rows: DataFrame, **marks) -> DataFrame:
-        """Add ``rows`` and return them as written.
+    def append(self, rows: DataFrame, *, cluster: bool = True, **marks) -> DataFrame:
+        """Add ``rows`` and return them as written. For ``cluster``, see :meth:`overwrite`.
 
         Appends are merged on the way once there are many, and so are many such merges. A row is
         therefore rewritten only a few times, however long its partition keeps growing.
         """
-        written = self._write(rows)
+        written = self._write(rows, cluster)
         segments = dict(self._segments)
         for part, (new,) in written.items():
             segments[part] = [*segments.get(part, []), new._replace(merges=0)]

@@ -56,10 +56,13 @@ class LiveSweeper:
         """The observations of a batch, apart for each sweep by which more of them had landed."""
         return news_per_sweep(sightings, "landed_at", self._rule)
 
-    def advance(self, news: DataFrame, landed_until: datetime) -> None:
-        """Take in the :meth:`news_of` a batch, and close the sweeps that it leaves behind."""
+    def advance(self, news: DataFrame, landed_until: datetime, *, cluster: bool = True) -> None:
+        """Take in the :meth:`news_of` a batch, and close the sweeps that it leaves behind.
+
+        Without ``cluster`` the news is written as it lies; the next sweep rewrites it anyway.
+        """
         now = max(landed_until, self.clock or landed_until)
-        self._news.append(news, clock=now.isoformat())
+        self._news.append(news, cluster=cluster, clock=now.isoformat())
         if due := self._open_sweeps(now - MICROSECOND):
             earliest = sweep_time(due.start, self._rule)
             GhostLedger(self._warehouse).append_ghosts(self._flags(due), self._times(due), earliest)

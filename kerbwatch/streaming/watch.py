@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.clock import HOUR, period_number
 from kerbwatch.inputs import Inputs
 from kerbwatch.operators import live
+from kerbwatch.operators.observations import in_observation_ranges
 from kerbwatch.operators.sightings import sightings, spread_by_trip
+from kerbwatch.operators.sweeps import without_readings
 from kerbwatch.scale.sizing import lookup, time_span
 from kerbwatch.session import checkpoint, side_by_side
 from kerbwatch.settings import DRAIN, RULE, STUDY, GhostRule, Pace
@@ -39,8 +41,8 @@ def stream_ghost_sweeps(
 
     def advance(entities: DataFrame) -> None:
         if span := time_span(entities, "landed_at"):
-            sighted = sightings(spread_by_trip(entities), inputs.catalog)
-            sweeper.advance(sweeper.news_of(sighted), span[1])
+            sighted = in_observation_ranges(sightings(spread_by_trip(entities), inputs.catalog))
+            sweeper.advance(sweeper.news_of(without_readings(sighted)), span[1], cluster=False)
 
     side_by_side(spark, lambda: inputs.catalog, sweeper.start)
     entities = stream_table(spark, source, "feed_entities", pace.files_per_batch)

@@ -26,7 +26,9 @@ from tests.support import (
     at,
     column_of,
     land,
+    plan_of,
     rows_of,
+    rows_per_task,
     rows_written,
     stated,
     stopped_before_commit,
@@ -256,6 +258,16 @@ def test_a_live_sweep_sees_only_what_had_landed(spark, tmp_path, kept):
     assert logged == {at("18:30"): 1, at("19:00"): 0}
 
 
+def test_live_sweeps_fold_a_backlog_in_few_narrow_rows_per_task(spark, odd_town, swept_sightings):
+    flags = watch.stream_ghost_sweeps(spark, odd_town)
+    assert_same_table(flags, stated(odd_town, "stream_ghost_sweeps"))
+    (backlog,) = swept_sightings
+    sizes = rows_per_task(backlog)
+    assert len(sizes) > 8 and max(sizes) < 50
+    (shuffle,) = (step for step in plan_of(backlog).split("\n\n") if "rangepartitioning" in step)
+    assert "reported_delay_seconds" not in shuffle and "arrival_secs" not in shuffle
+
+
 def test_restarting_after_every_file_changes_no_live_sweep(spark, tmp_path, kept):
     source = write_tables(tmp_path, stop_times=calls("late", 10) + calls("prompt", 10), **NETWORK)
 
